@@ -1,4 +1,4 @@
-"""Unions and joins."""
+"""Unions, and filtering one frame by the keys of another."""
 
 from __future__ import annotations
 
@@ -9,33 +9,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, salted
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join ``rows``, in which one key may be hot, to a computed frame with one row per key.
-
-    Adaptive execution splits a hot partition of a join only if both sides are shuffled for that
-    very join. A side that was just grouped or joined on the key would be used where it lies,
-    pinning all rows of the hot key to one task, so that side is rebalanced first.
-    """
-    return rows.join(per_key.hint("rebalance"), on, how)
-
-
-def having_key(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def having_key(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, null matching null."""
-    return _match(rows, keys, key, "left_semi")
+    return _match(rows, keys, key, "left_semi", hot)
 
 
-def lacking_key(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def lacking_key(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """The rows whose ``key`` does not occur in ``keys``, null matching null."""
-    return _match(rows, keys, key, "left_anti")
+    return _match(rows, keys, key, "left_anti", hot)
 
 
-def _match(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    wanted = keys.select(*[F.col(name).alias(f"wanted_{name}") for name in key]).distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key]
-    return rows.join(wanted, reduce(operator.and_, same), how)
+def _match(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str, hot: HotKeys
+) -> DataFrame:
+    rows, wanted, salt = salted(rows, keys.select(*key).distinct(), key, hot)
+    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in wanted.columns]
+    wanted = wanted.toDF(*[f"wanted_{name}" for name in wanted.columns])
+    return rows.join(wanted, reduce(operator.and_, same), how).drop(*salt)

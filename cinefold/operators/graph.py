@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, fresh_folder, materialize
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import find_hot_keys, lookup
 
 # A node with more neighbours than this has its edges cut into slices of about this size.
 SLICE_SIZE = 2_000
@@ -57,9 +58,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "one"), "a").join(leaders.toDF("b", "other"), "b")
+    hubs = find_hot_keys(edges, "a", "b")
+    half_renamed = lookup(edges, leaders.toDF("a", "one"), "a", hot=hubs)
     return (
-        renamed.where(F.col("one") != F.col("other"))
+        lookup(half_renamed, leaders.toDF("b", "other"), "b", hot=hubs)
+        .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
     )
@@ -73,11 +76,12 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = fresh_folder(spark)
+    hubs = find_hot_keys(edges, "a", "b")
     hops = 0
     recent = [materialize(starts.select("node"), f"{folder}/hops=0")]
     while not recent[-1].isEmpty():
         hops += 1
-        reached = _arcs(edges).join(recent[-1], "node", "left_semi")
+        reached = lookup(_arcs(edges), recent[-1], "node", "left_semi", hubs)
         candidates = reached.select(F.col("neighbour").alias("node")).distinct()
         level = candidates.join(stack(recent), "node", "left_anti")
         recent = [recent[-1], materialize(level, f"{folder}/hops={hops}")]
@@ -98,8 +102,7 @@ def page_rank(
         hubs = degrees.where(F.col("degree") > slice_size)
         own_slice = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), slices)).alias("slice")
         lists = (
-            _arcs(edges)
-            .join(hubs, "node", "left")
+            lookup(_arcs(edges), hubs, "node", "left")
             .select("node", own_slice, "neighbour")
             .repartition("node", "slice")
             .groupBy("node", "slice")

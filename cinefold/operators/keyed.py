@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinefold.operators.combine import lacking_key
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. No task sends on more than one row per key."""
@@ -17,18 +15,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(last).select(*key, "last.*").select(rows.columns)
 
 
-def apply_changes(
-    rows: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str], deletes: Column
-) -> DataFrame:
-    """``rows`` after ``changes``: a key's last change replaces its rows, or ``deletes`` them.
-
-    Only the changes are grouped. The table itself passes through one anti-join, and is not
-    shuffled at all while the changes are small.
-    """
-    written = latest_per_key(changes, key, order).where(~deletes).select(rows.columns)
-    return lacking_key(rows, changes, key).unionByName(written)
-
-
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``position`` from 1.
 

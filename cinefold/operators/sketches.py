@@ -13,10 +13,10 @@ _REGISTER_BITS = 14
 # A percentile's rank is off by at most one row in this many.
 _RANK_ACCURACY = 2_000
 
-# Tracking this many values keeps a frequency within 0.1% of the number of rows.
+# Tracking this many values keeps a frequency within 0.15% of the number of rows.
 _TRACKED_VALUES = 2_000
 
-# Frequency sketches are merged in this many tasks before the last merge.
+# Frequency sketches are merged in this many tasks, whose short lists are then added up.
 _MERGE_TASKS = 256
 
 
@@ -44,17 +44,17 @@ def percentiles(rows: DataFrame, key: str, value: str, wanted: Sequence[int]) ->
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The ``value``s whose ``estimate``d rows reach ``share`` of the ``total`` non-null rows."""
-    most = int(1 / share) + 1
-    values = rows.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merger")
+    top = F.expr(f"approx_top_k({column}, {_TRACKED_VALUES}, {_TRACKED_VALUES})")
+    parts = (
+        rows.where(F.col(column).isNotNull())
+        .withColumn("part", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("part")
+        .agg(F.count("*").alias("total"), top.alias("top"))
     )
-    partial = values.groupBy("merger").agg(
-        F.count("*").alias("total"),
-        F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
+    whole = parts.agg(F.sum("total").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
+    return (
+        whole.select("total", F.inline("top"))
+        .groupBy("total", F.col("item").alias("value"))
+        .agg(F.sum("count").alias("estimate"))
+        .where(F.col("estimate") >= F.col("total") * share)
     )
-    merged = partial.agg(
-        F.sum("total").alias("total"),
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
-    )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("value", "estimate")
-    return merged.select("total", top).where(F.col("estimate") >= F.col("total") * share)

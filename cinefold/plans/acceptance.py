@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cinefold.folders import fresh_folder
 from cinefold.functions.json_text import as_string, member, parse_document
 from cinefold.functions.text import words
-from cinefold.model import ACTOR, CREDIT, DIRECTOR, FILM, MOVIE_DOCUMENT, TAG, WRITER
-from cinefold.operators.combine import lookup, stack
+from cinefold.model import ACTOR, CREDIT, FILM, MOVIE_DOCUMENT, TAG, WRITER
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import lookup
 from cinefold.operators.validate import json_errors
 from cinefold.plans.cycle import Sync
-from cinefold.plans.documents import named_links
+from cinefold.plans.documents import film_directors, named_credits, named_links
 from cinefold.plans.rejects import valid_rows
 from cinefold.plans.stored import parsed
 from cinefold.settings import SyncSettings
@@ -94,14 +95,10 @@ def _hits_in_index(movies: DataFrame) -> DataFrame:
 
 def _hits_in_source(catalogue: Catalogue) -> DataFrame:
     films = valid_rows(catalogue, FILM)
-    credits = named_links(catalogue, CREDIT).withColumnRenamed("film_work_id", "id")
+    credits = named_credits(catalogue, ACTOR, WRITER).withColumnRenamed("film_work_id", "id")
     tags = named_links(catalogue, TAG).withColumnRenamed("film_work_id", "id")
+    directors = film_directors(catalogue).toDF("id", "name")
     name = F.col("name")
-    directors = (
-        credits.where(F.col("role") == DIRECTOR)
-        .groupBy("id")
-        .agg(F.max(F.struct(name.isNull(), name))["name"].alias("name"))
-    )
     by_role = {}
     for role in (ACTOR, WRITER):
         has_role = F.col("role") == role
@@ -114,7 +111,8 @@ def _hits_in_source(catalogue: Catalogue) -> DataFrame:
             _hits(credits, by_role),
         ]
     )
-    of_valid_films = lookup(linked.distinct(), films.select("id"), "id", "left_semi")
+    hot = catalogue.hot_keys(CREDIT, TAG)
+    of_valid_films = lookup(linked.distinct(), films.select("id"), "id", "left_semi", hot)
     return stack([_hits(films, _own_field_searches("rating")), of_valid_films])
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.functions.times import micros_between
 from cinefold.model import DOCUMENT_KEY, ENTITIES, FILM, LINKS, Entity, relations
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
 from cinefold.operators.sketches import distinct_counts, frequent_values, percentiles
-from cinefold.plans.documents import build_actions, embedded_titles, film_entry
+from cinefold.operators.skew import lookup
+from cinefold.plans.documents import build_actions, film_entry, film_list_entries
 from cinefold.plans.polling import reached, read_pending, table_name
 from cinefold.sources.catalogue import Catalogue, is_delete, read_catalogue, read_changes
 from cinefold.sources.handover import read_stored_keys
@@ -36,7 +37,7 @@ def change_fanout(spark: SparkSession, source: str) -> DataFrame:
         .join(catalogue[FILM].select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
     )
     totals = (
-        lookup(links.distinct(), films, "film_work_id", "inner")
+        lookup(links.distinct(), films, "film_work_id", hot=catalogue.hot_keys(*LINKS))
         .groupBy(owner)
         .agg(F.count("*").alias("films"), F.sum("link_rows").alias("link_rows"))
     )
@@ -135,14 +136,8 @@ def document_sizes(catalogue: Catalogue, entity: Entity) -> DataFrame:
     if entity is FILM:
         return build_actions(catalogue, FILM).select(*DOCUMENT_KEY, own_bytes.alias("size_bytes"))
     (relation,) = relations(entity)
-    lists = (
-        catalogue[relation.link]
-        .select(F.col(relation.own_column).alias("_id"), "film_work_id")
-        .distinct()
-        .join(embedded_titles(catalogue), "film_work_id")
-        .groupBy("_id")
-        .agg((F.sum(F.octet_length(F.to_json(film_entry())) + 1) - 1).alias("list_bytes"))
-    )
+    list_bytes = (F.sum(F.octet_length(F.to_json(film_entry())) + 1) - 1).alias("list_bytes")
+    lists = film_list_entries(catalogue, relation.link).groupBy("_id").agg(list_bytes)
     bare = build_actions(catalogue.replacing({FILM: catalogue[FILM].where(F.lit(False))}), entity)
     size = own_bytes + F.zeroifnull("list_bytes")
     return bare.join(lists, "_id", "left").select(*DOCUMENT_KEY, size.alias("size_bytes"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cinefold.folders import Scratch, materialize
 from cinefold.functions.text import match_name
 from cinefold.model import CREDIT, FILM, PERSON, Entity
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
 from cinefold.operators.graph import connected_components, hop_counts, page_rank
+from cinefold.operators.skew import lookup
 from cinefold.plans.polling import read_pending, table_name
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
@@ -66,20 +67,20 @@ def duplicate_person_clusters(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("person_id"), match_name("full_name").alias("name")
     )
     namesakes = ["film_work_id", "name"]
-    credited = catalogue[CREDIT].drop("role").distinct().join(names.dropna(), "person_id")
-    firsts = (
-        credited.groupBy(namesakes)
-        .agg(F.min("person_id").alias("first_id"), F.count("*").alias("persons"))
-        .where(F.col("persons") > 1)
-        .join(catalogue[FILM].select(F.col("id").alias("film_work_id")), "film_work_id")
-    )
-    edges = (
-        lookup(credited, firsts, namesakes, "inner")
-        .where(F.col("person_id") != F.col("first_id"))
-        .select(F.col("first_id").alias("a"), F.col("person_id").alias("b"))
-        .distinct()
-    )
+    films = catalogue[FILM].select(F.col("id").alias("film_work_id"))
     with Scratch(spark) as scratch:
+        credited = scratch.keep(_credits_between(catalogue, films, names.dropna()))
+        firsts = (
+            credited.groupBy(namesakes)
+            .agg(F.min("person_id").alias("first_id"), F.count("*").alias("persons"))
+            .where(F.col("persons") > 1)
+        )
+        edges = (
+            lookup(credited, firsts, namesakes)
+            .where(F.col("person_id") != F.col("first_id"))
+            .select(F.col("first_id").alias("a"), F.col("person_id").alias("b"))
+            .distinct()
+        )
         members = connected_components(scratch.keep(edges)).withColumnRenamed("node", "id")
     return _named_by_least_id(members).toDF("id", "cluster_id", "members")
 
@@ -101,17 +102,18 @@ def _edges(catalogue: Catalogue, nodes: DataFrame) -> DataFrame:
         own = nodes.where(F.col("source_table") == entity.name)
         return own.select(F.col("id").alias(id_column), F.col("node").alias(end))
 
-    return (
-        catalogue[CREDIT]
-        .select("film_work_id", "person_id")
-        .distinct()
-        .join(numbers(FILM, "film_work_id", "a"), "film_work_id")
-        .join(numbers(PERSON, "person_id", "b"), "person_id")
-        .select("a", "b")
-    )
+    films, persons = numbers(FILM, "film_work_id", "a"), numbers(PERSON, "person_id", "b")
+    return _credits_between(catalogue, films, persons).select("a", "b")
+
+
+def _credits_between(catalogue: Catalogue, films: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each credited pair of one of ``films`` and one of ``persons``, once, with their columns."""
+    hot = catalogue.hot_keys(CREDIT)
+    pairs = catalogue[CREDIT].select("film_work_id", "person_id").distinct()
+    return lookup(lookup(pairs, persons, "person_id", hot=hot), films, "film_work_id", hot=hot)
 
 
 def _named_by_least_id(members: DataFrame) -> DataFrame:
     """Each ``id`` with the least id and the size of its ``component``."""
     groups = members.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("size"))
-    return lookup(members, groups, "component", "inner").select("id", "least", "size")
+    return lookup(members, groups, "component").select("id", "least", "size")

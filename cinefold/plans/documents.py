@@ -30,6 +30,7 @@ from cinefold.model import (
 )
 from cinefold.operators.combine import stack
 from cinefold.operators.nest import nest
+from cinefold.operators.skew import lookup
 from cinefold.operators.validate import is_valid, validate
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
@@ -117,10 +118,22 @@ def named_links(catalogue: Catalogue, link: Link) -> DataFrame:
         F.col(link.target.label).alias("name"),
         F.lit(True).alias("found"),
     )
-    named = catalogue[link].join(names, link.target_column, "left")
+    named = catalogue.join(link, names, link.target_column, "left")
     return named.withColumn("found", F.col("found").isNotNull())
 
 
+def named_credits(catalogue: Catalogue, *roles: str) -> DataFrame:
+    """``named_links`` for the credits in exactly these roles."""
+    credits = catalogue[CREDIT].where(F.col("role").isin(*roles))
+    return named_links(catalogue.replacing({CREDIT: credits}), CREDIT)
+
+
+def film_directors(catalogue: Catalogue) -> DataFrame:
+    """``(film_work_id, director)``: the one name that a directed film shows, without its lists."""
+    last_name = F.max(F.struct(F.isnull("name"), "name"))["name"].alias("director")
+    return named_credits(catalogue, DIRECTOR).groupBy("film_work_id").agg(last_name)
+
+
 def embedded_titles(catalogue: Catalogue) -> DataFrame:
     """``(film_work_id, title)`` as film lists show it: a null title is empty."""
     title = F.coalesce("title", F.lit("")).alias("title")
@@ -132,6 +145,13 @@ def film_entry(*more: Column | str) -> Column:
     return F.struct(F.col("film_work_id").alias("id"), "title", *more)
 
 
+def film_list_entries(catalogue: Catalogue, link: Link) -> DataFrame:
+    """``(film_work_id, _index, _id, title)``: the film lists that ``link`` gives, as flat rows."""
+    pairs = catalogue[link].select(*document_key(link.target, link.target_column), "film_work_id")
+    titles = embedded_titles(catalogue)
+    return lookup(pairs.dropna().distinct(), titles, "film_work_id", hot=catalogue.hot_keys(link))
+
+
 def films_with_people(catalogue: Catalogue) -> DataFrame:
     """Every film with its people by role. A credit without a named person lists a null name."""
 
@@ -139,7 +159,7 @@ def films_with_people(catalogue: Catalogue) -> DataFrame:
         return F.when(F.col("role") == role, F.struct(F.col("person_id").alias("id"), "name"))
 
     people = nest(
-        named_links(catalogue, CREDIT).where(F.col("role").isin(*MOVIE_ROLES)),
+        named_credits(catalogue, *MOVIE_ROLES),
         key="film_work_id",
         salt_by="person_id",
         directors=credited_as(DIRECTOR),
@@ -169,7 +189,7 @@ def _fold_movies(catalogue: Catalogue) -> DataFrame:
 
 def _fold_persons(catalogue: Catalogue) -> DataFrame:
     work = nest(
-        catalogue[CREDIT].join(embedded_titles(catalogue), "film_work_id", "left"),
+        catalogue.join(CREDIT, embedded_titles(catalogue), "film_work_id", "left"),
         key="person_id",
         salt_by="film_work_id",
         credits=F.struct("role"),
@@ -181,7 +201,7 @@ def _fold_persons(catalogue: Catalogue) -> DataFrame:
 
 
 def _fold_genres(catalogue: Catalogue) -> DataFrame:
-    tagged = catalogue[TAG].join(embedded_titles(catalogue), "film_work_id")
+    tagged = catalogue.join(TAG, embedded_titles(catalogue), "film_work_id")
     films = nest(tagged, key="genre_id", salt_by="film_work_id", films=film_entry())
     return _attach(catalogue[GENRE], films).withColumn("films", or_empty("films"))
 

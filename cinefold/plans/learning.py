@@ -13,10 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import materialize
+from cinefold.folders import Scratch, materialize
 from cinefold.functions.text import words
 from cinefold.model import FILM, GENRE, LINKS, RATING_SCALE, TAG
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import lookup
 from cinefold.plans.serving import is_rated
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
@@ -29,6 +30,8 @@ _PRIOR_FILMS = 10
 # A word speaks for a genre if they meet this many standard deviations more often than by chance.
 _SIGNIFICANCE = 3.0
 
+_TRAIT_KINDS = [*(link.target.name for link in LINKS), "word"]
+
 
 def suggest_genres(spark: SparkSession, source: str) -> DataFrame:
     """Suggest a genre from its title and description for each untagged or held-out film."""
@@ -53,10 +56,11 @@ def predict_ratings(spark: SparkSession, source: str) -> DataFrame:
     if mean is None:
         return films.select("id", "held_out", F.lit(None).cast("double").alias("predicted_rating"))
 
-    effects = _mean_effects(catalogue, films.withColumn("offset", F.col("label") - mean))
-    kinds = effects.drop("id").columns
-    described = films.select("id", "label", "held_out").join(effects, "id", "left").fillna(0.0, kinds)
-    examples = VectorAssembler(inputCols=kinds, outputCol="features").transform(materialize(described))
+    with Scratch(spark) as scratch:
+        effects = _mean_effects(catalogue, films.withColumn("offset", label - mean), scratch)
+        described = materialize(films.select("id", "label", "held_out").join(effects, "id", "left"))
+    assembler = VectorAssembler(inputCols=_TRAIT_KINDS, outputCol="features")
+    examples = assembler.transform(described.fillna(0.0, _TRAIT_KINDS))
     model = LinearRegression(solver="normal", regParam=0.01).fit(examples.where(is_training))
     lowest, highest = map(F.lit, RATING_SCALE)
     predicted = F.greatest(lowest, F.least(highest, "prediction")).alias("predicted_rating")
@@ -66,7 +70,7 @@ def predict_ratings(spark: SparkSession, source: str) -> DataFrame:
 def films_with_genres(catalogue: Catalogue) -> DataFrame:
     """Every film with ``genre_ids``: the genre rows it is tagged with, or null if there are none."""
     genres = catalogue[GENRE].select(F.col("id").alias("genre_id"))
-    tags = catalogue[TAG].join(genres, "genre_id", "left_semi")
+    tags = catalogue.join(TAG, genres, "genre_id", "left_semi")
     per_film = tags.groupBy(F.col("film_work_id").alias("id"))
     return catalogue[FILM].join(per_film.agg(F.collect_set("genre_id").alias("genre_ids")), "id", "left")
 
@@ -142,7 +146,7 @@ def _distinct_words() -> Column:
     return F.array_distinct(words("title", "description"))
 
 
-def _mean_effects(catalogue: Catalogue, films: DataFrame) -> DataFrame:
+def _mean_effects(catalogue: Catalogue, films: DataFrame, scratch: Scratch) -> DataFrame:
     """Per film and kind of trait, the mean effect of its traits on the training films' ``offset``.
 
     A film's own offset is left out of its effects, so training films look like unseen ones.
@@ -155,22 +159,23 @@ def _mean_effects(catalogue: Catalogue, films: DataFrame) -> DataFrame:
         )
         for link in LINKS
     )
+    offsets = films.select("id", "offset")
     traits = stack(
         [
-            links.dropna().distinct().join(films.select("id", "offset"), "id"),
+            lookup(links.dropna().distinct(), offsets, "id", hot=catalogue.hot_keys(*LINKS)),
             films.select(
                 "id", "offset", F.lit("word").alias("kind"), F.explode(_distinct_words()).alias("trait")
             ),
         ]
     )
+    traits = scratch.keep(traits)
     totals = traits.groupBy("kind", "trait").agg(
         F.sum("offset").alias("total"), F.count("offset").alias("films")
     )
     others = F.col("films") - F.col("offset").isNotNull().cast("int")
     effect = (F.zeroifnull("total") - F.zeroifnull("offset")) / (others + _PRIOR_FILMS)
-    kinds = [*(link.target.name for link in LINKS), "word"]
     return (
-        lookup(traits, totals, ["kind", "trait"], "inner")
+        lookup(traits, totals, ["kind", "trait"])
         .groupBy("id")
-        .agg(*[F.avg(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in kinds])
+        .agg(*[F.avg(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in _TRAIT_KINDS])
     )

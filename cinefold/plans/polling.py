@@ -13,10 +13,11 @@ from cinefold.functions.times import moment
 from cinefold.model import ENTITIES, FILM, GENRE, PERSON, Entity, Table, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import with_position
+from cinefold.operators.skew import lookup
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.sources.handover import read_sync_state
 
-# The changed rows, or just their ids, of some of the polled tables.
+# The changed rows, or just their ids, of some of the polled tables; each row once.
 Changed = Mapping[Entity, DataFrame]
 
 
@@ -100,7 +101,8 @@ def reached(catalogue: Catalogue, entity: Entity, changed: Changed) -> DataFrame
                 F.col(relation.other_column).alias("source_id"),
             )
             sources = changed[relation.other].select(F.col("id").alias("source_id"))
-            routes.append(links.join(sources, "source_id", "left_semi"))
+            hot = catalogue.hot_keys(relation.link)
+            routes.append(lookup(links, sources, "source_id", "left_semi", hot))
     return stack(routes).where(F.col("id").isNotNull())
 
 

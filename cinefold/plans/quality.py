@@ -8,9 +8,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from cinefold.functions.text import plain_spelling
 from cinefold.model import ACTOR, CREDIT, DIRECTOR, FILM, LINKS, MOVIE_ROLES, TABLES, WRITER, Link, Table
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import lookup
 from cinefold.plans.capture import in_common_columns
-from cinefold.plans.documents import named_links
+from cinefold.plans.documents import film_directors, named_links
 from cinefold.plans.polling import table_name
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
@@ -50,9 +51,8 @@ def credits_left_out(spark: SparkSession, source: str) -> DataFrame:
     role, name = F.col("role"), F.col("name")
     doubtful = catalogue[CREDIT].where(role.isNull() | ~role.isin(ACTOR, WRITER)).distinct()
     credits = named_links(catalogue.replacing({CREDIT: doubtful}), CREDIT)
-    last_name = F.max(F.struct(name.isNull(), name))["name"]
-    directors = credits.where(role == DIRECTOR).groupBy("film_work_id").agg(last_name.alias("director"))
     films = catalogue[FILM].select(F.col("id").alias("film_work_id"))
+    directed = films.join(film_directors(catalogue), "film_work_id", "left")
     reason = (
         F.when(role == DIRECTOR, "extra_director")
         .when(plain_spelling(role).isin(*MOVIE_ROLES), "role_spelling")
@@ -60,7 +60,7 @@ def credits_left_out(spark: SparkSession, source: str) -> DataFrame:
     )
     is_shown = (role == DIRECTOR) & (name == F.col("director"))
     return (
-        lookup(credits.where("found"), films.join(directors, "film_work_id", "left"), "film_work_id", "inner")
+        lookup(credits.where("found"), directed, "film_work_id", hot=catalogue.hot_keys(CREDIT))
         .where(~is_shown.eqNullSafe(True))
         .select("film_work_id", "person_id", role, name.alias("full_name"), reason.alias("reason"))
     )
@@ -69,15 +69,12 @@ def credits_left_out(spark: SparkSession, source: str) -> DataFrame:
 def _flawed_links(catalogue: Catalogue, link: Link) -> DataFrame:
     counted = catalogue[link].groupBy(*link.key).agg(F.count("*").alias("copies"))
     films = catalogue[FILM].select(F.col("id").alias("film_work_id"), F.lit(True).alias("has_film"))
-    checked = (
-        named_links(catalogue.replacing({link: counted}), link)
-        .join(films, "film_work_id", "left")
-        .select(
-            *link.key,
-            "copies",
-            F.col("has_film").isNull().alias("film_missing"),
-            (~F.col("found")).alias("linked_missing"),
-        )
+    named = named_links(catalogue.replacing({link: counted}), link)
+    checked = lookup(named, films, "film_work_id", "left", catalogue.hot_keys(link)).select(
+        *link.key,
+        "copies",
+        F.col("has_film").isNull().alias("film_missing"),
+        (~F.col("found")).alias("linked_missing"),
     )
     flawed = (F.col("copies") > 1) | F.col("film_missing") | F.col("linked_missing")
     return in_common_columns(checked.where(flawed), link)

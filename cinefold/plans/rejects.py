@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import fresh_folder
 from cinefold.functions.arrays import names_where
-from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, GENRE, PERSON, TAG, WRITER, Entity, Link
-from cinefold.operators.combine import lookup, stack
+from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, GENRE, LINKS, PERSON, TAG, WRITER, Entity, Link
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import lookup
 from cinefold.plans.documents import document_key, named_links
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.tables import publish
@@ -24,10 +25,11 @@ def reject_causes(spark: SparkSession, source: str) -> DataFrame:
 
     ``films_released`` counts the blocked films that have no other cause.
     """
-    blocks = faults(read_catalogue(spark, source), FILM).select("id", "cause", "cause_id").distinct()
+    catalogue = read_catalogue(spark, source)
+    blocks = faults(catalogue, FILM).select("id", "cause", "cause_id").distinct()
     per_film = blocks.groupBy("id").agg(F.count("*").alias("causes"))
     return (
-        lookup(blocks, per_film, "id", "inner")
+        lookup(blocks, per_film, "id", hot=catalogue.hot_keys(*LINKS))
         .groupBy("cause", "cause_id")
         .agg(
             F.count("*").alias("films_blocked"),
@@ -53,7 +55,8 @@ def valid_rows(catalogue: Catalogue, entity: Entity) -> DataFrame:
 
 def faults(catalogue: Catalogue, entity: Entity) -> DataFrame:
     """What blocks each ``id``: the ``field`` that fails, the ``cause``, and the row to repair."""
-    return _suspects(catalogue, entity).distinct().join(catalogue[entity], "id", "left_semi")
+    suspects = _suspects(catalogue, entity).distinct()
+    return lookup(suspects, catalogue[entity], "id", "left_semi", catalogue.hot_keys(*LINKS))
 
 
 def _find_rejects(catalogue: Catalogue, entity: Entity) -> DataFrame:

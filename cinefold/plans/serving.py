@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.model import ACTOR, CREDIT, FILM, RATING_SCALE, TAG
-from cinefold.operators.combine import lookup
 from cinefold.operators.keyed import top_per_key
+from cinefold.operators.skew import lookup
 from cinefold.plans.documents import named_links
 from cinefold.plans.rejects import valid_rows
 from cinefold.sources.catalogue import read_catalogue
@@ -20,7 +20,7 @@ def genre_facets(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("film_work_id"), F.when(is_rated(), F.col("rating")).alias("rating")
     )
     names = named_links(catalogue, TAG).select("film_work_id", F.col("name").alias("genre"))
-    listed = lookup(names, movies, "film_work_id", "inner").distinct()
+    listed = lookup(names, movies, "film_work_id", hot=catalogue.hot_keys(TAG)).distinct()
     figures = listed.groupBy("genre").agg(
         F.count("*").alias("movies"),
         F.count("rating").alias("rated"),
@@ -28,7 +28,7 @@ def genre_facets(spark: SparkSession, source: str) -> DataFrame:
     )
     cast = catalogue[CREDIT].where(F.col("role") == ACTOR)
     actors = (
-        cast.join(listed, "film_work_id")
+        lookup(cast, listed, "film_work_id", hot=catalogue.hot_keys(CREDIT))
         .groupBy("genre")
         .agg(F.count_distinct("person_id").alias("actors"))
     )
@@ -42,7 +42,7 @@ def top_movies_per_genre(spark: SparkSession, source: str, k: int = 10) -> DataF
     movies = movies.select(F.col("id").alias("film_id"), "title", F.col("rating").alias("imdb_rating"))
     # A searchable film has only named genres, so its tags need no further check.
     tags = catalogue[TAG].withColumnRenamed("film_work_id", "film_id").distinct()
-    candidates = lookup(tags, movies, "film_id", "inner")
+    candidates = lookup(tags, movies, "film_id", hot=catalogue.hot_keys(TAG))
     best = top_per_key(candidates, ["genre_id"], [F.desc("imdb_rating"), F.asc("film_id")], k)
     return best.select("genre_id", "position", "film_id", "title", "imdb_rating")
 

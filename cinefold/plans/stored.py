@@ -13,7 +13,8 @@ from cinefold.functions.json_text import as_array, as_number, as_string, is_void
 from cinefold.functions.pairs import cut_at_comma
 from cinefold.functions.times import moment
 from cinefold.model import ACTION_ORDER, DOCUMENT_KEY, ENTITIES, FILM, GENRE, INDEXES, PERSON
-from cinefold.operators.combine import lookup, stack
+from cinefold.operators.combine import stack
+from cinefold.operators.skew import lookup
 from cinefold.operators.validate import is_valid, json_errors
 from cinefold.plans.documents import document_key
 from cinefold.sources.catalogue import read_catalogue
@@ -115,12 +116,12 @@ def stale_embedded_labels(spark: SparkSession, source: str) -> DataFrame:
         )
         for entity in (FILM, PERSON)
     )
-    entries = flatten_stored_documents(spark, source)
+    entries = materialize(flatten_stored_documents(spark, source))
+    references = entries.withColumn("is_film", F.col("field") == "films")
     label, current = F.col("label"), F.col("current_label")
     problem = F.when(current.isNull(), "gone").when(label == cut_at_comma(current), "cut")
     return (
-        entries.withColumn("is_film", F.col("field") == "films")
-        .join(labels, ["is_film", "entry_id"], "left")
+        lookup(references, labels, ["is_film", "entry_id"], "left")
         .where(current.isNull() | ~label.eqNullSafe(current))
         .select(*entries.columns, current, problem.otherwise("outdated").alias("problem"))
     )
@@ -151,7 +152,7 @@ def cross_index_consistency(spark: SparkSession, source: str) -> DataFrame:
         .when(from_movie, "person_not_stored")
         .when(~is_stored, "movie_not_stored")
     )
-    followed = lookup(one_way, stored, DOCUMENT_KEY, "left").where(problem.isNotNull())
+    followed = lookup(materialize(one_way), stored, DOCUMENT_KEY, "left").where(problem.isNotNull())
     return followed.select("film_id", "person_id", problem.alias("problem"))
 
 

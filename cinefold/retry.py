@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 Result = TypeVar("Result")
@@ -32,5 +32,5 @@ class RetryPolicy:
                     raise
                 wait = self.first_wait * 2**retry
                 logging.getLogger(__name__).warning("Trying again in %.1f s: %.300s", wait, error)
-                time.sleep(wait)
+                sleep(wait)
         return action()

@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TUNING = {
-    # Joins on a hot person, genre or film rely on adaptive execution to split the hot partition.
+    # The hottest keys are salted; skew below that is left to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With thousands of partitions Spark averages block sizes, which would hide a hot partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every expression slows down each poll and micro-batch.
+    # Polls and micro-batches repeat their plans: keep the compiled code, and skip recording the
+    # Python call site of every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -8,8 +8,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.model import CHANGE_ORDER, DELETE, Entity, Table, relations
-from cinefold.operators.keyed import apply_changes
+from cinefold.model import CHANGE_ORDER, DELETE, Entity, Link, Table, relations
+from cinefold.operators.combine import lacking_key
+from cinefold.operators.keyed import latest_per_key
+from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup
 from cinefold.tables import KeyedTable
 
 
@@ -19,19 +21,34 @@ class Catalogue:
     Captured changes have the same shape, with the change columns in front of each table's own.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        hot_keys: Callable[[Link], HotKeys] | None = None,
+    ):
         self._open_table = cache(open_table)
+        self._hot_keys = hot_keys or cache(self._find_hot_keys)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def hot_keys(self, *links: Link) -> HotKeys:
+        """The hot ids and hot whole links of these tables. Derived catalogues share the answer."""
+        return NO_HOT_KEYS.union(*map(self._hot_keys, links))
+
+    def join(self, link: Link, per_id: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """The rows of ``link`` joined on one of their ids, the hot ids spread over many tasks."""
+        return lookup(self[link], per_id, on, how, self.hot_keys(link))
+
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Catalogue:
         """This catalogue with other rows in some of its tables."""
-        return Catalogue(lambda table: frames[table] if table in frames else self[table])
+        return Catalogue(
+            lambda table: frames[table] if table in frames else self[table], self._hot_keys
+        )
 
     def where(self, condition: Column) -> Catalogue:
         """This catalogue with every table filtered."""
-        return Catalogue(lambda table: self[table].where(condition))
+        return Catalogue(lambda table: self[table].where(condition), self._hot_keys)
 
     def restricted_to(self, entity: Entity, ids: DataFrame) -> Catalogue:
         """Only the rows of ``entity`` with an ``id`` in ``ids``, each with all its links.
@@ -41,18 +58,36 @@ class Catalogue:
         ids = ids.select("id")
         narrowed = {entity: self[entity].join(ids, "id", "left_semi")}
         for relation in relations(entity):
-            column = relation.own_column
-            narrowed[relation.link] = self[relation.link].join(ids.toDF(column), column, "left_semi")
+            link, column = relation.link, relation.own_column
+            narrowed[link] = self.join(link, ids.toDF(column), column, "left_semi")
         return self.replacing(narrowed)
 
     def after(self, changes: Catalogue) -> Catalogue:
         """This catalogue once the captured ``changes`` have taken effect, in commit order."""
+        return self.overlaid(changes.last_changes())
+
+    def last_changes(self) -> Catalogue:
+        """Of captured changes, the last one to each row."""
         return Catalogue(
-            lambda table: apply_changes(
-                self[table], changes[table], table.key, CHANGE_ORDER, is_delete()
-            )
+            lambda table: latest_per_key(self[table], table.key, CHANGE_ORDER), self._hot_keys
         )
 
+    def overlaid(self, last: Catalogue) -> Catalogue:
+        """This catalogue with each changed row replaced or removed by its ``last`` change.
+
+        A table passes through one anti-join, and is not shuffled while its changes are small.
+        """
+
+        def merge(table: Table) -> DataFrame:
+            hot = self.hot_keys(table) if isinstance(table, Link) else NO_HOT_KEYS
+            written = last[table].where(~is_delete()).select(self[table].columns)
+            return lacking_key(self[table], last[table], table.key, hot).unionByName(written)
+
+        return Catalogue(merge, lambda link: self.hot_keys(link) | last.hot_keys(link))
+
+    def _find_hot_keys(self, link: Link) -> HotKeys:
+        return find_hot_keys(self[link], "film_work_id", link.target_column, link.key)
+
 
 def is_delete() -> Column:
     """Whether a captured change removes its row. Any other ``op`` writes the row."""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cinefold.folders import Scratch, fresh_folder
 from cinefold.functions.times import hour_start, slot
 from cinefold.model import CHANGE_ORDER, FILM, GENRE, INSERT, TABLES, TAG
-from cinefold.operators.combine import having_key, lacking_key, stack
+from cinefold.operators.combine import having_key, stack
 from cinefold.operators.keyed import latest_per_key
 from cinefold.operators.ordered import OrderedGroups, running_min, running_sum
+from cinefold.operators.skew import find_hot_keys
 from cinefold.sources.catalogue import is_delete, read_catalogue
 from cinefold.streaming.feeds import Pace, consume, read_change_feeds
 from cinefold.tables import KeyedTable
@@ -117,7 +118,8 @@ def stream_new_film_links(
 
     def apply_batch(batch: DataFrame) -> None:
         touched = seen.upsert(batch.distinct())
-        rows = having_key(seen.read(), touched, ["id"])
+        so_far = seen.read()
+        rows = having_key(so_far, touched, ["id"], find_hot_keys(so_far, "id"))
         is_film = F.col("source_table") == FILM.name
         with Scratch(spark) as scratch:
             new_films.upsert(_following_tags(rows.where(is_film), rows.where(~is_film), scratch))
@@ -143,7 +145,7 @@ def stream_genre_membership(
         spark, f"{work}/moved_tags", f"{TAG.changes_schema}, was_present boolean", TAG.key, CHANGE_ORDER
     )
     if counts.is_new():
-        members = snapshot[TAG].distinct().join(films, "film_work_id")
+        members = snapshot.join(TAG, films, "film_work_id").distinct()
         sizes = members.groupBy("genre_id").agg(F.count("*").alias("films"))
         genres = snapshot[GENRE].select(F.col("id").alias("genre_id"))
         unmoved = {"films": F.zeroifnull("films"), "added": F.lit(0), "removed": F.lit(0)}
@@ -151,8 +153,9 @@ def stream_genre_membership(
 
     def apply_batch(batch: DataFrame) -> None:
         changes = latest_per_key(batch, TAG.key, CHANGE_ORDER).join(films, "film_work_id")
-        present = having_key(snapshot[TAG], batch, TAG.key).distinct().withColumn("was_present", F.lit(True))
-        moved.upsert(changes.join(present, list(TAG.key), "left").fillna({"was_present": False}))
+        present = having_key(snapshot[TAG], batch, TAG.key, snapshot.hot_keys(TAG)).distinct()
+        known = changes.join(present.withColumn("was_present", F.lit(True)), list(TAG.key), "left")
+        moved.upsert(known.fillna({"was_present": False}))
         was_present = F.col("was_present")
         moves = moved.read().groupBy("genre_id").agg(
             F.count_if(~was_present & ~is_delete()).alias("added"),

@@ -53,8 +53,8 @@ class KeyedTable:
         live = self._live()
         if len(live) > self.compact_after:
             self.compact()
-        flagged = rows.withColumn("deleted", F.lit(False) if deletes is None else deletes)
-        return self._write(flagged, _DELTA if live else _FULL)
+        deleted = F.lit(False) if deletes is None else deletes.eqNullSafe(True)
+        return self._write(rows.withColumn("deleted", deleted), _DELTA if live else _FULL)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which hold each key once, the whole table and return them read back."""
