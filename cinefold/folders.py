@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options that make Spark leave the marker ``is_complete`` looks for, whatever the cluster's
+# default is.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# ``materialize`` or ``Scratch.keep``, according to how long the rows are needed.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,11 +36,6 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     return sorted(int(entry.removeprefix(prefix)) for entry in entries if entry.startswith(prefix))
 
 
-# Writer options that make Spark leave the marker ``is_complete`` looks for, whatever the cluster's
-# default is.
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark write that made ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -55,16 +58,22 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/cinefold-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new shared folder and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new shared folder, removed when the application ends; read them back.
 
     The result has no lineage, survives the loss of any executor and has a measured size, from
     which Spark decides whether it can be broadcast.
     """
-    spark = rows.sparkSession
-    path = path or fresh_folder(spark)
+    path = fresh_folder(rows.sparkSession)
+    written = _write_and_read(rows, path)
+    file_system, location = _locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return written
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
@@ -79,7 +88,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, until the block ends."""
-        return materialize(rows, self.new_path())
+        return _write_and_read(rows, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self

@@ -15,6 +15,7 @@ from cinefold.plans import (
     documents,
     exports,
     learning,
+    paging,
     polling,
     quality,
     rejects,
@@ -36,6 +37,7 @@ JOBS: dict[str, Job] = {
         sync.sync_genres,
         sync.sync_cycle,
         sync.backfill_indexes,
+        sync.backfill_paged_indexes,
         sync.sliced_catch_up,
         sync.cursor_advance,
         polling.changed_rows,
@@ -51,8 +53,8 @@ JOBS: dict[str, Job] = {
         exports.film_credits_flat,
         exports.film_names_by_role,
         exports.pack_unpack_pairs,
-        exports.paged_film_lists,
         exports.person_films_by_role,
+        paging.paged_film_lists,
         capture.merge_entity_changes,
         capture.merge_link_changes,
         capture.film_history,
@@ -80,7 +82,9 @@ JOBS: dict[str, Job] = {
         capacity.change_fanout,
         capacity.sync_run_report,
         capacity.approx_document_sizes,
+        capacity.largest_documents,
         capacity.approx_commit_lag,
+        capacity.lookback_coverage,
         capacity.approx_daily_reindex_load,
         capacity.approx_hot_keys,
         serving.genre_facets,

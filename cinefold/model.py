@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -143,8 +144,7 @@ TABLES = (*ENTITIES, *LINKS)
 INDEXES = [entity.index for entity in ENTITIES]
 
 
-@dataclass(frozen=True)
-class Relation:
+class Relation(NamedTuple):
     """A link table seen from one of its ends."""
 
     link: Link

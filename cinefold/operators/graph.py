@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, fresh_folder, materialize
+from cinefold.folders import Scratch, materialize
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import find_hot_keys, lookup
 
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = scratch.keep(_contract(edges, renamings[-1]))
         components = renamings.pop().toDF("node", "component")
         for leaders in reversed(renamings):
-            known = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader", "left")
+            known = lookup(leaders, components.toDF("leader", "component"), "leader", "left")
             components = known.select("node", F.coalesce("component", "leader").alias("component"))
         return materialize(components)
 
@@ -72,20 +72,17 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, hops)``: the fewest edges from any of the distinct ``starts`` to each node reached.
 
     Breadth first. A level's neighbours lie in that level, the one before or the next, so only two
-    levels are consulted at a time and each node is written once.
+    levels are consulted at a time, never all the nodes visited.
     """
-    spark = edges.sparkSession
-    folder = fresh_folder(spark)
     hubs = find_hot_keys(edges, "a", "b")
-    hops = 0
-    recent = [materialize(starts.select("node"), f"{folder}/hops=0")]
-    while not recent[-1].isEmpty():
-        hops += 1
-        reached = lookup(_arcs(edges), recent[-1], "node", "left_semi", hubs)
-        candidates = reached.select(F.col("neighbour").alias("node")).distinct()
-        level = candidates.join(stack(recent), "node", "left_anti")
-        recent = [recent[-1], materialize(level, f"{folder}/hops={hops}")]
-    return spark.read.schema(f"{recent[-1].schema.toDDL()}, hops int").parquet(folder)
+    with Scratch(edges.sparkSession) as scratch:
+        levels = [scratch.keep(starts.select("node"))]
+        while not levels[-1].isEmpty():
+            reached = lookup(_arcs(edges), levels[-1], "node", "left_semi", hubs)
+            candidates = reached.select(F.col("neighbour").alias("node")).distinct()
+            levels.append(scratch.keep(candidates.join(stack(levels[-2:]), "node", "left_anti")))
+        numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        return materialize(stack(numbered))
 
 
 def page_rank(

@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 64
+from cinefold.operators.skew import HotKeys, is_hot
 
+# A row holds at most 2 GB, so this many pieces of a list are each a modest task.
+_PIECES = 64
 
-def nest(rows: DataFrame, key: str, salt_by: str, **lists: Column) -> DataFrame:
+
+def nest(rows: DataFrame, key: str, hot: HotKeys, salt_by: str, **lists: Column) -> DataFrame:
     """One row per ``key`` with, for each keyword, the ascending array of its non-null values.
 
-    A key's rows are salted by the column ``salt_by``, so many tasks share the work of removing
-    repeats from a long list and sorting it. The task that emits the key only merges their sorted
-    runs, and holds no more than the row it emits. A value is listed once if all its rows agree in
-    ``salt_by``, and otherwise at most once per salt.
+    The rows of a hot key are salted by the column ``salt_by``, so many tasks share the work of
+    removing repeats and sorting. The task that emits the key only merges their sorted pieces, and
+    holds no more than the row it emits. A value is listed once if all its rows agree in
+    ``salt_by``, and otherwise at most once per piece.
     """
-    salt = F.pmod(F.xxhash64(salt_by), F.lit(SALTS))
-    runs = rows.groupBy(key, salt).agg(
-        *[F.sort_array(F.collect_set(value)).alias(name) for name, value in lists.items()]
-    )
-    return runs.groupBy(key).agg(
-        *[F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists]
-    )
+    sorted_sets = [F.sort_array(F.collect_set(value)).alias(name) for name, value in lists.items()]
+    if not hot:
+        return rows.groupBy(key).agg(*sorted_sets)
+    piece = F.when(is_hot(key, hot), F.pmod(F.xxhash64(salt_by), F.lit(_PIECES)))
+    merged = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists]
+    return rows.groupBy(key, piece).agg(*sorted_sets).groupBy(key).agg(*merged)

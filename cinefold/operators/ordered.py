@@ -8,30 +8,43 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinefold.folders import materialize
+from cinefold.folders import Keep, materialize
 
 _BLOCK = "ordered_block"
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value``, and how two of its partial results, maybe null, combine."""
+    """An aggregate of ``value`` over the rows passed so far when walking in ``direction``.
+
+    ``combine`` merges two partial results, either of which may be null.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    direction: Callable[[Column | str], Column]
+
+    def over_passed(self, value: Column, group: Sequence[str], order: Order) -> Column:
+        window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows of the group; 0 if there are none."""
+    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other), F.asc)
 
 
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+def max_before(value: Column) -> Running:
+    """The greatest value among the earlier rows of the group."""
+    return Running(value, F.max, F.greatest, F.asc)
 
 
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+def min_after(value: Column) -> Running:
+    """The least value among the later rows of the group."""
+    return Running(value, F.min, F.least, F.desc)
 
 
 @dataclass(frozen=True)
@@ -44,17 +57,13 @@ class OrderedGroups:
 
     blocks: DataFrame
     group: Sequence[str]
-    order: Sequence[Column | str]
+    order: Order
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[Column | str],
-        keep: Callable[[DataFrame], DataFrame] = materialize,
+        cls, rows: DataFrame, group: Sequence[str], order: Order, keep: Keep = materialize
     ) -> OrderedGroups:
-        """Order ``rows`` ascending, nulls first. ``group`` is never null and ``order`` has no ties.
+        """Order ``rows`` ascending, nulls first. ``group`` is never null; ``order`` has no ties.
 
         Block boundaries come from a sample, so ``keep`` writes the blocks down once and every
         later pass, also one repeated after a failure, sees the same ones.
@@ -69,31 +78,23 @@ class OrderedGroups:
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, blocks=self.blocks.where(condition))
 
-    def before(self, name: str, running: Running) -> OrderedGroups:
-        """Add the column ``name``: the aggregate over the earlier rows of the group."""
-        return self._scan(name, running, F.asc)
-
-    def after(self, name: str, running: Running) -> OrderedGroups:
-        """Add the column ``name``: the aggregate over the later rows of the group."""
-        return self._scan(name, running, F.desc)
-
-    def _scan(self, name: str, running: Running, direction: Callable) -> OrderedGroups:
-        def passed(group, order):
-            window = Window.partitionBy(*group).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
+    def with_running(self, **columns: Running) -> OrderedGroups:
+        """Add one column per keyword, all in one pass."""
         block = [*self.group, _BLOCK]
-        totals = self.blocks.groupBy(*block).agg(running.aggregate(running.value).alias(name))
-        from_other_blocks = running.aggregate(F.col(name)).over(passed(self.group, [_BLOCK]))
-        from_own_block = running.aggregate(running.value).over(passed(block, self.order))
-        carried = self.blocks.join(totals.withColumn(name, from_other_blocks), block)
-        scanned = carried.withColumn(name, running.combine(F.col(name), from_own_block))
+        totals, carried, completed = [], {}, {}
+        for name, running in columns.items():
+            totals.append(running.aggregate(running.value).alias(name))
+            carried[name] = running.over_passed(F.col(name), self.group, [_BLOCK])
+            in_block = running.over_passed(running.value, block, self.order)
+            completed[name] = running.combine(F.col(name), in_block)
+        from_other_blocks = self.blocks.groupBy(block).agg(*totals).withColumns(carried)
+        scanned = self.blocks.join(from_other_blocks, block).withColumns(completed)
         return replace(self, blocks=scanned)
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, which numbers the rows of each group, or all rows, from 1 without gaps."""
     if not group:
         return with_position(rows.withColumn("whole", F.lit(0)), ["whole"], order).drop("whole")
-    counted = OrderedGroups.of(rows, group, order).before("position", running_sum(F.lit(1)))
-    return counted.rows.select(*rows.columns, (F.col("position") + 1).alias("position"))
+    counted = OrderedGroups.of(rows, group, order).with_running(earlier=sum_before(F.lit(1)))
+    return counted.rows.select(*rows.columns, (F.col("earlier") + 1).alias("position"))

@@ -9,19 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows that makes a key hot.
-HOT_KEY_ROWS = "spark.cinefold.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+from cinefold.operators.sizing import HOT_KEY_ROWS, is_small, threshold
 
 # Together these bound what reaches the application, and the copies that salting adds to a join.
 _MAX_HOT_KEYS = 500
 _SALTS = 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_BYTES_PER_HOT_ROW = 100
 
 # Hashes of key values. A wrong or missing one affects only the balance of a join, never its result.
 HotKeys = frozenset[int]
@@ -31,10 +28,10 @@ Key = str | Sequence[str]
 
 
 def find_hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
-    """The hot values of any of ``keys``, from one sampling pass. A small input is not looked at."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    if _input_bytes(rows) < hot_rows * _BYTES_PER_HOT_ROW:
+    """The hot values of any of ``keys``, from one sampling pass. Small input is not looked at."""
+    if is_small(rows):
         return NO_HOT_KEYS
+    hot_rows = threshold(rows, HOT_KEY_ROWS)
     sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
     hashes = F.explode(F.array(*[F.xxhash64(*_columns(key)) for key in keys])).alias("key_hash")
     counts = sample.select(hashes).groupBy("key_hash").count()
@@ -76,18 +73,17 @@ def salted(
     """
     if not hot:
         return spread, copied, []
-    hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(hot))
-    is_hot = F.expr(f"xxhash64({', '.join(_columns(on))}) IN ({hashes})")
-    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salts = F.when(is_hot(on, hot), _SALTS).otherwise(1)
+    own_salt = F.spark_partition_id() % salts
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return spread.withColumn(name, own_salt), copied.withColumn(name, every_salt), [name]
 
 
-def _columns(key: Key) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+def is_hot(key: Key, hot: HotKeys) -> Column:
+    """Whether a row's ``key`` is among the ``hot`` ones, of which there is at least one."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(hot))
+    return F.expr(f"xxhash64({', '.join(_columns(key))}) IN ({hashes})")
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` reads; huge if Spark does not know it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -31,12 +31,10 @@ def is_valid() -> Column:
 
 def _fails(field: StructField) -> Column:
     value = F.col(field.name)
-    fails = value.isNull()
-    if isinstance(field.dataType, ArrayType):
-        fails |= F.exists(value, F.isnull)
-    if field.metadata.get("non_empty"):
-        fails |= F.array_size(value) == 0
-    return fails
+    if not isinstance(field.dataType, ArrayType):
+        return value.isNull()
+    has_null = F.coalesce(F.exists(value, F.isnull), F.lit(True))
+    return has_null | (F.array_size(value) == 0) if field.metadata["non_empty"] else has_null
 
 
 def json_errors(document: Column, schema: StructType) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import fresh_folder
 from cinefold.functions.json_text import as_string, member, parse_document
+from cinefold.functions.rows import in_index_of
 from cinefold.functions.text import words
 from cinefold.model import ACTOR, CREDIT, FILM, MOVIE_DOCUMENT, TAG, WRITER
 from cinefold.operators.combine import stack
@@ -34,7 +35,7 @@ def acceptance_report(documents: DataFrame, catalogue: Catalogue) -> DataFrame:
     A mapping check's cases are the documents. A search's cases are all the terms that occur in
     the index or in the source, and a term fails unless both find exactly the same films.
     """
-    movies = documents.where(F.col("_index") == FILM.index)
+    movies = documents.where(in_index_of(FILM))
     cases = stack(
         [
             _mapping_cases(movies).withColumn("kind", F.lit("mapping")),
@@ -89,7 +90,7 @@ def _hits_in_index(movies: DataFrame) -> DataFrame:
     }
     for role in (ACTOR, WRITER):
         searches[f"{role}_name"] = F.col(f"{role}s_names")
-        searches[f"nested_{role}"] = F.transform(f"{role}s", lambda each: _nested(each.id, each["name"]))
+        searches[f"nested_{role}"] = F.zip_with(f"{role}s.id", f"{role}s.name", _nested)
     return _hits(typed, searches)
 
 

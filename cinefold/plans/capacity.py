@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import materialize
+from cinefold.functions.rows import is_delete, table_name
 from cinefold.functions.times import micros_between
 from cinefold.model import DOCUMENT_KEY, ENTITIES, FILM, LINKS, Entity, relations
 from cinefold.operators.combine import stack
+from cinefold.operators.keyed import top_per_key
 from cinefold.operators.sketches import distinct_counts, frequent_values, percentiles
 from cinefold.operators.skew import lookup
-from cinefold.plans.documents import build_actions, film_entry, film_list_entries
-from cinefold.plans.polling import reached, read_pending, table_name
-from cinefold.sources.catalogue import Catalogue, is_delete, read_catalogue, read_changes
+from cinefold.plans.capture import missed_changes
+from cinefold.plans.documents import (
+    build_actions,
+    build_actions_without_films,
+    film_entry,
+    film_list_entries,
+)
+from cinefold.plans.polling import affected_ids, read_pending
+from cinefold.sources.catalogue import Catalogue, read_catalogue, read_changes
 from cinefold.sources.handover import read_stored_keys
 
 # Midway between the 1% of links that makes a key hot and the 0.5% that does not, so that the
 # sketch's error cannot put a key on the wrong side of either.
 _HOT_SHARE = 0.0075
 
+LOOKBACK_MINUTES = [1, 10, 60, 2 * 60, 6 * 60, 24 * 60, 7 * 24 * 60]
+_MICROS_PER_MINUTE = 60_000_000
+
 
 def change_fanout(spark: SparkSession, source: str) -> DataFrame:
     """For each person and genre, the films an edit rebuilds and the link rows read to do so."""
@@ -34,7 +45,7 @@ def change_fanout(spark: SparkSession, source: str) -> DataFrame:
     films = (
         links.groupBy("film_work_id")
         .agg(F.count("*").alias("link_rows"))
-        .join(catalogue[FILM].select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
+        .join(catalogue.ids(FILM, "film_work_id"), "film_work_id", "left_semi")
     )
     totals = (
         lookup(links.distinct(), films, "film_work_id", hot=catalogue.hot_keys(*LINKS))
@@ -48,7 +59,7 @@ def change_fanout(spark: SparkSession, source: str) -> DataFrame:
 def sync_run_report(spark: SparkSession, source: str) -> DataFrame:
     """Per index, what the next cycle would select, write, replace and reject, and its bytes."""
     catalogue, changed = read_pending(spark, source)
-    selected = {**changed, FILM: materialize(reached(catalogue, FILM, changed).select("id").distinct())}
+    selected = {**changed, FILM: materialize(affected_ids(catalogue, FILM, changed))}
     sizes = stack(
         document_sizes(catalogue.restricted_to(entity, selected[entity]), entity)
         for entity in ENTITIES
@@ -68,7 +79,9 @@ def sync_run_report(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     sources = stack(
-        catalogue[entity].agg(F.lit(entity.index).alias("_index"), F.count("*").alias("source_rows"))
+        catalogue[entity]
+        .agg(F.count("*").alias("source_rows"))
+        .withColumn("_index", F.lit(entity.index))
         for entity in ENTITIES
     )
     return sources.join(outcomes, "_index", "left").fillna(0)
@@ -87,6 +100,14 @@ def approx_document_sizes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def largest_documents(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest documents of each index, which tell when film lists must be paged."""
+    catalogue = read_catalogue(spark, source)
+    sizes = stack(document_sizes(catalogue, entity) for entity in ENTITIES)
+    largest = top_per_key(sizes, ["_index"], [F.desc("size_bytes"), F.asc("_id")], k)
+    return largest.dropna().select("_index", "position", "_id", "size_bytes")
+
+
 def approx_commit_lag(spark: SparkSession, source: str) -> DataFrame:
     """Percentiles of how long after its stamp a row is committed, for choosing the lookback."""
     changes = read_changes(spark, source)
@@ -96,7 +117,22 @@ def approx_commit_lag(spark: SparkSession, source: str) -> DataFrame:
         for entity in ENTITIES
     )
     summary = percentiles(lags.distinct(), "source_table", "lag_micros", [50, 90, 95, 99])
-    return summary.select("source_table", "percentile", F.col("row_count").alias("changes"), "lag_micros")
+    changes_counted = F.col("row_count").alias("changes")
+    return summary.select("source_table", "percentile", changes_counted, "lag_micros")
+
+
+def lookback_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """For each table with late writes, how many of them each of several lookbacks would catch."""
+    late = missed_changes(spark, source).where(F.col("reason") == "late")
+    lookback = F.col("lookback_minutes").cast("bigint") * _MICROS_PER_MINUTE
+    return (
+        late.withColumn("lookback_minutes", F.explode(F.lit(LOOKBACK_MINUTES)))
+        .groupBy("source_table", "lookback_minutes")
+        .agg(
+            F.count("*").alias("late_writes"),
+            F.count_if(F.col("behind_micros") < lookback).alias("caught"),
+        )
+    )
 
 
 def approx_daily_reindex_load(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +142,7 @@ def approx_daily_reindex_load(spark: SparkSession, source: str) -> DataFrame:
     touches = [changes[FILM].select(day, F.col("id").alias("film_work_id"))]
     for link in LINKS:
         edits = changes[link.target].select(day, F.col("id").alias(link.target_column)).distinct()
-        touches.append(snapshot[link].join(edits, link.target_column))
+        touches.append(snapshot.join(link, edits, link.target_column))
         touches.append(changes[link].select(day, "film_work_id"))
     counts = distinct_counts(stack(touches), "commit_date", "film_work_id")
     return counts.withColumnRenamed("estimate", "films")
@@ -138,6 +174,6 @@ def document_sizes(catalogue: Catalogue, entity: Entity) -> DataFrame:
     (relation,) = relations(entity)
     list_bytes = (F.sum(F.octet_length(F.to_json(film_entry())) + 1) - 1).alias("list_bytes")
     lists = film_list_entries(catalogue, relation.link).groupBy("_id").agg(list_bytes)
-    bare = build_actions(catalogue.replacing({FILM: catalogue[FILM].where(F.lit(False))}), entity)
+    bare = build_actions_without_films(catalogue, entity)
     size = own_bytes + F.zeroifnull("list_bytes")
     return bare.join(lists, "_id", "left").select(*DOCUMENT_KEY, size.alias("size_bytes"))

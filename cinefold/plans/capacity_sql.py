@@ -1,5 +1,6 @@
 """The exact capacity figures in DuckDB SQL."""
 
+from cinefold.plans.capture_sql import MISSED_CHANGES_SQL
 from cinefold.plans.documents_sql import documents
 from cinefold.plans.polling_sql import PENDING
 
@@ -35,3 +36,21 @@ FROM (
 LEFT JOIN chosen USING (_index)
 GROUP BY _index, source_rows
 """
+
+LARGEST_DOCUMENTS_SQL = f"""
+WITH {documents()}
+SELECT _index,
+    (row_number() OVER (PARTITION BY _index ORDER BY strlen(_source) DESC, _id))::INT AS position,
+    _id, strlen(_source) AS size_bytes
+FROM valid
+QUALIFY position <= 10
+"""
+
+LOOKBACK_COVERAGE_SQL = f"""
+SELECT source_table, lookback_minutes, count(*) AS late_writes,
+    count(*) FILTER (to_microseconds(behind_micros) < to_minutes(lookback_minutes)) AS caught
+FROM (
+    SELECT *, unnest([1, 10, 60, 120, 360, 1440, 10080]) AS lookback_minutes
+    FROM ({MISSED_CHANGES_SQL}) WHERE reason = 'late')
+GROUP BY source_table, lookback_minutes
+"""

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, fresh_folder
+from cinefold.functions.rows import is_delete, table_name
 from cinefold.functions.times import micros_between
-from cinefold.model import ENTITIES, FILM, LINKS, Link, Table
+from cinefold.model import CHANGE_ORDER, ENTITIES, FILM, LINKS
 from cinefold.operators.combine import having_key, lacking_key, stack
 from cinefold.operators.keyed import latest_per_key
-from cinefold.operators.ordered import OrderedGroups, running_max, running_min, running_sum
-from cinefold.plans.polling import table_name
-from cinefold.sources.catalogue import is_delete, read_catalogue, read_changes, read_final_catalogue
+from cinefold.operators.ordered import OrderedGroups, max_before, min_after, sum_before
+from cinefold.sources.catalogue import (
+    in_common_columns,
+    read_catalogue,
+    read_changes,
+    read_final_catalogue,
+)
 from cinefold.tables import publish
 
 _INDEXED_FIELDS = ["title", "description", "rating"]
@@ -71,10 +76,11 @@ def film_history(spark: SparkSession, source: str, work: str | None = None) -> D
     with Scratch(spark) as scratch:
         turning_points = (
             OrderedGroups.of(states, ["id"], ["valid_from"], scratch.keep)
-            .before("previous", running_max(F.struct("valid_from", "state")))
+            .with_running(previous=max_before(F.struct("valid_from", "state")))
             .where(~F.col("state").eqNullSafe(F.col("previous.state")))
-            .before("versions", running_sum(present.cast("int")))
-            .after("valid_to", running_min(F.col("valid_from")))
+            .with_running(
+                versions=sum_before(present.cast("int")), valid_to=min_after(F.col("valid_from"))
+            )
         )
         version = (F.col("versions") + 1).cast("int").alias("version")
         edited = turning_points.rows.where(present).select(
@@ -90,10 +96,8 @@ def missed_changes(spark: SparkSession, source: str) -> DataFrame:
     already visible, so that the cursor had passed them by ``behind_micros``.
     """
     snapshot, changes = read_catalogue(spark, source), read_changes(spark, source)
-    writes = stack(
-        changes[entity].select(table_name(entity), "change_id", "committed_at", "op", "id", "updated_at")
-        for entity in ENTITIES
-    )
+    columns = [*CHANGE_ORDER, "op", "id", "updated_at"]
+    writes = stack(changes[entity].select(table_name(entity), *columns) for entity in ENTITIES)
     visible = stack(
         [
             writes.where(~is_delete()),
@@ -101,13 +105,15 @@ def missed_changes(spark: SparkSession, source: str) -> DataFrame:
         ]
     )
     marks = visible.groupBy("source_table", "committed_at").agg(F.max("updated_at").alias("mark"))
-    # The snapshot's mark has no commit time and sorts first; a commit's mark sorts after its writes.
+    # The snapshot's mark has no commit time and comes first; a commit's mark follows its writes.
     order = ["committed_at", F.col("change_id").isNull(), "change_id"]
     timeline = OrderedGroups.of(stack([writes.distinct(), marks]), ["source_table"], order)
     stamp, cursor = F.col("updated_at"), F.col("cursor")
-    reason = F.when(is_delete(), "delete").when(stamp.isNull(), "no_stamp").when(stamp <= cursor, "late")
+    reason = (
+        F.when(is_delete(), "delete").when(stamp.isNull(), "no_stamp").when(stamp <= cursor, "late")
+    )
     return (
-        timeline.before("cursor", running_max(F.col("mark")))
+        timeline.with_running(cursor=max_before(F.col("mark")))
         .rows.where(F.col("change_id").isNotNull() & reason.isNotNull())
         .select(
             "source_table",
@@ -117,9 +123,3 @@ def missed_changes(spark: SparkSession, source: str) -> DataFrame:
             F.when(reason == "late", micros_between(stamp, cursor)).alias("behind_micros"),
         )
     )
-
-
-def in_common_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """A table's rows named so that they stack with its siblings': ``label`` or ``linked_id``."""
-    renamed = {table.target_column: "linked_id"} if isinstance(table, Link) else {table.label: "label"}
-    return rows.withColumnsRenamed(renamed).select(table_name(table), "*")

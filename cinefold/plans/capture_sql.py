@@ -9,7 +9,8 @@ def _merged(table: Table, state: str, applied: str) -> str:
     SELECT * EXCLUDE (change_id, committed_at, op)
     FROM (FROM {table.name} UNION ALL BY NAME FROM {table.changes_name} WHERE {applied})
     QUALIFY op IS DISTINCT FROM 'delete' AND 1 = row_number() OVER (
-        PARTITION BY {", ".join(table.key)} ORDER BY committed_at DESC NULLS LAST, change_id DESC))"""
+        PARTITION BY {", ".join(table.key)}
+        ORDER BY committed_at DESC NULLS LAST, change_id DESC))"""
 
 
 def catalogue_after(state: str, applied: str = "true") -> str:
@@ -48,7 +49,8 @@ WITH states AS (
     QUALIFY row_number() OVER (PARTITION BY id, committed_at ORDER BY change_id DESC) = 1),
 turns AS (
     SELECT *, if(present, struct_pack(title, description, rating), NULL) AS state FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST))
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST))
 SELECT id, (sum(present::INT) OVER in_time)::INT AS version, title, description, rating, valid_from,
     lead(valid_from) OVER in_time AS valid_to
 FROM turns

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, materialize
+from cinefold.functions.rows import is_from, table_name
 from cinefold.functions.text import match_name
 from cinefold.model import CREDIT, FILM, PERSON, Entity
 from cinefold.operators.combine import stack
 from cinefold.operators.graph import connected_components, hop_counts, page_rank
 from cinefold.operators.skew import lookup
-from cinefold.plans.polling import read_pending, table_name
+from cinefold.plans.polling import read_pending
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
 DAMPING = 0.85
@@ -30,7 +31,7 @@ def reindex_components(spark: SparkSession, source: str) -> DataFrame:
     with Scratch(spark) as scratch:
         components = connected_components(scratch.keep(_edges(catalogue, nodes)))
     films = (
-        nodes.where(F.col("source_table") == FILM.name)
+        nodes.where(is_from(FILM))
         .join(components, "node", "left")
         .select("id", F.coalesce("component", "node").alias("component"))
     )
@@ -47,13 +48,14 @@ def change_ripple(spark: SparkSession, source: str) -> DataFrame:
     return nodes.join(hops, "node").drop("node")
 
 
-def search_boost_scores(spark: SparkSession, source: str, iterations: int = ITERATIONS) -> DataFrame:
+def search_boost_scores(spark: SparkSession, source: str) -> DataFrame:
     """The PageRank of each film and person in the credits, as a ranking boost."""
     catalogue = read_catalogue(spark, source)
     nodes = _numbered_nodes(catalogue)
     with Scratch(spark) as scratch:
-        scores = page_rank(scratch.keep(_edges(catalogue, nodes)), iterations, DAMPING)
-    return nodes.join(scores, "node", "left").drop("node").fillna({"degree": 0, "score": 1 - DAMPING})
+        scores = page_rank(scratch.keep(_edges(catalogue, nodes)), ITERATIONS, DAMPING)
+    without_credits = {"degree": 0, "score": 1 - DAMPING}
+    return nodes.join(scores, "node", "left").drop("node").fillna(without_credits)
 
 
 def duplicate_person_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -66,10 +68,12 @@ def duplicate_person_clusters(spark: SparkSession, source: str) -> DataFrame:
     names = catalogue[PERSON].select(
         F.col("id").alias("person_id"), match_name("full_name").alias("name")
     )
+    shared_names = names.groupBy("name").count().where(F.col("count") > 1)
+    suspects = lookup(names.dropna(), shared_names, "name", "left_semi")
     namesakes = ["film_work_id", "name"]
-    films = catalogue[FILM].select(F.col("id").alias("film_work_id"))
+    films = catalogue.ids(FILM, "film_work_id")
     with Scratch(spark) as scratch:
-        credited = scratch.keep(_credits_between(catalogue, films, names.dropna()))
+        credited = scratch.keep(_credits_between(catalogue, films, suspects))
         firsts = (
             credited.groupBy(namesakes)
             .agg(F.min("person_id").alias("first_id"), F.count("*").alias("persons"))
@@ -99,7 +103,7 @@ def _edges(catalogue: Catalogue, nodes: DataFrame) -> DataFrame:
     """One edge per film and person that both exist and share a credit."""
 
     def numbers(entity: Entity, id_column: str, end: str) -> DataFrame:
-        own = nodes.where(F.col("source_table") == entity.name)
+        own = nodes.where(is_from(entity))
         return own.select(F.col("id").alias(id_column), F.col("node").alias(end))
 
     films, persons = numbers(FILM, "film_work_id", "a"), numbers(PERSON, "person_id", "b")
@@ -115,5 +119,7 @@ def _credits_between(catalogue: Catalogue, films: DataFrame, persons: DataFrame)
 
 def _named_by_least_id(members: DataFrame) -> DataFrame:
     """Each ``id`` with the least id and the size of its ``component``."""
-    groups = members.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min("id").alias("least"), F.count("*").alias("size")
+    )
     return lookup(members, groups, "component").select("id", "least", "size")

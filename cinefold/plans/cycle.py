@@ -14,7 +14,8 @@ from cinefold.folders import Scratch
 from cinefold.model import ENTITIES, FILM, Entity, relations
 from cinefold.operators.combine import stack
 from cinefold.plans.documents import build_actions
-from cinefold.plans.polling import StampRange, reached
+from cinefold.plans.paging import build_paged_actions
+from cinefold.plans.polling import StampRange, affected_ids
 from cinefold.settings import SyncSettings
 from cinefold.sinks.cursor_table import Cursor, CursorTable, Subscription
 from cinefold.sinks.delivery import deliver
@@ -73,33 +74,33 @@ class Sync:
         database errors are first retried with back-off.
         """
         attempt = partial(self._attempt_cycle, cycle, until)
-        source = self.settings.source
-        return source.retry.run(attempt, is_database_error) if isinstance(source, Database) else attempt()
+        if isinstance(self.settings.source, Database):
+            return self.settings.source.retry.run(attempt, transient=is_database_error)
+        return attempt()
 
     def advanced(
         self, catalogue: Catalogue, saved: Cursors, cycle: int, until: datetime | None = None
     ) -> Cursors:
         """The cursors as they will stand once the pending changes are indexed."""
-        previous = {
-            name: saved[name].high_water if name in saved else self._start_at.get(name.source)
-            for name in self._polled
-        }
-        scans = list(dict.fromkeys((source, previous[name]) for name, source in self._polled.items()))
+        # Indexes that stand at the same place in a table share one scan of it.
+        scans: dict[tuple[Entity, datetime | None], list[Subscription]] = {}
+        for name, source in self._polled.items():
+            previous = saved[name].high_water if name in saved else self._start_at.get(source.name)
+            scans.setdefault((source, previous), []).append(name)
         totals = stack(
             catalogue[source]
-            .where(self._pending(cursor, until).holds())
-            .agg(F.count("*").alias("changed"), F.max("updated_at").alias("newest"))
-            .withColumn("scan", F.lit(number))
-            for number, (source, cursor) in enumerate(scans)
+            .where(self._pending(previous, until).holds())
+            .agg(F.lit(number).alias("scan"), F.count("*"), F.max("updated_at"))
+            for number, (source, previous) in enumerate(scans)
         )
-        found = {scans[row.scan]: row for row in totals.collect()}
-
-        def advance(source: Entity, cursor: datetime | None) -> Cursor:
-            row = found[source, cursor]
-            high_water = max(filter(None, (cursor, row.newest)), default=None)
-            return Cursor(high_water, cursor, row.changed, cycle)
+        found = {scan: (changed, newest) for scan, changed, newest in totals.collect()}
 
-        return {name: advance(source, previous[name]) for name, source in self._polled.items()}
+        cursors = {}
+        for number, ((_, previous), names) in enumerate(scans.items()):
+            changed, newest = found[number]
+            high_water = max(filter(None, (previous, newest)), default=None)
+            cursors |= dict.fromkeys(names, Cursor(high_water, previous, changed, cycle))
+        return cursors
 
     def _attempt_cycle(self, cycle: int | None, until: datetime | None) -> bool:
         saved = self.cursors.load()
@@ -114,7 +115,7 @@ class Sync:
             return False
         with Scratch(self.spark) as scratch:
             actions = stack(
-                self._rebuild(catalogue, target, pending, scratch)
+                self._build(_out_of_date(catalogue, target, pending, scratch), target, scratch)
                 for target in ENTITIES
                 if (pending := self._pending_for(target, cursors, until))
             )
@@ -126,19 +127,10 @@ class Sync:
         logger.info("Cycle %d is committed. Changed rows: %s", cycle, counts)
         return True
 
-    @staticmethod
-    def _rebuild(
-        catalogue: Catalogue, target: Entity, pending: Mapping[Entity, StampRange], scratch: Scratch
-    ) -> DataFrame:
-        if target in pending and pending[target].is_everything:
+    def _build(self, catalogue: Catalogue, target: Entity, scratch: Scratch) -> DataFrame:
+        if target is FILM or self.settings.page_size is None:
             return build_actions(catalogue, target)
-        changed = {source: catalogue[source].where(pending[source].holds()) for source in pending}
-        if changed.keys() == {target}:
-            ids = changed[target]
-            catalogue = catalogue.replacing(changed)
-        else:
-            ids = scratch.keep(reached(catalogue, target, changed).select("id").distinct())
-        return build_actions(catalogue.restricted_to(target, ids), target)
+        return build_paged_actions(catalogue, target, self.settings.page_size, scratch.keep)
 
     def _pending_for(
         self, target: Entity, cursors: Cursors, until: datetime | None
@@ -160,3 +152,15 @@ class Sync:
 
     def _last_cycle(self, saved: Cursors) -> int:
         return max((saved[name].cycle for name in self._polled if name in saved), default=0)
+
+
+def _out_of_date(
+    catalogue: Catalogue, target: Entity, pending: Mapping[Entity, StampRange], scratch: Scratch
+) -> Catalogue:
+    """The catalogue cut down to the documents of ``target`` that the pending stamps affect."""
+    if target in pending and pending[target].is_everything:
+        return catalogue
+    changed = {source: catalogue[source].where(pending[source].holds()) for source in pending}
+    if changed.keys() == {target}:
+        return catalogue.replacing(changed).restricted_to(target, changed[target])
+    return catalogue.restricted_to(target, scratch.keep(affected_ids(catalogue, target, changed)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import distinct_ascending, last_element, or_empty
 from cinefold.functions.json_text import json_object, parse_document
+from cinefold.functions.rows import document_key, in_index_of
 from cinefold.model import (
     ACTOR,
     CREDIT,
@@ -81,7 +82,14 @@ def build_all_actions(catalogue: Catalogue) -> DataFrame:
     return stack(build_actions(catalogue, entity) for entity in ENTITIES)
 
 
-def rebuild(catalogue: Catalogue, keys: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+def build_actions_without_films(catalogue: Catalogue, entity: Entity) -> DataFrame:
+    """``build_actions`` for persons or genres with empty film lists, which fail no validation."""
+    return build_actions(catalogue.replacing({FILM: catalogue[FILM].where(F.lit(False))}), entity)
+
+
+def rebuild(
+    catalogue: Catalogue, keys: DataFrame, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
     """``build_actions`` for the rows that the written table of ``(_index, _id)`` keys names."""
     return stack(
         build_actions(catalogue.restricted_to(entity, ids_in(keys, entity)), entity)
@@ -89,30 +97,27 @@ def rebuild(catalogue: Catalogue, keys: DataFrame, entities: Sequence[Entity] =
     )
 
 
-def document_key(entity: Entity, id_column: str = "id") -> list[Column]:
-    """``_index`` and ``_id`` for rows that carry ids of ``entity``."""
-    return [F.lit(entity.index).alias("_index"), F.col(id_column).alias("_id")]
-
-
 def ids_in(keys: DataFrame, entity: Entity) -> DataFrame:
     """The ``id`` of each ``(_index, _id)`` key that belongs to the index of ``entity``."""
-    return keys.where(F.col("_index") == entity.index).select(F.col("_id").alias("id"))
+    return keys.where(in_index_of(entity)).select(F.col("_id").alias("id"))
 
 
 def keys_without_row(catalogue: Catalogue, keys: DataFrame) -> DataFrame:
     """The ``(_index, _id)`` keys that name no row of the catalogue."""
-    present = stack(catalogue[entity].select(document_key(entity)) for entity in ENTITIES)
-    return keys.select(DOCUMENT_KEY).join(present, DOCUMENT_KEY, "left_anti")
+    keys = keys.select(DOCUMENT_KEY)
+    rows = stack(catalogue[entity].select(document_key(entity)) for entity in ENTITIES)
+    # An anti-join would shuffle every id; few keys can be broadcast to pick theirs out first.
+    return keys.join(rows.join(keys, DOCUMENT_KEY, "left_semi"), DOCUMENT_KEY, "left_anti")
 
 
 def typed_documents(stored: DataFrame, entity: Entity) -> DataFrame:
     """The documents of ``entity`` in an index table, parsed into one column per field."""
-    own = stored.where(F.col("_index") == entity.index)
+    own = stored.where(in_index_of(entity))
     return own.select(F.inline(F.array(parse_document("_source", entity.document))))
 
 
 def named_links(catalogue: Catalogue, link: Link) -> DataFrame:
-    """Every link row with the ``name`` of its person or genre, and whether that row is ``found``."""
+    """Every link row with the ``name`` of its person or genre, and whether that is ``found``."""
     names = catalogue[link.target].select(
         F.col("id").alias(link.target_column),
         F.col(link.target.label).alias("name"),
@@ -156,32 +161,42 @@ def films_with_people(catalogue: Catalogue) -> DataFrame:
     """Every film with its people by role. A credit without a named person lists a null name."""
 
     def credited_as(role: str) -> Column:
-        return F.when(F.col("role") == role, F.struct(F.col("person_id").alias("id"), "name"))
+        return or_empty(F.filter("credits", lambda credit: credit["role"] == role)["person"])
 
+    person = F.struct(F.col("person_id").alias("id"), "name").alias("person")
+    # One list for all roles: each further set in a grouping costs about as much as the first.
     people = nest(
         named_credits(catalogue, *MOVIE_ROLES),
         key="film_work_id",
+        hot=catalogue.hot_keys(CREDIT),
         salt_by="person_id",
-        directors=credited_as(DIRECTOR),
-        actors=credited_as(ACTOR),
-        writers=credited_as(WRITER),
+        credits=F.struct("role", person),
     )
-    directors = distinct_ascending("directors.name")
-    return _attach(catalogue[FILM], people).withColumns(
+    films = _attach(catalogue[FILM], people).withColumns(
         {
-            "directors": directors,
-            "director": last_element(directors),
+            "directors": distinct_ascending(credited_as(DIRECTOR)["name"]),
+            "actors": credited_as(ACTOR),
+            "writers": credited_as(WRITER),
+        }
+    )
+    return films.withColumns(
+        {
+            "director": last_element("directors"),
             "actors_names": distinct_ascending("actors.name"),
             "writers_names": distinct_ascending("writers.name"),
-            "actors": or_empty("actors"),
-            "writers": or_empty("writers"),
         }
     )
 
 
 def _fold_movies(catalogue: Catalogue) -> DataFrame:
     # Aggregates skip nulls. A struct around the name keeps a null one, for validation to find.
-    genres = nest(named_links(catalogue, TAG), "film_work_id", "name", genres=F.struct("name"))
+    genres = nest(
+        named_links(catalogue, TAG),
+        key="film_work_id",
+        hot=catalogue.hot_keys(TAG),
+        salt_by="name",
+        genres=F.struct("name"),
+    )
     return _attach(films_with_people(catalogue), genres).withColumns(
         {"imdb_rating": F.col("rating"), "genre": distinct_ascending("genres.name")}
     )
@@ -191,6 +206,7 @@ def _fold_persons(catalogue: Catalogue) -> DataFrame:
     work = nest(
         catalogue.join(CREDIT, embedded_titles(catalogue), "film_work_id", "left"),
         key="person_id",
+        hot=catalogue.hot_keys(CREDIT),
         salt_by="film_work_id",
         credits=F.struct("role"),
         films=F.when(F.col("title").isNotNull(), film_entry()),
@@ -201,8 +217,13 @@ def _fold_persons(catalogue: Catalogue) -> DataFrame:
 
 
 def _fold_genres(catalogue: Catalogue) -> DataFrame:
-    tagged = catalogue.join(TAG, embedded_titles(catalogue), "film_work_id")
-    films = nest(tagged, key="genre_id", salt_by="film_work_id", films=film_entry())
+    films = nest(
+        catalogue.join(TAG, embedded_titles(catalogue), "film_work_id"),
+        key="genre_id",
+        hot=catalogue.hot_keys(TAG),
+        salt_by="film_work_id",
+        films=film_entry(),
+    )
     return _attach(catalogue[GENRE], films).withColumn("films", or_empty("films"))
 
 

@@ -6,7 +6,8 @@ states of the catalogue apart: none for the snapshot, ``final_`` after all captu
 
 
 def _names(column: str, condition: str = "true") -> str:
-    return f"coalesce(list_sort(list(DISTINCT {column}) FILTER ({condition}), 'ASC', 'NULLS LAST'), [])"
+    members = f"list(DISTINCT {column}) FILTER ({condition})"
+    return f"coalesce(list_sort({members}, 'ASC', 'NULLS LAST'), [])"
 
 
 def _has_null(column: str) -> str:
@@ -20,7 +21,7 @@ def names_where(**conditions: str) -> str:
 
 
 def documents(state: str = "") -> str:
-    """``movies``, ``persons`` and ``genres`` with ``errors``; all as ``actions``; ``valid`` ones."""
+    """``movies``, ``persons`` and ``genres``; all as JSON ``actions``; the ``valid`` ones."""
     person = "{'id': p.id, 'name': p.full_name}"
     film = "{'id': f.id, 'title': coalesce(f.title, '')}"
     movie_errors = names_where(

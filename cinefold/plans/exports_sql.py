@@ -24,22 +24,12 @@ SELECT source_table, id, packed, split_part(packed, ',', 1) AS unpacked_id,
     substr(packed, strpos(packed, ',') + 1) AS unpacked_label,
     split_part(packed, ',', 2) AS cut_label
 FROM (
-    SELECT 'film_work' AS source_table, id, id || ',' || coalesce(title, '') AS packed FROM film_work
+    SELECT 'film_work' AS source_table, id, id || ',' || coalesce(title, '') AS packed
+    FROM film_work
     UNION ALL
     SELECT 'person', id, id || ',' || coalesce(full_name, '') FROM person)
 """
 
-PAGED_FILM_LISTS_SQL = f"""
-WITH {documents()},
-lists AS (
-    SELECT 'persons' AS _index, id AS _id, films FROM persons WHERE errors = []
-    UNION ALL
-    SELECT 'genres', id, films FROM genres WHERE errors = [])
-SELECT _index, _id, (skipped // 100 + 1)::INT AS page, films[skipped + 1 : skipped + 100] AS films,
-    len(films) AS total_films
-FROM (SELECT *, unnest(range(0, greatest(len(films), 1), 100)) AS skipped FROM lists)
-"""
-
 PERSON_FILMS_BY_ROLE_SQL = f"""
 WITH {documents()},
 parts AS (

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, materialize
+from cinefold.functions.rows import is_rated
 from cinefold.functions.text import words
 from cinefold.model import FILM, GENRE, LINKS, RATING_SCALE, TAG
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
-from cinefold.plans.serving import is_rated
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
 # Labelled films whose id ends in one of these are kept out of training, to measure the models.
@@ -68,11 +68,11 @@ def predict_ratings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def films_with_genres(catalogue: Catalogue) -> DataFrame:
-    """Every film with ``genre_ids``: the genre rows it is tagged with, or null if there are none."""
-    genres = catalogue[GENRE].select(F.col("id").alias("genre_id"))
-    tags = catalogue.join(TAG, genres, "genre_id", "left_semi")
-    per_film = tags.groupBy(F.col("film_work_id").alias("id"))
-    return catalogue[FILM].join(per_film.agg(F.collect_set("genre_id").alias("genre_ids")), "id", "left")
+    """Every film with ``genre_ids``: the genre rows it is tagged with, or null without any."""
+    tags = catalogue.join(TAG, catalogue.ids(GENRE, "genre_id"), "genre_id", "left_semi")
+    genre_ids = F.collect_set("genre_id").alias("genre_ids")
+    per_film = tags.groupBy(F.col("film_work_id").alias("id")).agg(genre_ids)
+    return catalogue[FILM].join(per_film, "id", "left")
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,10 @@ class GenreModel:
             .agg(F.count("*").alias("films"))
         )
         any_word, any_genre, together = F.isnull("word"), F.isnull("genre_id"), F.col("films")
-        totals = counts.where(any_word).orderBy(any_genre.desc(), together.desc(), "genre_id").take(2)
-        if not totals:
+        totals = counts.where(any_word).orderBy(any_genre.desc(), together.desc(), "genre_id")
+        if not (largest := totals.take(2)):
             return cls(counts.withColumns({"weight": F.lit(0.0), "prior": F.lit(0.0)}), None)
-        everything, commonest = totals
+        everything, commonest = largest
 
         per_word = counts.where(any_genre).select("word", together.alias("with_word"))
         per_genre = counts.where(any_word).select("genre_id", together.alias("in_genre"))
@@ -112,9 +112,8 @@ class GenreModel:
         by_chance = F.col("with_word") * share
         share_given_word = (together + _PRIOR_FILMS * share) / (F.col("with_word") + _PRIOR_FILMS)
         evidence = (
-            counts.where(together > 1)
+            lookup(counts.where(together > 1).dropna(), per_genre, "genre_id")
             .join(per_word, "word")
-            .join(per_genre, "genre_id")
             .where(together - by_chance > _SIGNIFICANCE * F.sqrt(by_chance * (1 - share)))
             .select(
                 "word",
@@ -151,31 +150,25 @@ def _mean_effects(catalogue: Catalogue, films: DataFrame, scratch: Scratch) -> D
 
     A film's own offset is left out of its effects, so training films look like unseen ones.
     """
-    links = stack(
-        catalogue[link].select(
-            F.col("film_work_id").alias("id"),
-            F.lit(link.target.name).alias("kind"),
-            F.col(link.target_column).alias("trait"),
-        )
-        for link in LINKS
-    )
-    offsets = films.select("id", "offset")
-    traits = stack(
-        [
-            lookup(links.dropna().distinct(), offsets, "id", hot=catalogue.hot_keys(*LINKS)),
-            films.select(
-                "id", "offset", F.lit("word").alias("kind"), F.explode(_distinct_words()).alias("trait")
-            ),
-        ]
-    )
-    traits = scratch.keep(traits)
-    totals = traits.groupBy("kind", "trait").agg(
+
+    def as_traits(rows: DataFrame, kind: str, value: str) -> DataFrame:
+        trait = F.xxhash64(F.lit(kind), value).alias("trait")
+        return rows.select("id", "offset", F.lit(kind).alias("kind"), trait)
+
+    found = [as_traits(films.withColumn("word", F.explode(_distinct_words())), "word", "word")]
+    for link in LINKS:
+        pairs = catalogue[link].select(F.col("film_work_id").alias("id"), link.target_column)
+        linked = lookup(pairs.dropna().distinct(), films, "id", hot=catalogue.hot_keys(link))
+        found.append(as_traits(linked, link.target.name, link.target_column))
+    traits = scratch.keep(stack(found))
+
+    totals = traits.groupBy("trait").agg(
         F.sum("offset").alias("total"), F.count("offset").alias("films")
     )
     others = F.col("films") - F.col("offset").isNotNull().cast("int")
     effect = (F.zeroifnull("total") - F.zeroifnull("offset")) / (others + _PRIOR_FILMS)
     return (
-        lookup(traits, totals, ["kind", "trait"])
+        lookup(traits, totals, "trait")
         .groupBy("id")
         .agg(*[F.avg(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in _TRAIT_KINDS])
     )

@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.functions.rows import is_from, table_name
 from cinefold.functions.times import moment
-from cinefold.model import ENTITIES, FILM, GENRE, PERSON, Entity, Table, relations
+from cinefold.model import ENTITIES, FILM, GENRE, PERSON, Entity, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import with_position
-from cinefold.operators.skew import lookup
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.sources.handover import read_sync_state
 
@@ -24,7 +24,9 @@ Changed = Mapping[Entity, DataFrame]
 def changed_rows(spark: SparkSession, source: str) -> DataFrame:
     """The films, persons and genres changed since the handed-over cursors, oldest first."""
     _, changed = read_pending(spark, source)
-    rows = stack(changed[entity].select(table_name(entity), "id", "updated_at") for entity in changed)
+    rows = stack(
+        changed[entity].select(table_name(entity), "id", "updated_at") for entity in ENTITIES
+    )
     return with_position(rows, ["source_table"], _oldest_first())
 
 
@@ -43,7 +45,7 @@ def affected_films(spark: SparkSession, source: str) -> DataFrame:
     catalogue, changed = read_pending(spark, source)
     routes = {"direct": FILM, "via_person": PERSON, "via_genre": GENRE}
     flags = [
-        F.bool_or(F.col("source_table") == entity.name).alias(route)
+        F.bool_or(is_from(entity)).alias(route)
         for route, entity in routes.items()
     ]
     flagged = reached(catalogue, FILM, changed).groupBy("id").agg(*flags)
@@ -90,25 +92,22 @@ def reached(catalogue: Catalogue, entity: Entity, changed: Changed) -> DataFrame
     Rows are ``(id, source_table, source_id)``. They may repeat, and a link may give an ``id``
     that has no row.
     """
-    routes = []
-    if entity in changed:
-        routes.append(changed[entity].select("id", table_name(entity), F.col("id").alias("source_id")))
-    for relation in relations(entity):
-        if relation.other in changed:
-            links = catalogue[relation.link].select(
-                F.col(relation.own_column).alias("id"),
-                table_name(relation.other),
-                F.col(relation.other_column).alias("source_id"),
-            )
-            sources = changed[relation.other].select(F.col("id").alias("source_id"))
-            hot = catalogue.hot_keys(relation.link)
-            routes.append(lookup(links, sources, "source_id", "left_semi", hot))
+
+    def route(rows: DataFrame, id_column: str, source: Entity, source_column: str) -> DataFrame:
+        source_id = F.col(source_column).alias("source_id")
+        return rows.select(F.col(id_column).alias("id"), table_name(source), source_id)
+
+    routes = [route(changed[entity], "id", entity, "id")] if entity in changed else []
+    for link, own_column, other, other_column in relations(entity):
+        if other in changed:
+            links = catalogue.links_of(link, other_column, changed[other])
+            routes.append(route(links, own_column, other, other_column))
     return stack(routes).where(F.col("id").isNotNull())
 
 
-def table_name(table: Table) -> Column:
-    """The column ``source_table``, which tells stacked rows of several tables apart."""
-    return F.lit(table.name).alias("source_table")
+def affected_ids(catalogue: Catalogue, entity: Entity, changed: Changed) -> DataFrame:
+    """Each ``id`` that is ``reached``, once."""
+    return reached(catalogue, entity, changed).select("id").distinct()
 
 
 def _films_via(spark: SparkSession, source: str, entity: Entity) -> DataFrame:

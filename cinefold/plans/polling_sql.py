@@ -18,7 +18,8 @@ def poll(name: str, state: str, cursors: str, lookback_hours: int = 0) -> str:
     """Prefixed with ``name``: the ``changed`` rows, ``routes`` to films and ``selected`` keys."""
     return f"""
 {name}changed AS (
-    SELECT source_table, id, updated_at FROM {stamps(state)} LEFT JOIN {cursors} USING (source_table)
+    SELECT source_table, id, updated_at
+    FROM {stamps(state)} LEFT JOIN {cursors} USING (source_table)
     WHERE high_water IS NULL OR updated_at > high_water - INTERVAL {lookback_hours} HOUR),
 {name}routes AS (
     SELECT id AS film_id, * FROM {name}changed WHERE source_table = 'film_work'
@@ -31,7 +32,8 @@ def poll(name: str, state: str, cursors: str, lookback_hours: int = 0) -> str:
 {name}selected AS (
     SELECT 'movies' AS _index, film_id AS _id, updated_at FROM {name}routes
     UNION ALL
-    SELECT source_table || 's', id, updated_at FROM {name}changed WHERE source_table <> 'film_work')"""
+    SELECT source_table || 's', id, updated_at
+    FROM {name}changed WHERE source_table <> 'film_work')"""
 
 
 PENDING = f"{HANDED_OVER}, {poll('', '', 'handed_over')}"

@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+from cinefold.functions.rows import table_name
 from cinefold.functions.text import plain_spelling
-from cinefold.model import ACTOR, CREDIT, DIRECTOR, FILM, LINKS, MOVIE_ROLES, TABLES, WRITER, Link, Table
+from cinefold.model import (
+    ACTOR,
+    CREDIT,
+    DIRECTOR,
+    FILM,
+    LINKS,
+    MOVIE_ROLES,
+    TABLES,
+    WRITER,
+    Link,
+    Table,
+)
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
-from cinefold.plans.capture import in_common_columns
 from cinefold.plans.documents import film_directors, named_links
-from cinefold.plans.polling import table_name
-from cinefold.sources.catalogue import Catalogue, read_catalogue
+from cinefold.sources.catalogue import Catalogue, in_common_columns, read_catalogue
 
 # The length of a SHA-256 digest in hex. Shorter text is cheaper to shuffle than its digest.
 _DIGEST_LENGTH = 64
@@ -51,7 +61,7 @@ def credits_left_out(spark: SparkSession, source: str) -> DataFrame:
     role, name = F.col("role"), F.col("name")
     doubtful = catalogue[CREDIT].where(role.isNull() | ~role.isin(ACTOR, WRITER)).distinct()
     credits = named_links(catalogue.replacing({CREDIT: doubtful}), CREDIT)
-    films = catalogue[FILM].select(F.col("id").alias("film_work_id"))
+    films = catalogue.ids(FILM, "film_work_id")
     directed = films.join(film_directors(catalogue), "film_work_id", "left")
     reason = (
         F.when(role == DIRECTOR, "extra_director")
@@ -81,7 +91,7 @@ def _flawed_links(catalogue: Catalogue, link: Link) -> DataFrame:
 
 
 def _cells(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per cell. A row of nulls with no weight keeps the columns of an empty table listed."""
+    """One row per cell. A weightless row of nulls keeps the columns of an empty table listed."""
     weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
     weighted = stack([rows.withColumn("copies", F.lit(1)), weightless])
     cells = F.inline(F.array(*[_describe(field) for field in rows.schema]))

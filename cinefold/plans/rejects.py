@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import fresh_folder
 from cinefold.functions.arrays import names_where
-from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, GENRE, LINKS, PERSON, TAG, WRITER, Entity, Link
+from cinefold.functions.rows import document_key
+from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, LINKS, PERSON, TAG, WRITER, Entity, Link
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
-from cinefold.plans.documents import document_key, named_links
+from cinefold.plans.documents import named_credits, named_links
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.tables import publish
 
@@ -50,7 +51,8 @@ def find_all_rejects(catalogue: Catalogue) -> DataFrame:
 
 def valid_rows(catalogue: Catalogue, entity: Entity) -> DataFrame:
     """The rows of ``entity`` whose document is valid."""
-    return catalogue[entity].join(_suspects(catalogue, entity).select("id").distinct(), "id", "anti")
+    blocked = _suspects(catalogue, entity).select("id").distinct()
+    return catalogue[entity].join(blocked, "id", "left_anti")
 
 
 def faults(catalogue: Catalogue, entity: Entity) -> DataFrame:
@@ -67,53 +69,39 @@ def _find_rejects(catalogue: Catalogue, entity: Entity) -> DataFrame:
 
 def _suspects(catalogue: Catalogue, entity: Entity) -> DataFrame:
     """``faults`` with repeats, and with ids that only links mention."""
-    rows = catalogue[entity]
-    unlabelled = rows.where(F.col(entity.label).isNull())
-    if entity is GENRE:
-        return unlabelled.select(_fault("id", "name", "no_name"))
+    unlabelled = catalogue[entity].where(F.isnull(entity.label))
+    found = [_own_fault(unlabelled, entity.label, f"no_{entity.label}")]
     if entity is PERSON:
-        credits = catalogue[CREDIT]
-        return stack(
-            [
-                unlabelled.select(_fault("id", "full_name", "no_name")),
-                _unlinked(rows, credits, "person_id").select(_fault("id", "roles", "no_credit")),
-                credits.where(F.col("role").isNull()).select(_fault("person_id", "roles", "no_role")),
-            ]
-        )
-    cast = catalogue.replacing({CREDIT: catalogue[CREDIT].where(F.col("role").isin(ACTOR, WRITER))})
-    name_list = F.when(F.col("role") == ACTOR, "actors_names").otherwise("writers_names")
-    return stack(
-        [
-            unlabelled.select(_fault("id", "title", "no_title")),
-            _unlinked(rows, catalogue[TAG], "film_work_id").select(_fault("id", "genre", "no_genre")),
-            _nameless_links(catalogue, TAG, F.lit("genre")),
-            _nameless_links(cast, CREDIT, name_list),
+        roleless = catalogue[CREDIT].where(F.isnull("role")).withColumnRenamed("person_id", "id")
+        found += [
+            _own_fault(_unlinked(catalogue, PERSON, CREDIT, "person_id"), "roles", "no_credit"),
+            _own_fault(roleless, "roles", "no_role"),
         ]
-    )
+    if entity is FILM:
+        name_list = F.when(F.col("role") == ACTOR, "actors_names").otherwise("writers_names")
+        found += [
+            _own_fault(_unlinked(catalogue, FILM, TAG, "film_work_id"), "genre", "no_genre"),
+            _nameless(named_links(catalogue, TAG), TAG, F.lit("genre")),
+            _nameless(named_credits(catalogue, ACTOR, WRITER), CREDIT, name_list),
+        ]
+    return stack(found)
 
 
-def _fault(id_column: str, field: str, cause: str) -> list[Column]:
-    return [
-        F.col(id_column).alias("id"),
-        F.lit(field).alias("field"),
-        F.lit(cause).alias("cause"),
-        F.col(id_column).alias("cause_id"),
-    ]
+def _own_fault(rows: DataFrame, field: str, cause: str) -> DataFrame:
+    fault = {"field": F.lit(field), "cause": F.lit(cause), "cause_id": F.col("id")}
+    return rows.select("id").withColumns(fault)
 
 
-def _unlinked(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
-    return rows.join(links.select(F.col(column).alias("id")).distinct(), "id", "left_anti")
+def _unlinked(catalogue: Catalogue, entity: Entity, link: Link, column: str) -> DataFrame:
+    linked = catalogue[link].select(F.col(column).alias("id")).distinct()
+    return catalogue[entity].join(linked, "id", "left_anti")
 
 
-def _nameless_links(catalogue: Catalogue, link: Link, field: Column) -> DataFrame:
+def _nameless(named: DataFrame, link: Link, field: Column) -> DataFrame:
     target = link.target.name
-    return (
-        named_links(catalogue, link)
-        .where(F.col("name").isNull())
-        .select(
-            F.col("film_work_id").alias("id"),
-            field.alias("field"),
-            F.when(F.col("found"), f"nameless_{target}").otherwise(f"missing_{target}").alias("cause"),
-            F.coalesce(link.target_column, F.lit("")).alias("cause_id"),
-        )
+    return named.where(F.isnull("name")).select(
+        F.col("film_work_id").alias("id"),
+        field.alias("field"),
+        F.when(F.col("found"), f"nameless_{target}").otherwise(f"missing_{target}").alias("cause"),
+        F.coalesce(link.target_column, F.lit("")).alias("cause_id"),
     )

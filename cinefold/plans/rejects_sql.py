@@ -17,10 +17,12 @@ WITH blocks AS (
     FROM genre_film_work LEFT JOIN genre ON id = genre_id
     WHERE name IS NULL
     UNION
-    SELECT film_work_id, if(id IS NULL, 'missing_person', 'nameless_person'), coalesce(person_id, '')
+    SELECT film_work_id, if(id IS NULL, 'missing_person', 'nameless_person'),
+        coalesce(person_id, '')
     FROM person_film_work LEFT JOIN person ON id = person_id
     WHERE full_name IS NULL AND role IN ('actor', 'writer'))
 SELECT cause, cause_id, count(*) AS films_blocked, count(*) FILTER (causes = 1) AS films_released
-FROM (SELECT *, count(*) OVER (PARTITION BY id) AS causes FROM blocks SEMI JOIN film_work USING (id))
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY id) AS causes FROM blocks SEMI JOIN film_work USING (id))
 GROUP BY cause, cause_id
 """

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.model import ACTOR, CREDIT, FILM, RATING_SCALE, TAG
+from cinefold.functions.rows import is_rated
+from cinefold.model import ACTOR, CREDIT, FILM, TAG
 from cinefold.operators.keyed import top_per_key
 from cinefold.operators.skew import lookup
 from cinefold.plans.documents import named_links
@@ -14,7 +15,7 @@ from cinefold.sources.catalogue import read_catalogue
 
 
 def genre_facets(spark: SparkSession, source: str) -> DataFrame:
-    """Per genre name in the movies index: its movies, their mean rating and their distinct actors."""
+    """Per genre name in the movies index: its movies, their mean rating and distinct actors."""
     catalogue = read_catalogue(spark, source)
     movies = valid_rows(catalogue, FILM).select(
         F.col("id").alias("film_work_id"), F.when(is_rated(), F.col("rating")).alias("rating")
@@ -38,15 +39,10 @@ def genre_facets(spark: SparkSession, source: str) -> DataFrame:
 def top_movies_per_genre(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The ``k`` best-rated searchable films of each named genre."""
     catalogue = read_catalogue(spark, source)
-    movies = valid_rows(catalogue, FILM).where(is_rated())
-    movies = movies.select(F.col("id").alias("film_id"), "title", F.col("rating").alias("imdb_rating"))
+    rated = valid_rows(catalogue, FILM).where(is_rated())
+    movies = rated.withColumnsRenamed({"id": "film_id", "rating": "imdb_rating"})
     # A searchable film has only named genres, so its tags need no further check.
     tags = catalogue[TAG].withColumnRenamed("film_work_id", "film_id").distinct()
     candidates = lookup(tags, movies, "film_id", hot=catalogue.hot_keys(TAG))
     best = top_per_key(candidates, ["genre_id"], [F.desc("imdb_rating"), F.asc("film_id")], k)
     return best.select("genre_id", "position", "film_id", "title", "imdb_rating")
-
-
-def is_rated() -> Column:
-    """Whether a film's ``rating`` lies on the scale. Never null."""
-    return F.col("rating").between(*RATING_SCALE).eqNullSafe(True)

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import fresh_folder, materialize
 from cinefold.functions.arrays import names_where, no_names
-from cinefold.functions.json_text import as_array, as_number, as_string, is_void, member, parse_object
+from cinefold.functions.json_text import (
+    as_array,
+    as_number,
+    as_string,
+    is_void,
+    member,
+    parse_object,
+)
 from cinefold.functions.pairs import cut_at_comma
+from cinefold.functions.rows import document_key, in_index_of
 from cinefold.functions.times import moment
 from cinefold.model import ACTION_ORDER, DOCUMENT_KEY, ENTITIES, FILM, GENRE, INDEXES, PERSON
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
 from cinefold.operators.validate import is_valid, json_errors
-from cinefold.plans.documents import document_key
 from cinefold.sources.catalogue import read_catalogue
 from cinefold.sources.handover import (
     INDEX_LOG_SCHEMA,
@@ -26,6 +33,9 @@ from cinefold.sources.handover import (
 )
 from cinefold.tables import KeyedTable, publish
 
+# The time that a rollback returns to unless it is given another.
+RESTORE_POINT = datetime(2024, 3, 1)
+
 # The document fields that are copied from the root row, ascending, each with its source column.
 _OWN_FIELDS = {
     FILM: {"description": "description", "imdb_rating": "rating", "title": "title"},
@@ -41,19 +51,27 @@ def upsert_by_id(spark: SparkSession, source: str, work: str | None = None) -> D
     return table.read()
 
 
-def index_rollback(spark: SparkSession, source: str, to: datetime = datetime(2024, 3, 1)) -> DataFrame:
+def index_rollback(spark: SparkSession, source: str, to: datetime = RESTORE_POINT) -> DataFrame:
     """The deletes and restores that return the indexes to their state at the time ``to``."""
     order = F.struct(*ACTION_ORDER)
-    versions = read_index_log(spark, source).groupBy(DOCUMENT_KEY).agg(
-        F.max_by("_source", order).alias("current"),
-        F.max_by(F.struct("_source"), F.when(F.col("sent_at") <= moment(to), order)).alias("wanted"),
+    order_until_then = F.when(F.col("sent_at") <= moment(to), order)
+    versions = (
+        read_index_log(spark, source)
+        .groupBy(DOCUMENT_KEY)
+        .agg(
+            F.max_by("_source", order).alias("current"),
+            F.max_by(F.struct("_source"), order_until_then).alias("wanted"),
+        )
     )
-    wanted = F.col("wanted._source")
-    action = F.when(F.col("wanted").isNull(), "delete").when(~wanted.eqNullSafe(F.col("current")), "restore")
-    return versions.where(action.isNotNull()).select(*DOCUMENT_KEY, action.alias("action"), wanted)
+    differs = ~F.col("wanted._source").eqNullSafe(F.col("current"))
+    action = F.when(F.isnull("wanted"), "delete").when(differs, "restore")
+    needed = versions.where(action.isNotNull())
+    return needed.select(*DOCUMENT_KEY, action.alias("action"), "wanted._source")
 
 
-def validate_stored_documents(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+def validate_stored_documents(
+    spark: SparkSession, source: str, work: str | None = None
+) -> DataFrame:
     """Check each stored document against its schema; ``errors`` is empty for a valid one.
 
     Failing documents go to ``<work>/quarantine`` with their raw text.
@@ -61,7 +79,7 @@ def validate_stored_documents(spark: SparkSession, source: str, work: str | None
     document = F.col("document")
     errors = F.when(document.isNull(), F.array(F.lit("_source")))
     for entity in ENTITIES:
-        errors = errors.when(F.col("_index") == entity.index, json_errors(document, entity.document))
+        errors = errors.when(in_index_of(entity), json_errors(document, entity.document))
     judged = parsed(read_stored_documents(spark, source)).withColumn("errors", errors)
     raw_text = F.when(~is_valid(), F.col("_source")).alias("_source")
     verdicts = materialize(judged.select(*DOCUMENT_KEY, "errors", raw_text))
@@ -81,9 +99,9 @@ def index_reconcile(spark: SparkSession, source: str) -> DataFrame:
     """
     catalogue = read_catalogue(spark, source)
     rows = stack(
-        catalogue[entity].select(*document_key(entity), *fields.values(), F.lit(True).alias("has_row"))
+        catalogue[entity].select(*document_key(entity), *fields.values())
         for entity, fields in _OWN_FIELDS.items()
-    )
+    ).withColumn("has_row", F.lit(True))
     names = sorted({name for fields in _OWN_FIELDS.values() for name in fields})
     stored = parsed(read_stored_documents(spark, source)).select(
         *DOCUMENT_KEY,
@@ -93,7 +111,7 @@ def index_reconcile(spark: SparkSession, source: str) -> DataFrame:
     differing = F.when(~(F.col("readable") & F.col("has_row")).eqNullSafe(True), no_names())
     for entity, fields in _OWN_FIELDS.items():
         unequal = {name: _differs(name, column) for name, column in fields.items()}
-        differing = differing.when(F.col("_index") == entity.index, names_where(unequal))
+        differing = differing.when(in_index_of(entity), names_where(unequal))
     status = (
         F.when(F.col("has_row").isNull(), "orphan")
         .when(F.col("readable").isNull(), "missing")
@@ -106,7 +124,7 @@ def index_reconcile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_embedded_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Nested names and titles that are outdated, cut at a comma, or stand for rows that are gone."""
+    """Nested names and titles that are outdated, cut at a comma, or whose rows are gone."""
     catalogue = read_catalogue(spark, source)
     labels = stack(
         catalogue[entity].select(
@@ -129,7 +147,7 @@ def stale_embedded_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def cross_index_consistency(spark: SparkSession, source: str) -> DataFrame:
     """References between stored movies and persons that lead nowhere or are not returned."""
-    in_movie = F.col("_index") == FILM.index
+    in_movie = in_index_of(FILM)
     references = (
         flatten_stored_documents(spark, source)
         .where(F.col("_index").isin(FILM.index, PERSON.index))
@@ -167,9 +185,8 @@ class CompactedLog:
         self._last = KeyedTable(
             spark, f"{work}/last_actions", INDEX_LOG_SCHEMA, DOCUMENT_KEY, ACTION_ORDER
         )
-        self._seen = KeyedTable(
-            spark, f"{work}/seen_actions", "action_id bigint, _index string, _id string", ["action_id"]
-        )
+        ids_schema = "action_id bigint, _index string, _id string"
+        self._seen = KeyedTable(spark, f"{work}/seen_actions", ids_schema, ["action_id"])
 
     def merge(self, actions: DataFrame) -> None:
         self._seen.upsert(actions.select("action_id", *DOCUMENT_KEY).distinct())
@@ -188,20 +205,19 @@ def parsed(stored: DataFrame) -> DataFrame:
 
 
 def nested_entries(stored: DataFrame) -> DataFrame:
-    """One row per element of a stored list of people or films that is an object with a string id."""
-    in_movie = F.col("_index") == FILM.index
+    """One row per object with a string id in a stored list of people or films."""
+    in_movie, document, element = in_index_of(FILM), F.col("document"), F.col("element")
 
     def lists(*names: str) -> Column:
-        document = F.col("document")
-        return F.create_map(*[part for name in names for part in (F.lit(name), member(document, name))])
+        elements = [as_array(member(document, name)) for name in names]
+        return F.map_from_arrays(F.lit(list(names)), F.array(*elements))
 
-    element = F.col("element")
-    label = F.when(in_movie, member(element, "name")).otherwise(member(element, "title"))
     own_lists = F.when(in_movie, lists("actors", "writers")).otherwise(lists("films"))
+    label = F.when(in_movie, member(element, "name")).otherwise(member(element, "title"))
     return (
         parsed(stored)
         .select(*DOCUMENT_KEY, F.explode_outer(own_lists).alias("field", "list"))
-        .select(*DOCUMENT_KEY, "field", F.posexplode(as_array(F.col("list"))).alias("at", "element"))
+        .select(*DOCUMENT_KEY, "field", F.posexplode("list").alias("at", "element"))
         .select(
             *DOCUMENT_KEY,
             "field",

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from cinefold.plans.documents_sql import GENRE_FIELDS, MOVIE_FIELDS, PERSON_FIELDS, documents
+from cinefold.plans.paging_sql import PAGES
 from cinefold.plans.polling_sql import HANDED_OVER, PENDING, poll, stamps
 from cinefold.plans.stored_sql import STORED
 
@@ -50,6 +51,18 @@ SELECT _index, _id, _source, false FROM stored ANTI JOIN synced USING (_index, _
 
 BACKFILL_INDEXES_SQL = f"WITH {documents()} SELECT * FROM valid"
 
+BACKFILL_PAGED_INDEXES_SQL = f"""
+WITH {documents()}, {PAGES}
+SELECT _index, _id,
+    if(_index = 'movies', _source, split_part(_source, ',"films":[', 1) || ',"films":[]}}')
+        AS _source
+FROM valid
+UNION ALL
+SELECT _index || '_films', _id || '/' || page,
+    to_json(struct_pack(id := _id, page, total_films, films))::VARCHAR
+FROM list_pages
+"""
+
 SLICED_CATCH_UP_SQL = f"""
 WITH {documents()}, {poll("", "", NO_CURSORS)}
 SELECT _index, _id, _source, first_year, last_year, slices

@@ -23,6 +23,7 @@ class SyncSettings:
     indexes: the indexes to maintain.
     lookback: how far before its cursor a poll starts, to catch rows committed after their stamp.
     cascade_titles: also rebuild the persons and genres of a changed film, which embed its title.
+    page_size: write film lists in pages of this length instead of whole; see ``plans.paging``.
     poll_interval: how often the service starts a cycle.
     sender: where to deliver each cycle's documents besides the index table.
     """
@@ -33,6 +34,7 @@ class SyncSettings:
     indexes: Sequence[str] = tuple(INDEXES)
     lookback: timedelta = timedelta(0)
     cascade_titles: bool = False
+    page_size: int | None = None
     poll_interval: timedelta = timedelta(seconds=1)
     sender: Sender | None = None
 
@@ -46,6 +48,8 @@ class SyncSettings:
             raise ValueError(f"indexes must name some of {', '.join(INDEXES)}.")
         if self.lookback < timedelta(0):
             raise ValueError("lookback must not be negative.")
+        if self.page_size is not None and self.page_size < 1:
+            raise ValueError("page_size must be at least 1.")
         if self.poll_interval <= timedelta(0):
             raise ValueError("poll_interval must be positive.")
 

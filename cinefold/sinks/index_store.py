@@ -12,6 +12,7 @@ from cinefold.model import DOCUMENT_KEY
 from cinefold.operators.validate import is_valid
 from cinefold.tables import KeyedTable
 
+_SCHEMA = "table string, _index string, _id string, _source string, errors array<string>"
 _DOCUMENTS, _REJECTS = "documents", "rejects"
 
 # Writers never read the index, and compacting it rewrites every document, so it is done rarely.
@@ -35,10 +36,10 @@ class IndexStore:
         self.table = KeyedTable(
             spark,
             path,
-            f"table string, _index string, _id string, _source string, errors array<string>, {stamp}",
+            f"{_SCHEMA}, {stamp}",
             key=["table", *DOCUMENT_KEY],
             order=order,
-            partition_by=["table", "_index"],
+            partition_by=["table"],
             compact_after=_COMPACT_AFTER,
         )
 
@@ -46,7 +47,7 @@ class IndexStore:
         """Apply rows of ``(_index, _id, _source, errors)`` and return the documents written.
 
         - Empty ``errors``: the document is added or replaced whole, and its reject is closed.
-        - Some ``errors``: a reject is recorded. The older document stays, unless ``remove_invalid``.
+        - Some ``errors``: a reject is recorded; the older document stays unless ``remove_invalid``.
         - Null ``errors``: the source row is gone, and both its document and its reject are removed.
 
         ``_source`` and stamp columns that ``actions`` lacks are null.

@@ -8,9 +8,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.model import CHANGE_ORDER, DELETE, Entity, Link, Table, relations
+from cinefold.functions.rows import is_delete, table_name
+from cinefold.model import CHANGE_ORDER, Entity, Link, Table, relations
 from cinefold.operators.combine import lacking_key
 from cinefold.operators.keyed import latest_per_key
+from cinefold.operators.sizing import few_ids, is_small
 from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup
 from cinefold.tables import KeyedTable
 
@@ -32,6 +34,10 @@ class Catalogue:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def ids(self, entity: Entity, name: str) -> DataFrame:
+        """The ids of ``entity`` in a column of the given name, ready to be joined on it."""
+        return self[entity].select(F.col("id").alias(name))
+
     def hot_keys(self, *links: Link) -> HotKeys:
         """The hot ids and hot whole links of these tables. Derived catalogues share the answer."""
         return NO_HOT_KEYS.union(*map(self._hot_keys, links))
@@ -50,15 +56,28 @@ class Catalogue:
         """This catalogue with every table filtered."""
         return Catalogue(lambda table: self[table].where(condition), self._hot_keys)
 
+    def links_of(self, link: Link, column: str, ids: DataFrame) -> DataFrame:
+        """The rows of ``link`` whose ``column`` holds an ``id`` of ``ids``.
+
+        A few ids become a filter, which a database answers from its index; more are joined.
+        """
+        listed = None if is_small(self[link]) else few_ids(ids, "id")
+        if listed is None:
+            return self.join(link, ids.select(F.col("id").alias(column)), column, "left_semi")
+        return self[link].where(F.col(column).isin(listed))
+
     def restricted_to(self, entity: Entity, ids: DataFrame) -> Catalogue:
-        """Only the rows of ``entity`` with an ``id`` in ``ids``, each with all its links.
+        """What the documents of ``entity`` with an ``id`` in ``ids`` are built from.
 
         ``ids`` is read once per table, so it should be a scan or a written table.
         """
+        links = [relation.link for relation in relations(entity)]
+        listed = None if all(is_small(self[link]) for link in links) else few_ids(ids, "id")
+        if listed is not None:
+            return self._filtered_to(entity, listed)
         ids = ids.select("id")
         narrowed = {entity: self[entity].join(ids, "id", "left_semi")}
-        for relation in relations(entity):
-            link, column = relation.link, relation.own_column
+        for link, column, _, _ in relations(entity):
             narrowed[link] = self.join(link, ids.toDF(column), column, "left_semi")
         return self.replacing(narrowed)
 
@@ -85,13 +104,26 @@ class Catalogue:
 
         return Catalogue(merge, lambda link: self.hot_keys(link) | last.hot_keys(link))
 
+    def _filtered_to(self, entity: Entity, ids: list[str]) -> Catalogue:
+        """``restricted_to`` for a few ids, by filters that reach as far as the linked rows."""
+        narrowed = {entity: self[entity].where(F.col("id").isin(ids))}
+        for link, own_column, other, other_column in relations(entity):
+            narrowed[link] = self[link].where(F.col(own_column).isin(ids))
+            if (linked := few_ids(narrowed[link], other_column)) is not None:
+                narrowed[other] = self[other].where(F.col("id").isin(linked))
+        # Hot keys are sought among these few links, so that no table is read whole.
+        return Catalogue(self.replacing(narrowed).__getitem__)
+
     def _find_hot_keys(self, link: Link) -> HotKeys:
         return find_hot_keys(self[link], "film_work_id", link.target_column, link.key)
 
 
-def is_delete() -> Column:
-    """Whether a captured change removes its row. Any other ``op`` writes the row."""
-    return F.col("op") == DELETE
+def in_common_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows named so that they stack with its siblings': ``label`` or ``linked_id``."""
+    rows = rows.select(table_name(table), "*")
+    if isinstance(table, Link):
+        return rows.withColumnRenamed(table.target_column, "linked_id")
+    return rows.withColumnRenamed(table.label, "label")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 import uuid
 from dataclasses import dataclass, field
+from itertools import pairwise, product
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
@@ -89,7 +89,7 @@ def split_predicates(table: Table, connections: int) -> list[str]:
     else:
         columns, parts = ["id"], connections
     ranges = [_id_ranges(column, parts) for column in columns]
-    return [" AND ".join(cell) for cell in itertools.product(*ranges)]
+    return [" AND ".join(cell) for cell in product(*ranges)]
 
 
 def _id_ranges(column: str, parts: int) -> list[str]:
@@ -99,7 +99,7 @@ def _id_ranges(column: str, parts: int) -> list[str]:
         return ["1 = 1"]
     return [
         f"({column} < '{bounds[0]}' OR {column} IS NULL)",
-        *[f"{column} >= '{low}' AND {column} < '{high}'" for low, high in itertools.pairwise(bounds)],
+        *[f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)],
         f"{column} >= '{bounds[-1]}'",
     ]
 

@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinefold.functions.rows import is_from, table_name
 from cinefold.model import Table
 from cinefold.operators.combine import stack
-from cinefold.plans.polling import table_name
 from cinefold.sources.catalogue import Catalogue, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -59,7 +58,7 @@ def read_feed(spark: SparkSession, folder: str, name: str, schema: str, pace: Pa
 def read_change_feeds(
     spark: SparkSession, folder: str, tables: Sequence[Table], pace: Pace
 ) -> DataFrame:
-    """The changes of ``tables`` as one stream, with ``source_table`` and the columns of them all."""
+    """The changes of ``tables`` as one stream, with ``source_table`` and all their columns."""
     return stack(
         read_feed(spark, folder, table.changes_name, table.changes_schema, pace).select(
             table_name(table), "*"
@@ -71,7 +70,7 @@ def read_change_feeds(
 def split_by_table(changes: DataFrame) -> Catalogue:
     """Rows of ``read_change_feeds`` as one frame of changes per table."""
     return Catalogue(
-        lambda table: changes.where(F.col("source_table") == table.name).select(
+        lambda table: changes.where(is_from(table)).select(
             StructType.fromDDL(table.changes_schema).names
         )
     )

@@ -11,24 +11,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, fresh_folder
+from cinefold.folders import Keep, Scratch, fresh_folder
+from cinefold.functions.rows import is_delete, is_from, is_insert
 from cinefold.functions.times import hour_start, slot
-from cinefold.model import CHANGE_ORDER, FILM, GENRE, INSERT, TABLES, TAG
+from cinefold.model import CHANGE_ORDER, FILM, GENRE, TABLES, TAG
 from cinefold.operators.combine import having_key, stack
 from cinefold.operators.keyed import latest_per_key
-from cinefold.operators.ordered import OrderedGroups, running_min, running_sum
+from cinefold.operators.ordered import OrderedGroups, min_after, sum_before
 from cinefold.operators.skew import find_hot_keys
-from cinefold.sources.catalogue import is_delete, read_catalogue
+from cinefold.sources.catalogue import read_catalogue
 from cinefold.streaming.feeds import Pace, consume, read_change_feeds
-from cinefold.tables import KeyedTable
+from cinefold.tables import KeyedTable, schema_of
 
 BURST_GAP = timedelta(minutes=5)
 TAGGING_TIME = timedelta(hours=1)
 
-_BURST_COLUMNS = (
-    "id string, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, "
+_BURSTS = (
+    "id string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, "
     "last_change_id bigint, last_op string"
 )
+_NEW_FILMS = (
+    "change_id bigint, id string, committed_at timestamp_ntz, genres bigint, "
+    "first_tag_at timestamp_ntz"
+)
+_GENRE_COUNTS = "genre_id string, films bigint, added bigint, removed bigint"
+_MOVED_TAGS = f"{TAG.changes_schema}, was_present boolean"
+
+# The order of what happens at one instant on a film's timeline.
+_SPAN_EDGE, _FILM_INSERT, _TAG_INSERT = range(3)
 
 
 def stream_change_rates(
@@ -36,21 +46,19 @@ def stream_change_rates(
 ) -> DataFrame:
     """Count the inserts, updates and deletes committed to each table in each clock hour."""
     work = work or fresh_folder(spark)
-    is_insert = F.col("op") == INSERT
     rates = (
         read_change_feeds(spark, source, TABLES, pace)
-        .select("source_table", "change_id", "op", hour_start(F.col("committed_at")).alias("hour_start"))
+        .select("source_table", *CHANGE_ORDER, "op")
         .dropDuplicates(["source_table", "change_id"])
-        .groupBy("source_table", "hour_start")
+        .groupBy("source_table", hour_start(F.col("committed_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("changes"),
-            F.count_if(is_insert).alias("inserts"),
-            F.count_if(~is_insert & ~is_delete()).alias("updates"),
+            F.count_if(is_insert()).alias("inserts"),
+            F.count_if(~is_insert() & ~is_delete()).alias("updates"),
             F.count_if(is_delete()).alias("deletes"),
         )
     )
-    schema = rates.schema.toNullable().toDDL()
-    table = KeyedTable(spark, f"{work}/change_rates", schema, ["source_table", "hour_start"])
+    table = KeyedTable(spark, f"{work}/rates", schema_of(rates), ["source_table", "hour_start"])
     consume(rates, table.upsert, f"{work}/checkpoint", pace, output_mode="update")
     return table.read()
 
@@ -79,8 +87,8 @@ def stream_edit_bursts(
             last["op"].alias("last_op"),
         )
     )
-    slots = KeyedTable(spark, f"{work}/slots", f"{_BURST_COLUMNS}, slot bigint", ["id", "slot"])
-    bursts = KeyedTable(spark, f"{work}/bursts", f"{_BURST_COLUMNS}, slot bigint", ["id", "slot"])
+    slots = KeyedTable(spark, f"{work}/slots", _BURSTS, ["id", "slot"])
+    bursts = KeyedTable(spark, f"{work}/bursts", _BURSTS, ["id", "slot"])
 
     def apply_batch(batch: DataFrame) -> None:
         touched = slots.upsert(batch)
@@ -101,28 +109,20 @@ def stream_new_film_links(
     work = work or fresh_folder(spark)
     inserts = (
         read_change_feeds(spark, source, [FILM, TAG], pace)
-        .where(F.col("op") == INSERT)
-        .where(F.col("id").isNotNull() | F.col("film_work_id").isNotNull() & F.col("genre_id").isNotNull())
-        .select("source_table", *CHANGE_ORDER, F.coalesce("id", "film_work_id").alias("id"), "genre_id")
-    )
-    seen = KeyedTable(
-        spark, f"{work}/inserts", inserts.schema.toNullable().toDDL(), ["source_table", "change_id"]
-    )
-    new_films = KeyedTable(
-        spark,
-        f"{work}/new_films",
-        "change_id bigint, id string, committed_at timestamp_ntz, genres bigint, "
-        "first_tag_at timestamp_ntz",
-        ["change_id"],
+        .withColumn("id", F.coalesce("id", "film_work_id"))
+        .where(is_insert() & F.isnotnull("id") & (is_from(FILM) | F.isnotnull("genre_id")))
+        .select("source_table", *CHANGE_ORDER, "id", "genre_id")
     )
+    seen = KeyedTable(spark, f"{work}/inserts", schema_of(inserts), ["source_table", "change_id"])
+    new_films = KeyedTable(spark, f"{work}/new_films", _NEW_FILMS, ["change_id"])
 
     def apply_batch(batch: DataFrame) -> None:
         touched = seen.upsert(batch.distinct())
         so_far = seen.read()
         rows = having_key(so_far, touched, ["id"], find_hot_keys(so_far, "id"))
-        is_film = F.col("source_table") == FILM.name
+        films, tags = rows.where(is_from(FILM)), rows.where(is_from(TAG))
         with Scratch(spark) as scratch:
-            new_films.upsert(_following_tags(rows.where(is_film), rows.where(~is_film), scratch))
+            new_films.upsert(_following_tags(films, tags, scratch.keep))
 
     consume(inserts, apply_batch, f"{work}/checkpoint", pace)
     return new_films.read()
@@ -131,45 +131,45 @@ def stream_new_film_links(
 def stream_genre_membership(
     spark: SparkSession, source: str, work: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each genre's number of films current, with those added and removed since the snapshot."""
+    """Keep each genre's number of films current, and those added and removed since the snapshot.
+
+    The snapshot is counted once. After that a count is derived afresh from the last change to each
+    tag instead of being stepped up and down, so a replayed batch cannot add twice.
+    """
     work = work or fresh_folder(spark)
     snapshot = read_catalogue(spark, source)
-    films = snapshot[FILM].select(F.col("id").alias("film_work_id"))
-    counts = KeyedTable(
-        spark,
-        f"{work}/genre_counts",
-        "genre_id string, films bigint, added bigint, removed bigint",
-        ["genre_id"],
-    )
-    moved = KeyedTable(
-        spark, f"{work}/moved_tags", f"{TAG.changes_schema}, was_present boolean", TAG.key, CHANGE_ORDER
-    )
+    films = snapshot.ids(FILM, "film_work_id")
+    counts = KeyedTable(spark, f"{work}/genre_counts", _GENRE_COUNTS, ["genre_id"])
+    moved = KeyedTable(spark, f"{work}/moved_tags", _MOVED_TAGS, TAG.key, CHANGE_ORDER)
     if counts.is_new():
         members = snapshot.join(TAG, films, "film_work_id").distinct()
         sizes = members.groupBy("genre_id").agg(F.count("*").alias("films"))
-        genres = snapshot[GENRE].select(F.col("id").alias("genre_id"))
-        unmoved = {"films": F.zeroifnull("films"), "added": F.lit(0), "removed": F.lit(0)}
-        counts.replace(genres.join(sizes, "genre_id", "left").withColumns(unmoved))
+        genres = snapshot.ids(GENRE, "genre_id").join(sizes, "genre_id", "left").fillna(0)
+        counts.replace(genres.withColumns({"added": F.lit(0), "removed": F.lit(0)}))
 
     def apply_batch(batch: DataFrame) -> None:
         changes = latest_per_key(batch, TAG.key, CHANGE_ORDER).join(films, "film_work_id")
         present = having_key(snapshot[TAG], batch, TAG.key, snapshot.hot_keys(TAG)).distinct()
         known = changes.join(present.withColumn("was_present", F.lit(True)), list(TAG.key), "left")
         moved.upsert(known.fillna({"was_present": False}))
-        was_present = F.col("was_present")
-        moves = moved.read().groupBy("genre_id").agg(
-            F.count_if(~was_present & ~is_delete()).alias("added"),
-            F.count_if(was_present & is_delete()).alias("removed"),
-        )
-        net = F.col("added") - F.col("removed")
-        at_snapshot = counts.read().select("genre_id", (F.col("films") - net).alias("films"))
-        counts.upsert(at_snapshot.join(moves, "genre_id").withColumn("films", F.col("films") + net))
+        counts.upsert(_recount(counts.read(), moved.read()))
 
     tags = read_change_feeds(spark, source, [TAG], pace).dropna(subset=TAG.key)
     consume(tags, apply_batch, f"{work}/checkpoint", pace)
     return counts.read()
 
 
+def _recount(counts: DataFrame, moved: DataFrame) -> DataFrame:
+    """New counts for the genres that have ``moved`` tags."""
+    was_present, net = F.col("was_present"), F.col("added") - F.col("removed")
+    moves = moved.groupBy("genre_id").agg(
+        F.count_if(~was_present & ~is_delete()).alias("added"),
+        F.count_if(was_present & is_delete()).alias("removed"),
+    )
+    at_snapshot = counts.select("genre_id", (F.col("films") - net).alias("films"))
+    return at_snapshot.join(moves, "genre_id").withColumn("films", F.col("films") + net)
+
+
 def _join_slots(slots: DataFrame) -> DataFrame:
     """Give each slot the totals of its burst, and mark the slot that ``opens_burst``."""
     in_time = Window.partitionBy("id").orderBy("slot")
@@ -187,7 +187,7 @@ def _join_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def _following_tags(films: DataFrame, tags: DataFrame, scratch: Scratch) -> DataFrame:
+def _following_tags(films: DataFrame, tags: DataFrame, keep: Keep) -> DataFrame:
     """``films`` with ``genres`` and ``first_tag_at``, found without pairing inserts with tags.
 
     A tag covers the inserts of the hour up to it. Each genre's covered times are cut into spans
@@ -204,19 +204,14 @@ def _following_tags(films: DataFrame, tags: DataFrame, scratch: Scratch) -> Data
         F.struct(F.greatest("opens", earlier_end).alias("committed_at"), F.lit(1).alias("step")),
         F.struct(F.col("closes").alias("committed_at"), F.lit(-1).alias("step")),
     )
-    # At one instant spans open and close first, then come the inserts, then the tags.
-    timeline = stack(
-        [
-            spans.withColumn("edges", edges).select("id", "genre_id", F.inline("edges"), F.lit(0).alias("turn")),
-            films.withColumn("turn", F.lit(1)),
-            tags.withColumn("turn", F.lit(2)),
-        ]
-    )
-    order = ["committed_at", "turn", "change_id", "genre_id", "step"]
+    steps = spans.withColumn("edges", edges).select("id", "genre_id", F.inline("edges"))
+    events = {_SPAN_EDGE: steps, _FILM_INSERT: films, _TAG_INSERT: tags}
+    timeline = stack(rows.withColumn("event", F.lit(event)) for event, rows in events.items())
+    order = ["committed_at", "event", "change_id", "genre_id", "step"]
+    tag_time = F.when(F.col("event") == _TAG_INSERT, at)
     return (
-        OrderedGroups.of(timeline, ["id"], order, scratch.keep)
-        .before("genres", running_sum(F.col("step")))
-        .after("next_tag_at", running_min(F.when(F.col("turn") == 2, at)))
-        .rows.where(F.col("turn") == 1)
+        OrderedGroups.of(timeline, ["id"], order, keep)
+        .with_running(genres=sum_before(F.col("step")), next_tag_at=min_after(tag_time))
+        .rows.where(F.col("event") == _FILM_INSERT)
         .withColumn("first_tag_at", F.when(F.col("genres") > 0, F.col("next_tag_at")))
     )

@@ -98,7 +98,7 @@ class KeyedTable:
         return self._present(self._load([batch]))
 
     def _load(self, batches: list[Batch]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, kind string, batch bigint")
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, kind string, batch long")
         if not batches:
             return reader.parquet()
         return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
@@ -138,5 +138,9 @@ class KeyedTable:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return them read back."""
-    schema = rows.schema.toNullable().toDDL()
-    return KeyedTable(rows.sparkSession, path, schema, key=()).replace(rows)
+    return KeyedTable(rows.sparkSession, path, schema_of(rows), key=()).replace(rows)
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The schema with which to declare a table for ``rows``."""
+    return rows.schema.toNullable().toDDL()

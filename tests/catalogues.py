@@ -43,7 +43,9 @@ def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
     """Add ``rows`` to a table of a source folder, as one more file."""
     columns = map(str.split, SCHEMAS[name].split(","))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+    )
     parent = Path(folder, f"{name}.parquet")
     parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, parent / f"{uuid.uuid4().hex}.parquet")
@@ -156,13 +158,19 @@ class _Awkward:
         for name, make in (("person_film_work", self.credit), ("genre_film_work", self.tag)):
             links = self.random.sample(tables[name], 20) + [make() for _ in range(40)]
             tables[f"{name}_changes"] = self.changes(self.random.choices(links, k=self.films))
-        for name, make in (("film_work", self.film), ("person", self.person), ("genre", self.genre)):
+        for name, make in (
+            ("film_work", self.film),
+            ("person", self.person),
+            ("genre", self.genre),
+        ):
             ids = self.ids[name[0]]
             tables[name] = [make(each) for each in ids]
             tables[f"{name}_changes"] = self.changes([make(self.id(name[0], 0.1)) for _ in ids])
         unreadable = self.pick([None, "2024-03-10", "2024-02-30 00:00:00", f"{_CURSOR}\n"])
         cursors = [str(_CURSOR), str(_CURSOR), self.pick([str(_CURSOR), unreadable])]
-        tables[SYNC_STATE] = list(zip(self.random.sample(["film_work", "person", "genre"], 3), cursors))
+        tables[SYNC_STATE] = list(
+            zip(self.random.sample(["film_work", "person", "genre"], 3), cursors)
+        )
         tables[INDEX_LOG] = self.arriving([self.action(number) for number in range(3 * self.films)])
         return tables
 
@@ -217,8 +225,8 @@ class _Awkward:
         return self.random.sample(rows, len(rows))
 
     def action(self, number: int) -> tuple:
-        index, kind = self.pick(3 * [("movies", "f"), ("persons", "p")] + [("genres", "g"), ("old", "f")])
-        key = self.id(kind)
+        index = self.pick(4 * ["movies", "persons"] + 2 * ["genres"] + ["Movies/old", ""])
+        key = self.id({"persons": "p", "genres": "g"}.get(index, "f"))
         texts = ("title", "description", "director", "full_name", "name")
         name_lists = ("genre", "roles", "actors_names", "writers_names")
         document = {
@@ -231,15 +239,23 @@ class _Awkward:
             "films": self.entries("f", "title"),
         }
         text = json.dumps(self.damaged_object(document), ensure_ascii=self.pick([True, False]))
-        broken = self.pick([None, "", "[]", "null", text[:-1], f"{text} x", f"{text},1]", f"[{text}]"])
-        return number, self.near(datetime(2024, 3, 1)), index, key, self.rarely(broken, f" {text}\n", 0.15)
+        broken = self.pick(
+            [None, "", "[]", "null", text[:-1], f"{text} x", f"{text},1]", f"[{text}]"]
+        )
+        return number, self.near(datetime(2024, 3, 1)), index, key, self.rarely(
+            broken, f" {text}\n", 0.15
+        )
 
     def entries(self, kind: str, label: str) -> list:
-        entries = ({"id": self.id(kind), label: self.text()} for _ in range(self.random.randrange(4)))
+        entries = (
+            {"id": self.id(kind), label: self.text()} for _ in range(self.random.randrange(4))
+        )
         return [self.damaged(self.damaged_object(entry)) for entry in entries]
 
     def damaged(self, value):
         return self.rarely(self.pick([None, 7, "7.3", True, [], {}, [None], "[]", "null"]), value)
 
     def damaged_object(self, members: dict) -> dict:
-        return {self.rarely(name.upper(), name): self.damaged(value) for name, value in members.items()}
+        return {
+            self.rarely(name.upper(), name): self.damaged(value) for name, value in members.items()
+        }

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cinefold.operators.skew import HOT_KEY_ROWS
+from cinefold.operators.sizing import HOT_KEY_ROWS, MAX_LISTED_IDS, SMALL_TABLE_BYTES
 from cinefold.session import build_session
 from tests.catalogues import SMALL, awkward_tables, write_source
 
@@ -33,14 +33,17 @@ def spark(tmp_path_factory) -> SparkSession:
 def strained(spark) -> SparkSession:
     """A session that treats small tables like huge ones, in a zone with daylight saving.
 
-    Nothing is broadcast, partitions are not merged, and ten rows make a key hot.
+    Nothing is broadcast, partitions are not merged, ten rows make a key hot and more than ten ids
+    are too many to list.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set(SMALL_TABLE_BYTES, "0")
     session.conf.set(HOT_KEY_ROWS, "10")
+    session.conf.set(MAX_LISTED_IDS, "10")
     return session
 
 

@@ -20,7 +20,11 @@ def test_a_freshly_loaded_index_passes_every_check(strained, awkward):
     ("edits", "failing"),
     [
         (
-            {'"name":"Doe, Jr."': '"name":"Doe"', "Alpha": "Beta", '"id":"f4"': '"id":"f5","new":1'},
+            {
+                '"name":"Doe, Jr."': '"name":"Doe"',
+                "Alpha": "Beta",
+                '"id":"f4"': '"id":"f5","new":1',
+            },
             {
                 "nested_writer": "p3 Doe",
                 "title_word": "alpha",
@@ -30,7 +34,11 @@ def test_a_freshly_loaded_index_passes_every_check(strained, awkward):
         ),
         (
             {'["Comedy","Drama"]': '[null,"Drama"]', '"director":"Яна Ким"': '"director":null'},
-            {"fields_have_the_mapped_types": "f1", "genre_filter": "Comedy", "director_name": "Яна Ким"},
+            {
+                "fields_have_the_mapped_types": "f1",
+                "genre_filter": "Comedy",
+                "director_name": "Яна Ким",
+            },
         ),
     ],
 )

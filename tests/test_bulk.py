@@ -68,7 +68,9 @@ def test_an_export_holds_every_valid_document_once(request, spark, work, name):
         for action in parse_bulk(path.read_bytes())
     ]
     assert_same_rows(exported, in_files)
-    assert_same_rows(read_table(spark, work, "rejects", REJECTS), query(source, REJECTED_DOCUMENTS_SQL))
+    assert_same_rows(
+        read_table(spark, work, "rejects", REJECTS), query(source, REJECTED_DOCUMENTS_SQL)
+    )
 
 
 def test_a_repeated_export_takes_the_place_of_the_earlier_one(spark, work):

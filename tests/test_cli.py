@@ -19,11 +19,19 @@ def test_settings_from_json():
     database = {"url": "jdbc:postgresql://db.invalid/films", "user": "etl", "password": "secret"}
     search = {"url": "http://search.invalid:9200", "user": "etl", "password": "secret"}
     settings = SyncSettings.from_mapping(
-        {**FOLDERS, "source": {**database, "retry": {"attempts": 3}}, "sender": search, "lookback": 90}
+        {
+            **FOLDERS,
+            "source": {**database, "retry": {"attempts": 3}},
+            "sender": search,
+            "lookback": 90,
+        }
     )
     assert settings.source == Database(**database, retry=RetryPolicy(attempts=3))
     assert settings.sender == HttpSender(**search)
-    assert (settings.lookback, settings.poll_interval) == (timedelta(seconds=90), timedelta(seconds=1))
+    assert (settings.lookback, settings.poll_interval) == (
+        timedelta(seconds=90),
+        timedelta(seconds=1),
+    )
     assert "secret" not in repr(settings)
 
 
@@ -38,6 +46,7 @@ def test_settings_from_json():
         {"lookback": -1},
         {"lookback": "2 hours"},
         {"poll_interval": 0},
+        {"page_size": 0},
         {"look_back": 1},
         {"source": {"url": "postgresql://db.invalid"}},
         {"source": {"url": "jdbc:derby:films", "schema": "content; --"}},
@@ -54,7 +63,12 @@ def test_bad_settings_are_refused(wrong):
 
 def test_sync_then_compact(spark, small, tmp_path, capsys):
     index, path = str(tmp_path / "index"), tmp_path / "settings.json"
-    settings = {"source": small, "index": index, "state": f"{tmp_path}/state", "indexes": ["genres"]}
+    settings = {
+        "source": small,
+        "index": index,
+        "state": f"{tmp_path}/state",
+        "indexes": ["genres"],
+    }
     path.write_text(json.dumps(settings))
     main(["sync", str(path)])
     main(["compact", str(path)])

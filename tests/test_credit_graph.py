@@ -25,7 +25,8 @@ FROM person_film_work JOIN film_work f ON f.id = film_work_id JOIN person p ON p
 
 @pytest.fixture(params=["supplied", "awkward"])
 def case(request, spark, strained):
-    return spark if request.param == "supplied" else strained, request.getfixturevalue(request.param)
+    session = spark if request.param == "supplied" else strained
+    return session, request.getfixturevalue(request.param)
 
 
 def adjacency(edges, nodes=()):
@@ -37,9 +38,10 @@ def adjacency(edges, nodes=()):
 
 
 def credit_graph(source):
-    nodes = [(name, row["id"]) for name in ("film_work", "person") for row in query(source, f"FROM {name}")]
-    credits = query(source, CREDITS)
-    return adjacency([(("film_work", c["film_work_id"]), ("person", c["person_id"])) for c in credits], nodes)
+    tables = ("film_work", "person")
+    nodes = [(table, row["id"]) for table in tables for row in query(source, f"FROM {table}")]
+    edges = [[(table, row[f"{table}_id"]) for table in tables] for row in query(source, CREDITS)]
+    return adjacency(edges, nodes)
 
 
 def search(neighbours, starts):
@@ -127,4 +129,6 @@ def test_hops_around_an_odd_ring(spark):
 def test_slicing_a_hub_does_not_change_the_scores(spark):
     pairs = [*((0, leaf) for leaf in range(1, 30)), (1, 2), (2, 40)]
     scores = page_rank(as_edges(spark, pairs), iterations=3, damping=0.85, slice_size=4)
-    assert dict(scores.select("node", "score").collect()) == pytest.approx(ranks(adjacency(pairs), 3))
+    assert dict(scores.select("node", "score").collect()) == pytest.approx(
+        ranks(adjacency(pairs), 3)
+    )

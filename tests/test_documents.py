@@ -1,8 +1,9 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from cinefold.model import CREDIT, FILM, TAG
+from cinefold.model import CREDIT, FILM, PERSON, TAG
 from cinefold.operators.validate import is_valid
 from cinefold.plans.documents import (
     build_actions,
@@ -12,7 +13,7 @@ from cinefold.plans.documents import (
     person_documents,
     typed_documents,
 )
-from cinefold.plans.exports import paged_film_lists
+from cinefold.plans.paging import paged_film_lists
 from cinefold.plans.rejects import find_all_rejects, rejected_documents
 from cinefold.sources.catalogue import read_catalogue
 from tests.catalogues import write_source
@@ -28,7 +29,13 @@ def films(*entries):
 
 
 def test_movie_documents(spark, small):
-    nobody = {"director": None, "actors_names": [], "writers_names": [], "actors": [], "writers": []}
+    nobody = {
+        "director": None,
+        "actors_names": [],
+        "writers_names": [],
+        "actors": [],
+        "writers": [],
+    }
     drama = {"genre": ["Drama"], **nobody}
     assert by_id(movie_documents(spark, small)) == {
         "f1": {
@@ -86,7 +93,9 @@ def test_rejects_found_from_rows_are_those_that_validation_finds(spark, awkward)
 
 def test_repeated_links_and_row_order_change_nothing(spark, awkward):
     catalogue = read_catalogue(spark, awkward)
-    doubled = {link: catalogue[link].union(catalogue[link]).repartition(7) for link in (CREDIT, TAG)}
+    doubled = {
+        link: catalogue[link].union(catalogue[link]).repartition(7) for link in (CREDIT, TAG)
+    }
     assert_same_rows(build_all_actions(catalogue.replacing(doubled)), build_all_actions(catalogue))
 
 
@@ -121,3 +130,13 @@ def test_pages_join_up_to_the_whole_list(strained, awkward):
         so_far.extend(page["films"])
     whole = by_id(genre_documents(strained, awkward))
     assert joined == {genre_id: document["films"] for genre_id, document in whole.items()}
+
+
+@pytest.mark.parametrize("count", [0, 4, 40], ids=["none", "listed", "joined"])
+@pytest.mark.parametrize("entity", [FILM, PERSON], ids=["movies", "persons"])
+def test_a_restricted_catalogue_gives_the_same_documents(strained, awkward, entity, count):
+    catalogue = read_catalogue(strained, awkward)
+    chosen = [f"{entity.name[0]}{number}" for number in range(1, count + 1)]
+    restricted = catalogue.restricted_to(entity, catalogue[entity].where(F.col("id").isin(chosen)))
+    expected = [row for row in records(build_actions(catalogue, entity)) if row["_id"] in chosen]
+    assert_same_rows(build_actions(restricted, entity), expected)

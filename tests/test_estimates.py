@@ -23,7 +23,9 @@ def source(request):
 
 def assert_percentiles(rows, exact, wanted):
     """``rows`` are ``(group, percentile, count, value)``, and ``exact`` each group's values."""
-    assert sorted(row[:2] for row in rows) == [(group, p) for group in sorted(exact) for p in wanted]
+    assert sorted(row[:2] for row in rows) == [
+        (group, p) for group in sorted(exact) for p in wanted
+    ]
     for group, percentile, count, value in rows:
         values, share = exact[group], percentile / 100
         assert count == len(values) and value in values
@@ -54,7 +56,9 @@ def test_daily_reindex_load(strained, source):
     touches = ["SELECT committed_at, id FROM film_work_changes"]
     for link in LINKS:
         edits = f"{link.target.changes_name} JOIN {link.name} ON id = {link.target_column}"
-        touches += [f"SELECT committed_at, film_work_id FROM {t}" for t in (link.changes_name, edits)]
+        touches += [
+            f"SELECT committed_at, film_work_id FROM {t}" for t in (link.changes_name, edits)
+        ]
     films = defaultdict(set)
     for touch in query(source, f"FROM ({' UNION '.join(touches)}) WHERE id IS NOT NULL"):
         films[touch["committed_at"].date()].add(touch["id"])

@@ -76,7 +76,9 @@ def test_held_out_labels_do_not_reach_the_models(strained, tmp_path):
         relabelled = write_source(tmp_path / job.__name__, {**tables, **edits})
         before, after = (job(strained, folder).collect() for folder in (source, relabelled))
         assert_covers_unlabelled_and_held_out(before, source, labels)
-        assert {row.id: row[2] for row in after} == pytest.approx({row.id: row[2] for row in before})
+        assert {row.id: row[2] for row in after} == pytest.approx(
+            {row.id: row[2] for row in before}
+        )
 
 
 @pytest.mark.parametrize(("label", "genre", "rating"), [("f0", None, None), ("f9", "g", 7.0)])
@@ -93,7 +95,9 @@ def test_no_or_one_training_film(spark, tmp_path, label, genre, rating):
 
 def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
     movies = {movie["id"]: movie for movie in query(awkward, MOVIE_DOCUMENTS_SQL)}
-    topics = {film: {topic} for film, topic in text_topics(read_catalogue(strained, awkward)).collect()}
+    topics = {
+        film: {topic} for film, topic in text_topics(read_catalogue(strained, awkward)).collect()
+    }
     facets = [linked(awkward, "person"), linked(awkward, "genre"), topics]
     holders = [Counter(trait for film in movies for trait in facet[film]) for facet in facets]
     ratings = ratings_of(awkward)
@@ -108,7 +112,9 @@ def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
             ]
             if rarities:
                 candidates.append((-round(sum(rarities), 9), -ratings.get(other, -1), other))
-        return [(other, movies[other]["title"], -score) for score, _, other in sorted(candidates)[:3]]
+        return [
+            (other, movies[other]["title"], -score) for score, _, other in sorted(candidates)[:3]
+        ]
 
     documents = records(related_movies(strained, awkward, k=3))
     related = {

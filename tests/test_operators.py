@@ -11,13 +11,14 @@ from cinefold.operators.keyed import latest_per_key, top_per_key
 from cinefold.operators.nest import nest
 from cinefold.operators.ordered import (
     OrderedGroups,
-    running_max,
-    running_min,
-    running_sum,
+    max_before,
+    min_after,
+    sum_before,
     with_position,
 )
+from cinefold.operators.sizing import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from cinefold.operators.sketches import distinct_counts, frequent_values
-from cinefold.operators.skew import HOT_KEY_ROWS, find_hot_keys, join_many_to_many, lookup
+from cinefold.operators.skew import find_hot_keys, join_many_to_many, lookup
 from tests.comparing import assert_same_rows
 
 
@@ -49,7 +50,9 @@ def test_salted_lookup_equals_a_plain_join(rows, per_key, how):
 
 def test_salted_join_with_hot_keys_on_both_sides(rows):
     other = rows.where("at < 60").toDF("key", "other_at", "other_value")
-    salted = join_many_to_many(rows, other, "key", *(find_hot_keys(s, "key") for s in (rows, other)))
+    salted = join_many_to_many(
+        rows, other, "key", *(find_hot_keys(s, "key") for s in (rows, other))
+    )
     assert_same_rows(salted, rows.join(other, "key"))
 
 
@@ -65,6 +68,7 @@ def test_a_third_of_identical_rows_is_spread_over_the_tasks_of_a_join(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set(SMALL_TABLE_BYTES, "0")
     session.conf.set(HOT_KEY_ROWS, "1000")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
     copies, everything = session.range(90_000, numPartitions=32).select(key), session.range(90_000)
@@ -91,7 +95,8 @@ def test_nest_gives_whole_sorted_lists(rows):
     expected = {}
     for row in rows.collect():
         expected.setdefault(row.key, set()).add(row.at)
-    nested = nest(rows.union(rows), key="key", salt_by="at", times=F.col("at"))
+    hot = find_hot_keys(rows, "key")
+    nested = nest(rows.union(rows), key="key", hot=hot, salt_by="at", times=F.col("at"))
     assert dict(nested.collect()) == {key: sorted(times) for key, times in expected.items()}
 
 
@@ -99,10 +104,8 @@ def test_running_aggregates_equal_windows_over_whole_groups(rows):
     keyed, value = rows.dropna(subset="key"), F.col("value")
     groups = OrderedGroups.of(keyed, ["key"], ["at"])
     assert groups.blocks.where("key = 0").select("ordered_block").distinct().count() > 1
-    scanned = (
-        groups.before("sum", running_sum(value))
-        .before("max", running_max(F.struct("value", "at")))
-        .after("min", running_min(value))
+    scanned = groups.with_running(
+        sum=sum_before(value), max=max_before(F.struct("value", "at")), min=min_after(value)
     )
     in_order = Window.partitionBy("key").orderBy("at")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,4 +134,6 @@ def test_sketches_hold_their_bounds_far_beyond_their_size(spark):
     (frequent,) = frequent_values(rows, "value", share=0.0075).collect()
     assert (frequent.value, frequent.total) == ("often", 200_000)
     assert frequent.estimate == pytest.approx(counts["often"], abs=0.0015 * 200_000)
-    assert distinct_counts(rows, "key", "value").first().estimate == pytest.approx(len(counts), 0.03)
+    assert distinct_counts(rows, "key", "value").first().estimate == pytest.approx(
+        len(counts), 0.03
+    )

@@ -102,9 +102,13 @@ def test_overlapping_batches_of_actions_merge_like_one(spark, awkward, work):
 def test_failing_documents_are_quarantined_with_their_text(spark, small, work):
     # Stored documents, made up for the test.
     texts = {"good": '{"id":"g","name":""}', "cut": '{"id":', "typed": '{"id":1,"films":null}'}
-    add_file(small, "index_log", [(at, day(1), "genres", *each) for at, each in enumerate(texts.items())])
+    add_file(
+        small, "index_log", [(at, day(1), "genres", *each) for at, each in enumerate(texts.items())]
+    )
     validate_stored_documents(spark, small, work)
-    quarantine = read_table(spark, work, "quarantine", "_id string, errors array<string>, _source string")
+    quarantine = read_table(
+        spark, work, "quarantine", "_id string, errors array<string>, _source string"
+    )
     assert sorted(map(tuple, quarantine.collect())) == [
         ("cut", ["_source"], texts["cut"]),
         ("typed", ["films", "id", "name"], texts["typed"]),

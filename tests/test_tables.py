@@ -72,7 +72,9 @@ def test_compaction_keeps_the_rows_and_the_files_of_earlier_readers(spark, work,
     assert earlier_reader.first().text == "first"
     superseded = table.superseded_folders()
     assert len(superseded) == 3
-    assert not any(f"{folder}/" in file for folder in superseded for file in table.read().inputFiles())
+    assert not any(
+        f"{folder}/" in file for folder in superseded for file in table.read().inputFiles()
+    )
 
 
 def test_documents_and_rejects_follow_each_outcome(spark, work):
