@@ -118,4 +118,11 @@ def _read_table(spark: SparkSession, database: Database, table: Table) -> DataFr
         properties={name: value for name, value in options.items() if value is not None},
     )
     declared = StructType.fromDDL(table.schema)
-    return rows.select([F.col(each.name).cast(each.dataType).alias(each.name) for each in declared])
+    rows = rows.select(declared.names)
+    # A cast keeps filters on its column from reaching the database, even one that changes nothing.
+    casts = {
+        wanted.name: F.col(wanted.name).cast(wanted.dataType)
+        for wanted, found in zip(declared, rows.schema)
+        if wanted.dataType != found.dataType
+    }
+    return rows.withColumns(casts)

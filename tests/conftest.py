@@ -10,6 +10,12 @@ from cinefold.operators.sizing import HOT_KEY_ROWS, MAX_LISTED_IDS, SMALL_TABLE_
 from cinefold.session import build_session
 from tests.catalogues import SMALL, awkward_tables, write_source
 
+# The tests run thousands of tiny stages, which a fixed heap and the quick compiler serve best.
+JVM_OPTIONS = (
+    "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
