@@ -1,12 +1,12 @@
 """Iterative algorithms on an undirected graph given as distinct edges ``(a, b)``.
 
-Each iteration ends in a table on shared storage, so plans stay short and a lost executor costs at
-most the iteration in progress.
+Intermediate results are written to shared storage, so plans stay short and a lost executor costs
+only the work since the last of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, materialize
@@ -90,41 +90,38 @@ def page_rank(
 ) -> DataFrame:
     """``(node, degree, score)`` for every node with an edge, all scores starting at 1.
 
-    The edges are grouped into neighbour lists once and stay where they are; an iteration only
-    moves one score per list, and partial sums. A hub has many short lists in different tasks.
+    The edges are grouped into neighbour lists once, and an iteration sends one score to each list.
+    A hub has many short lists, which lie in different tasks.
     """
     slices = F.ceil(F.col("degree") / slice_size)
     with Scratch(edges.sparkSession) as scratch:
         degrees = scratch.keep(_arcs(edges).groupBy("node").agg(F.count("*").alias("degree")))
         hubs = degrees.where(F.col("degree") > slice_size)
         own_slice = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), slices)).alias("slice")
-        lists = (
+        lists = scratch.keep(
             lookup(_arcs(edges), hubs, "node", "left")
-            .select("node", own_slice, "neighbour")
-            .repartition("node", "slice")
-            .groupBy("node", "slice")
+            .groupBy("node", own_slice)
             .agg(F.collect_list("neighbour").alias("neighbours"))
-            .persist()
         )
-        try:
-            scores = degrees.withColumn("score", F.lit(1.0))
-            for done in range(iterations):
-                if done and done % _ITERATIONS_PER_TABLE == 0:
-                    scores = scratch.keep(scores)
-                shares = scores.select(
-                    "node",
-                    F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                    (F.col("score") / F.col("degree")).alias("share"),
-                )
-                scores = (
-                    lists.join(shares.hint("shuffle_hash"), ["node", "slice"])
-                    .select(F.explode("neighbours").alias("node"), "share")
-                    .groupBy("node")
-                    .agg(
-                        F.count("*").alias("degree"),
-                        (F.sum("share") * damping + (1 - damping)).alias("score"),
-                    )
-                )
-            return materialize(scores)
-        finally:
-            lists.unpersist()
+        scores = degrees.withColumn("score", F.lit(1.0))
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_TABLE == 0:
+                scores = scratch.keep(scores)
+            scores = _pass_on(scores, lists, slices, damping)
+        return materialize(scores)
+
+
+def _pass_on(scores: DataFrame, lists: DataFrame, slices: Column, damping: float) -> DataFrame:
+    """One iteration. A node gets one share per neighbour, so counting them gives its degree."""
+    shares = scores.select(
+        "node",
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+        (F.col("score") / F.col("degree")).alias("share"),
+    )
+    score = F.sum("share") * damping + (1 - damping)
+    return (
+        lists.join(shares.hint("merge"), ["node", "slice"])
+        .select(F.explode("neighbours").alias("node"), "share")
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), score.alias("score"))
+    )

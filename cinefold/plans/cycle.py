@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch
+from cinefold.functions.times import moment
 from cinefold.model import ENTITIES, FILM, Entity, relations
 from cinefold.operators.combine import stack
 from cinefold.plans.documents import build_actions
@@ -98,7 +99,7 @@ class Sync:
         cursors = {}
         for number, ((_, previous), names) in enumerate(scans.items()):
             changed, newest = found[number]
-            high_water = max(filter(None, (previous, newest)), default=None)
+            high_water = _newest([previous, newest])
             cursors |= dict.fromkeys(names, Cursor(high_water, previous, changed, cycle))
         return cursors
 
@@ -119,7 +120,8 @@ class Sync:
                 for target in ENTITIES
                 if (pending := self._pending_for(target, cursors, until))
             )
-            written = self.index.write(actions.withColumn("cycle", F.lit(cycle)))
+            as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
+            written = self.index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
         if self.settings.sender:
             deliver(written, self.settings.sender)
         self.cursors.save(saved | cursors)
@@ -154,6 +156,10 @@ class Sync:
         return max((saved[name].cycle for name in self._polled if name in saved), default=0)
 
 
+def _newest(stamps: Iterable[datetime | None]) -> datetime | None:
+    return max(filter(None, stamps), default=None)
+
+
 def _out_of_date(
     catalogue: Catalogue, target: Entity, pending: Mapping[Entity, StampRange], scratch: Scratch
 ) -> Catalogue:

@@ -12,6 +12,9 @@ from cinefold.model import DOCUMENT_KEY
 from cinefold.operators.validate import is_valid
 from cinefold.tables import KeyedTable
 
+# The cycle that wrote a row, and the newest source stamp that it had seen.
+CYCLE_STAMP = "cycle int, as_of timestamp_ntz"
+
 _SCHEMA = "table string, _index string, _id string, _source string, errors array<string>"
 _DOCUMENTS, _REJECTS = "documents", "rejects"
 
@@ -30,7 +33,7 @@ class IndexStore:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, stamp: str = "cycle int", order: Sequence[str] = ()
+        self, spark: SparkSession, path: str, stamp: str = CYCLE_STAMP, order: Sequence[str] = ()
     ):
         self._stamp = StructType.fromDDL(stamp).names
         self.table = KeyedTable(
@@ -69,22 +72,22 @@ class IndexStore:
         )
         return _documents(self.table.upsert(rows, deletes=F.col("removes")))
 
-    def documents(self) -> DataFrame:
-        """The index table: ``_index``, ``_id``, ``_source`` and the stamp."""
-        return _documents(self.table.read(_in(_DOCUMENTS)))
+    def documents(self, *stamp: str) -> DataFrame:
+        """The index table: ``_index``, ``_id``, ``_source`` and the named stamp columns."""
+        return _documents(self.table.read(_in(_DOCUMENTS)), stamp)
 
-    def rejects(self) -> DataFrame:
-        """The reject table: ``_index``, ``_id``, ``errors`` and the stamp."""
-        return self.table.read(_in(_REJECTS)).drop("table", "_source")
+    def rejects(self, *stamp: str) -> DataFrame:
+        """The reject table: ``_index``, ``_id``, ``errors`` and the named stamp columns."""
+        return self.table.read(_in(_REJECTS)).select(*DOCUMENT_KEY, "errors", *stamp)
 
-    def versions(self) -> DataFrame:
-        """Every version of every document that is still on storage. Rows may repeat."""
-        return _documents(self.table.history())
+    def versions(self, *stamp: str) -> DataFrame:
+        """Like ``documents``, but every version that is still on storage. Rows may repeat."""
+        return _documents(self.table.history(), stamp)
 
 
 def _in(table: str) -> Column:
     return F.col("table") == table
 
 
-def _documents(rows: DataFrame) -> DataFrame:
-    return rows.where(_in(_DOCUMENTS)).drop("table", "errors")
+def _documents(rows: DataFrame, stamp: Sequence[str] = ()) -> DataFrame:
+    return rows.where(_in(_DOCUMENTS)).select(*DOCUMENT_KEY, "_source", *stamp)
