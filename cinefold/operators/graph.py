@@ -86,10 +86,12 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, iterations: int, damping: float, slice_size: int = SLICE_SIZE
+    edges: DataFrame, iterations: int, restart: float, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
     """``(node, degree, score)`` for every node with an edge, all scores starting at 1.
 
+    In each iteration a node takes ``restart`` plus ``1 - restart`` of its neighbours' shares.
+
     The edges are grouped into neighbour lists once, and an iteration sends one score to each list.
     A hub has many short lists, which lie in different tasks.
     """
@@ -107,18 +109,18 @@ def page_rank(
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_TABLE == 0:
                 scores = scratch.keep(scores)
-            scores = _pass_on(scores, lists, slices, damping)
+            scores = _pass_on(scores, lists, slices, restart)
         return materialize(scores)
 
 
-def _pass_on(scores: DataFrame, lists: DataFrame, slices: Column, damping: float) -> DataFrame:
+def _pass_on(scores: DataFrame, lists: DataFrame, slices: Column, restart: float) -> DataFrame:
     """One iteration. A node gets one share per neighbour, so counting them gives its degree."""
     shares = scores.select(
         "node",
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
         (F.col("score") / F.col("degree")).alias("share"),
     )
-    score = F.sum("share") * damping + (1 - damping)
+    score = restart + (1 - restart) * F.sum("share")
     return (
         lists.join(shares.hint("merge"), ["node", "slice"])
         .select(F.explode("neighbours").alias("node"), "share")

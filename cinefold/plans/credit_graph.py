@@ -17,7 +17,7 @@ from cinefold.operators.skew import lookup
 from cinefold.plans.polling import read_pending
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
-DAMPING = 0.85
+RESTART = 0.15
 ITERATIONS = 20
 
 
@@ -53,8 +53,8 @@ def search_boost_scores(spark: SparkSession, source: str) -> DataFrame:
     catalogue = read_catalogue(spark, source)
     nodes = _numbered_nodes(catalogue)
     with Scratch(spark) as scratch:
-        scores = page_rank(scratch.keep(_edges(catalogue, nodes)), ITERATIONS, DAMPING)
-    without_credits = {"degree": 0, "score": 1 - DAMPING}
+        scores = page_rank(scratch.keep(_edges(catalogue, nodes)), ITERATIONS, RESTART)
+    without_credits = {"degree": 0, "score": RESTART}
     return nodes.join(scores, "node", "left").drop("node").fillna(without_credits)
 
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch
+from cinefold.folders import Scratch, exists
 from cinefold.functions.times import moment
 from cinefold.model import ENTITIES, FILM, Entity, relations
 from cinefold.operators.combine import stack
@@ -36,22 +36,21 @@ class Sync:
     A cursor is the greatest stamp that was read, never the clock. Polling cannot see deletes or
     edits to links alone, and a document that turns invalid keeps its older version.
 
-    ``start_at`` gives cursors by table name, for use until the first are saved. Without either, a
-    table is loaded in full. ``open_catalogue`` takes the place of reading ``settings.source``.
+    ``open_catalogue``, called once per cycle, takes the place of reading ``settings.source``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         settings: SyncSettings,
-        start_at: Mapping[str, datetime] | None = None,
         open_catalogue: Callable[[], Catalogue] | None = None,
     ):
+        if isinstance(settings.source, str) and not exists(spark, settings.source):
+            raise FileNotFoundError(f"The source folder {settings.source} does not exist.")
         self.spark = spark
         self.settings = settings
         self.index = IndexStore(spark, settings.index)
         self.cursors = CursorTable(spark, settings.state)
-        self._start_at = start_at or {}
         read = read_database if isinstance(settings.source, Database) else read_catalogue
         self.open_catalogue = open_catalogue or partial(read, spark, settings.source)
         self._polled = {
@@ -86,7 +85,7 @@ class Sync:
         # Indexes that stand at the same place in a table share one scan of it.
         scans: dict[tuple[Entity, datetime | None], list[Subscription]] = {}
         for name, source in self._polled.items():
-            previous = saved[name].high_water if name in saved else self._start_at.get(source.name)
+            previous = saved.get(name, Cursor(self.settings.start_at.get(source.name))).high_water
             scans.setdefault((source, previous), []).append(name)
         totals = stack(
             catalogue[source]
@@ -167,6 +166,5 @@ def _out_of_date(
     if target in pending and pending[target].is_everything:
         return catalogue
     changed = {source: catalogue[source].where(pending[source].holds()) for source in pending}
-    if changed.keys() == {target}:
-        return catalogue.replacing(changed).restricted_to(target, changed[target])
+    # Written down, so that roots and links are cut to the same ids even while the source changes.
     return catalogue.restricted_to(target, scratch.keep(affected_ids(catalogue, target, changed)))

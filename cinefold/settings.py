@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import Any
 
-from cinefold.model import INDEXES
+from cinefold.model import ENTITIES, INDEXES
 from cinefold.retry import RetryPolicy
 from cinefold.sinks.delivery import HttpSender, Sender
 from cinefold.sources.database import Database
@@ -20,6 +20,7 @@ class SyncSettings:
     source: a folder of catalogue tables, or a database.
     index: the folder of the index and reject tables.
     state: the folder of the cursor table.
+    start_at: cursors by table name, used until some are saved. A table with none is loaded whole.
     indexes: the indexes to maintain.
     lookback: how far before its cursor a poll starts, to catch rows committed after their stamp.
     cascade_titles: also rebuild the persons and genres of a changed film, which embed its title.
@@ -31,6 +32,7 @@ class SyncSettings:
     source: str | Database
     index: str
     state: str
+    start_at: Mapping[str, datetime] = field(default_factory=dict)
     indexes: Sequence[str] = tuple(INDEXES)
     lookback: timedelta = timedelta(0)
     cascade_titles: bool = False
@@ -44,6 +46,10 @@ class SyncSettings:
         outer, inner = sorted(f"{folder.rstrip('/')}/" for folder in (self.index, self.state))
         if inner.startswith(outer):
             raise ValueError("index and state must be separate folders.")
+        if not self.start_at.keys() <= {entity.name for entity in ENTITIES}:
+            raise ValueError("start_at may name only the polled tables.")
+        if any(cursor.tzinfo for cursor in self.start_at.values()):
+            raise ValueError("Cursors have no time zone.")
         if not self.indexes or not set(self.indexes) <= set(INDEXES):
             raise ValueError(f"indexes must name some of {', '.join(INDEXES)}.")
         if self.lookback < timedelta(0):
@@ -69,6 +75,8 @@ class SyncSettings:
                 options["source"] = Database(**database, retry=retry)
             if options.get("sender") is not None:
                 options["sender"] = HttpSender(**options["sender"])
+            cursors = dict(options.get("start_at", {}))
+            options["start_at"] = {name: datetime.fromisoformat(cursors[name]) for name in cursors}
             for duration in options.keys() & {"lookback", "poll_interval"}:
                 options[duration] = timedelta(seconds=options[duration])
             return cls(**options)

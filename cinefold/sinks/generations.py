@@ -16,7 +16,7 @@ class Generations:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._pointer = KeyedTable(spark, f"{path}/pointer", "live int, previous int", key=())
+        self._pointer = KeyedTable(spark, f"{path}/pointer", "live int, previous int")
 
     def store(self, number: int) -> IndexStore:
         return IndexStore(self._spark, f"{self._path}/generation={number}")

@@ -133,7 +133,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """``<name>.parquet`` in ``folder``, or the table ``<name>`` if a job published one there."""
-    published = KeyedTable(spark, f"{folder}/{name}", schema, key=())
+    published = KeyedTable(spark, f"{folder}/{name}", schema)
     if published.is_new():
         return spark.read.schema(schema).parquet(table_path(folder, name))
     return published.read()

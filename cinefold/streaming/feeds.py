@@ -7,6 +7,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries start one at a time, so that none sees the options that another is about to unset.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -89,7 +93,7 @@ def consume(
         .outputMode(output_mode)
         .trigger(**(every(pace.interval) if pace.interval else {"availableNow": True}))
     )
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _STARTING, _defaults(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -28,13 +28,14 @@ class KeyedTable:
     failed write leaves the table as it was. A table has one writer at a time.
 
     Without ``order`` the row written last wins, and a write must not repeat a key. With it, the
-    row that is greatest in those columns wins, whenever it was written.
+    row that is greatest in those columns wins, whenever it was written. Without ``key`` the table
+    can only be replaced whole.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
+    key: Sequence[str] = ()
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     compact_after: int = 32
@@ -138,7 +139,7 @@ class KeyedTable:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return them read back."""
-    return KeyedTable(rows.sparkSession, path, schema_of(rows), key=()).replace(rows)
+    return KeyedTable(rows.sparkSession, path, schema_of(rows)).replace(rows)
 
 
 def schema_of(rows: DataFrame) -> str:

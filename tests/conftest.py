@@ -18,7 +18,7 @@ JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark() -> SparkSession:
     session = build_session(
         "tests",
         {
@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

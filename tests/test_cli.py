@@ -1,5 +1,5 @@
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -24,6 +24,7 @@ def test_settings_from_json():
             "source": {**database, "retry": {"attempts": 3}},
             "sender": search,
             "lookback": 90,
+            "start_at": {"person": "2021-02-01 10:00:00"},
         }
     )
     assert settings.source == Database(**database, retry=RetryPolicy(attempts=3))
@@ -32,6 +33,7 @@ def test_settings_from_json():
         timedelta(seconds=90),
         timedelta(seconds=1),
     )
+    assert settings.start_at == {"person": datetime(2021, 2, 1, 10)}
     assert "secret" not in repr(settings)
 
 
@@ -47,6 +49,8 @@ def test_settings_from_json():
         {"lookback": "2 hours"},
         {"poll_interval": 0},
         {"page_size": 0},
+        {"start_at": {"films": "2021-02-01 10:00:00"}},
+        {"start_at": {"person": "yesterday"}},
         {"look_back": 1},
         {"source": {"url": "postgresql://db.invalid"}},
         {"source": {"url": "jdbc:derby:films", "schema": "content; --"}},

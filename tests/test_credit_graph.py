@@ -128,7 +128,7 @@ def test_hops_around_an_odd_ring(spark):
 
 def test_slicing_a_hub_does_not_change_the_scores(spark):
     pairs = [*((0, leaf) for leaf in range(1, 30)), (1, 2), (2, 40)]
-    scores = page_rank(as_edges(spark, pairs), iterations=3, damping=0.85, slice_size=4)
+    scores = page_rank(as_edges(spark, pairs), iterations=3, restart=0.15, slice_size=4)
     assert dict(scores.select("node", "score").collect()) == pytest.approx(
         ranks(adjacency(pairs), 3)
     )

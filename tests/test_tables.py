@@ -1,10 +1,11 @@
 import os
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, materialize, shared_folder
+from cinefold.folders import Scratch, exists, materialize, shared_folder
 from cinefold.sinks.index_store import IndexStore
 from cinefold.tables import KeyedTable
 
@@ -100,11 +101,12 @@ def test_documents_and_rejects_follow_each_outcome(spark, work):
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_scratch_removes_only_its_own(spark):
     lasting = materialize(spark.range(3))
-    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     with Scratch(spark) as scratch:
-        assert scratch.keep(spark.range(5)).count() == 5
-        assert len(set(os.listdir(shared_folder(spark))) - before) == 1
-    assert set(os.listdir(shared_folder(spark))) == before
+        files = scratch.keep(spark.range(5)).inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    shared = urlsplit(shared_folder(spark)).path
+    assert all(urlsplit(file).path.startswith(shared) for file in [*files, *lasting.inputFiles()])
     assert lasting.count() == 3
 
 
