@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -31,9 +32,10 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     file_system, location = _locate(spark, parent)
     if not file_system.exists(location):
         return []
-    entries = (status.getPath().getName() for status in file_system.listStatus(location))
-    prefix = f"{name}="
-    return sorted(int(entry.removeprefix(prefix)) for entry in entries if entry.startswith(prefix))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # As one string: a long-running service leaves too many folders to fetch each from the JVM.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{name}=(\d+)[,}}]", listing)))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, materialize
 from cinefold.operators.combine import stack
-from cinefold.operators.skew import find_hot_keys, lookup
+from cinefold.operators.skew import find_hot_keys, find_hot_keys_of_each, lookup
 
 # A node with more neighbours than this has its edges cut into slices of about this size.
 SLICE_SIZE = 2_000
 
 _ITERATIONS_PER_TABLE = 5
 
+# A search drops the edges it has used this often, so a long thin tail does not rescan the graph.
+_LEVELS_PER_PRUNING = 8
+
 
 def _arcs(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, as ``(node, neighbour)``, from one scan."""
@@ -58,10 +61,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    hubs = find_hot_keys(edges, "a", "b")
-    half_renamed = lookup(edges, leaders.toDF("a", "one"), "a", hot=hubs)
+    hot_a, hot_b = find_hot_keys_of_each(edges, ["a", "b"])
+    half_renamed = lookup(edges, leaders.toDF("a", "one"), "a", hot=hot_a)
     return (
-        lookup(half_renamed, leaders.toDF("b", "other"), "b", hot=hubs)
+        lookup(half_renamed, leaders.toDF("b", "other"), "b", hot=hot_b)
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
@@ -74,12 +77,16 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Breadth first. A level's neighbours lie in that level, the one before or the next, so only two
     levels are consulted at a time, never all the nodes visited.
     """
-    hubs = find_hot_keys(edges, "a", "b")
+    arcs = _arcs(edges)
+    hubs = find_hot_keys(arcs, "node")
     with Scratch(edges.sparkSession) as scratch:
         levels = [scratch.keep(starts.select("node"))]
         while not levels[-1].isEmpty():
-            reached = lookup(_arcs(edges), levels[-1], "node", "left_semi", hubs)
+            reached = lookup(arcs, levels[-1], "node", "left_semi", hubs)
             candidates = reached.select(F.col("neighbour").alias("node")).distinct()
+            if len(levels) % _LEVELS_PER_PRUNING == 0:
+                expanded = stack(levels[-_LEVELS_PER_PRUNING:])
+                arcs = scratch.keep(lookup(arcs, expanded, "node", "left_anti", hubs))
             levels.append(scratch.keep(candidates.join(stack(levels[-2:]), "node", "left_anti")))
         numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
         return materialize(stack(numbered))

@@ -27,16 +27,27 @@ NO_HOT_KEYS: HotKeys = frozenset()
 Key = str | Sequence[str]
 
 
-def find_hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
-    """The hot values of any of ``keys``, from one sampling pass. Small input is not looked at."""
+def find_hot_keys(rows: DataFrame, key: Key) -> HotKeys:
+    """The values of ``key`` that have enough rows to hold up a task."""
+    return find_hot_keys_of_each(rows, [key])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
+    """``find_hot_keys`` for several keys from one sampling pass. Small input is not looked at."""
     if is_small(rows):
-        return NO_HOT_KEYS
+        return [NO_HOT_KEYS] * len(keys)
     hot_rows = threshold(rows, HOT_KEY_ROWS)
-    sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
-    hashes = F.explode(F.array(*[F.xxhash64(*_columns(key)) for key in keys])).alias("key_hash")
-    counts = sample.select(hashes).groupBy("key_hash").count()
-    hot = counts.where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
-    return frozenset(row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    hashes = F.array(*[F.xxhash64(*_columns(key)) for key in keys])
+    found = (
+        rows.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
+        .select(F.posexplode(hashes).alias("which", "key_hash"))
+        .groupBy("which", "key_hash")
+        .count()
+        .where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return [frozenset(row.key_hash for row in found if row.which == at) for at in range(len(keys))]
 
 
 def lookup(

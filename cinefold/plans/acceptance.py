@@ -112,7 +112,7 @@ def _hits_in_source(catalogue: Catalogue) -> DataFrame:
             _hits(credits, by_role),
         ]
     )
-    hot = catalogue.hot_keys(CREDIT, TAG)
+    hot = catalogue.hot_films(CREDIT, TAG)
     of_valid_films = lookup(linked.distinct(), films.select("id"), "id", "left_semi", hot)
     return stack([_hits(films, _own_field_searches("rating")), of_valid_films])
 

@@ -48,7 +48,7 @@ def change_fanout(spark: SparkSession, source: str) -> DataFrame:
         .join(catalogue.ids(FILM, "film_work_id"), "film_work_id", "left_semi")
     )
     totals = (
-        lookup(links.distinct(), films, "film_work_id", hot=catalogue.hot_keys(*LINKS))
+        lookup(links.distinct(), films, "film_work_id", hot=catalogue.hot_films(*LINKS))
         .groupBy(owner)
         .agg(F.count("*").alias("films"), F.sum("link_rows").alias("link_rows"))
     )

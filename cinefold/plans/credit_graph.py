@@ -112,9 +112,9 @@ def _edges(catalogue: Catalogue, nodes: DataFrame) -> DataFrame:
 
 def _credits_between(catalogue: Catalogue, films: DataFrame, persons: DataFrame) -> DataFrame:
     """Each credited pair of one of ``films`` and one of ``persons``, once, with their columns."""
-    hot = catalogue.hot_keys(CREDIT)
     pairs = catalogue[CREDIT].select("film_work_id", "person_id").distinct()
-    return lookup(lookup(pairs, persons, "person_id", hot=hot), films, "film_work_id", hot=hot)
+    of_persons = lookup(pairs, persons, "person_id", hot=catalogue.hot_keys(CREDIT, "person_id"))
+    return lookup(of_persons, films, "film_work_id", hot=catalogue.hot_films(CREDIT))
 
 
 def _named_by_least_id(members: DataFrame) -> DataFrame:

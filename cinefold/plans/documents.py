@@ -154,7 +154,7 @@ def film_list_entries(catalogue: Catalogue, link: Link) -> DataFrame:
     """``(film_work_id, _index, _id, title)``: the film lists that ``link`` gives, as flat rows."""
     pairs = catalogue[link].select(*document_key(link.target, link.target_column), "film_work_id")
     titles = embedded_titles(catalogue)
-    return lookup(pairs.dropna().distinct(), titles, "film_work_id", hot=catalogue.hot_keys(link))
+    return lookup(pairs.dropna().distinct(), titles, "film_work_id", hot=catalogue.hot_films(link))
 
 
 def films_with_people(catalogue: Catalogue) -> DataFrame:
@@ -168,7 +168,7 @@ def films_with_people(catalogue: Catalogue) -> DataFrame:
     people = nest(
         named_credits(catalogue, *MOVIE_ROLES),
         key="film_work_id",
-        hot=catalogue.hot_keys(CREDIT),
+        hot=catalogue.hot_films(CREDIT),
         salt_by="person_id",
         credits=F.struct("role", person),
     )
@@ -193,7 +193,7 @@ def _fold_movies(catalogue: Catalogue) -> DataFrame:
     genres = nest(
         named_links(catalogue, TAG),
         key="film_work_id",
-        hot=catalogue.hot_keys(TAG),
+        hot=catalogue.hot_films(TAG),
         salt_by="name",
         genres=F.struct("name"),
     )
@@ -206,7 +206,7 @@ def _fold_persons(catalogue: Catalogue) -> DataFrame:
     work = nest(
         catalogue.join(CREDIT, embedded_titles(catalogue), "film_work_id", "left"),
         key="person_id",
-        hot=catalogue.hot_keys(CREDIT),
+        hot=catalogue.hot_keys(CREDIT, "person_id"),
         salt_by="film_work_id",
         credits=F.struct("role"),
         films=F.when(F.col("title").isNotNull(), film_entry()),
@@ -220,7 +220,7 @@ def _fold_genres(catalogue: Catalogue) -> DataFrame:
     films = nest(
         catalogue.join(TAG, embedded_titles(catalogue), "film_work_id"),
         key="genre_id",
-        hot=catalogue.hot_keys(TAG),
+        hot=catalogue.hot_keys(TAG, "genre_id"),
         salt_by="film_work_id",
         films=film_entry(),
     )

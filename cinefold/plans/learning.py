@@ -158,7 +158,7 @@ def _mean_effects(catalogue: Catalogue, films: DataFrame, scratch: Scratch) -> D
     found = [as_traits(films.withColumn("word", F.explode(_distinct_words())), "word", "word")]
     for link in LINKS:
         pairs = catalogue[link].select(F.col("film_work_id").alias("id"), link.target_column)
-        linked = lookup(pairs.dropna().distinct(), films, "id", hot=catalogue.hot_keys(link))
+        linked = lookup(pairs.dropna().distinct(), films, "id", hot=catalogue.hot_films(link))
         found.append(as_traits(linked, link.target.name, link.target_column))
     traits = scratch.keep(stack(found))
 

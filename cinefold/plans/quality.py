@@ -70,7 +70,7 @@ def credits_left_out(spark: SparkSession, source: str) -> DataFrame:
     )
     is_shown = (role == DIRECTOR) & (name == F.col("director"))
     return (
-        lookup(credits.where("found"), directed, "film_work_id", hot=catalogue.hot_keys(CREDIT))
+        lookup(credits.where("found"), directed, "film_work_id", hot=catalogue.hot_films(CREDIT))
         .where(~is_shown.eqNullSafe(True))
         .select("film_work_id", "person_id", role, name.alias("full_name"), reason.alias("reason"))
     )
@@ -80,7 +80,7 @@ def _flawed_links(catalogue: Catalogue, link: Link) -> DataFrame:
     counted = catalogue[link].groupBy(*link.key).agg(F.count("*").alias("copies"))
     films = catalogue[FILM].select(F.col("id").alias("film_work_id"), F.lit(True).alias("has_film"))
     named = named_links(catalogue.replacing({link: counted}), link)
-    checked = lookup(named, films, "film_work_id", "left", catalogue.hot_keys(link)).select(
+    checked = lookup(named, films, "film_work_id", "left", catalogue.hot_films(link)).select(
         *link.key,
         "copies",
         F.col("has_film").isNull().alias("film_missing"),

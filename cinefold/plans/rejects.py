@@ -10,7 +10,7 @@ from cinefold.functions.arrays import names_where
 from cinefold.functions.rows import document_key
 from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, LINKS, PERSON, TAG, WRITER, Entity, Link
 from cinefold.operators.combine import stack
-from cinefold.operators.skew import lookup
+from cinefold.operators.skew import NO_HOT_KEYS, lookup
 from cinefold.plans.documents import named_credits, named_links
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.tables import publish
@@ -30,7 +30,7 @@ def reject_causes(spark: SparkSession, source: str) -> DataFrame:
     blocks = faults(catalogue, FILM).select("id", "cause", "cause_id").distinct()
     per_film = blocks.groupBy("id").agg(F.count("*").alias("causes"))
     return (
-        lookup(blocks, per_film, "id", hot=catalogue.hot_keys(*LINKS))
+        lookup(blocks, per_film, "id", hot=catalogue.hot_films(*LINKS))
         .groupBy("cause", "cause_id")
         .agg(
             F.count("*").alias("films_blocked"),
@@ -58,7 +58,8 @@ def valid_rows(catalogue: Catalogue, entity: Entity) -> DataFrame:
 def faults(catalogue: Catalogue, entity: Entity) -> DataFrame:
     """What blocks each ``id``: the ``field`` that fails, the ``cause``, and the row to repair."""
     suspects = _suspects(catalogue, entity).distinct()
-    return lookup(suspects, catalogue[entity], "id", "left_semi", catalogue.hot_keys(*LINKS))
+    hot = catalogue.hot_films(*LINKS) if entity is FILM else NO_HOT_KEYS
+    return lookup(suspects, catalogue[entity], "id", "left_semi", hot)
 
 
 def _find_rejects(catalogue: Catalogue, entity: Entity) -> DataFrame:

@@ -21,7 +21,7 @@ def genre_facets(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("film_work_id"), F.when(is_rated(), F.col("rating")).alias("rating")
     )
     names = named_links(catalogue, TAG).select("film_work_id", F.col("name").alias("genre"))
-    listed = lookup(names, movies, "film_work_id", hot=catalogue.hot_keys(TAG)).distinct()
+    listed = lookup(names, movies, "film_work_id", hot=catalogue.hot_films(TAG)).distinct()
     figures = listed.groupBy("genre").agg(
         F.count("*").alias("movies"),
         F.count("rating").alias("rated"),
@@ -29,7 +29,7 @@ def genre_facets(spark: SparkSession, source: str) -> DataFrame:
     )
     cast = catalogue[CREDIT].where(F.col("role") == ACTOR)
     actors = (
-        lookup(cast, listed, "film_work_id", hot=catalogue.hot_keys(CREDIT))
+        lookup(cast, listed, "film_work_id", hot=catalogue.hot_films(CREDIT))
         .groupBy("genre")
         .agg(F.count_distinct("person_id").alias("actors"))
     )
@@ -43,6 +43,6 @@ def top_movies_per_genre(spark: SparkSession, source: str, k: int = 10) -> DataF
     movies = rated.withColumnsRenamed({"id": "film_id", "rating": "imdb_rating"})
     # A searchable film has only named genres, so its tags need no further check.
     tags = catalogue[TAG].withColumnRenamed("film_work_id", "film_id").distinct()
-    candidates = lookup(tags, movies, "film_id", hot=catalogue.hot_keys(TAG))
+    candidates = lookup(tags, movies, "film_id", hot=catalogue.hot_films(TAG))
     best = top_per_key(candidates, ["genre_id"], [F.desc("imdb_rating"), F.asc("film_id")], k)
     return best.select("genre_id", "position", "film_id", "title", "imdb_rating")

@@ -13,7 +13,7 @@ from cinefold.model import CHANGE_ORDER, Entity, Link, Table, relations
 from cinefold.operators.combine import lacking_key
 from cinefold.operators.keyed import latest_per_key
 from cinefold.operators.sizing import few_ids, is_small
-from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup
+from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, Key, find_hot_keys_of_each, lookup
 from cinefold.tables import KeyedTable
 
 
@@ -26,10 +26,11 @@ class Catalogue:
     def __init__(
         self,
         open_table: Callable[[Table], DataFrame],
-        hot_keys: Callable[[Link], HotKeys] | None = None,
+        hot_keys: Callable[[Link, Key], HotKeys] | None = None,
     ):
         self._open_table = cache(open_table)
-        self._hot_keys = hot_keys or cache(self._find_hot_keys)
+        sampled = cache(self._sample_hot_keys)
+        self._hot_keys = hot_keys or (lambda link, key: sampled(link)[key])
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
@@ -38,13 +39,20 @@ class Catalogue:
         """The ids of ``entity`` in a column of the given name, ready to be joined on it."""
         return self[entity].select(F.col("id").alias(name))
 
-    def hot_keys(self, *links: Link) -> HotKeys:
-        """The hot ids and hot whole links of these tables. Derived catalogues share the answer."""
-        return NO_HOT_KEYS.union(*map(self._hot_keys, links))
+    def hot_keys(self, link: Link, key: Key) -> HotKeys:
+        """The hot values of one id column of ``link``, or of its whole key.
+
+        A table is sampled once, on first need, and catalogues derived from it share the answer.
+        """
+        return self._hot_keys(link, key)
+
+    def hot_films(self, *links: Link) -> HotKeys:
+        """The film ids that are hot in any of ``links``."""
+        return NO_HOT_KEYS.union(*(self.hot_keys(link, "film_work_id") for link in links))
 
     def join(self, link: Link, per_id: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """The rows of ``link`` joined on one of their ids, the hot ids spread over many tasks."""
-        return lookup(self[link], per_id, on, how, self.hot_keys(link))
+        return lookup(self[link], per_id, on, how, self.hot_keys(link, on))
 
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Catalogue:
         """This catalogue with other rows in some of its tables."""
@@ -98,11 +106,11 @@ class Catalogue:
         """
 
         def merge(table: Table) -> DataFrame:
-            hot = self.hot_keys(table) if isinstance(table, Link) else NO_HOT_KEYS
+            hot = self.hot_keys(table, table.key) if isinstance(table, Link) else NO_HOT_KEYS
             written = last[table].where(~is_delete()).select(self[table].columns)
             return lacking_key(self[table], last[table], table.key, hot).unionByName(written)
 
-        return Catalogue(merge, lambda link: self.hot_keys(link) | last.hot_keys(link))
+        return Catalogue(merge, lambda *of: self.hot_keys(*of) | last.hot_keys(*of))
 
     def _filtered_to(self, entity: Entity, ids: list[str]) -> Catalogue:
         """``restricted_to`` for a few ids, by filters that reach as far as the linked rows."""
@@ -114,8 +122,9 @@ class Catalogue:
         # Hot keys are sought among these few links, so that no table is read whole.
         return Catalogue(self.replacing(narrowed).__getitem__)
 
-    def _find_hot_keys(self, link: Link) -> HotKeys:
-        return find_hot_keys(self[link], "film_work_id", link.target_column, link.key)
+    def _sample_hot_keys(self, link: Link) -> dict[Key, HotKeys]:
+        keys = ["film_work_id", link.target_column, link.key]
+        return dict(zip(keys, find_hot_keys_of_each(self[link], keys)))
 
 
 def in_common_columns(rows: DataFrame, table: Table) -> DataFrame:

@@ -149,7 +149,8 @@ def stream_genre_membership(
 
     def apply_batch(batch: DataFrame) -> None:
         changes = latest_per_key(batch, TAG.key, CHANGE_ORDER).join(films, "film_work_id")
-        present = having_key(snapshot[TAG], batch, TAG.key, snapshot.hot_keys(TAG)).distinct()
+        hot = snapshot.hot_keys(TAG, TAG.key)
+        present = having_key(snapshot[TAG], batch, TAG.key, hot).distinct()
         known = changes.join(present.withColumn("was_present", F.lit(True)), list(TAG.key), "left")
         moved.upsert(known.fillna({"was_present": False}))
         counts.upsert(_recount(counts.read(), moved.read()))

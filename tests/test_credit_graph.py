@@ -119,11 +119,11 @@ def test_components_of_long_chains(spark):
     assert list(found.values()) == [list(chain) for chain in chains]
 
 
-def test_hops_around_an_odd_ring(spark):
-    ring = as_edges(spark, ((node, (node + 1) % 5) for node in range(5)))
-    starts = spark.createDataFrame([(0,), (9,)], "node bigint")
+def test_hops_around_a_long_odd_ring(spark):
+    ring = as_edges(spark, ((node, (node + 1) % 21) for node in range(21)))
+    starts = spark.createDataFrame([(0,), (99,)], "node bigint")
     hops = sorted(map(tuple, hop_counts(ring, starts).collect()))
-    assert hops == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 1), (9, 0)]
+    assert hops == [*((node, min(node, 21 - node)) for node in range(21)), (99, 0)]
 
 
 def test_slicing_a_hub_does_not_change_the_scores(spark):

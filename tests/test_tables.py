@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, exists, materialize, shared_folder
+from cinefold.folders import Scratch, exists, materialize, numbered_folders, shared_folder
 from cinefold.sinks.index_store import IndexStore
 from cinefold.tables import KeyedTable
 
@@ -110,6 +110,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_scratch_removes_only_i
     assert lasting.count() == 3
 
 
+def test_folders_are_ordered_by_number_and_others_ignored(spark, tmp_path):
+    parent = tmp_path / "batch=7"
+    for name in ("batch=10", "batch=9", "batch=x", "other=3", "old_batch=4"):
+        (parent / name).mkdir(parents=True)
+    assert numbered_folders(spark, str(parent), "batch") == [9, 10]
+    assert numbered_folders(spark, str(tmp_path / "nowhere"), "batch") == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
