@@ -18,7 +18,6 @@ from cinefold.plans.cycle import Sync
 from cinefold.plans.sync import catch_up_by_year
 from cinefold.session import build_session
 from cinefold.settings import SyncSettings
-from cinefold.sinks.delivery import deliver
 from cinefold.sources.database import Database, land_catalogue
 from cinefold.streaming.feeds import Pace
 from cinefold.streaming.service import SyncService
@@ -68,8 +67,8 @@ def _deliver(arguments: argparse.Namespace) -> None:
     """Send the whole index table to the search engine, as after losing the engine's data."""
     if arguments.settings.sender is None:
         raise UsageError("deliver needs settings with a sender")
-    documents = Sync(_session(), arguments.settings).index.documents()
-    print(f"Delivered {deliver(documents, arguments.settings.sender)} documents.")
+    sync = Sync(_session(), arguments.settings)
+    print(f"Delivered {sync.deliver(sync.index.documents())} documents.")
 
 
 def _compact(arguments: argparse.Namespace) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Session settings, and their defaults.
 SMALL_TABLE_BYTES = "spark.cinefold.smallTableBytes"
@@ -26,5 +27,7 @@ def is_small(rows: DataFrame) -> bool:
 def few_ids(rows: DataFrame, column: str) -> list[str] | None:
     """The ids in ``column`` if they are few enough to list in a filter, and otherwise None."""
     most = threshold(rows, MAX_LISTED_IDS)
-    found = rows.select(column).dropna().take(most + 1)
-    return sorted({row[0] for row in found}) if len(found) <= most else None
+    # Not ``take``, for which every partition of a wave may send its first rows to the application.
+    first = rows.select(column).dropna().limit(most + 1)
+    found, ids = first.agg(F.count("*"), F.collect_set(column)).first()
+    return sorted(ids) if found <= most else None

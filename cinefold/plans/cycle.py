@@ -78,6 +78,11 @@ class Sync:
             return self.settings.source.retry.run(attempt, transient=is_database_error)
         return attempt()
 
+    def deliver(self, documents: DataFrame) -> int:
+        """Send documents to the search engine of the settings, and return their number."""
+        settings = self.settings
+        return deliver(documents, settings.sender, connections=settings.sender_connections)
+
     def advanced(
         self, catalogue: Catalogue, saved: Cursors, cycle: int, until: datetime | None = None
     ) -> Cursors:
@@ -122,7 +127,7 @@ class Sync:
             as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
             written = self.index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
         if self.settings.sender:
-            deliver(written, self.settings.sender)
+            self.deliver(written)
         self.cursors.save(saved | cursors)
         counts = {"/".join(name): cursor.changed for name, cursor in cursors.items()}
         logger.info("Cycle %d is committed. Changed rows: %s", cycle, counts)

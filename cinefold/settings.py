@@ -9,7 +9,7 @@ from typing import Any
 
 from cinefold.model import ENTITIES, INDEXES
 from cinefold.retry import RetryPolicy
-from cinefold.sinks.delivery import HttpSender, Sender
+from cinefold.sinks.delivery import CONNECTIONS, HttpSender, Sender
 from cinefold.sources.database import Database
 
 
@@ -27,6 +27,7 @@ class SyncSettings:
     page_size: write film lists in pages of this length instead of whole; see ``plans.paging``.
     poll_interval: how often the service starts a cycle.
     sender: where to deliver each cycle's documents besides the index table.
+    sender_connections: how many tasks may send at once.
     """
 
     source: str | Database
@@ -39,6 +40,7 @@ class SyncSettings:
     page_size: int | None = None
     poll_interval: timedelta = timedelta(seconds=1)
     sender: Sender | None = None
+    sender_connections: int = CONNECTIONS
 
     def __post_init__(self) -> None:
         if not (self.source and self.index and self.state):
@@ -56,6 +58,8 @@ class SyncSettings:
             raise ValueError("lookback must not be negative.")
         if self.page_size is not None and self.page_size < 1:
             raise ValueError("page_size must be at least 1.")
+        if self.sender_connections < 1:
+            raise ValueError("sender_connections must be at least 1.")
         if self.poll_interval <= timedelta(0):
             raise ValueError("poll_interval must be positive.")
 

@@ -21,6 +21,9 @@ from cinefold.sinks.bulk_files import BULK_SIZE, index_lines
 
 MAX_REQUEST_BYTES = 10 * 1024 * 1024
 
+# A large cluster has far more tasks than a search engine has room for requests.
+CONNECTIONS = 32
+
 # Takes an index name and the body of a request for that index. It runs on the executors.
 Sender = Callable[[str, bytes], None]
 
@@ -39,8 +42,9 @@ def deliver(
     retry: RetryPolicy = RetryPolicy(),
     per_request: int = BULK_SIZE,
     max_bytes: int = MAX_REQUEST_BYTES,
+    connections: int = CONNECTIONS,
 ) -> int:
-    """Send every ``(_index, _id, _source)`` row and return how many there were.
+    """Send every ``(_index, _id, _source)`` row, from ``connections`` tasks; return their number.
 
     A request holds one index, at most ``per_request`` documents and, unless a single document is
     larger, at most ``max_bytes``. While the sink is unavailable it is sent again unchanged; when
@@ -57,7 +61,8 @@ def deliver(
         yield pa.record_batch({"sent": [sent]})
 
     encoded = documents.select("_index", F.concat(index_lines(), F.lit("\n")).cast("binary"))
-    return encoded.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+    counts = encoded.coalesce(connections).mapInArrow(send_partition, "sent bigint")
+    return counts.agg(F.sum("sent")).first()[0] or 0
 
 
 def _is_unavailable(error: Exception) -> bool:

@@ -11,8 +11,10 @@ from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.rejects_sql import REJECTED_DOCUMENTS_SQL
 from cinefold.plans.sync_sql import BACKFILL_INDEXES_SQL
 from cinefold.retry import RetryPolicy
+from cinefold.settings import index_folder
 from cinefold.sinks.bulk_files import current_export, index_lines, read_export, write_export
 from cinefold.sinks.delivery import HttpSender, SinkRefused, SinkUnavailable, deliver
+from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_table
 from tests.comparing import assert_same_rows, query
 
@@ -93,7 +95,8 @@ def test_a_refused_request_is_sent_again_unchanged(spark, supplied, tmp_path, wo
     assert sink.bodies("refused") == sink.bodies("accepted")
     assert_whole_batches(sink.bodies("accepted"), supplied)
     assert sent == len(query(supplied, BACKFILL_INDEXES_SQL))
-    assert not read_table(spark, work, "rejects", REJECTS).isEmpty()
+    rejects = IndexStore(spark, index_folder(work)).rejects()
+    assert_same_rows(rejects, query(supplied, REJECTED_DOCUMENTS_SQL))
 
 
 def test_delivery_fails_after_seven_attempts(spark, tmp_path):
@@ -103,6 +106,12 @@ def test_delivery_fails_after_seven_attempts(spark, tmp_path):
     assert len(sink.bodies("refused")) == 7 and not sink.bodies("accepted")
 
 
+def test_only_so_many_tasks_send(spark, tmp_path):
+    sink = FolderSink(tmp_path)
+    assert deliver(documents(spark, *40 * ["{}"]).repartition(8), sink, connections=2) == 40
+    assert len(sink.bodies("accepted")) == 2
+
+
 def test_a_document_above_the_request_size_travels_alone_and_whole(spark, tmp_path):
     sink, large = FolderSink(tmp_path), json.dumps({"text": "x" * 500})
     deliver(documents(spark, "{}", "{}", large, "{}"), sink, max_bytes=200)

@@ -47,9 +47,10 @@ def credit_graph(source):
 def search(neighbours, starts):
     hops, queue = dict.fromkeys(starts, 0), list(starts)
     for node in queue:
-        for neighbour in neighbours[node] - hops.keys():
-            hops[neighbour] = hops[node] + 1
-            queue.append(neighbour)
+        for neighbour in neighbours[node]:
+            if neighbour not in hops:
+                hops[neighbour] = hops[node] + 1
+                queue.append(neighbour)
     return hops
 
 
