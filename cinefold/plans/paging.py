@@ -2,14 +2,12 @@
 
 A genre's list grows with the catalogue, and so does that of a placeholder person. No Spark row can
 exceed 2 GB and search engines stop far sooner, so beyond some millions of films a list has to be
-served in pages. Nothing here assembles a whole list.
+served in pages. Nothing here assembles a long list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Keep, materialize
@@ -19,8 +17,14 @@ from cinefold.functions.rows import document_key
 from cinefold.model import DOCUMENT_KEY, LINKS, Entity, Link, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import OrderedGroups, sum_before
+from cinefold.operators.sizing import HOT_KEY_ROWS, threshold
 from cinefold.operators.skew import find_hot_keys, lookup
-from cinefold.plans.documents import build_actions_without_films, film_entry, film_list_entries
+from cinefold.plans.documents import (
+    build_actions_without_films,
+    film_entry,
+    film_list_entries,
+    valid_documents,
+)
 from cinefold.plans.rejects import valid_rows
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 
@@ -29,34 +33,28 @@ PAGE_SIZE = 100
 
 def paged_film_lists(spark: SparkSession, source: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The film lists of valid persons and genres in pages, so no document outgrows the index."""
-    return film_list_pages(read_catalogue(spark, source), LINKS, page_size)
+    catalogue = read_catalogue(spark, source)
+    return stack(film_list_pages(catalogue, link, page_size) for link in LINKS)
 
 
 def film_list_pages(
-    catalogue: Catalogue, links: Sequence[Link], page_size: int, keep: Keep = materialize
+    catalogue: Catalogue, link: Link, page_size: int, keep: Keep = materialize
 ) -> DataFrame:
-    """``(_index, _id, page, films, total_films)`` for the valid documents that ``links`` lead to.
+    """``(_index, _id, page, films, total_films)`` for the valid documents that ``link`` leads to.
 
-    Entries are numbered across tasks and then grouped by page. An empty list has one empty page.
+    An empty list has one empty page. An exact count of the links decides which lists are long.
     """
-    listed = stack(film_list_entries(catalogue, link) for link in links)
-    entries = OrderedGroups.of(listed, DOCUMENT_KEY, ["film_work_id"], keep)
-    page = (F.floor(F.col("earlier") / page_size) + 1).cast("int").alias("page")
-    pages = (
-        entries.with_running(earlier=sum_before(F.lit(1)))
-        .rows.groupBy(*DOCUMENT_KEY, page)
-        .agg(F.sort_array(F.collect_list(film_entry())).alias("films"))
+    owners = catalogue[link].groupBy(F.col(link.target_column).alias("id")).count()
+    long = keep(owners.where(F.col("count") >= threshold(owners, HOT_KEY_ROWS)).select("id"))
+    if long.isEmpty():
+        return _cut_from_lists(catalogue, link, page_size)
+    return stack(
+        [
+            _cut_from_lists(catalogue.excluding(link.target, long), link, page_size),
+            _grouped_by_page(catalogue.restricted_to(link.target, long), link, page_size, keep),
+        ]
     )
 
-    targets = [link.target for link in links]
-    valid = stack(valid_rows(catalogue, target).select(document_key(target)) for target in targets)
-    totals = entries.rows.groupBy(DOCUMENT_KEY).agg(F.count("*").alias("total_films"))
-    owners = keep(valid.join(totals, DOCUMENT_KEY, "left").fillna({"total_films": 0}))
-
-    filled = lookup(pages, owners, DOCUMENT_KEY, hot=find_hot_keys(entries.rows, DOCUMENT_KEY))
-    blank = owners.where(F.col("total_films") == 0).withColumn("page", F.lit(1))
-    return stack([filled, blank]).withColumn("films", or_empty("films"))
-
 
 def build_paged_actions(
     catalogue: Catalogue, entity: Entity, page_size: int, keep: Keep
@@ -66,12 +64,50 @@ def build_paged_actions(
     A document's own list is empty. Its pages go to ``<index>_films`` as ``<id>/<page>``. A list
     that shrinks leaves its former last pages behind; ``total_films`` of page 1 says where it ends.
     """
-    links = [relation.link for relation in relations(entity)]
-    pages = film_list_pages(catalogue, links, page_size, keep).withColumnRenamed("_id", "id")
-    page_actions = pages.select(
+    (relation,) = relations(entity)
+    pages = film_list_pages(catalogue, relation.link, page_size, keep)
+    page_actions = pages.withColumnRenamed("_id", "id").select(
         F.lit(f"{entity.index}_films").alias("_index"),
         F.concat_ws("/", "id", F.col("page").cast("string")).alias("_id"),
         json_object("id", "page", "total_films", "films").alias("_source"),
         no_names().alias("errors"),
     )
     return stack([build_actions_without_films(catalogue, entity), page_actions])
+
+
+def _cut_from_lists(catalogue: Catalogue, link: Link, page_size: int) -> DataFrame:
+    """The pages of short lists, which one shuffle builds whole."""
+    total = F.array_size("films")
+    last_page = F.greatest(F.ceil(total / page_size).cast("int"), F.lit(1))
+
+    def cut(page: Column) -> Column:
+        films = F.slice("films", (page - 1) * page_size + 1, page_size)
+        return F.struct(page.alias("page"), films.alias("films"))
+
+    # Cut before the row is multiplied, or each page's row would carry a copy of the whole list.
+    lists = valid_documents(catalogue, link.target).select(
+        *document_key(link.target),
+        F.transform(F.sequence(F.lit(1), last_page), cut).alias("pages"),
+        total.cast("bigint").alias("total_films"),
+    )
+    return lists.select(*DOCUMENT_KEY, F.inline_outer("pages"), "total_films")
+
+
+def _grouped_by_page(catalogue: Catalogue, link: Link, page_size: int, keep: Keep) -> DataFrame:
+    """The pages of long lists, whose entries are numbered across tasks and then grouped."""
+    listed = film_list_entries(catalogue, link)
+    entries = OrderedGroups.of(listed, DOCUMENT_KEY, ["film_work_id"], keep)
+    page = (F.floor(F.col("earlier") / page_size) + 1).cast("int").alias("page")
+    pages = (
+        entries.with_running(earlier=sum_before(F.lit(1)))
+        .rows.groupBy(*DOCUMENT_KEY, page)
+        .agg(F.sort_array(F.collect_list(film_entry())).alias("films"))
+    )
+
+    valid = valid_rows(catalogue, link.target).select(document_key(link.target))
+    totals = entries.rows.groupBy(DOCUMENT_KEY).agg(F.count("*").alias("total_films"))
+    owners = keep(valid.join(totals, DOCUMENT_KEY, "left").fillna({"total_films": 0}))
+
+    filled = lookup(pages, owners, DOCUMENT_KEY, hot=find_hot_keys(entries.rows, DOCUMENT_KEY))
+    blank = owners.where(F.col("total_films") == 0).withColumn("page", F.lit(1))
+    return stack([filled, blank]).withColumn("films", or_empty("films"))

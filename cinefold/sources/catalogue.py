@@ -83,11 +83,11 @@ class Catalogue:
         listed = None if all(is_small(self[link]) for link in links) else few_ids(ids, "id")
         if listed is not None:
             return self._filtered_to(entity, listed)
-        ids = ids.select("id")
-        narrowed = {entity: self[entity].join(ids, "id", "left_semi")}
-        for link, column, _, _ in relations(entity):
-            narrowed[link] = self.join(link, ids.toDF(column), column, "left_semi")
-        return self.replacing(narrowed)
+        return self._joined_to(entity, ids, "left_semi")
+
+    def excluding(self, entity: Entity, ids: DataFrame) -> Catalogue:
+        """What the other documents of ``entity`` are built from."""
+        return self._joined_to(entity, ids, "left_anti")._resampled()
 
     def after(self, changes: Catalogue) -> Catalogue:
         """This catalogue once the captured ``changes`` have taken effect, in commit order."""
@@ -119,8 +119,18 @@ class Catalogue:
             narrowed[link] = self[link].where(F.col(own_column).isin(ids))
             if (linked := few_ids(narrowed[link], other_column)) is not None:
                 narrowed[other] = self[other].where(F.col("id").isin(linked))
-        # Hot keys are sought among these few links, so that no table is read whole.
-        return Catalogue(self.replacing(narrowed).__getitem__)
+        return self.replacing(narrowed)._resampled()
+
+    def _joined_to(self, entity: Entity, ids: DataFrame, how: str) -> Catalogue:
+        ids = ids.select("id")
+        narrowed = {entity: self[entity].join(ids, "id", how)}
+        for link, column, _, _ in relations(entity):
+            narrowed[link] = self.join(link, ids.toDF(column), column, how)
+        return self.replacing(narrowed)
+
+    def _resampled(self) -> Catalogue:
+        """The same tables, with hot keys sought among just the links that are left."""
+        return Catalogue(self.__getitem__)
 
     def _sample_hot_keys(self, link: Link) -> dict[Key, HotKeys]:
         keys = ["film_work_id", link.target_column, link.key]
