@@ -64,11 +64,11 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 
 def _deliver(arguments: argparse.Namespace) -> None:
-    """Send the whole index table to the search engine, as after losing the engine's data."""
+    """Send the search engine what repair jobs and streams have changed in the index table."""
     if arguments.settings.sender is None:
         raise UsageError("deliver needs settings with a sender")
     sync = Sync(_session(), arguments.settings)
-    print(f"Delivered {sync.deliver(sync.index.documents())} documents.")
+    print(f"Sent {sync.deliver_index(arguments.all)} actions.")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     command("serve", _serve).add_argument("--polls", type=int, help="stop after this many polls")
     command("catch-up", _catch_up)
     command("extract", _extract).add_argument("landing", help="the folder for the copies")
-    command("deliver", _deliver)
+    command("deliver", _deliver).add_argument("--all", action="store_true", help="send everything")
     command("compact", _compact)
     command("jobs", _jobs, with_settings=False)
     run = command("run", _run, with_settings=False)

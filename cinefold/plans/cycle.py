@@ -23,6 +23,7 @@ from cinefold.sinks.delivery import deliver
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.sources.database import Database, is_database_error, read_database
+from cinefold.tables import KeyedTable, one_row
 
 logger = logging.getLogger(__name__)
 
@@ -78,10 +79,20 @@ class Sync:
             return self.settings.source.retry.run(attempt, transient=is_database_error)
         return attempt()
 
-    def deliver(self, documents: DataFrame) -> int:
-        """Send documents to the search engine of the settings, and return their number."""
-        settings = self.settings
-        return deliver(documents, settings.sender, connections=settings.sender_connections)
+    def deliver_index(self, everything: bool = False) -> int:
+        """Send the search engine what the index table gained or lost since the last such call.
+
+        This carries the work of repair jobs and streams, deletes included; a cycle delivers its
+        own documents. Returns the number of actions sent.
+        """
+        delivered = KeyedTable(self.spark, f"{self.settings.state}/delivered", "version bigint")
+        since = 0 if everything or delivered.is_new() else delivered.read().first().version
+        version = self.index.table.version()
+        if version == since:
+            return 0
+        sent = self._deliver(self.index.changes_after(since))
+        delivered.replace(one_row(self.spark, F.lit(version).alias("version")))
+        return sent
 
     def advanced(
         self, catalogue: Catalogue, saved: Cursors, cycle: int, until: datetime | None = None
@@ -127,12 +138,16 @@ class Sync:
             as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
             written = self.index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
         if self.settings.sender:
-            self.deliver(written)
+            self._deliver(written)
         self.cursors.save(saved | cursors)
         counts = {"/".join(name): cursor.changed for name, cursor in cursors.items()}
         logger.info("Cycle %d is committed. Changed rows: %s", cycle, counts)
         return True
 
+    def _deliver(self, documents: DataFrame) -> int:
+        settings = self.settings
+        return deliver(documents, settings.sender, connections=settings.sender_connections)
+
     def _build(self, catalogue: Catalogue, target: Entity, scratch: Scratch) -> DataFrame:
         if target is FILM or self.settings.page_size is None:
             return build_actions(catalogue, target)

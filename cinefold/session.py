@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 TUNING = {
+    # A database's zoned stamps are read in this zone, in which the clock never goes back.
+    "spark.sql.session.timeZone": "UTC",
     # The hottest keys are salted; skew below that is left to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

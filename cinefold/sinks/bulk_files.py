@@ -16,31 +16,27 @@ BULK_SIZE = 100
 _ACTION_START = '{"index":{"_index":'
 
 
-def index_lines() -> Column:
-    """A row's action line and, after a line feed, its ``_source``."""
-    return F.concat_ws("\n", _action_line("index"), "_source")
+def bulk_lines() -> Column:
+    """A row's index action and, on a second line, its ``_source``; without one, a delete action."""
 
+    def action(verb: str) -> Column:
+        return json_object(F.struct(*DOCUMENT_KEY).alias(verb))
 
-def delete_line() -> Column:
-    """The line that deletes a row's ``(_index, _id)``."""
-    return _action_line("delete")
+    return F.coalesce(F.concat(action("index"), F.lit("\n"), "_source"), action("delete"))
 
 
-def _action_line(verb: str) -> Column:
-    return json_object(F.struct(*DOCUMENT_KEY).alias(verb))
-
-
-def write_export(rows: DataFrame, lines: Column, folder: str, per_file: int = BULK_SIZE) -> str:
-    """Write each row's ``lines`` as the next export under ``folder``, and return its path.
+def write_export(documents: DataFrame, folder: str, per_file: int = BULK_SIZE) -> str:
+    """Write the rows' ``bulk_lines`` as the next export under ``folder``, and return its path.
 
     An export has a subfolder per index, and files of at most ``per_file`` whole actions. Once
     finished it takes the place of all earlier exports; their files are left to whoever may still
     be loading them.
     """
-    number = max(numbered_folders(rows.sparkSession, folder, "export"), default=0) + 1
+    number = max(numbered_folders(documents.sparkSession, folder, "export"), default=0) + 1
     path = f"{folder}/export={number}"
-    writer = rows.select(F.col("_index").alias("index"), lines).write.partitionBy("index")
-    writer.options(maxRecordsPerFile=per_file, **MARK_COMPLETE).text(path, lineSep="\n")
+    actions = documents.select(F.col("_index").alias("index"), bulk_lines().alias("lines"))
+    writer = actions.write.partitionBy("index").options(maxRecordsPerFile=per_file, **MARK_COMPLETE)
+    writer.text(path, lineSep="\n")
     return path
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.functions.times import moment
-from cinefold.tables import KeyedTable
+from cinefold.tables import KeyedTable, one_row
 
 _SCHEMA = (
     "target string, source string, previous timestamp_ntz, changed bigint, "
@@ -65,5 +65,4 @@ class CursorTable:
             )
             for subscription, cursor in cursors.items()
         ]
-        one_task = self.table.spark.range(1, numPartitions=1)
-        return self.table.replace(one_task.select(F.inline(F.array(*rows))))
+        return self.table.replace(one_row(self.table.spark, F.inline(F.array(*rows))))

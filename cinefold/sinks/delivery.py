@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.retry import RetryPolicy
-from cinefold.sinks.bulk_files import BULK_SIZE, index_lines
+from cinefold.sinks.bulk_files import BULK_SIZE, bulk_lines
 
 MAX_REQUEST_BYTES = 10 * 1024 * 1024
 
@@ -46,10 +46,10 @@ def deliver(
 ) -> int:
     """Send every ``(_index, _id, _source)`` row, from ``connections`` tasks; return their number.
 
-    A request holds one index, at most ``per_request`` documents and, unless a single document is
-    larger, at most ``max_bytes``. While the sink is unavailable it is sent again unchanged; when
-    the attempts run out the job fails. A task that Spark repeats sends its documents again, which
-    an upsert by id absorbs.
+    A row without ``_source`` deletes its key. A request holds one index, at most ``per_request``
+    documents and, unless a single document is larger, at most ``max_bytes``. While the sink is
+    unavailable it is sent again unchanged; when the attempts run out the job fails. A task that
+    Spark repeats sends its documents again, which an upsert by id absorbs.
     """
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +60,7 @@ def deliver(
             sent += len(request)
         yield pa.record_batch({"sent": [sent]})
 
-    encoded = documents.select("_index", F.concat(index_lines(), F.lit("\n")).cast("binary"))
+    encoded = documents.select("_index", F.concat(bulk_lines(), F.lit("\n")).cast("binary"))
     counts = encoded.coalesce(connections).mapInArrow(send_partition, "sent bigint")
     return counts.agg(F.sum("sent")).first()[0] or 0
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import numbered_folders
 from cinefold.sinks.index_store import IndexStore
-from cinefold.tables import KeyedTable
+from cinefold.tables import KeyedTable, one_row
 
 
 class Generations:
@@ -35,7 +35,7 @@ class Generations:
 
     def switch_to(self, number: int) -> None:
         pointer = [F.lit(number).alias("live"), F.lit(self.live()).alias("previous")]
-        self._pointer.replace(self._spark.range(1, numPartitions=1).select(*pointer))
+        self._pointer.replace(one_row(self._spark, *pointer))
 
     def roll_back(self) -> None:
         """Undo the last switch."""

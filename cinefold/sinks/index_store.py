@@ -80,6 +80,12 @@ class IndexStore:
         """The reject table: ``_index``, ``_id``, ``errors`` and the named stamp columns."""
         return self.table.read(_in(_REJECTS)).select(*DOCUMENT_KEY, "errors", *stamp)
 
+    def changes_after(self, version: int) -> DataFrame:
+        """The documents written since that version of the table; a removed one has no source."""
+        keys = self.table.keys_written_after(version).where(_in(_DOCUMENTS)).select(DOCUMENT_KEY)
+        current = self.documents().join(keys, DOCUMENT_KEY, "left_semi")
+        return keys.join(current, DOCUMENT_KEY, "left")
+
     def versions(self, *stamp: str) -> DataFrame:
         """Like ``documents``, but every version that is still on storage. Rows may repeat."""
         return _documents(self.table.history(), stamp)

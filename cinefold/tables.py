@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,11 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return next(self._finished(), None) is None
+        return self.version() == 0
+
+    def version(self) -> int:
+        """The number of the last finished batch; 0 if there is none."""
+        return next((number for number, _ in self._finished()), 0)
 
     def upsert(self, rows: DataFrame, deletes: Column | None = None) -> DataFrame:
         """Add or replace ``rows``; those matching ``deletes`` remove their key instead.
@@ -69,6 +74,11 @@ class KeyedTable:
         """Every row in every batch still on storage, replaced or not. Rows may repeat."""
         return self._present(self._load(list(self._finished())))
 
+    def keys_written_after(self, version: int) -> DataFrame:
+        """The keys that later batches wrote or removed. A compaction writes them all."""
+        later = takewhile(lambda batch: batch[0] > version, self._finished())
+        return self._load(list(later)).select(*self.key).distinct()
+
     def compact(self) -> None:
         """Write the merged table as one full batch, so that reading it is a plain scan again."""
         self._write(self._merged(F.lit(True)), _FULL)
@@ -145,3 +155,8 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def schema_of(rows: DataFrame) -> str:
     """The schema with which to declare a table for ``rows``."""
     return rows.schema.toNullable().toDDL()
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A row of literals in a single task, for saving a position or a pointer as one small file."""
+    return spark.range(1, numPartitions=1).select(*columns)

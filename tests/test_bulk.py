@@ -7,15 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from cinefold.functions.arrays import no_names
+from cinefold.plans.cycle import Sync
 from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.rejects_sql import REJECTED_DOCUMENTS_SQL
+from cinefold.plans.repair import purge_index, reindex_listed_ids
 from cinefold.plans.sync_sql import BACKFILL_INDEXES_SQL
 from cinefold.retry import RetryPolicy
-from cinefold.settings import index_folder
-from cinefold.sinks.bulk_files import current_export, index_lines, read_export, write_export
+from cinefold.settings import SyncSettings, index_folder
+from cinefold.sinks.bulk_files import current_export, read_export, write_export
 from cinefold.sinks.delivery import HttpSender, SinkRefused, SinkUnavailable, deliver
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_table
+from tests.catalogues import add_file, day
 from tests.comparing import assert_same_rows, query
 
 NO_WAIT = RetryPolicy(first_wait=0)
@@ -76,8 +80,8 @@ def test_an_export_holds_every_valid_document_once(request, spark, work, name):
 
 
 def test_a_repeated_export_takes_the_place_of_the_earlier_one(spark, work):
-    write_export(documents(spark, "{}", "{}"), index_lines(), work)
-    write_export(documents(spark, '{"v":2}'), index_lines(), work)
+    write_export(documents(spark, "{}", "{}"), work)
+    write_export(documents(spark, '{"v":2}'), work)
     assert [row._source for row in read_export(spark, work).collect()] == ['{"v":2}']
 
 
@@ -85,7 +89,7 @@ def test_a_large_file_is_read_by_several_tasks_without_parting_any_pair(spark, w
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "101")
     written = documents(session, *(json.dumps({"text": "x" * size}) for size in range(0, 300, 13)))
-    write_export(written, index_lines(), work)
+    write_export(written, work)
     assert_same_rows(read_export(session, work).drop("file_name"), written)
 
 
@@ -119,6 +123,25 @@ def test_a_document_above_the_request_size_travels_alone_and_whole(spark, tmp_pa
     assert texts == [["{}", "{}"], [large], ["{}"]]
 
 
+def test_repairs_reach_the_search_engine_once(spark, small, tmp_path, work):
+    sink = FolderSink(tmp_path)
+    sync = Sync(spark, SyncSettings.under(work, small, sender=sink))
+    sync.index.write(documents(spark, "{}", "{}", "{}").withColumn("errors", no_names()))
+    assert [sync.deliver_index(), sync.deliver_index()] == [3, 0]
+    first_bodies = set(sink.bodies("accepted"))
+
+    purge_index(spark, small, work)
+    add_file(small, "index_log", [(1, day(1), "genres", "g3", None)])
+    reindex_listed_ids(spark, small, work)
+    assert [sync.deliver_index(), sync.deliver_index()] == [2, 0]
+    assert set(sink.bodies("accepted")) - first_bodies == {
+        b'{"delete":{"_index":"movies","_id":"f0"}}\n',
+        b'{"index":{"_index":"genres","_id":"g3"}}\n'
+        b'{"id":"g3","name":"Unused","description":"No films","films":[]}\n',
+    }
+    assert sync.deliver_index(everything=True) == 4
+
+
 @pytest.fixture
 def engine(monkeypatch):
     """Stands in for the network: records the requests and gives the next of its answers."""
