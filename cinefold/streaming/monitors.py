@@ -172,7 +172,10 @@ def _recount(counts: DataFrame, moved: DataFrame) -> DataFrame:
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:
-    """Give each slot the totals of its burst, and mark the slot that ``opens_burst``."""
+    """Give each slot the totals of its burst, and mark the slot that ``opens_burst``.
+
+    A film has at most 288 slots a day, so its window is bounded by time and not by its saves.
+    """
     in_time = Window.partitionBy("id").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.lit(BURST_GAP)
     numbered = slots.withColumn("opens_burst", ~continues.eqNullSafe(True)).withColumn(

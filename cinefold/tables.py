@@ -59,7 +59,7 @@ class KeyedTable:
         live = self._live()
         if len(live) > self.compact_after:
             self.compact()
-        deleted = F.lit(False) if deletes is None else deletes.eqNullSafe(True)
+        deleted = F.lit(False) if deletes is None else deletes
         return self._write(rows.withColumn("deleted", deleted), _DELTA if live else _FULL)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -99,12 +99,13 @@ class KeyedTable:
         return lacking_key(base, later, self.key).unionByName(winners)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        # A full batch needs its deletions only to outrank older rows that may yet arrive.
-        if kind == _FULL and not self.order:
-            rows = rows.where(~F.col("deleted"))
         batch = (max((number for number, _ in self._started()), default=0) + 1, kind)
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields()]
-        writer = rows.select(*columns, "deleted").write.options(**MARK_COMPLETE)
+        rows = rows.select(*columns, "deleted")
+        # A full batch needs its deletions only to outrank older rows that may yet arrive.
+        if kind == _FULL and not self.order:
+            rows = self._present(rows)
+        writer = rows.write.options(**MARK_COMPLETE)
         writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
         return self._present(self._load([batch]))
 
@@ -115,7 +116,7 @@ class KeyedTable:
         return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted")).select(self._fields().names)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).select(self._fields().names)
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)

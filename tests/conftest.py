@@ -12,7 +12,7 @@ from tests.catalogues import SMALL, awkward_tables, write_source
 
 # The tests run thousands of tiny stages, which a fixed heap and the quick compiler serve best.
 JVM_OPTIONS = (
-    "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-Xms4g -XX:+AlwaysPreTouch -XX:+UseParallelGC -XX:+UseTransparentHugePages "
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 )
 
@@ -26,6 +26,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import Scratch, exists, materialize, numbered_folders, shared_folder
 from cinefold.sinks.index_store import IndexStore
-from cinefold.tables import KeyedTable
+from cinefold.tables import KeyedTable, publish
 
 SCHEMA = "id string, version int, text string"
 
@@ -78,6 +78,11 @@ def test_compaction_keeps_the_rows_and_the_files_of_earlier_readers(spark, work,
     )
 
 
+def test_a_published_table_is_plain_parquet_with_its_own_columns(spark, work, frame):
+    rows = frame(("a", 1, "one"))
+    assert spark.read.parquet(*publish(rows, work).inputFiles()).collect() == rows.collect()
+
+
 def test_documents_and_rejects_follow_each_outcome(spark, work):
     store = IndexStore(spark, work)
 
