@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.model import TABLES
 from cinefold.sources.handover import INDEX_LOG, INDEX_LOG_SCHEMA, SYNC_STATE, SYNC_STATE_SCHEMA
@@ -25,8 +26,10 @@ SCHEMAS = {
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
@@ -41,14 +44,20 @@ def write_source(folder: Path, tables: Tables, files: int = 1) -> str:
 
 def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
     """Add ``rows`` to a table of a source folder, as one more file."""
-    columns = map(str.split, SCHEMAS[name].split(","))
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    table = pa.Table.from_pylist(
-        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
-    )
     parent = Path(folder, f"{name}.parquet")
     parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, parent / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), parent / f"{uuid.uuid4().hex}.parquet")
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """The rows as a DataFrame. Through Arrow, which unlike a list starts no Python workers."""
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    columns = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(columns))
 
 
 def day(month: int, date: int = 1) -> datetime:

@@ -19,7 +19,7 @@ from cinefold.sinks.bulk_files import current_export, read_export, write_export
 from cinefold.sinks.delivery import HttpSender, SinkRefused, SinkUnavailable, deliver
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_table
-from tests.catalogues import add_file, day
+from tests.catalogues import add_file, day, frame_of
 from tests.comparing import assert_same_rows, query
 
 NO_WAIT = RetryPolicy(first_wait=0)
@@ -59,7 +59,7 @@ class FolderSink:
 
 def documents(spark, *texts):
     rows = [("movies", f"f{number}", text) for number, text in enumerate(texts)]
-    return spark.createDataFrame(rows, "_index string, _id string, _source string").coalesce(1)
+    return frame_of(spark, rows, "_index string, _id string, _source string").coalesce(1)
 
 
 @pytest.mark.parametrize("name", ["supplied", "awkward"])

@@ -15,6 +15,7 @@ from cinefold.plans.credit_graph import (
     search_boost_scores,
 )
 from cinefold.plans.polling_sql import CHANGED_ROWS_SQL
+from tests.catalogues import frame_of
 from tests.comparing import query
 
 CREDITS = """
@@ -108,7 +109,7 @@ def test_duplicate_person_clusters(case):
 
 
 def as_edges(spark, pairs):
-    return materialize(spark.createDataFrame(list(pairs), "a bigint, b bigint").coalesce(2))
+    return materialize(frame_of(spark, list(pairs), "a bigint, b bigint").coalesce(2))
 
 
 def test_components_of_long_chains(spark):
@@ -122,7 +123,7 @@ def test_components_of_long_chains(spark):
 
 def test_hops_around_a_long_odd_ring(spark):
     ring = as_edges(spark, ((node, (node + 1) % 21) for node in range(21)))
-    starts = spark.createDataFrame([(0,), (99,)], "node bigint")
+    starts = frame_of(spark, [(0,), (99,)], "node bigint")
     hops = sorted(map(tuple, hop_counts(ring, starts).collect()))
     assert hops == [*((node, min(node, 21 - node)) for node in range(21)), (99, 0)]
 

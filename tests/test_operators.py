@@ -19,6 +19,7 @@ from cinefold.operators.ordered import (
 from cinefold.operators.sizing import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from cinefold.operators.sketches import distinct_counts, frequent_values
 from cinefold.operators.skew import find_hot_keys, join_many_to_many, lookup
+from tests.catalogues import frame_of
 from tests.comparing import assert_same_rows
 
 
@@ -28,13 +29,13 @@ def rows(strained):
     pick = random.Random(1)
     keys = [*range(1, 40), *50 * [0], *10 * [None]]
     made = [(pick.choice(keys), at, pick.choice([None, *range(9)])) for at in range(600)]
-    return materialize(strained.createDataFrame(made, "key int, at int, value int"))
+    return materialize(frame_of(strained, made, "key int, at int, value int"))
 
 
 @pytest.fixture(scope="module")
 def per_key(strained):
     names = [(key, f"name {key}") for key in [None, *range(0, 50, 2)]]
-    return materialize(strained.createDataFrame(names, "key int, name string"))
+    return materialize(frame_of(strained, names, "key int, name string"))
 
 
 def largest_share(frame):

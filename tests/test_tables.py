@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinefold.folders import Scratch, exists, materialize, numbered_folders, shared_folder
 from cinefold.sinks.index_store import IndexStore
 from cinefold.tables import KeyedTable, publish
+from tests.catalogues import frame_of
 
 SCHEMA = "id string, version int, text string"
 
@@ -18,7 +19,7 @@ def deletes():
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), SCHEMA).coalesce(1)
+    return lambda *rows: frame_of(spark, list(rows), SCHEMA).coalesce(1)
 
 
 def held(table):
@@ -89,7 +90,7 @@ def test_documents_and_rejects_follow_each_outcome(spark, work):
     def write(text, remove_invalid=False, **errors):
         rows = [("movies", key, text, fields) for key, fields in errors.items()]
         columns = "_index string, _id string, _source string, errors array<string>"
-        store.write(spark.createDataFrame(rows, columns).coalesce(1), remove_invalid)
+        store.write(frame_of(spark, rows, columns).coalesce(1), remove_invalid)
 
     def state():
         documents = dict(store.documents().select("_id", "_source").collect())
