@@ -6,6 +6,8 @@ only the work since the last of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +44,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         renamings = []
         while not (renamings and edges.isEmpty()):
-            renamings.append(scratch.keep(_leaders(edges, seed=len(renamings))))
-            edges = scratch.keep(_contract(edges, renamings[-1]))
-        components = renamings.pop().toDF("node", "component")
-        for leaders in reversed(renamings):
-            known = lookup(leaders, components.toDF("leader", "component"), "leader", "left")
-            components = known.select("node", F.coalesce("component", "leader").alias("component"))
-        return materialize(components)
+            renamings.append(scratch.keep(choose_leaders(edges, seed=len(renamings))))
+            edges = scratch.keep(contract(edges, renamings[-1]))
+        return materialize(follow_leaders(renamings))
+
+
+def follow_leaders(renamings: Sequence[DataFrame]) -> DataFrame:
+    """``(node, component)``: the name that successive ``(node, leader)`` renamings end at."""
+    components = renamings[-1].toDF("node", "component")
+    for leaders in reversed(renamings[:-1]):
+        known = lookup(leaders, components.toDF("leader", "component"), "leader", "left")
+        components = known.select("node", F.coalesce("component", "leader").alias("component"))
+    return components
+
 
+def choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, leader)``: whichever of each node and its neighbours has the least hash."""
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node):
         return F.xxhash64(F.lit(seed), node)
 
@@ -60,7 +69,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return _arcs(edges).groupBy("node").agg(best).select("node", leader.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain when every node is merged into its leader."""
     hot_a, hot_b = find_hot_keys_of_each(edges, ["a", "b"])
     half_renamed = lookup(edges, leaders.toDF("a", "one"), "a", hot=hot_a)
     return (
