@@ -73,6 +73,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def write_shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a new file in the shared folder, removed when the application ends; return its path."""
+    file_system, location = _locate(spark, fresh_folder(spark) + suffix)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

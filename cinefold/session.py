@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from cinefold.folders import write_shared_file
+
 TUNING = {
     # A database's zoned stamps are read in this zone, in which the clock never goes back.
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +31,26 @@ TUNING = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job. Master, memory and partition counts are left to the cluster."""
     options = {**TUNING, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the Python workers import this package even where it is not installed.
+
+    A package that was itself loaded from an archive has come by ``--py-files`` and is there already.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for module in package.rglob("*.py"):
+            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    spark.sparkContext.addPyFile(write_shared_file(spark, ".zip", archive.getvalue()))
+    _SHIPPED_TO.add(spark.sparkContext)
