@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinefold.folders import Keep
 from cinefold.operators.graph import choose_leaders, contract, follow_leaders
 from cinefold.operators.skew import lookup
+from cinefold.session import ship_package
 
 # The most links that one task merges at a time: 16 MB of them.
 LINKS_PER_TASK = 1_000_000
@@ -60,6 +61,7 @@ def least_reachable(
     ``(a, b)``. The graph is contracted across the cluster, by a constant share per pass, until no
     more than ``links_per_task`` links are left for a last pass of union-find.
     """
+    ship_package(links.sparkSession)
     renamings = []
     while links.count() > links_per_task:
         renamings.append(keep(choose_leaders(links, seed=len(renamings))))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinefold.folders import Scratch
+from cinefold.session import ship_package
 
 # Array code needs some dozens of bytes for each byte of text that it works on.
 SLICE_BYTES = 1 << 20
@@ -44,6 +45,7 @@ def text_function(
         parts = (compute(*(each[a:b] for each in columns)) for a, b in itertools.pairwise(cuts))
         return pa.concat_arrays(list(parts))
 
+    ship_package(SparkSession.active())
     function = F.arrow_udf(in_slices, returns)
     return lambda text, *others: function(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
@@ -83,6 +85,7 @@ def map_groups(
             for columns in compute(group):
                 yield pa.RecordBatch.from_pydict(columns, schema)
 
+    ship_package(rows.sparkSession)
     # With a stated count Spark does not merge the partitions, whose work far exceeds their bytes.
     dealt = rows.repartition(shuffle_partitions(rows), key)
     return dealt.sortWithinPartitions(key, *order).mapInArrow(by_group, returns)
