@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.arrays import let
+
 # A document is its id and the digest of its text, so rows that wrongly share an id stay apart.
 IDENTITY = ("doc_id", "digest")
 
@@ -33,11 +33,6 @@ def with_finding(docs: DataFrame, findings: DataFrame, column: str) -> tuple[Dat
     return docs.withColumn(key, F.struct(*identity())).join(found, key, "left").drop(key), name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Gather rows of ``IDENTITY``, ``start`` and ``end`` into a sorted array ``spans``.
 

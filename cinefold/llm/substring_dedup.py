@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.folders import Keep, materialize
+from cinefold.functions.arrays import let
 from cinefold.llm.documents import (
     IDENTITY,
     identity,
-    let,
     span_total,
     spans_by_document,
     with_finding,
