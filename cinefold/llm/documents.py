@@ -26,10 +26,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_finding(docs: DataFrame, findings: DataFrame, column: str) -> tuple[DataFrame, str]:
     """``docs`` with ``column`` of ``findings`` under a free name, and that name.
 
-    ``findings`` has at most one row per ``IDENTITY``; a document without one gets null.
+    ``findings`` has at most one row per ``IDENTITY``; a document without one gets null. It grows
+    with the corpus, and its arrays take many times their size on disk, so it is never broadcast.
     """
     key, name = unused_name(docs, "document"), unused_name(docs, column)
-    found = findings.select(F.struct(*IDENTITY).alias(key), F.col(column).alias(name))
+    found = findings.select(F.struct(*IDENTITY).alias(key), F.col(column).alias(name)).hint("merge")
     return docs.withColumn(key, F.struct(*identity())).join(found, key, "left").drop(key), name
 
 
