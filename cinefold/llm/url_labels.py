@@ -1,66 +1,64 @@
 """A starter table of labelled URLs, for users who have none of their own.
 
-The addresses are invented, under the reserved top-level domain ``example``. The blocked ones stand
-for gambling, drug sales, adult content, advertising and tracking, link farms and scams.
+The sites are invented, under the reserved top-level domain ``example``. The blocked ones stand for
+gambling, drug sales, adult content, advertising and tracking, link farms and scams.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BLOCKED = """
-    royal-casino.example/ www.casino-bonus.example/en/slots m.onlinecasino24.example/de/jackpot
-    blog.casino-tips.example/fr/12.html live-casino.example/es/roulette lucky-slots.example/spin
-    www.poker-win.example/tables win-big-jackpot.example/claim spin-and-win.example/en/7
-    sports-bets.example/odds www.best-bets.example/en/today m.bets-online.example/de/live
-    betting-odds.example/es/45 free-spins.example/bonus www.lotto-win.example/fr/tickets
-    diet-pills.example/order www.pills-online.example/en/buy m.sleeping-pills.example/de/cart
-    cheap-viagra.example/ www.cheap-meds.example/fr/no-prescription cialis-discount.example/es/3
-    blog.pharma-pills.example/offer cheap-replica.example/watches steroids-shop.example/buy-now
-    adult-videos.example/watch www.adult-dating.example/en/singles m.hot-adult.example/de/cams
-    blog.adult-chat.example/fr/9 xxx-tube.example/clips www.free-porn.example/es/latest
-    porn-hub-xxx.example/ sex-cams.example/live escort-girls.example/book nude-pics.example/gallery
-    ads-server.example/banner www.popup-ads.example/en/serve m.ads-network.example/click
-    click-track.example/redirect www.track-pixel.example/de/1.gif user-tracker.example/collect
-    banner-ads.example/fr/728 affiliate-track.example/go adserve-clicks.example/es/impression
-    link-farm.example/page/1 www.content-farm.example/en/88.html m.click-farm.example/
-    seo-spam.example/backlinks www.spam-mailer.example/de/bulk blog.spam-links.example/fr/5
-    buy-backlinks.example/cheap buy-followers.example/es/order free-money.example/claim
-    www.free-gift-cards.example/win get-rich-quick.example/secret payday-loans.example/apply
-    verify-account-login.example/signin warez-crack.example/keygen crypto-doubler.example/bonus
+_BLOCKED_SITES = """
+    royal-casino casino-bonus onlinecasino24 casino-slots live-casino lucky-slots slots-jackpot
+    poker-win poker-bonus live-poker win-big-jackpot spin-and-win lotto-win lucky-lotto free-spins
+    sports-bets best-bets bets-online live-bets betting-bonus
+    diet-pills pills-online sleeping-pills pharma-pills cheap-viagra viagra-discount cheap-meds
+    discount-meds cheap-replica replica-discount steroids-pharma buy-steroids
+    adult-videos adult-dating hot-adult adult-cams xxx-tube free-porn porn-xxx porn-tube sex-cams
+    sex-dating hot-escorts escorts-xxx
+    ads-server popup-ads ads-network banner-ads ads-clicks click-track track-pixel pixel-tracker
+    affiliate-track popup-clicks banner-affiliate
+    link-farm content-farm click-farm seo-spam spam-mailer spam-links bulk-spam buy-backlinks
+    seo-backlinks buy-followers
+    free-money free-gift-cards quick-money payday-loans quick-loans free-warez warez-crack
+    crack-keygen crypto-bonus free-crypto
 """
 
-_ALLOWED = """
-    www.city-library.example/en/catalogue daily-news.example/world/2024/05 m.weather.example/de/berlin
-    blog.open-science.example/fr/12.html university.example/es/admissions encyclopedia.example/wiki/Tree
-    www.history-museum.example/ docs.compiler.example/en/guide forum.gardening.example/thread/431
-    m.recipes.example/fr/soups www.health-service.example/en/flu parliament.example/de/debates
-    blog.mountain-walks.example/es/7 www.the-herald.example/opinion mathematics.example/algebra/3
-    m.train-times.example/en/88.html www.theatre.example/de/programme school-lessons.example/physics
-    www.law-reports.example/fr/2019 poetry-archive.example/authors blog.home-repair.example/plumbing
-    statistics-office.example/es/census www.bird-watching.example/en/45 m.dictionary.example/word/there
-    astronomy.example/de/planets www.chess-club.example/openings orchestra.example/fr/concerts
-    blog.software-notes.example/page/1 www.travel-guide.example/es/lisbon m.football.example/results
-    research-papers.example/abs/2101 www.northern-post.example/en/5 language-course.example/de/verbs
-    www.river-trust.example/ art-gallery.example/fr/9 blog.family-kitchen.example/bread
-    www.national-parks.example/es/maps m.book-reviews.example/latest engineering.example/en/bridges
-    www.town-council.example/de/minutes medical-journal.example/article/728 film-archive.example/fr/
-    blog.photography.example/en/light www.questions.example/answers/1 m.radio.example/es/live
-    climate-data.example/download www.economics.example/de/3.html philosophy.example/ethics
-    www.consumer-advice.example/fr/rights blog.teachers.example/ m.maps.example/en/search
-    open-textbooks.example/es/chemistry www.heritage.example/castles nature-notes.example/de/16
-    www.zeitung.example/de/kultur m.journal.example/fr/sciences blog.cocina.example/es/recetas
-    www.atlas.example/ standards.example/en/9110 m.almanac.example/2023 blog.letters.example/en/
+_ALLOWED_SITES = """
+    city-library daily-news weather open-science university encyclopedia history-museum compiler-docs
+    gardening-forum recipes health-service parliament mountain-walks the-herald mathematics
+    train-times theatre school-lessons law-reports poetry-archive home-repair statistics-office
+    bird-watching dictionary astronomy chess-club orchestra software-notes travel-guide football
+    research-papers northern-post language-course river-trust art-gallery family-kitchen
+    national-parks book-reviews engineering town-council medical-journal film-archive photography
+    questions radio climate-data economics philosophy consumer-advice teachers maps open-textbooks
+    heritage nature-notes zeitung journal cocina atlas standards almanac letters winter-sports
+    online-library railway-network roads-authority discussion bibliothek stadtwerke wissenschaft
+    mairie patrimoine ayuntamiento noticias lumora vexel orbiq tandor kivu nexa quillon brisa
 """
 
+_SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
 
-def starter_labels(spark: SparkSession) -> DataFrame:
-    """``(url, blocked)`` for the addresses above."""
+# Paths that any site may have, and paths that give away a page planted on an honest one.
+_ORDINARY_PATHS = ("/", "/index.html", "/en/about", "/de/seite/12", "/fr/2024/05/", "/es/inicio")
+_BLOCKED_PATHS = ("/casino-bonus/", "/buy-cheap-viagra.html", "/xxx/porn", "/warez/crack-keygen")
 
-    def labelled(addresses: str, blocked: bool) -> DataFrame:
-        urls = F.lit([f"https://{address}" for address in addresses.split()])
-        one_row = spark.range(0, 1, numPartitions=1)
-        return one_row.select(F.explode(urls).alias("url"), F.lit(blocked).alias("blocked"))
 
-    return labelled(_BLOCKED, True).union(labelled(_ALLOWED, False))
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """``(url, blocked)``. Every site has all the ordinary paths, so that those tell nothing."""
+    subdomains, allowed = itertools.cycle(_SUBDOMAINS), _ALLOWED_SITES.split()
+    pages = [
+        *itertools.product(_BLOCKED_SITES.split(), _ORDINARY_PATHS, [True]),
+        *itertools.product(allowed, _ORDINARY_PATHS, [False]),
+        *zip(allowed[::2], itertools.cycle(_BLOCKED_PATHS), itertools.repeat(True)),
+    ]
+    rows = [
+        {"url": f"https://{next(subdomains)}{site}.example{path}", "blocked": blocked}
+        for site, path, blocked in pages
+    ]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<url string, blocked boolean>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(table))
