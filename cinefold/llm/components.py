@@ -73,5 +73,6 @@ def least_reachable(
 
 
 def _merge_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nodes, leaders = spanning_links((each["a"].to_numpy(), each["b"].to_numpy()) for each in batches)
+    links = ((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
+    nodes, leaders = spanning_links(links)
     yield pa.record_batch({"node": nodes, "leader": leaders})

@@ -141,8 +141,8 @@ def _weighted_items(items: DataFrame, rules: LeakRules, keep: Keep) -> tuple[Dat
     described = keep(numbered).where(F.size("words") >= max(rules.shingle, rules.term_words))
     count, total_words = described.agg(F.count("*"), F.zeroifnull(F.sum(F.size("words")))).first()
 
-    occurrences = described.select("item", F.size("words"), F.explode("terms"))
-    postings = keep(occurrences.toDF("item", "size", "term").groupBy("item", "size", "term").count())
+    size, term = F.size("words").alias("size"), F.explode("terms").alias("term")
+    postings = keep(described.select("item", size, term).groupBy("item", "size", "term").count())
     holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = _K1 * (1 - _B + _B * F.col("size") * (count / max(1, total_words)))
@@ -220,9 +220,8 @@ class _ItemIndex:
         own = self._shingles[self._bounds[item] : self._bounds[item + 1] - rules.shingle + 1]
         shared = np.isin(own, shingles)
         overlaps = np.convolve(shared, np.ones(rules.shingle)) > 0
-        question, answer = (
-            part.sum() / max(1, len(part)) for part in np.split(overlaps, [self._question_words[item]])
-        )
+        parts = np.split(overlaps, [self._question_words[item]])
+        question, answer = (part.sum() / max(1, len(part)) for part in parts)
         in_a_row = np.diff(np.flatnonzero(~np.pad(shared, 1))).max() - 1
         run = in_a_row and in_a_row + rules.shingle - 1
         enough_words = overlaps.sum() >= min(rules.min_words, len(overlaps))

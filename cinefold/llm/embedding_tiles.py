@@ -48,7 +48,7 @@ class Layout:
 
     @classmethod
     def fit(cls, sample: np.ndarray, total: int, tile_size: int) -> Layout:
-        """Plan tiles of about ``tile_size`` for ``total`` vectors from a sample, which may be empty."""
+        """Plan tiles of about ``tile_size`` for ``total`` vectors from a sample, even if empty."""
         axes, points = np.empty((sample.shape[1], 0)), unit(sample)
         if len(points):
             principal = np.linalg.svd(points - points.mean(axis=0), full_matrices=False).Vh

@@ -121,6 +121,8 @@ TEMPLATES = (
     Template("isc", "text", _ISC),
     Template("zlib", "text", _ZLIB),
     Template(
-        "unlicense", "text", "This is free and unencumbered software released into the public domain."
+        "unlicense",
+        "text",
+        "This is free and unencumbered software released into the public domain.",
     ),
 )

@@ -117,7 +117,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cleaned = dedup_substrings(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_removed", words_of(F.concat_ws("", "text")).alias("kept")).select(
+    kept = words_of(F.concat_ws("", "text")).alias("kept")
+    return cleaned.select("doc_id", "n_removed", kept).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",

@@ -80,4 +80,7 @@ def _segment_of(key: Column, segments: DataFrame) -> Column:
     def advance(at: Column, step: Column) -> Column:
         return F.when(F.get(table, at + step)["first_key"] <= key, at + step).otherwise(at)
 
-    return F.aggregate(steps, F.lit(0), advance, lambda at: F.get(table, at).dropFields("first_key"))
+    def found(at: Column) -> Column:
+        return F.get(table, at).dropFields("first_key")
+
+    return F.aggregate(steps, F.lit(0), advance, found)

@@ -62,8 +62,8 @@ def near_duplicate_groups(
     marks the document that has it. Equal fingerprints are searched for once.
 
     A row without an id links like any other, but is kept only in a group that has no id at all,
-    whose ``component_id`` is null. Equal rows get equal results, and sharing an id is no link. Other
-    columns are ignored. An empty table gives an empty one.
+    whose ``component_id`` is null. Equal rows get equal results, and sharing an id is no link.
+    Other columns are ignored. An empty table gives an empty one.
     """
     prints = materialize(docs.select(*identity(), simhash("text", shingle).alias("node")))
     label = F.struct(F.isnull("doc_id").alias("nameless"), *IDENTITY)

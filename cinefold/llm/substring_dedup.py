@@ -70,7 +70,7 @@ def words_of(text: Column | str) -> Column:
 def dedup_substrings(
     docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE
 ) -> DataFrame:
-    """``docs`` with the ``repeated_spans`` cut from ``text``, and their words counted in ``n_removed``.
+    """``docs`` with the ``repeated_spans`` cut from ``text``, and the words cut in ``n_removed``.
 
     A kept word keeps the white space that follows it. Every row is returned, a full copy with an
     empty text. A text that loses nothing, such as a null or empty one, is unchanged. Other columns
@@ -223,10 +223,10 @@ def _crowded_repeats(leaves: DataFrame, window: int, keep: Keep) -> DataFrame:
     Their prefixes are lengthened to whole windows. Such a prefix is itself a deep node, so an
     aggregate gives its first document and no subtree is left to build.
     """
-    words = words_of(F.concat_ws(" ", "before", "suffix"))
     starts = F.sequence(F.lit(1), F.col("length") - window + 1)
     each_window = let(
-        words, lambda all_: F.transform(starts, lambda at: F.concat_ws(" ", F.slice(all_, at, window)))
+        words_of(F.concat_ws(" ", "before", "suffix")),
+        lambda words: F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, window))),
     )
     windows = keep(leaves).select(
         *_LEAF, F.col("first_doc").alias("doc"), F.posexplode(each_window).alias("at", "words")

@@ -31,7 +31,7 @@ class Subtree:
         self._parting_depths = (in_order[1:] != in_order[:-1]).argmax(axis=1)
 
     def nodes_at(self, depth: int) -> np.ndarray:
-        """For each leaf, a number for its highest ancestor that is at least ``depth`` words deep."""
+        """For each leaf, a number for its highest ancestor at least ``depth`` words deep."""
         nodes = np.zeros(len(self._leaves), np.int64)
         nodes[self._leaves[1:]] = np.cumsum(self._parting_depths < depth)
         return nodes

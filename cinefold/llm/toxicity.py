@@ -30,7 +30,7 @@ _EXAMPLES_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon, trees over ``FEATURES``, and the map from their output to a probability."""
+    """A learned lexicon, trees over ``FEATURES``, and a map from their output to a probability."""
 
     lexicon: Lexicon
     trees: GBTClassificationModel

@@ -51,7 +51,7 @@ FEATURES = (
 _CLEAN_PER_TOXIC = 9
 _IMAGINED_CLEAN = 4
 
-# "Abuse" is a word of a seed lexicon or of this learned one, which three toxic documents suffice for.
+# "Abuse" is a word of a seed lexicon or of this learned one, which takes three toxic documents.
 _ABUSE_TIER = 2
 
 _PEAK_WORDS = 100
@@ -98,7 +98,7 @@ class Lexicon:
 
 
 def toxicity_features(text: Column | str, lexicon: Lexicon, label: Column | None = None) -> Column:
-    """The ``FEATURES`` of a text. ``label`` is given only for texts that ``lexicon`` learned from."""
+    """The ``FEATURES`` of a text. ``label`` is only for texts that ``lexicon`` learned from."""
     view = F.lit(_UNSEEN) if label is None else label.cast("int")
     return text_function(partial(_features, lexicon=lexicon), "array<double>")(text, view)
 

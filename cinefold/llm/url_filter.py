@@ -61,7 +61,8 @@ class UrlModel:
         empty = labelled.sparkSession.range(0, 1, numPartitions=1).select(F.lit(""), F.lit(0.0))
         rows = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
         grams = _hashed_grams(host_of("url"), path_of("url"))
-        hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
+        hashing = HashingTF(inputCol="grams", outputCol="features")
+        hashing.setParams(numFeatures=buckets, binary=True)
         regression = LogisticRegression(
             regParam=_REGULARISATION, maxIter=_ITERATIONS, standardization=False
         ).fit(hashing.transform(rows.union(empty).distinct().withColumn("grams", grams)))
@@ -108,7 +109,8 @@ def judge_urls(
     learned = F.when(F.col("block_probability") >= threshold, BLOCK).otherwise(ALLOW)
     return (
         pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-        .withColumns({"rule": decisive[0], "block_probability": model.block_probability(host, path)})
+        .withColumn("rule", decisive[0])
+        .withColumn("block_probability", model.block_probability(host, path))
         .withColumn("verdict", F.coalesce(decisive[1], learned))
     )
 

@@ -29,16 +29,17 @@ _BLOCKED_SITES = """
 """
 
 _ALLOWED_SITES = """
-    city-library daily-news weather open-science university encyclopedia history-museum compiler-docs
-    gardening-forum recipes health-service parliament mountain-walks the-herald mathematics
-    train-times theatre school-lessons law-reports poetry-archive home-repair statistics-office
-    bird-watching dictionary astronomy chess-club orchestra software-notes travel-guide football
-    research-papers northern-post language-course river-trust art-gallery family-kitchen
-    national-parks book-reviews engineering town-council medical-journal film-archive photography
-    questions radio climate-data economics philosophy consumer-advice teachers maps open-textbooks
-    heritage nature-notes zeitung journal cocina atlas standards almanac letters winter-sports
-    online-library railway-network roads-authority discussion bibliothek stadtwerke wissenschaft
-    mairie patrimoine ayuntamiento noticias lumora vexel orbiq tandor kivu nexa quillon brisa
+    city-library daily-news weather open-science university encyclopedia history-museum
+    compiler-docs gardening-forum recipes health-service parliament mountain-walks the-herald
+    mathematics train-times theatre school-lessons law-reports poetry-archive home-repair
+    statistics-office bird-watching dictionary astronomy chess-club orchestra software-notes
+    travel-guide football research-papers northern-post language-course river-trust art-gallery
+    family-kitchen national-parks book-reviews engineering town-council medical-journal film-archive
+    photography questions radio climate-data economics philosophy consumer-advice teachers maps
+    open-textbooks heritage nature-notes zeitung journal cocina atlas standards almanac letters
+    winter-sports online-library railway-network roads-authority discussion bibliothek stadtwerke
+    wissenschaft mairie patrimoine ayuntamiento noticias lumora vexel orbiq tandor kivu nexa quillon
+    brisa
 """
 
 _SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")

@@ -11,7 +11,7 @@ _CANDIDATES = 4
 
 
 class Split(NamedTuple):
-    """Points within ``radius`` of ``vantage`` lie ``inside``. A branch is a split or a leaf number."""
+    """Points within ``radius`` of ``vantage`` lie ``inside``. A leaf is given by its number."""
 
     vantage: np.int64
     radius: int

@@ -22,7 +22,11 @@ class InvertedIndex:
     """
 
     def __init__(
-        self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, block_size: int = BLOCK_SIZE
+        self,
+        terms: np.ndarray,
+        items: np.ndarray,
+        impacts: np.ndarray,
+        block_size: int = BLOCK_SIZE,
     ):
         self._terms, lists = np.unique(terms, return_inverse=True)
         self._end = int(items.max(initial=0)) + 1
@@ -53,7 +57,7 @@ class InvertedIndex:
     def search(
         self, queries: np.ndarray, lists: np.ndarray, threshold: int
     ) -> Iterator[tuple[int, int, int]]:
-        """Every ``(query, item, score)`` whose impacts add up to the positive ``threshold`` or more.
+        """Every ``(query, item, score)`` whose summed impacts reach the positive ``threshold``.
 
         Query ``queries[i]`` has the term of list ``lists[i]``; repeats count once. Each query has a
         cursor per term, and in one turn of the loop every query takes one step of the algorithm.

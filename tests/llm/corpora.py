@@ -38,7 +38,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:
     """The rows, spread over three partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, fields)
     return spark.createDataFrame(table, schema).repartition(3)
 
 

@@ -49,7 +49,8 @@ def test_every_window_has_one_fingerprint_and_equal_windows_the_same(lists, gram
             assert 0 <= position - at <= slack
             assert choices.setdefault(tuple(flat[at : at + window]), choice) == choice
             starts.append(at)
-    assert starts == [at for a, b in itertools.pairwise(words.bounds) for at in range(a, b - window + 1)]
+    spans = itertools.pairwise(words.bounds)
+    assert starts == [at for a, b in spans for at in range(a, b - window + 1)]
 
 
 @thoroughly
@@ -65,7 +66,8 @@ def test_leaves_share_a_node_as_deep_as_their_common_words(lists, depth, backwar
 @given(st.sets(st.integers(-300, 300), min_size=1), st.integers(-300, 300), st.integers(0, 3))
 def test_a_query_comes_to_the_leaf_of_every_near_point(points, query, reach):
     root, leaves = grow(np.array(list(points)), leaf_size=2)
-    visited = {point for leaf, _ in descend(root, np.array([query]), reach) for point in leaves[leaf]}
+    reached = descend(root, np.array([query]), reach)
+    visited = {point for leaf, _ in reached for point in leaves[leaf]}
     assert sorted(np.concatenate(leaves)) == sorted(points)
     assert visited >= {each for each in points if ((each ^ query) % 2**64).bit_count() <= reach}
 
@@ -85,7 +87,8 @@ def test_the_triangle_bounds_prune_most_leaves():
     st.integers(1, 4),
 )
 def test_block_max_wand_finds_what_scoring_every_item_does(postings, asked, threshold, block_size):
-    columns = np.array([(*key, impact) for key, impact in postings.items()], np.int64).reshape(-1, 3)
+    rows = [(*key, impact) for key, impact in postings.items()]
+    columns = np.array(rows, np.int64).reshape(-1, 3)
     index = InvertedIndex(*columns.T, block_size)
     queries, terms = np.array(asked, np.int64).reshape(-1, 2).T
     known, lists = index.lists_of(terms)

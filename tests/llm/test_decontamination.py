@@ -58,7 +58,8 @@ def test_items_and_fragments_are_found_wherever_they_lie(strained, words_per_ind
     texts, expected = list(ODD_TEXTS), len(ODD_TEXTS) * [[]]
     for at in range(260):
         planted = items[at % len(items)]
-        words = prose(source, at, 60) + (planted[-13:] if at % 2 else planted) + prose(source, 9, 60)
+        part = planted[-13:] if at % 2 else planted
+        words = prose(source, at, 60) + part + prose(source, 9, 60)
         texts += [" ".join(words), " ".join(prose(source, 300, 60))]
         expected += [[at % len(items)], []]
     texts.append(" ".join(items[4] + prose(source, 250_000) + items[3]))

@@ -33,7 +33,7 @@ def clustered(dimensions, count):
 @pytest.mark.parametrize(
     ("dimensions", "count", "tile_values"), [(3, 400, 60), (64, 1_200, 2_000_000), (130, 300, 700)]
 )
-def test_clusters_match_brute_force_however_they_are_tiled(strained, dimensions, count, tile_values):
+def test_clusters_match_brute_force_however_tiled(strained, dimensions, count, tile_values):
     rows = clustered(dimensions, count)
     found = near_duplicate_vectors(frame(strained, rows, VECTORS), tile_values=tile_values)
     assert bag(found) == bag(brute_force(rows, 0.95))
@@ -57,9 +57,10 @@ def test_the_threshold_holds_in_double_precision(spark):
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(spark):
     unusable = 2 * [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = list(enumerate([*unusable, [1.0, 1.0, 0.0]], start=10))
-    parallel = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (None, [1.0, 1.0])]
+    parallel = [(1, [1e300, 1e300]), *2 * [(2, [1e-300, 1e-300])], (None, [1.0, 1.0])]
     rows = frame(spark, [*alone, *parallel, (None, [-1.0, 0.0])], VECTORS)
-    assert bag(near_duplicate_vectors(with_clashes(rows, "node", "digest", "label", "kept"))) == bag(
+    found = near_duplicate_vectors(with_clashes(rows, "node", "digest", "label", "kept"))
+    assert bag(found) == bag(
         [
             *((vec_id, 0, vec_id, True) for vec_id, _ in alone),
             *((vec_id, 3, 1, vec_id == 1) for vec_id, _ in parallel),

@@ -6,7 +6,15 @@ from cinefold.llm.license_templates import Template
 from cinefold.llm.licenses import scan_licenses
 from cinefold.llm.queries import license_report
 from cinefold.llm.template_automaton import TemplateAutomaton
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, bag, frame, plan_of, supplied_rows, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    bag,
+    frame,
+    plan_of,
+    supplied_rows,
+    with_clashes,
+)
 
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -19,8 +27,8 @@ BSD = """ * Redistribution and use in source and binary forms, with or without m
  *   conditions and the following disclaimer in the documentation and/or other materials
  *   provided with the distribution. {}
  * THIS SOFTWARE IS PROVIDED BY ACME WIDGETS AND FRIENDS "AS IS" AND ANY EXPRESS WARRANTIES"""
-THIRD_CLAUSE = """Neither the name of Acme Widgets, Inc. nor the names of its contributors may be used
-    to endorse or promote products derived from this software without specific prior written
+THIRD_CLAUSE = """Neither the name of Acme Widgets, Inc. nor the names of its contributors may be
+    used to endorse or promote products derived from this software without specific prior written
     permission."""
 
 
@@ -38,7 +46,8 @@ def mentions(doc_id, text):
         if words[at : at + len(name.split())] == name.split()
     ]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def test_optional_and_replaceable_regions(spark):
@@ -90,7 +99,8 @@ def test_the_built_in_templates_need_their_mandatory_wording(spark):
 
 
 def test_mentions_match_brute_force(spark, supplied, tmp_path):
-    made_up = ["mit", "license", "MIT_license mit-LICENSE general public license apache", *ODD_TEXTS]
+    three_names = "MIT_license mit-LICENSE general public license apache"
+    made_up = ["mit", "license", three_names, *ODD_TEXTS]
     docs = [*supplied_rows(supplied, "documents", "doc_id", "text"), *enumerate(made_up, -99)]
     frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     report = license_report(spark, str(tmp_path))

@@ -15,7 +15,11 @@ from cinefold.llm.queries import TOKENIZER_NAME, packing_plan
 from cinefold.llm.tokens import token_pieces
 from tests.llm.corpora import ODD_TEXTS, bag, frame, prose, supplied_rows, with_clashes
 
-TEXTS = [*ODD_TEXTS, "It's <|endoftext|>, not <|ENDOFTEXT|>: ΟΔΟΣ \u0301 42", *map(" a".__mul__, range(6, 10))]
+TEXTS = [
+    *ODD_TEXTS,
+    "It's <|endoftext|>, not <|ENDOFTEXT|>: ΟΔΟΣ \N{COMBINING ACUTE ACCENT} 42",
+    *(" a" * count for count in range(6, 10)),
+]
 
 
 def tokenizer_file(name=TOKENIZER_NAME):
@@ -58,7 +62,8 @@ def pack(session, lengths, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
     docs = [*enumerate(TEXTS), (None, "no id"), (1, "same id"), (1, "same id")]
-    found = token_pieces(with_clashes(frame(spark, docs), "ids", "piece"), tokenizer_file(name), 8, 0)
+    rows = with_clashes(frame(spark, docs), "ids", "piece")
+    found = token_pieces(rows, tokenizer_file(name), max_length=8, end_id=0)
     assert bag(found) == bag(brute_force_pieces(docs, 8, name))
 
 
@@ -93,7 +98,7 @@ def test_about_as_few_sequences_as_sequential_best_fit(strained, draw):
 def test_the_supplied_documents_are_packed_whole_and_tightly(spark, supplied):
     pieces = list(brute_force_pieces(supplied_rows(supplied, "documents", "doc_id", "text"), 2048))
     rows = packing_plan(spark, supplied).collect()
-    assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
+    assert bag(row[:5] for row in rows) == bag((*head, zlib.crc32(ids)) for *head, ids in pieces)
     fewest = sum(row.length for row in rows) / 2048
     assert len(checked_sequences(rows, 2048)) <= 1.005 * fewest + 1
 

@@ -88,7 +88,8 @@ def test_the_supplied_pages_are_judged_in_one_pass_without_python(spark, supplie
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark, model):
-    pages = with_clashes(frame(spark, 2 * [(None, "http://casino.example")], PAGES), "host", "grams")
+    repeated = frame(spark, 2 * [(None, "http://casino.example")], PAGES)
+    pages = with_clashes(repeated, "host", "grams")
     found = judge_urls(pages, model).select("page_id", "host", "grams", "verdict")
     assert bag(found) == bag(2 * [(None, "casino.example", "grams", "block")])
     assert judge(spark, model, []) == []
