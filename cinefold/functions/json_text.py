@@ -1,4 +1,9 @@
-"""Writing documents as JSON, and reading JSON that may be anything."""
+"""Writing documents as JSON, and reading JSON that may be anything.
+
+Untrusted JSON is read one level at a time. A *value* is text: a JSON string is a mark followed by
+its content, and anything else is its own JSON, in which strings carry the same mark. So types
+stay apart without variants, which have a size limit and refuse an object that repeats a key.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_UNLIMITED = str(2**31 - 1)
+from cinefold.functions.arrays import let
+
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+_STRICT = {**_NO_LIMITS, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A space after every quote marks each string, and is mere white space where the quote closes one.
+_MARK = " "
+_QUOTE, _MARKED_QUOTE = '"', '"' + _MARK
+
+# A quote escaped by its number, which is respelt so that it gets its space like any other.
+_NUMBERED_QUOTE = r"\u0022"
+_AS_AN_ESCAPE = rf"(?<!\\)((?:\\\\)*+)\{_NUMBERED_QUOTE}"
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -21,48 +37,73 @@ def json_member(field: Column | str) -> Column:
 
 def parse_document(text: Column | str, schema: StructType) -> Column:
     """The struct that ``json_object`` wrote as ``text``."""
-    return F.from_json(text, schema.simpleString(), {"maxStringLen": _UNLIMITED})
+    return F.from_json(text, schema.simpleString(), _NO_LIMITS)
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant, or null unless all of it is one well-formed JSON object.
+    """The members of ``text``, or null unless all of it is one well-formed JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second is the text's own hash, which is only found there if nothing
-    stands in between. An object that repeats a key is refused, as search engines refuse it.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
+    two elements, and is whole only if the second, whose unmarked key it cannot imitate, is found
+    right after it. Documents, strings and lists may have any length; the parser gives up only on
+    a key of over 50,000 characters and on nesting about 1,000 levels deep.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    respelt = F.regexp_replace(text, _AS_AN_ESCAPE, r'$1\\"')
+    plainly_quoted = F.when(text.contains(_NUMBERED_QUOTE), respelt).otherwise(text)
+    marked = F.replace(plainly_quoted, F.lit(_QUOTE), F.lit(_MARKED_QUOTE))
+    sealed = F.from_json(
+        F.concat(F.lit('{"pair":['), marked, F.lit(',{"seal":1}]}')),
+        "pair array<map<string, string>>, damaged string",
+        {**_STRICT, "columnNameOfCorruptRecord": "damaged"},
+    )
+
+    def unsealed(parsed: Column) -> Column:
+        intact = parsed["damaged"].isNull() & F.map_contains_key(F.get(parsed["pair"], 1), "seal")
+        return F.when(intact, F.get(parsed["pair"], 0))
 
-    def unsealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    return let(sealed, unsealed)
 
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(sealed), unsealed)[0])
 
+def member(members: Column, name: str) -> Column:
+    """The value of a member, or of the last one if its key is repeated. Null means absent."""
+    from_the_end = F.array_position(F.reverse(F.map_keys(members)), _MARK + name).cast("int")
+    value = F.element_at(F.map_values(members), -from_the_end)
+    return F.when(from_the_end > 0, F.coalesce(value, F.lit("null")))
 
-def member(value: Column, name: str) -> Column:
-    """A member of a variant object. SQL null means absent, and differs from JSON ``null``."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+
+def member_names(members: Column) -> Column:
+    return F.transform(F.map_keys(members), as_string)
 
 
 def is_void(value: Column) -> Column:
-    """Whether a variant is absent or JSON ``null``."""
-    return value.isNull() | F.is_variant_null(value)
+    """Whether a value is absent or JSON ``null``."""
+    return value.isNull() | (value == "null")
 
 
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other type."""
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, F.try_variant_get(value, "$", "string"))
+    content = F.substr(value, F.lit(len(_MARK) + 1))
+    return F.when(value.startswith(_MARK), F.replace(content, F.lit(_MARKED_QUOTE), F.lit(_QUOTE)))
 
 
 def as_number(value: Column) -> Column:
     """The value of a JSON number; null for any other type."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+    # The parser passes a number beyond the range of doubles on as a quoted infinity.
+    return F.when(~value.startswith(_MARK), F.btrim(value, F.lit(_QUOTE)).try_cast("double"))
 
 
 def as_array(value: Column) -> Column:
-    """The elements of a JSON array, as variants; null for any other type."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The values in a JSON array, with null for ``null``; null for any other type."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
+
+
+def as_object(value: Column) -> Column:
+    """The members of a JSON object; null for any other type."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string, string>", _STRICT))
+
+
+def as_objects(value: Column) -> Column:
+    """``as_object`` of each value in a JSON array. One parse does it if all are objects."""
+    all_at_once = F.from_json(value, "array<map<string, string>>", _STRICT)
+    one_by_one = F.transform(as_array(value), as_object)
+    return F.when(value.startswith("["), F.coalesce(all_at_once, one_by_one))

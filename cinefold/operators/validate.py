@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cinefold.functions.arrays import names_where
-from cinefold.functions.json_text import as_array, as_number, as_string, is_void, member
+from cinefold.functions.json_text import as_array, as_number, as_objects, as_string, is_void, member
 
 
 def validate(documents: DataFrame, schema: StructType) -> DataFrame:
@@ -57,9 +57,15 @@ def _member_fits(parent: Column, field: StructField) -> Column:
 
 
 def _fits(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return reduce(operator.and_, [_member_fits(value, field) for field in kind])
-    if isinstance(kind, ArrayType):
-        all_fit = F.forall(as_array(value), lambda element: _fits(element, kind.elementType))
-        return F.coalesce(all_fit, F.lit(False))
-    return (as_string(value) if isinstance(kind, StringType) else as_number(value)).isNotNull()
+    if not isinstance(kind, ArrayType):
+        return (as_string(value) if isinstance(kind, StringType) else as_number(value)).isNotNull()
+    element = kind.elementType
+    if isinstance(element, StructType):
+        all_fit = F.forall(as_objects(value), lambda members: _record_fits(members, element))
+    else:
+        all_fit = F.forall(as_array(value), lambda each: _fits(each, element))
+    return F.coalesce(all_fit, F.lit(False))
+
+
+def _record_fits(members: Column, record: StructType) -> Column:
+    return reduce(operator.and_, [_member_fits(members, field) for field in record])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cinefold.folders import fresh_folder, materialize
 from cinefold.functions.arrays import names_where, no_names
 from cinefold.functions.json_text import (
-    as_array,
     as_number,
+    as_objects,
     as_string,
     is_void,
     member,
@@ -209,7 +209,7 @@ def nested_entries(stored: DataFrame) -> DataFrame:
     in_movie, document, element = in_index_of(FILM), F.col("document"), F.col("element")
 
     def lists(*names: str) -> Column:
-        elements = [as_array(member(document, name)) for name in names]
+        elements = [as_objects(member(document, name)) for name in names]
         return F.map_from_arrays(F.lit(list(names)), F.array(*elements))
 
     own_lists = F.when(in_movie, lists("actors", "writers")).otherwise(lists("films"))

@@ -1,10 +1,21 @@
+import json
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cinefold.functions.arrays import distinct_ascending, last_element
-from cinefold.functions.json_text import as_array, as_number, as_string, json_member, parse_object
+from cinefold.functions.json_text import (
+    as_array,
+    as_number,
+    as_object,
+    as_objects,
+    as_string,
+    is_void,
+    json_member,
+    member,
+    parse_object,
+)
 from cinefold.functions.pairs import cut_at_comma, pack_pair, unpack_pair
 from cinefold.functions.text import match_name, plain_spelling, words
 from cinefold.functions.times import (
@@ -75,14 +86,49 @@ def test_slots_tumble_on_both_sides_of_the_epoch(value):
 @pytest.mark.parametrize(
     "damaged",
     [None, "", "null", "[]", '"{}"', '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},2]', '{"a":1}]']
-    + ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":"\t"}', '{"a":1,"a":2}'],
+    + ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":"\t"}', '{"a":"b}', '{"a":[1,]}', "{},{}"]
+    + ['{"a":{"b":"\\x"}}', '{"a":01}', '{},{"seal":1}]}', '{}],"pair":[{}', '{"a":[1}', "7"],
 )
 def test_only_one_whole_object_parses(value, damaged):
     assert value(parse_object(text(damaged))) is None
 
 
 def test_white_space_may_surround_an_object(value):
-    assert value(parse_object(text(' \n{"a": "\\u042f"}\r\n'))).toPython() == {"a": "Я"}
+    assert value(as_string(member(parse_object(text(' \n{"a": "\\u042f"}\r\n')), "a"))) == "Я"
+
+
+def test_the_last_of_a_repeated_key_counts_at_any_depth(value):
+    document = parse_object(text('{"a":1,"a":{"b":"x","\\u0062":"\\"y\\\\"}}'))
+    assert value(as_string(member(as_object(member(document, "a")), "b"))) == '"y\\'
+
+
+@pytest.mark.parametrize(
+    ("json_value", "ids"),
+    [
+        ('[{"id":"a"},null,{"id":"b"}]', ["a", None, "b"]),
+        ('[{"id":"a"},"",7,[{"id":"x"}],{"id":"b"}]', ["a", None, None, None, "b"]),
+        ('{"id":"a"}', None),
+        ('"[]"', None),
+    ],
+)
+def test_only_the_objects_of_an_array_have_members(value, json_value, ids):
+    objects = as_objects(member(parse_object(text(f'{{"a":{json_value}}}')), "a"))
+    assert value(F.transform(objects, lambda each: as_string(member(each, "id")))) == ids
+
+
+@pytest.mark.parametrize(
+    "literal", [r'" \" \"\" "', r'"\u0022 \u0022\u0022"', r'"\\u0022 \\\u0022 \u0022 \\"', '""']
+)
+def test_quotes_and_spaces_come_back_as_they_were_at_any_depth(value, literal):
+    document = parse_object(text(f'{{"a":{literal},"b":[{literal}]}}'))
+    found = F.array(member(document, "a"), as_array(member(document, "b"))[0])
+    assert value(F.transform(found, as_string)) == 2 * [json.loads(literal)]
+
+
+def test_absent_null_and_the_string_null_differ(value):
+    values = [member(parse_object(text('{"b":null,"c":"null"}')), name) for name in "abc"]
+    assert value(F.array(*map(F.isnull, values))) == [True, False, False]
+    assert value(F.array(*map(is_void, values))) == [True, True, False]
 
 
 @pytest.mark.parametrize(
@@ -93,13 +139,15 @@ def test_white_space_may_surround_an_object(value):
         ("7", None, 7.0, None),
         ("7.15", None, 7.15, None),
         ("1e2", None, 100.0, None),
+        ("-1e999", None, float("-inf"), None),
+        pytest.param("1." + "0" * 2_000, None, 1.0, None, id="a long number"),
         ("[1,null]", None, None, 2),
         ("true", None, None, None),
         ("null", None, None, None),
     ],
 )
 def test_json_types_are_not_converted(value, json_value, string, number, length):
-    parsed = F.parse_json(text(json_value))
+    parsed = member(parse_object(text(f'{{"a": {json_value} }}')), "a")
     views = F.struct(as_string(parsed), as_number(parsed), F.array_size(as_array(parsed)))
     assert tuple(value(views)) == (string, number, length)
 
