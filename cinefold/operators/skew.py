@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.keyed import top_per_key
 from cinefold.operators.sizing import HOT_KEY_ROWS, is_small, threshold
 
-# Together these bound what reaches the application, and the copies that salting adds to a join.
+# Together these bound what reaches the application, and the copies that salting adds to a join. A
+# value beyond the hottest of its key holds under a five-hundredth of the rows.
 _MAX_HOT_KEYS = 500
 _SALTS = 1024
 
@@ -38,20 +40,24 @@ def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]
         return [NO_HOT_KEYS] * len(keys)
     hot_rows = threshold(rows, HOT_KEY_ROWS)
     hashes = F.array(*[F.xxhash64(*_columns(key)) for key in keys])
-    found = (
+    frequent = (
         rows.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
         .select(F.posexplode(hashes).alias("which", "key_hash"))
         .groupBy("which", "key_hash")
         .count()
         .where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
     )
+    found = top_per_key(frequent, ["which"], [F.desc("count")], _MAX_HOT_KEYS).collect()
     return [frozenset(row.key_hash for row in found if row.which == at) for at in range(len(keys))]
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, on: Key, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Key,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a frame with few rows per key. ``how`` is inner or one of the left joins.
 
@@ -59,7 +65,7 @@ def lookup(
     """
     if hot is None:
         hot = find_hot_keys(rows, on)
-    rows, per_key, salt = salted(rows, per_key, on, hot)
+    rows, per_key, salt = salted(rows, per_key, on, hot, salt_by=salt_by)
     return rows.join(per_key, [*_columns(on), *salt], how).drop(*salt)
 
 
@@ -74,18 +80,25 @@ def join_many_to_many(
 
 
 def salted(
-    spread: DataFrame, copied: DataFrame, on: Key, hot: HotKeys, name: str = "salt"
+    spread: DataFrame,
+    copied: DataFrame,
+    on: Key,
+    hot: HotKeys,
+    name: str = "salt",
+    salt_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a salt column, and its name; without hot keys, no such column.
 
     A hot row of ``spread`` is salted by the partition it is in. That separates even identical
-    rows, and unlike a random salt comes out the same when a lost task is run again. A hot row of
+    rows, and unlike a random salt comes out the same when a lost task is run again. The columns
+    ``salt_by`` spread it further, for a key whose rows lie in few partitions. A hot row of
     ``copied`` is repeated for every salt.
     """
     if not hot:
         return spread, copied, []
     salts = F.when(is_hot(on, hot), _SALTS).otherwise(1)
-    own_salt = F.spark_partition_id() % salts
+    within_partition = F.hash(*salt_by).cast("bigint") if salt_by else 0
+    own_salt = F.pmod(F.spark_partition_id() + within_partition, salts).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return spread.withColumn(name, own_salt), copied.withColumn(name, every_salt), [name]
 
