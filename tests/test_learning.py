@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cinefold.functions.text import words
+from cinefold.model import CREDIT, FILM
 from cinefold.plans.documents_sql import MOVIE_DOCUMENTS_SQL
 from cinefold.plans.learning import HELD_OUT_ENDINGS, predict_ratings, suggest_genres
-from cinefold.plans.related import related_movies, text_topics
+from cinefold.plans.related import related_lists, related_movies
 from cinefold.sources.catalogue import read_catalogue
-from tests.catalogues import awkward_tables, write_source
+from tests.catalogues import awkward_tables, frame_of, write_source
 from tests.comparing import assert_same_rows, query, records
 
 
@@ -95,31 +97,57 @@ def test_no_or_one_training_film(spark, tmp_path, label, genre, rating):
 
 def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
     movies = {movie["id"]: movie for movie in query(awkward, MOVIE_DOCUMENTS_SQL)}
-    topics = {
-        film: {topic} for film, topic in text_topics(read_catalogue(strained, awkward)).collect()
+    texts = read_catalogue(strained, awkward)[FILM].select("id", words("title", "description"))
+    links = {table: linked(awkward, table) for table in ("person", "genre")}
+    ties = {
+        film: dict.fromkeys(text, 0.5 * math.sqrt(10 / max(10, len(set(text)))))
+        | {(table, other): 1 for table in links for other in links[table][film]}
+        for film, text in texts.collect()
+        if film in movies
     }
-    facets = [linked(awkward, "person"), linked(awkward, "genre"), topics]
-    holders = [Counter(trait for film in movies for trait in facet[film]) for facet in facets]
-    ratings = ratings_of(awkward)
+    holders, ratings = Counter(trait for own in ties.values() for trait in own), ratings_of(awkward)
+    rarity = {trait: math.log(len(movies) / count) for trait, count in holders.items()}
 
     def best(film):
         candidates = []
         for other in movies.keys() - {film}:
-            rarities = [
-                max(math.log(len(movies) / counts[trait]) for trait in shared)
-                for facet, counts in zip(facets, holders)
-                if (shared := facet[film] & facet[other])
-            ]
-            if rarities:
-                candidates.append((-round(sum(rarities), 9), -ratings.get(other, -1), other))
+            worth = {
+                trait: rarity[trait] * ties[film][trait] * ties[other][trait]
+                for trait in ties[film].keys() & ties[other].keys()
+            }
+            close = sum(worth[trait] for trait in worth if holders[trait] <= 8)
+            if score := max([close, *worth.values()]):
+                candidates.append((-round(score, 9), -ratings.get(other, -1), other))
         return [
             (other, movies[other]["title"], -score) for score, _, other in sorted(candidates)[:3]
         ]
 
-    documents = records(related_movies(strained, awkward, k=3))
+    documents = records(related_movies(strained, awkward, k=3, close_movies=8))
     related = {
         document["id"]: [tuple(entry.values()) for entry in document.pop("related")]
         for document in documents
     }
     assert related == {film: best(film) for film in movies}
     assert_same_rows(documents, list(movies.values()))
+
+
+def test_related_movies_lead_to_a_held_out_person_more_often_than_the_best_rated(spark, supplied):
+    casts, ratings = linked(supplied, "person"), ratings_of(supplied)
+    careers = Counter(person for cast in casts.values() for person in cast)
+    ordinary = {film: [each for each in casts[film] if 1 < careers[each] < 50] for film in casts}
+    hidden = {film: min(cast) for film, cast in ordinary.items() if held_out(film) and cast}
+    catalogue = read_catalogue(spark, supplied)
+    unseen = frame_of(spark, list(hidden.items()), "film_work_id string, person_id string")
+    credits = catalogue[CREDIT].join(unseen, unseen.columns, "left_anti")
+    lists = related_lists(catalogue.replacing({CREDIT: credits}), k=10).collect()
+    related = {film: [each.id for each in films] for film, films in lists}
+    by_rating = sorted(ratings, key=ratings.get, reverse=True)
+
+    def hit_rate(suggest):
+        return statistics.mean(
+            any(hidden[film] in casts[other] for other in suggest(film))
+            for film in hidden.keys() & related.keys()
+        )
+
+    best_rated = hit_rate(lambda film: [other for other in by_rating[:11] if other != film][:10])
+    assert hit_rate(related.get) > best_rated + 0.5
