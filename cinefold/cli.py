@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from cinefold.jobs import JOBS
 from cinefold.plans.cycle import Sync
-from cinefold.plans.sync import catch_up_by_year
+from cinefold.plans.extracts import diff_extract_folders
 from cinefold.session import build_session
 from cinefold.settings import SyncSettings
 from cinefold.sources.database import Database, land_catalogue
@@ -53,7 +53,7 @@ def _serve(arguments: argparse.Namespace) -> None:
 
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Work off a long backlog in yearly slices, each committed on its own."""
-    catch_up_by_year(Sync(_session(), arguments.settings))
+    Sync(_session(), arguments.settings).catch_up_by_year()
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -63,8 +63,14 @@ def _extract(arguments: argparse.Namespace) -> None:
     land_catalogue(_session(), arguments.settings.source, arguments.landing)
 
 
+def _diff(arguments: argparse.Namespace) -> None:
+    """Derive change tables from two full extracts, deletes and link edits included."""
+    changes = diff_extract_folders(_session(), arguments.earlier, arguments.later, arguments.output)
+    changes.groupBy("source_table", "op").count().orderBy("source_table", "op").show()
+
+
 def _deliver(arguments: argparse.Namespace) -> None:
-    """Send the search engine what repair jobs and streams have changed in the index table."""
+    """Send the search engine the changes to the index table that it has not received yet."""
     if arguments.settings.sender is None:
         raise UsageError("deliver needs settings with a sender")
     sync = Sync(_session(), arguments.settings)
@@ -74,8 +80,8 @@ def _deliver(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     """Compact the index table while no sync runs, and list the folders no longer needed."""
     sync = Sync(_session(), arguments.settings)
-    sync.index.table.compact()
-    for table in (sync.index.table, sync.cursors.table):
+    sync.outbox.compact_index()
+    for table in (sync.index.table, sync.cursors.table, sync.outbox.table):
         for folder in table.superseded_folders():
             print(folder)
 
@@ -90,7 +96,8 @@ def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a source folder, and show its result or write it as Parquet."""
     job = JOBS[arguments.job]
     pace = Pace(arguments.files_per_batch, arguments.every)
-    given = {"work": arguments.work, "to": arguments.to, "pace": pace if pace != Pace() else None}
+    given = {name: getattr(arguments, name) for name in ("work", "to", "page_size")}
+    given["pace"] = pace if pace != Pace() else None
     options = {name: value for name, value in given.items() if value is not None}
     if unfit := options.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{arguments.job} takes no {' or '.join(sorted(unfit))} option")
@@ -116,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     command("serve", _serve).add_argument("--polls", type=int, help="stop after this many polls")
     command("catch-up", _catch_up)
     command("extract", _extract).add_argument("landing", help="the folder for the copies")
+    diff = command("diff", _diff, with_settings=False)
+    diff.add_argument("earlier", help="the folder of the earlier extract")
+    diff.add_argument("later", help="the folder of the later extract")
+    diff.add_argument("output", help="the folder for the change tables")
     command("deliver", _deliver).add_argument("--all", action="store_true", help="send everything")
     command("compact", _compact)
     command("jobs", _jobs, with_settings=False)
@@ -124,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help="the folder of input tables")
     run.add_argument("--work", help="the folder of the job's durable tables")
     run.add_argument("--output", help="a new folder for the result")
+    run.add_argument("--page-size", type=int, help="hold film lists in pages of this length")
     run.add_argument("--to", type=datetime.fromisoformat, help="the time to roll back to")
     run.add_argument("--every", type=_seconds, help="keep a stream running, at this many seconds")
     run.add_argument("--files-per-batch", type=int, help="the most files a stream takes at once")

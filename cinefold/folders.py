@@ -43,6 +43,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create the new, empty file ``path``."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give ``folder`` the unused path ``target`` on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{folder} cannot be moved to {target}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.model import DELETE, INSERT, RATING_SCALE, Entity, Table
@@ -28,6 +28,22 @@ def in_index_of(entity: Entity) -> Column:
     return F.col("_index") == entity.index
 
 
+def ids_in(keys: DataFrame, entity: Entity) -> DataFrame:
+    """The ``id`` of each ``(_index, _id)`` key that belongs to the index of ``entity``."""
+    return keys.where(in_index_of(entity)).select(F.col("_id").alias("id"))
+
+
+def page_key(entity: Entity) -> list[Column]:
+    """``_index`` and ``_id`` for rows with the ``id`` of a list's owner and a ``page`` number."""
+    page_id = F.concat_ws("/", "id", F.col("page").cast("string"))
+    return [F.lit(entity.page_index).alias("_index"), page_id.alias("_id")]
+
+
+def owner_of_page() -> Column:
+    """The id of the owner, from the ``_id`` of a page."""
+    return F.regexp_replace("_id", r"/\d+\z", "")
+
+
 def is_insert() -> Column:
     return F.col("op") == INSERT
 

@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
         sync.sync_persons,
         sync.sync_genres,
         sync.sync_cycle,
+        sync.sync_single_edit,
         sync.backfill_indexes,
         sync.backfill_paged_indexes,
         sync.sliced_catch_up,
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
         capture.film_history,
         capture.missed_changes,
         deltas.minimal_index_delta,
+        deltas.sync_paged_indexes,
         deltas.movie_partial_updates,
         deltas.sync_drift_audit,
         repair.reindex_listed_ids,

@@ -19,7 +19,7 @@ DOCUMENT_KEY = ["_index", "_id"]
 # Captured writes and logged index actions take effect in these orders, however they arrive.
 CHANGE_ORDER = ["committed_at", "change_id"]
 ACTION_ORDER = ["sent_at", "action_id"]
-INSERT, DELETE = "insert", "delete"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
 def _required(name: str) -> StructField:
@@ -90,6 +90,11 @@ class Entity(Table):
     index: str
     document: StructType
 
+    @property
+    def page_index(self) -> str:
+        """The index that holds the documents' film lists where these are paged."""
+        return f"{self.name}_pages"
+
 
 @dataclass(frozen=True, eq=False)
 class Link(Table):
@@ -139,6 +144,7 @@ TAG = Link(
 )
 
 ENTITIES = (FILM, PERSON, GENRE)
+PAGED = (PERSON, GENRE)
 LINKS = (CREDIT, TAG)
 TABLES = (*ENTITIES, *LINKS)
 INDEXES = [entity.index for entity in ENTITIES]

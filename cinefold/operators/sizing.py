@@ -24,6 +24,22 @@ def is_small(rows: DataFrame) -> bool:
     return max(sizes) < threshold(rows, SMALL_TABLE_BYTES)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by the size it knows for ``rows``, will broadcast them in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def few_ids_by(rows: DataFrame, group: str, column: str) -> dict[str, list[str] | None]:
+    """``few_ids`` for each of the few values of ``group`` in a written table of distinct rows."""
+    most, counts = threshold(rows, MAX_LISTED_IDS), rows.groupBy(group).count().collect()
+    listed = {name: [] if count <= most else None for name, count in counts}
+    short = rows.where(F.col(group).isin([name for name, count in counts if count <= most]))
+    for name, value in sorted(short.select(group, column).collect()):
+        listed[name].append(value)
+    return listed
+
+
 def few_ids(rows: DataFrame, column: str) -> list[str] | None:
     """The ids in ``column`` if they are few enough to list in a filter, and otherwise None."""
     most = threshold(rows, MAX_LISTED_IDS)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cinefold.folders import fresh_folder
-from cinefold.functions.json_text import as_string, member, parse_document
+from cinefold.functions.json_text import as_string, member, member_names, parse_document
 from cinefold.functions.rows import in_index_of
 from cinefold.functions.text import words
-from cinefold.model import ACTOR, CREDIT, FILM, MOVIE_DOCUMENT, TAG, WRITER
+from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, MOVIE_DOCUMENT, TAG, WRITER, Entity
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
 from cinefold.operators.validate import json_errors
 from cinefold.plans.cycle import Sync
-from cinefold.plans.documents import film_directors, named_credits, named_links
+from cinefold.plans.documents import film_directors, named_credits, named_links, typed_documents
 from cinefold.plans.rejects import valid_rows
 from cinefold.plans.stored import parsed
 from cinefold.settings import SyncSettings
+from cinefold.sinks.mappings import MAPPINGS, NESTED, mapped_fields
 from cinefold.sources.catalogue import Catalogue
 
 
@@ -29,17 +33,20 @@ def index_acceptance_checks(spark: SparkSession, source: str, work: str | None =
     return acceptance_report(sync.index.documents(), sync.open_catalogue())
 
 
-def acceptance_report(documents: DataFrame, catalogue: Catalogue) -> DataFrame:
+def acceptance_report(
+    documents: DataFrame, catalogue: Catalogue, mapping: Mapping = MAPPINGS[FILM.index]
+) -> DataFrame:
     """One row per check: how many cases it ``checked``, how many ``failed``, and an ``example``.
 
     A mapping check's cases are the documents. A search's cases are all the terms that occur in
-    the index or in the source, and a term fails unless both find exactly the same films.
+    the index or in the source, and a term fails unless both find exactly the same films. A search
+    within one person's record finds nothing unless ``mapping`` keeps the records nested.
     """
     movies = documents.where(in_index_of(FILM))
     cases = stack(
         [
-            _mapping_cases(movies).withColumn("kind", F.lit("mapping")),
-            _search_cases(movies, catalogue).withColumn("kind", F.lit("search")),
+            _mapping_cases(movies, mapping).withColumn("kind", F.lit("mapping")),
+            _search_cases(movies, catalogue, mapping).withColumn("kind", F.lit("search")),
         ]
     )
     return cases.groupBy("kind", "check_name").agg(
@@ -50,12 +57,37 @@ def acceptance_report(documents: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _mapping_cases(movies: DataFrame) -> DataFrame:
+def mapped_field_report(documents: DataFrame, mappings: Mapping[str, Mapping]) -> DataFrame:
+    """For each mapped field of the three indexes, how many values it got from how many documents.
+
+    A field that stays empty, or is filled far less than expected, shows a fault in the load.
+    """
+
+    def report(entity: Entity) -> DataFrame:
+        def row(field: str, mapped_type: str) -> Column:
+            is_list = isinstance(entity.document[field.split(".")[0]].dataType, ArrayType)
+            values = F.array_size(F.array_compact(field if is_list else F.array(field)))
+            return F.struct(
+                F.lit(entity.index).alias("_index"),
+                F.lit(field).alias("field"),
+                F.lit(mapped_type).alias("mapped_type"),
+                F.lit(mapped_type == NESTED).alias("nested"),
+                F.zeroifnull(F.sum(values)).alias("value_count"),
+                F.count_if(values > 0).alias("documents"),
+            )
+
+        rows = F.array(*(row(*field) for field in mapped_fields(mappings[entity.index]).items()))
+        return typed_documents(documents, entity).agg(rows.alias("rows")).select(F.inline("rows"))
+
+    return stack(map(report, ENTITIES))
+
+
+def _mapping_cases(movies: DataFrame, mapping: Mapping) -> DataFrame:
     document = F.col("document")
-    field_names = F.sort_array(F.json_object_keys("_source"))
+    field_names = F.sort_array(member_names(document))
     checks = {
         "is_json_object": document.isNotNull(),
-        "has_exactly_the_mapped_fields": field_names == F.lit(sorted(MOVIE_DOCUMENT.names)),
+        "has_exactly_the_mapped_fields": field_names == F.lit(sorted(mapping["properties"])),
         "fields_have_the_mapped_types": F.array_size(json_errors(document, MOVIE_DOCUMENT)) == 0,
         "id_field_is_the_key": as_string(member(document, "id")) == F.col("_id"),
     }
@@ -63,7 +95,7 @@ def _mapping_cases(movies: DataFrame) -> DataFrame:
     return parsed(movies).select(F.col("_id").alias("case"), outcomes)
 
 
-def _search_cases(movies: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _search_cases(movies: DataFrame, catalogue: Catalogue, mapping: Mapping) -> DataFrame:
     """Compare the films found per term by their number and a sum of their hashes.
 
     Sums are combined before the shuffle, so a term that finds most films costs no more than a
@@ -71,7 +103,7 @@ def _search_cases(movies: DataFrame, catalogue: Catalogue) -> DataFrame:
     """
     hits = stack(
         [
-            _hits_in_index(movies).withColumn("sign", F.lit(1)),
+            _hits_in_index(movies, mapping).withColumn("sign", F.lit(1)),
             _hits_in_source(catalogue).withColumn("sign", F.lit(-1)),
         ]
     )
@@ -80,7 +112,7 @@ def _search_cases(movies: DataFrame, catalogue: Catalogue) -> DataFrame:
     return hits.groupBy("check_name", F.col("term").alias("case")).agg(holds.alias("holds"))
 
 
-def _hits_in_index(movies: DataFrame) -> DataFrame:
+def _hits_in_index(movies: DataFrame, mapping: Mapping) -> DataFrame:
     fields = F.inline(F.array(parse_document("_source", MOVIE_DOCUMENT)))
     typed = movies.select("_id", fields).withColumn("id", F.col("_id"))
     searches = {
@@ -90,7 +122,8 @@ def _hits_in_index(movies: DataFrame) -> DataFrame:
     }
     for role in (ACTOR, WRITER):
         searches[f"{role}_name"] = F.col(f"{role}s_names")
-        searches[f"nested_{role}"] = F.zip_with(f"{role}s.id", f"{role}s.name", _nested)
+        if mapped_fields(mapping).get(f"{role}s") == NESTED:
+            searches[f"nested_{role}"] = F.zip_with(f"{role}s.id", f"{role}s.name", _nested)
     return _hits(typed, searches)
 
 

@@ -3,41 +3,62 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, exists
+from cinefold.folders import Keep, Scratch, exists
 from cinefold.functions.times import moment
 from cinefold.model import ENTITIES, FILM, Entity, relations
 from cinefold.operators.combine import stack
-from cinefold.plans.documents import build_actions
-from cinefold.plans.paging import build_paged_actions
-from cinefold.plans.polling import StampRange, affected_ids
+from cinefold.plans.actions import actions_of, rebuild
+from cinefold.plans.polling import Pending, StampRange, keys_by_year, keys_out_of_date
+from cinefold.retry import Result
 from cinefold.settings import SyncSettings
 from cinefold.sinks.cursor_table import Cursor, CursorTable, Subscription
-from cinefold.sinks.delivery import deliver
+from cinefold.sinks.delivery import SinkUnavailable
+from cinefold.sinks.generations import Generations, generation_folder
 from cinefold.sinks.index_store import IndexStore
-from cinefold.sources.catalogue import Catalogue, read_catalogue
+from cinefold.sinks.outbox import Outbox
+from cinefold.sources.catalogue import Catalogue, SourceUnavailable, read_catalogue
 from cinefold.sources.database import Database, is_database_error, read_database
-from cinefold.tables import KeyedTable, one_row
 
 logger = logging.getLogger(__name__)
 
 Cursors = dict[Subscription, Cursor]
 
 
+class Tally(NamedTuple):
+    """A cycle's valid and invalid documents of one index, and what the search engine said."""
+
+    written: int = 0
+    rejected: int = 0
+    accepted: int = 0
+    refused: int = 0
+
+
+def is_outage(error: Exception) -> bool:
+    """Whether ``error`` means that the source or the search engine is out of reach for now."""
+    return isinstance(error, SinkUnavailable) or _is_source_outage(error)
+
+
 class Sync:
-    """Keeps indexes current by polling ``updated_at``. All its state is in its two tables.
+    """Keeps indexes current by polling ``updated_at``. All its state is in its tables.
 
     Each index has its own cursor in each table it polls, so indexes can run at different times.
     A cursor is the greatest stamp that was read, never the clock. Polling cannot see deletes or
     edits to links alone, and a document that turns invalid keeps its older version.
 
-    ``open_catalogue``, called once per cycle, takes the place of reading ``settings.source``.
+    Every cycle writes to the generation of the indexes that is live then. Each generation has its
+    own cursors, so one that was built or rolled back to catches up from where it stands.
+
+    ``open_catalogue``, called once per attempt, takes the place of reading ``settings.source``.
     """
 
     def __init__(
@@ -50,141 +71,209 @@ class Sync:
             raise FileNotFoundError(f"The source folder {settings.source} does not exist.")
         self.spark = spark
         self.settings = settings
-        self.index = IndexStore(spark, settings.index)
-        self.cursors = CursorTable(spark, settings.state)
+        self.generations = Generations(spark, settings.index, settings.page_size)
+        self.outbox = Outbox(spark, settings)
         read = read_database if isinstance(settings.source, Database) else read_catalogue
         self.open_catalogue = open_catalogue or partial(read, spark, settings.source)
         self._polled = {
-            Subscription(target.index, source.name): source
+            Subscription(target.index, source.name): (target, source)
             for target in ENTITIES
             if target.index in settings.indexes
             for source in self._sources_of(target)
         }
 
+    @property
+    def index(self) -> IndexStore:
+        """The index and reject tables of the live generation."""
+        return self.generations.live_store()
+
+    @property
+    def cursors(self) -> CursorTable:
+        """The cursor table of the live generation."""
+        return self._cursor_table(self.generations.live())
+
     def last_cycle(self) -> int:
         """The number of the last committed cycle; 0 before the first."""
-        return self._last_cycle(self.cursors.load())
+        return self._last_cycle(self._saved(self.generations.live()))
 
-    def run_cycle(self, cycle: int | None = None, until: datetime | None = None) -> bool:
-        """Index what changed since the saved cursors, and tell whether anything did.
+    def run_cycle(self, cycle: int | None = None) -> dict[str, Tally]:
+        """Index what changed since the saved cursors. Returns a tally by index, or none if idle.
 
         ``cycle`` is stamped on what is written and defaults to the next number; a cycle that is
-        already committed is not run again. ``until`` leaves later stamps for another cycle.
+        already committed is not run again.
 
         Any failure is raised with the cursors unmoved, so the next call covers the same changes;
-        database errors are first retried with back-off.
+        outages are first retried with back-off.
         """
-        attempt = partial(self._attempt_cycle, cycle, until)
-        if isinstance(self.settings.source, Database):
-            return self.settings.source.retry.run(attempt, transient=is_database_error)
-        return attempt()
+        if cycle is not None and cycle <= self.last_cycle():
+            return {}
+        return self.poll(cycle or 1, skip_unchanged=False)
 
-    def deliver_index(self, everything: bool = False) -> int:
-        """Send the search engine what the index table gained or lost since the last such call.
+    def poll(self, at_least: int, skip_unchanged: bool) -> dict[str, Tally]:
+        """Like ``run_cycle``, under the first free number that is ``at_least`` the given one.
+
+        With a lookback, the newest rows lie in the overlap of every poll. ``skip_unchanged`` makes
+        a poll idle if they are all that it finds, and are as the last cycle saw them.
+        """
+        return self._retrying(partial(self._attempt_cycle, at_least, skip_unchanged))
+
+    def catch_up_by_year(self) -> None:
+        """Run one cycle per year that has pending stamps, oldest first; unstamped rows are in none.
 
-        This carries the work of repair jobs and streams, deletes included; a cycle delivers its
-        own documents. Returns the number of actions sent.
+        The stamps are copied, and the keys of all years found, in one pass. The cursors follow that
+        copy, so what is edited meanwhile is left for a later cycle.
         """
-        delivered = KeyedTable(self.spark, f"{self.settings.state}/delivered", "version bigint")
-        since = 0 if everything or delivered.is_new() else delivered.read().first().version
-        version = self.index.table.version()
-        if version == since:
-            return 0
-        sent = self._deliver(self.index.changes_after(since))
-        delivered.replace(one_row(self.spark, F.lit(version).alias("version")))
-        return sent
-
-    def advanced(
+        self._retrying(self._attempt_catch_up)
+
+    def skip_pending(self) -> DataFrame:
+        """Move the cursors past the pending changes without indexing them; return the cursors."""
+        generation = self.generations.live()
+        saved = self._saved(generation)
+        cursors = self._advanced(self.open_catalogue(), saved, self._last_cycle(saved) + 1)
+        return self._cursor_table(generation).save(saved | cursors)
+
+    def deliver_index(self, everything: bool = False) -> int:
+        """Send the search engine what it has not received yet; return the number of actions."""
+        return self.outbox.deliver(everything).sent
+
+    def _attempt_cycle(self, at_least: int, skip_unchanged: bool) -> dict[str, Tally]:
+        generation = self.generations.live()
+        saved, catalogue = self._saved(generation), self.open_catalogue()
+        # Measured before the documents are built: a row that changes meanwhile is read again.
+        cursors = self._advanced(catalogue, saved, max(at_least, self._last_cycle(saved) + 1))
+        pending = self._pending(cursors)
+        if not pending or (skip_unchanged and _nothing_new(saved, cursors)):
+            return {}
+        with Scratch(self.spark) as scratch:
+            actions = self._actions(catalogue, pending, scratch.keep)
+            return self._commit(generation, actions, saved, cursors)
+
+    def _attempt_catch_up(self) -> None:
+        generation, page_size = self.generations.live(), self.settings.page_size
+        saved, catalogue = self._saved(generation), self.open_catalogue()
+        with Scratch(self.spark) as scratch:
+            stamps = Catalogue(lambda of: scratch.keep(catalogue[of]["id", "updated_at"].dropna()))
+            if not (pending := self._pending(self._advanced(stamps, saved, 0))):
+                return
+            backlog = scratch.keep(keys_by_year(catalogue, stamps, pending))
+            for (year,) in sorted(backlog.select("year").distinct().collect()):
+                end, keys = datetime.max.replace(year=year), backlog.where(F.col("year") == year)
+                cursors = self._advanced(stamps, saved, self._last_cycle(saved) + 1, end)
+                with Scratch(self.spark) as own:
+                    actions = rebuild(catalogue, keys, own.keep, page_size, [*pending])
+                    self._commit(generation, actions, saved, cursors)
+                saved |= cursors
+
+    def _actions(self, catalogue: Catalogue, pending: Pending, keep: Keep) -> DataFrame:
+        """All documents of the indexes that have no cursor, and the outdated ones of the others."""
+        page_size, parts, partly = self.settings.page_size, [], {}
+        for target, ranges in pending.items():
+            if target in ranges and ranges[target].is_everything:
+                parts.append(actions_of(catalogue, target, keep, page_size))
+            else:
+                partly[target] = ranges
+        if partly:
+            keys = keys_out_of_date(catalogue, partly, keep)
+            parts.append(rebuild(catalogue, keys, keep, page_size, [*partly]))
+        return stack(parts)
+
+    def _commit(
+        self, generation: int, actions: DataFrame, saved: Cursors, cursors: Cursors
+    ) -> dict[str, Tally]:
+        index, cycle = self.generations.store(generation), self._last_cycle(cursors)
+        as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
+        version = index.table.version()
+        index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
+        counts = index.counts_after(version)
+        answers = self.outbox.deliver() if self.settings.sender else (Counter(), Counter())
+        self._cursor_table(generation).save(saved | cursors)
+
+        names = dict.fromkeys([*self.settings.indexes, *counts[0]])
+        tallies = {name: Tally(*(each[name] for each in (*counts, *answers))) for name in names}
+        for name, tally in tallies.items():
+            message = "Cycle %d, %s: %d written, %d rejected; %d accepted, %d refused."
+            logger.info(message, cycle, name, *tally)
+        return tallies
+
+    def _advanced(
         self, catalogue: Catalogue, saved: Cursors, cycle: int, until: datetime | None = None
     ) -> Cursors:
         """The cursors as they will stand once the pending changes are indexed."""
-        # Indexes that stand at the same place in a table share one scan of it.
-        scans: dict[tuple[Entity, datetime | None], list[Subscription]] = {}
-        for name, source in self._polled.items():
-            previous = saved.get(name, Cursor(self.settings.start_at.get(source.name))).high_water
-            scans.setdefault((source, previous), []).append(name)
-        totals = stack(
-            catalogue[source]
-            .where(self._pending(previous, until).holds())
-            .agg(F.lit(number).alias("scan"), F.count("*"), F.max("updated_at"))
-            for number, (source, previous) in enumerate(scans)
-        )
-        found = {scan: (changed, newest) for scan, changed, newest in totals.collect()}
-
+        found = self._measure(catalogue, saved, until, F.count("*"), F.max("updated_at"))
         cursors = {}
-        for number, ((_, previous), names) in enumerate(scans.items()):
-            changed, newest = found[number]
-            high_water = _newest([previous, newest])
-            cursors |= dict.fromkeys(names, Cursor(high_water, previous, changed, cycle))
+        for name, (changed, newest) in found.items():
+            previous = saved[name].high_water
+            cursors[name] = Cursor(_newest([previous, newest]), previous, changed, cycle)
+        if self.settings.lookback:
+            digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("*"))).alias("digest")
+            for name, (overlap,) in self._measure(catalogue, cursors, until, digest).items():
+                cursors[name] = replace(cursors[name], overlap=overlap)
         return cursors
 
-    def _attempt_cycle(self, cycle: int | None, until: datetime | None) -> bool:
-        saved = self.cursors.load()
-        last = self._last_cycle(saved)
-        cycle = last + 1 if cycle is None else cycle
-        if cycle <= last:
-            return False
-        catalogue = self.open_catalogue()
-        # Measured before the documents are built: a row that changes meanwhile is read again.
-        cursors = self.advanced(catalogue, saved, cycle, until)
-        if not any(cursor.changed for cursor in cursors.values()):
-            return False
-        with Scratch(self.spark) as scratch:
-            actions = stack(
-                self._build(_out_of_date(catalogue, target, pending, scratch), target, scratch)
-                for target in ENTITIES
-                if (pending := self._pending_for(target, cursors, until))
-            )
-            as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
-            written = self.index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
-        if self.settings.sender:
-            self._deliver(written)
-        self.cursors.save(saved | cursors)
-        counts = {"/".join(name): cursor.changed for name, cursor in cursors.items()}
-        logger.info("Cycle %d is committed. Changed rows: %s", cycle, counts)
-        return True
-
-    def _deliver(self, documents: DataFrame) -> int:
-        settings = self.settings
-        return deliver(documents, settings.sender, connections=settings.sender_connections)
-
-    def _build(self, catalogue: Catalogue, target: Entity, scratch: Scratch) -> DataFrame:
-        if target is FILM or self.settings.page_size is None:
-            return build_actions(catalogue, target)
-        return build_paged_actions(catalogue, target, self.settings.page_size, scratch.keep)
-
-    def _pending_for(
-        self, target: Entity, cursors: Cursors, until: datetime | None
-    ) -> dict[Entity, StampRange]:
-        """The stamps to read for ``target``, in each polled table that has changes."""
-        return {
-            self._polled[name]: self._pending(cursor.previous, until)
-            for name, cursor in cursors.items()
-            if name.target == target.index and cursor.changed
+    def _measure(
+        self, catalogue: Catalogue, cursors: Cursors, until: datetime | None, *aggregates: Column
+    ) -> dict[Subscription, tuple]:
+        """Aggregates of the rows that each subscription would read from these cursors."""
+        ranges = {
+            name: (source, self._after(cursors[name].high_water, until))
+            for name, (_, source) in self._polled.items()
         }
+        # Indexes that stand at the same place in a table share one scan of it.
+        scans = list(dict.fromkeys(ranges.values()))
+        totals = stack(
+            catalogue[source].where(stamps.holds()).agg(F.lit(number).alias("scan"), *aggregates)
+            for number, (source, stamps) in enumerate(scans)
+        )
+        found = {scans[row.scan]: row[1:] for row in totals.collect()}
+        return {name: found[scan] for name, scan in ranges.items()}
 
-    def _pending(self, cursor: datetime | None, until: datetime | None) -> StampRange:
+    def _pending(self, cursors: Cursors) -> Pending:
+        pending = {}
+        for name, (target, source) in self._polled.items():
+            if cursors[name].changed:
+                pending.setdefault(target, {})[source] = self._after(cursors[name].previous)
+        return pending
+
+    def _after(self, cursor: datetime | None, until: datetime | None = None) -> StampRange:
         return StampRange(cursor and cursor - self.settings.lookback, until)
 
+    def _saved(self, generation: int) -> Cursors:
+        """The saved cursors, and for the subscriptions that have none their starting places."""
+        saved = self._cursor_table(generation).load()
+        if self._polled.keys() <= saved.keys():
+            return saved
+        start = self.generations.built_up_to(generation) if generation else self.settings.start_at
+        return {name: Cursor(start.get(name.source)) for name in self._polled} | saved
+
+    def _cursor_table(self, generation: int) -> CursorTable:
+        return CursorTable(self.spark, generation_folder(self.settings.state, generation))
+
     def _sources_of(self, target: Entity) -> list[Entity]:
         if target is FILM or self.settings.cascade_titles:
             return [target, *(relation.other for relation in relations(target))]
         return [target]
 
-    def _last_cycle(self, saved: Cursors) -> int:
-        return max((saved[name].cycle for name in self._polled if name in saved), default=0)
+    def _last_cycle(self, cursors: Cursors) -> int:
+        return max(cursors[name].cycle for name in self._polled)
+
+    def _retrying(self, attempt: Callable[[], Result]) -> Result:
+        source = self.settings.source
+        retry = source.retry if isinstance(source, Database) else self.settings.retry
+        return retry.run(attempt, transient=_is_source_outage)
+
+
+def _is_source_outage(error: Exception) -> bool:
+    return isinstance(error, SourceUnavailable) or is_database_error(error)
 
 
 def _newest(stamps: Iterable[datetime | None]) -> datetime | None:
     return max(filter(None, stamps), default=None)
 
 
-def _out_of_date(
-    catalogue: Catalogue, target: Entity, pending: Mapping[Entity, StampRange], scratch: Scratch
-) -> Catalogue:
-    """The catalogue cut down to the documents of ``target`` that the pending stamps affect."""
-    if target in pending and pending[target].is_everything:
-        return catalogue
-    changed = {source: catalogue[source].where(pending[source].holds()) for source in pending}
-    # Written down, so that roots and links are cut to the same ids even while the source changes.
-    return catalogue.restricted_to(target, scratch.keep(affected_ids(catalogue, target, changed)))
+def _nothing_new(saved: Mapping[Subscription, Cursor], cursors: Cursors) -> bool:
+    """Whether every table's newest stamp, and the rows in its overlap, are those last indexed."""
+    return all(
+        cursor.overlap is not None
+        and (cursor.high_water, cursor.overlap) == (saved[name].high_water, saved[name].overlap)
+        for name, cursor in cursors.items()
+    )

@@ -3,6 +3,7 @@
 from cinefold.model import MOVIE_DOCUMENT
 from cinefold.plans.capture_sql import FINAL
 from cinefold.plans.documents_sql import documents, names_where
+from cinefold.plans.paging_sql import pages
 from cinefold.plans.sync_sql import cycles
 
 BOTH_STATES = f"{FINAL}, {documents()}, {documents('final_')}"
@@ -13,6 +14,15 @@ _CHANGED_MEMBERS = ", ".join(
     for name, differs in _DIFFERS.items()
 )
 
+SYNC_PAGED_INDEXES_SQL = f"""
+WITH {BOTH_STATES}, {pages(10)}, {pages(10, "final_")}
+SELECT _index, _id,
+    CASE WHEN a._source IS NULL THEN 'create' WHEN b._source IS NULL THEN 'delete'
+        WHEN a._source = b._source THEN 'keep' ELSE 'replace' END AS action,
+    b._source
+FROM paged a FULL JOIN final_paged b USING (_index, _id)
+"""
+
 MINIMAL_INDEX_DELTA_SQL = f"""
 WITH {BOTH_STATES}
 SELECT _index, _id,

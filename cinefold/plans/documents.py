@@ -83,23 +83,13 @@ def build_all_actions(catalogue: Catalogue) -> DataFrame:
 
 
 def build_actions_without_films(catalogue: Catalogue, entity: Entity) -> DataFrame:
-    """``build_actions`` for persons or genres with empty film lists, which fail no validation."""
-    return build_actions(catalogue.replacing({FILM: catalogue[FILM].where(F.lit(False))}), entity)
+    """``build_actions`` for persons or genres with empty film lists."""
+    return build_actions(without_films(catalogue), entity)
 
 
-def rebuild(
-    catalogue: Catalogue, keys: DataFrame, entities: Sequence[Entity] = ENTITIES
-) -> DataFrame:
-    """``build_actions`` for the rows that the written table of ``(_index, _id)`` keys names."""
-    return stack(
-        build_actions(catalogue.restricted_to(entity, ids_in(keys, entity)), entity)
-        for entity in entities
-    )
-
-
-def ids_in(keys: DataFrame, entity: Entity) -> DataFrame:
-    """The ``id`` of each ``(_index, _id)`` key that belongs to the index of ``entity``."""
-    return keys.where(in_index_of(entity)).select(F.col("_id").alias("id"))
+def without_films(catalogue: Catalogue) -> Catalogue:
+    """A catalogue whose persons and genres have empty film lists, which fail no validation."""
+    return catalogue.replacing({FILM: catalogue[FILM].where(F.lit(False))})
 
 
 def keys_without_row(catalogue: Catalogue, keys: DataFrame) -> DataFrame:

@@ -7,23 +7,27 @@ served in pages. Nothing here assembles a long list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Keep, materialize
 from cinefold.functions.arrays import no_names, or_empty
 from cinefold.functions.json_text import json_object
-from cinefold.functions.rows import document_key
+from cinefold.functions.rows import document_key, page_key
 from cinefold.model import DOCUMENT_KEY, LINKS, Entity, Link, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import OrderedGroups, sum_before
 from cinefold.operators.sizing import HOT_KEY_ROWS, threshold
 from cinefold.operators.skew import find_hot_keys, lookup
+from cinefold.operators.validate import is_valid
 from cinefold.plans.documents import (
-    build_actions_without_films,
+    build_documents,
     film_entry,
     film_list_entries,
     valid_documents,
+    without_films,
 )
 from cinefold.plans.rejects import valid_rows
 from cinefold.sources.catalogue import Catalogue, read_catalogue
@@ -57,22 +61,29 @@ def film_list_pages(
 
 
 def build_paged_actions(
-    catalogue: Catalogue, entity: Entity, page_size: int, keep: Keep
+    catalogue: Catalogue, entity: Entity, page_size: int, keep: Keep, carry: Sequence[str] = ()
 ) -> DataFrame:
     """``build_actions`` for persons or genres, with the film lists moved to an index of pages.
 
-    A document's own list is empty. Its pages go to ``<index>_films`` as ``<id>/<page>``. A list
-    that shrinks leaves its former last pages behind; ``total_films`` of page 1 says where it ends.
+    A document holds ``total_films`` in place of its list. Its pages, ``(id, page, films)``, go to
+    the entity's ``page_index`` as ``<id>/<page>``, and carry nothing. An ``IndexStore`` with a
+    ``page_size`` removes the pages that a shorter list no longer has.
     """
     (relation,) = relations(entity)
     pages = film_list_pages(catalogue, relation.link, page_size, keep)
-    page_actions = pages.withColumnRenamed("_id", "id").select(
-        F.lit(f"{entity.index}_films").alias("_index"),
-        F.concat_ws("/", "id", F.col("page").cast("string")).alias("_id"),
-        json_object("id", "page", "total_films", "films").alias("_source"),
-        no_names().alias("errors"),
+    pages = keep(pages.withColumnRenamed("_id", "id"))
+    page_text = json_object("id", "page", "films").alias("_source")
+
+    fields = [name if name != "films" else "total_films" for name in entity.document.names]
+    text = F.when(is_valid(), json_object(*fields)).alias("_source")
+    totals = pages.where(F.col("page") == 1).select("id", "total_films")
+    owners = build_documents(without_films(catalogue), entity).join(totals, "id", "left")
+    return stack(
+        [
+            owners.select(*document_key(entity), text, "errors", *carry),
+            pages.select(*page_key(entity), page_text, no_names().alias("errors")),
+        ]
     )
-    return stack([build_actions_without_films(catalogue, entity), page_actions])
 
 
 def _cut_from_lists(catalogue: Catalogue, link: Link, page_size: int) -> DataFrame:

@@ -2,14 +2,29 @@
 
 from cinefold.plans.documents_sql import documents
 
-PAGES = """
-lists AS (
-    SELECT 'persons' AS _index, id AS _id, films FROM persons WHERE errors = []
+
+def pages(size: int, state: str = "") -> str:
+    """``list_pages``, and ``paged``: all valid documents with their lists moved to pages."""
+    return f"""
+{state}lists AS (
+    SELECT 'persons' AS _index, id AS _id, films FROM {state}persons WHERE errors = []
+    UNION ALL
+    SELECT 'genres', id, films FROM {state}genres WHERE errors = []),
+{state}list_pages AS (
+    SELECT _index, _id, (skipped // {size} + 1)::INT AS page,
+        films[skipped + 1 : skipped + {size}] AS films, len(films) AS total_films
+    FROM (
+        SELECT *, unnest(range(0, greatest(len(films), 1), {size})) AS skipped FROM {state}lists)),
+{state}paged AS (
+    FROM {state}valid WHERE _index = 'movies'
     UNION ALL
-    SELECT 'genres', id, films FROM genres WHERE errors = []),
-list_pages AS (
-    SELECT _index, _id, (skipped // 100 + 1)::INT AS page,
-        films[skipped + 1 : skipped + 100] AS films, len(films) AS total_films
-    FROM (SELECT *, unnest(range(0, greatest(len(films), 1), 100)) AS skipped FROM lists))"""
+    SELECT _index, _id,
+        split_part(_source, ',"films":[', 1) || ',"total_films":' || len(films) || '}}'
+    FROM {state}valid JOIN {state}lists USING (_index, _id)
+    UNION ALL
+    SELECT _index[:-2] || '_pages', _id || '/' || page,
+        to_json(struct_pack(id := _id, page, films))::VARCHAR
+    FROM {state}list_pages)"""
+
 
-PAGED_FILM_LISTS_SQL = f"WITH {documents()}, {PAGES} SELECT * FROM list_pages"
+PAGED_FILM_LISTS_SQL = f"WITH {documents()}, {pages(100)} SELECT * FROM list_pages"

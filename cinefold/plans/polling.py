@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.functions.rows import is_from, table_name
+from cinefold.folders import Keep
+from cinefold.functions.rows import document_key, is_from, table_name
 from cinefold.functions.times import moment
 from cinefold.model import ENTITIES, FILM, GENRE, PERSON, Entity, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import with_position
+from cinefold.operators.sizing import is_small
+from cinefold.operators.skew import lookup
 from cinefold.sources.catalogue import Catalogue, read_catalogue
 from cinefold.sources.handover import read_sync_state
 
@@ -44,10 +48,7 @@ def affected_films(spark: SparkSession, source: str) -> DataFrame:
     """Plan a cycle without writing: the films it would rebuild, and by which route."""
     catalogue, changed = read_pending(spark, source)
     routes = {"direct": FILM, "via_person": PERSON, "via_genre": GENRE}
-    flags = [
-        F.bool_or(is_from(entity)).alias(route)
-        for route, entity in routes.items()
-    ]
+    flags = [F.bool_or(is_from(entity)).alias(route) for route, entity in routes.items()]
     flagged = reached(catalogue, FILM, changed).groupBy("id").agg(*flags)
     return flagged.join(catalogue[FILM], "id", "left_semi")
 
@@ -76,6 +77,10 @@ class StampRange:
         return condition
 
 
+# For each index that has work, the stamps to read in each polled table that has changes.
+Pending = Mapping[Entity, Mapping[Entity, StampRange]]
+
+
 def read_pending(spark: SparkSession, source: str) -> tuple[Catalogue, Changed]:
     """The snapshot in ``source`` and its rows that are newer than the handed-over cursors."""
     catalogue = read_catalogue(spark, source)
@@ -86,6 +91,12 @@ def read_pending(spark: SparkSession, source: str) -> tuple[Catalogue, Changed]:
     }
 
 
+def newest_stamps(catalogue: Catalogue) -> DataFrame:
+    """``(source_table, stamp)``: each polled table's greatest stamp, or null if it has none."""
+    newest = F.max("updated_at").alias("stamp")
+    return stack(catalogue[entity].agg(table_name(entity), newest) for entity in ENTITIES)
+
+
 def reached(catalogue: Catalogue, entity: Entity, changed: Changed) -> DataFrame:
     """Each way in which a changed row reaches a document of ``entity``: as its root, or by a link.
 
@@ -100,7 +111,7 @@ def reached(catalogue: Catalogue, entity: Entity, changed: Changed) -> DataFrame
     routes = [route(changed[entity], "id", entity, "id")] if entity in changed else []
     for link, own_column, other, other_column in relations(entity):
         if other in changed:
-            links = catalogue.links_of(link, other_column, changed[other])
+            links = catalogue.rows_with(link, other_column, changed[other])
             routes.append(route(links, own_column, other, other_column))
     return stack(routes).where(F.col("id").isNotNull())
 
@@ -110,6 +121,44 @@ def affected_ids(catalogue: Catalogue, entity: Entity, changed: Changed) -> Data
     return reached(catalogue, entity, changed).select("id").distinct()
 
 
+def keys_out_of_date(catalogue: Catalogue, pending: Pending, keep: Keep) -> DataFrame:
+    """The distinct ``(_index, _id)`` that the pending stamps reach, for all indexes at once.
+
+    They are written down, so that every table is cut to the same ids while the source changes.
+    """
+
+    @cache
+    def changed(source: Entity, stamps: StampRange) -> DataFrame:
+        ids = catalogue[source].where(stamps.holds()).select("id")
+        return ids if is_small(ids) else keep(ids)
+
+    def keys_of(target: Entity) -> DataFrame:
+        rows = {source: changed(source, stamps) for source, stamps in pending[target].items()}
+        return reached(catalogue, target, rows).select(document_key(target))
+
+    return keep(stack(map(keys_of, pending)).distinct())
+
+
+def keys_by_year(catalogue: Catalogue, stamps: Catalogue, pending: Pending) -> DataFrame:
+    """The distinct ``(_index, _id, year)`` that the pending rows of ``stamps`` reach."""
+
+    def years(target: Entity, source: Entity, id_column: str) -> DataFrame:
+        rows = stamps[source].where(pending[target][source].holds())
+        return rows.select(F.col("id").alias(id_column), F.year("updated_at").alias("year"))
+
+    routes = []
+    for target, sources in pending.items():
+        if target in sources:
+            routes.append(years(target, target, "id").select(*document_key(target), "year"))
+        for link, own_column, other, other_column in relations(target):
+            if other in sources:
+                edits = years(target, other, other_column)
+                hot = catalogue.skew_in(link, other_column, edits)
+                links = lookup(catalogue[link], edits, other_column, hot=hot, salt_by=[own_column])
+                routes.append(links.select(*document_key(target, own_column), "year"))
+    return stack(routes).dropna().distinct()
+
+
 def _films_via(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     catalogue, changed = read_pending(spark, source)
     counts = (

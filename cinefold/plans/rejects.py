@@ -18,7 +18,8 @@ from cinefold.tables import publish
 
 def rejected_documents(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
     """Quarantine every invalid document, with its failing fields, in ``<work>/rejects``."""
-    return report_rejects(read_catalogue(spark, source), work or fresh_folder(spark))
+    rejects = find_all_rejects(read_catalogue(spark, source))
+    return publish(rejects, f"{work or fresh_folder(spark)}/rejects")
 
 
 def reject_causes(spark: SparkSession, source: str) -> DataFrame:
@@ -39,11 +40,6 @@ def reject_causes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def report_rejects(catalogue: Catalogue, work: str) -> DataFrame:
-    """Publish the rejects of all three indexes as ``<work>/rejects`` and return them."""
-    return publish(find_all_rejects(catalogue), f"{work}/rejects")
-
-
 def find_all_rejects(catalogue: Catalogue) -> DataFrame:
     """``(_index, _id, errors)`` of every invalid document, as validating it would report."""
     return stack(_find_rejects(catalogue, entity) for entity in ENTITIES)

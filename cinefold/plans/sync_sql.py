@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from cinefold.plans.documents_sql import GENRE_FIELDS, MOVIE_FIELDS, PERSON_FIELDS, documents
-from cinefold.plans.paging_sql import PAGES
+from cinefold.plans.paging_sql import pages
 from cinefold.plans.polling_sql import HANDED_OVER, PENDING, poll, stamps
 from cinefold.plans.stored_sql import STORED
 
@@ -51,16 +51,17 @@ SELECT _index, _id, _source, false FROM stored ANTI JOIN synced USING (_index, _
 
 BACKFILL_INDEXES_SQL = f"WITH {documents()} SELECT * FROM valid"
 
-BACKFILL_PAGED_INDEXES_SQL = f"""
-WITH {documents()}, {PAGES}
-SELECT _index, _id,
-    if(_index = 'movies', _source, split_part(_source, ',"films":[', 1) || ',"films":[]}}')
-        AS _source
-FROM valid
-UNION ALL
-SELECT _index || '_films', _id || '/' || page,
-    to_json(struct_pack(id := _id, page, total_films, films))::VARCHAR
-FROM list_pages
+BACKFILL_PAGED_INDEXES_SQL = f"WITH {documents()}, {pages(100)} SELECT * FROM paged"
+
+SYNC_SINGLE_EDIT_SQL = f"""
+WITH {documents()},
+just_before AS (
+    SELECT source_table,
+        coalesce(max(updated_at) - INTERVAL 1 MICROSECOND, TIMESTAMP '2000-01-01') AS high_water
+    FROM {stamps()} GROUP BY source_table),
+{poll("", "", "just_before")}
+SELECT _index, _id, if(errors = [], _source, NULL) AS _source, errors
+FROM actions SEMI JOIN selected USING (_index, _id)
 """
 
 SLICED_CATCH_UP_SQL = f"""

@@ -43,7 +43,7 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
 def ship_package(spark: SparkSession) -> None:
     """Let the Python workers import this package even where it is not installed.
 
-    A package that was itself loaded from an archive has come by ``--py-files`` and is there already.
+    A package that was itself loaded from an archive came by ``--py-files`` and is there already.
     """
     package = Path(__file__).parent
     if spark.sparkContext in _SHIPPED_TO or not package.is_dir():

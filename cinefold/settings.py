@@ -28,6 +28,7 @@ class SyncSettings:
     poll_interval: how often the service starts a cycle.
     sender: where to deliver each cycle's documents besides the index table.
     sender_connections: how many tasks may send at once.
+    retry: how an outage is waited out within one cycle. A database has a policy of its own.
     """
 
     source: str | Database
@@ -41,6 +42,7 @@ class SyncSettings:
     poll_interval: timedelta = timedelta(seconds=1)
     sender: Sender | None = None
     sender_connections: int = CONNECTIONS
+    retry: RetryPolicy = RetryPolicy()
 
     def __post_init__(self) -> None:
         if not (self.source and self.index and self.state):
@@ -79,6 +81,7 @@ class SyncSettings:
                 options["source"] = Database(**database, retry=retry)
             if options.get("sender") is not None:
                 options["sender"] = HttpSender(**options["sender"])
+            options["retry"] = RetryPolicy(**options.get("retry", {}))
             cursors = dict(options.get("start_at", {}))
             options["start_at"] = {name: datetime.fromisoformat(cursors[name]) for name in cursors}
             for duration in options.keys() & {"lookback", "poll_interval"}:

@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import MARK_COMPLETE, is_complete, numbered_folders
+from cinefold.folders import (
+    MARK_COMPLETE,
+    create_marker,
+    exists,
+    is_complete,
+    move_folder,
+    numbered_folders,
+)
 from cinefold.functions.json_text import json_object
-from cinefold.model import DOCUMENT_KEY
+from cinefold.model import DOCUMENT_KEY, FILM
 
-# The documents in one bulk file or request.
+# The documents in one request or file of movies, and the bytes in any request or file.
 BULK_SIZE = 100
+MAX_BULK_BYTES = 10 * 1024 * 1024
+
+_ACTION_LINE_BYTES = 80
+
+# The file that marks a folder as an export of this module's making.
+_OWN_EXPORT = "_CINEFOLD_EXPORT"
 
 # Every index action starts with this text. JSON strings cannot hold it: their quotes are escaped.
 _ACTION_START = '{"index":{"_index":'
@@ -25,21 +38,51 @@ def bulk_lines() -> Column:
     return F.coalesce(F.concat(action("index"), F.lit("\n"), "_source"), action("delete"))
 
 
-def write_export(documents: DataFrame, folder: str, per_file: int = BULK_SIZE) -> str:
+def write_export(
+    documents: DataFrame,
+    folder: str,
+    movies_per_file: int = BULK_SIZE,
+    file_bytes: int = MAX_BULK_BYTES,
+) -> str:
     """Write the rows' ``bulk_lines`` as the next export under ``folder``, and return its path.
 
-    An export has a subfolder per index, and files of at most ``per_file`` whole actions. Once
-    finished it takes the place of all earlier exports; their files are left to whoever may still
-    be loading them.
+    An export has a subfolder per index. Its files hold whole actions, ``file_bytes`` of them on
+    average, and no more than ``movies_per_file`` movies. ``documents`` is read once per index, so
+    it should be a written table. Earlier exports stay where they are.
     """
-    number = max(numbered_folders(documents.sparkSession, folder, "export"), default=0) + 1
-    path = f"{folder}/export={number}"
+    spark = documents.sparkSession
+    taken = (n for at in (folder, _archive(folder)) for n in numbered_folders(spark, at, "export"))
+    path = f"{folder}/export={max(taken, default=0) + 1}"
+    create_marker(spark, f"{path}/{_OWN_EXPORT}")
     actions = documents.select(F.col("_index").alias("index"), bulk_lines().alias("lines"))
-    writer = actions.write.partitionBy("index").options(maxRecordsPerFile=per_file, **MARK_COMPLETE)
-    writer.text(path, lineSep="\n")
+    unmarked = dict.fromkeys(MARK_COMPLETE, "false")
+    mean_bytes = F.avg(F.zeroifnull(F.octet_length("_source"))) + _ACTION_LINE_BYTES
+    for index, size in documents.groupBy("_index").agg(mean_bytes).collect():
+        per_file = max(1, int(file_bytes / size))
+        per_file = min(per_file, movies_per_file) if index == FILM.index else per_file
+        writer = actions.where(F.col("index") == index).write.partitionBy("index").mode("append")
+        writer.options(maxRecordsPerFile=per_file, **unmarked).text(path, lineSep="\n")
+    create_marker(spark, f"{path}/_SUCCESS")
     return path
 
 
+def replace_export(documents: DataFrame, folder: str, movies_per_file: int = BULK_SIZE) -> str:
+    """``write_export``, after which ``folder`` holds no other export that this module wrote.
+
+    The earlier ones are not deleted but kept in ``<folder>_superseded``, out of a loader's way.
+    """
+    spark, path = documents.sparkSession, write_export(documents, folder, movies_per_file)
+    for number in numbered_folders(spark, folder, "export"):
+        earlier = f"{folder}/export={number}"
+        if earlier != path and exists(spark, f"{earlier}/{_OWN_EXPORT}"):
+            move_folder(spark, earlier, f"{_archive(folder)}/export={number}")
+    return path
+
+
+def _archive(folder: str) -> str:
+    return f"{folder.rstrip('/')}_superseded"
+
+
 def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the last finished export under ``folder``."""
     for number in reversed(numbered_folders(spark, folder, "export")):

@@ -15,7 +15,7 @@ from cinefold.tables import KeyedTable, one_row
 
 _SCHEMA = (
     "target string, source string, previous timestamp_ntz, changed bigint, "
-    "high_water timestamp_ntz, cycle int"
+    "high_water timestamp_ntz, cycle int, overlap bigint"
 )
 
 
@@ -28,12 +28,16 @@ class Subscription(NamedTuple):
 
 @dataclass(frozen=True)
 class Cursor:
-    """Rows stamped up to ``high_water`` are indexed; ``cycle`` found the last ``changed`` ones."""
+    """Rows stamped up to ``high_water`` are indexed; ``cycle`` found the last ``changed`` ones.
+
+    With a lookback, ``overlap`` is a digest of the rows that the next poll will read again.
+    """
 
     high_water: datetime | None = None
     previous: datetime | None = None
     changed: int = 0
     cycle: int = 0
+    overlap: int | None = None
 
 
 class CursorTable:
@@ -47,7 +51,7 @@ class CursorTable:
             return {}
         return {
             Subscription(row.target, row.source): Cursor(
-                row.high_water, row.previous, row.changed, row.cycle
+                row.high_water, row.previous, row.changed, row.cycle, row.overlap
             )
             for row in self.table.read().collect()
         }
@@ -62,6 +66,7 @@ class CursorTable:
                 F.lit(cursor.changed).cast("bigint").alias("changed"),
                 moment(cursor.high_water).alias("high_water"),
                 F.lit(cursor.cycle).alias("cycle"),
+                F.lit(cursor.overlap).cast("bigint").alias("overlap"),
             )
             for subscription, cursor in cursors.items()
         ]

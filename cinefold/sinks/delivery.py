@@ -8,24 +8,53 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
+from typing import NamedTuple, Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cinefold.folders import Scratch
+from cinefold.model import DOCUMENT_KEY
 from cinefold.retry import RetryPolicy
-from cinefold.sinks.bulk_files import BULK_SIZE, bulk_lines
-
-MAX_REQUEST_BYTES = 10 * 1024 * 1024
+from cinefold.session import ship_package
+from cinefold.sinks.bulk_files import BULK_SIZE, MAX_BULK_BYTES, bulk_lines
 
 # A large cluster has far more tasks than a search engine has room for requests.
 CONNECTIONS = 32
 
-# Takes an index name and the body of a request for that index. It runs on the executors.
-Sender = Callable[[str, bytes], None]
+# The most actions that one task sends, and so sends again if its executor is lost.
+ACTIONS_PER_TASK = 50_000
+
+# Takes an index name and the body of a request for that index. It runs on the executors, and
+# returns the HTTP status of each action in turn, or None if all succeeded.
+Sender = Callable[[str, bytes], Sequence[int] | None]
+
+# What a task reports: a number of accepted actions, a refused action, or the outage that ended it.
+_OUTCOME = pa.schema(
+    {
+        "_index": pa.string(),
+        "accepted": pa.int64(),
+        "_id": pa.string(),
+        "errors": pa.list_(pa.string()),
+        "outage": pa.string(),
+    }
+)
+
+
+@runtime_checkable
+class CreatesIndexes(Protocol):
+    """A sender that can also set up the indexes it sends to."""
+
+    def has_index(self, index: str) -> bool: ...
+
+    def create_index(self, index: str, mapping: Mapping) -> None: ...
 
 
 class SinkUnavailable(Exception):
@@ -33,36 +62,116 @@ class SinkUnavailable(Exception):
 
 
 class SinkRefused(Exception):
-    """Raised by a sender when sending the request again cannot help."""
+    """Raised by a sender when a request is refused as a whole, and sending it again cannot help."""
+
+
+class Receipt(NamedTuple):
+    """By index, how many actions a search engine took and how many it refused for good."""
+
+    accepted: Counter[str]
+    refused: Counter[str]
+
+    @property
+    def sent(self) -> int:
+        return self.accepted.total() + self.refused.total()
+
+
+def create_missing_indexes(
+    sender: Sender, mappings: Mapping[str, Mapping], retry: RetryPolicy = RetryPolicy()
+) -> None:
+    """Create each index that does not exist yet, if ``sender`` can. Others are left as they are."""
+
+    def create_if_missing(index: str) -> None:
+        if not sender.has_index(index):
+            sender.create_index(index, mappings[index])
+
+    if isinstance(sender, CreatesIndexes):
+        for index in mappings:
+            retry.run(partial(create_if_missing, index), transient=_is_unavailable)
 
 
 def deliver(
     documents: DataFrame,
     send: Sender,
     retry: RetryPolicy = RetryPolicy(),
+    set_aside: Callable[[DataFrame], object] | None = None,
     per_request: int = BULK_SIZE,
-    max_bytes: int = MAX_REQUEST_BYTES,
+    max_bytes: int = MAX_BULK_BYTES,
     connections: int = CONNECTIONS,
-) -> int:
-    """Send every ``(_index, _id, _source)`` row, from ``connections`` tasks; return their number.
-
-    A row without ``_source`` deletes its key. A request holds one index, at most ``per_request``
-    documents and, unless a single document is larger, at most ``max_bytes``. While the sink is
-    unavailable it is sent again unchanged; when the attempts run out the job fails. A task that
-    Spark repeats sends its documents again, which an upsert by id absorbs.
+    per_task: int = ACTIONS_PER_TASK,
+) -> Receipt:
+    """Send every ``(_index, _id, _source)`` row; one without ``_source`` deletes its key.
+
+    The actions are first written out by the whole cluster, and then sent in waves of
+    ``connections`` tasks. A request holds one index, at most ``per_request`` documents and, unless
+    a single document is larger, at most ``max_bytes``. While the sink is unavailable it is sent
+    again unchanged, and when the attempts run out ``SinkUnavailable`` is raised. A task that Spark
+    repeats sends its documents again, which an upsert by id absorbs.
+
+    Documents that are refused one by one go to ``set_aside`` as ``(_index, _id, errors)``, and the
+    rest goes on. Without ``set_aside`` they raise ``SinkRefused``.
     """
+    spark, receipt = documents.sparkSession, Receipt(Counter(), Counter())
+    ship_package(spark)
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         actions = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        sent = 0
-        for index, request in _requests(actions, per_request, max_bytes):
-            retry.run(partial(send, index, b"".join(request)), transient=_is_unavailable)
-            sent += len(request)
-        yield pa.record_batch({"sent": [sent]})
-
-    encoded = documents.select("_index", F.concat(bulk_lines(), F.lit("\n")).cast("binary"))
-    counts = encoded.coalesce(connections).mapInArrow(send_partition, "sent bigint")
-    return counts.agg(F.sum("sent")).first()[0] or 0
+        outcomes = _send_requests(_requests(actions, per_request, max_bytes), send, retry)
+        yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME)
+
+    lines = F.concat(bulk_lines(), F.lit("\n")).cast("binary").alias("lines")
+    encoded = documents.select(*DOCUMENT_KEY, lines)
+    with Scratch(spark) as scratch:
+        folder, reader = scratch.new_path(), spark.read.schema(encoded.schema)
+        encoded.write.option("maxRecordsPerFile", per_task).parquet(folder)
+        files = sorted(map(urllib.parse.unquote, reader.parquet(folder).inputFiles()))
+        for wave in batched(files, connections):
+            tasks = reader.parquet(*wave).coalesce(connections)
+            outcomes = scratch.keep(tasks.mapInArrow(send_partition, from_arrow_schema(_OUTCOME)))
+            _settle(outcomes, receipt, set_aside)
+    return receipt
+
+
+def _settle(
+    outcomes: DataFrame, receipt: Receipt, set_aside: Callable[[DataFrame], object] | None
+) -> None:
+    """Add one wave to ``receipt`` and set its refused documents aside."""
+    summary = [F.zeroifnull(F.sum("accepted")), F.count("errors"), F.max("outage")]
+    refused_before = receipt.refused.total()
+    for index, accepted, refused, outage in outcomes.groupBy("_index").agg(*summary).collect():
+        if outage is not None:
+            raise SinkUnavailable(outage)
+        receipt.accepted[index] += accepted
+        receipt.refused[index] += refused
+    if receipt.refused.total() > refused_before:
+        refusals = outcomes.where(F.isnotnull("errors")).select(*DOCUMENT_KEY, "errors")
+        if set_aside is None:
+            raise SinkRefused(f"Documents were refused, such as {refusals.first()}.")
+        set_aside(refusals)
+
+
+def _send_requests(
+    requests: Iterable[tuple[str, list[tuple[str, bytes]]]], send: Sender, retry: RetryPolicy
+) -> Iterator[dict]:
+    """The requests' outcomes. An outage is one too, or Spark would repeat all the attempts."""
+
+    def attempt(index: str, body: bytes) -> Sequence[int]:
+        statuses = send(index, body) or ()
+        if any(map(_passes_with_time, statuses)):
+            raise SinkUnavailable(f"Documents were put off with status {max(statuses)}.")
+        return statuses
+
+    for index, actions in requests:
+        ids, lines = zip(*actions)
+        try:
+            statuses = retry.run(partial(attempt, index, b"".join(lines)), _is_unavailable)
+        except SinkUnavailable as outage:
+            yield {"_index": index, "outage": str(outage)}
+            return
+        refused = [pair for pair in zip(ids, statuses) if pair[1] >= http.client.BAD_REQUEST]
+        yield {"_index": index, "accepted": len(ids) - len(refused)}
+        for key, status in refused:
+            yield {"_index": index, "_id": key, "errors": [f"status {status}"]}
 
 
 def _is_unavailable(error: Exception) -> bool:
@@ -70,17 +179,17 @@ def _is_unavailable(error: Exception) -> bool:
 
 
 def _requests(
-    actions: Iterable[tuple[str, bytes]], per_request: int, max_bytes: int
-) -> Iterator[tuple[str, list[bytes]]]:
+    actions: Iterable[tuple[str, str, bytes]], per_request: int, max_bytes: int
+) -> Iterator[tuple[str, list[tuple[str, bytes]]]]:
     """Cut a task's actions into requests, holding one open request per index."""
-    waiting: dict[str, tuple[list[bytes], int]] = {}
-    for index, action in actions:
+    waiting: dict[str, tuple[list[tuple[str, bytes]], int]] = {}
+    for index, key, lines in actions:
         request, size = waiting.get(index, ([], 0))
-        if request and (len(request) == per_request or size + len(action) > max_bytes):
+        if request and (len(request) == per_request or size + len(lines) > max_bytes):
             yield index, request
             request, size = [], 0
-        request.append(action)
-        waiting[index] = (request, size + len(action))
+        request.append((key, lines))
+        waiting[index] = (request, size + len(lines))
     for index, (request, _) in waiting.items():
         yield index, request
 
@@ -99,24 +208,35 @@ class HttpSender:
         if address.scheme not in ("http", "https") or not address.hostname:
             raise ValueError("The search url must have the form http(s)://<host>[:<port>].")
 
-    def __call__(self, index: str, body: bytes) -> None:
-        answer = self._post(f"{self.url.rstrip('/')}/{index}/_bulk", body)
+    def __call__(self, index: str, body: bytes) -> list[int]:
+        answer = json.loads(self._request("POST", f"{index}/_bulk", body, "application/x-ndjson"))
         results = [result for item in answer["items"] for result in item.values()]
-        failures = [result for result in results if "error" in result]
-        lasting = [result for result in failures if not _passes_with_time(result["status"])]
-        if lasting:
-            raise SinkRefused(f"{len(lasting)} documents were refused, such as {lasting[0]}")
-        if failures:
-            raise SinkUnavailable(f"{len(failures)} documents were put off, such as {failures[0]}")
-
-    def _post(self, url: str, body: bytes) -> dict:
-        request = urllib.request.Request(url, body, {"Content-Type": "application/x-ndjson"})
+        # Deleting a document that is not there has the status 404, but is no error.
+        return [result["status"] if "error" in result else http.client.OK for result in results]
+
+    def has_index(self, index: str) -> bool:
+        try:
+            self._request("HEAD", index)
+        except SinkRefused as refusal:
+            if refusal.__cause__.code == http.client.NOT_FOUND:
+                return False
+            raise
+        return True
+
+    def create_index(self, index: str, mapping: Mapping) -> None:
+        self._request("PUT", index, json.dumps({"mappings": mapping}).encode())
+
+    def _request(
+        self, method: str, path: str, body: bytes | None = None, kind: str = "application/json"
+    ) -> bytes:
+        url = f"{self.url.rstrip('/')}/{path}"
+        request = urllib.request.Request(url, body, {"Content-Type": kind}, method=method)
         if self.user:
             token = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
             request.add_unredirected_header("Authorization", f"Basic {token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                return json.load(response)
+                return response.read()
         except urllib.error.HTTPError as error:
             failure = SinkUnavailable if _passes_with_time(error.code) else SinkRefused
             raise failure(f"The search engine answered {error.code}.") from error

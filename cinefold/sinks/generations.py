@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import numbered_folders
@@ -11,30 +13,45 @@ from cinefold.tables import KeyedTable, one_row
 
 
 class Generations:
-    """Numbered index stores under ``path``. One write of the pointer switches all indexes."""
+    """Numbered index stores under ``path``. One write of the pointer switches all indexes.
+
+    Generation 0 lies in ``path`` itself, and is live until the first switch.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, page_size: int | None = None):
         self._spark = spark
         self._path = path
+        self._page_size = page_size
         self._pointer = KeyedTable(spark, f"{path}/pointer", "live int, previous int")
 
     def store(self, number: int) -> IndexStore:
-        return IndexStore(self._spark, f"{self._path}/generation={number}")
+        folder = generation_folder(self._path, number)
+        return IndexStore(self._spark, folder, page_size=self._page_size)
+
+    def live_store(self) -> IndexStore:
+        return self.store(self.live())
+
+    def begin(self, newest_stamps: DataFrame) -> int:
+        """Number a new generation, and note the ``(source_table, stamp)`` it is built up to."""
+        number = max(numbered_folders(self._spark, self._path, "generation"), default=0) + 1
+        self._stamps(number).replace(newest_stamps)
+        return number
 
-    def next_number(self) -> int:
-        """A number that no generation has, finished or not."""
-        return max(numbered_folders(self._spark, self._path, "generation"), default=0) + 1
+    def built_up_to(self, number: int) -> dict[str, datetime]:
+        """By table, the stamp from which a sync must go on in a generation that was begun."""
+        return dict(self._stamps(number).read().dropna().collect())
 
-    def live(self) -> int | None:
+    def live(self) -> int:
         """The generation that readers use."""
-        return self._pointed("live")
+        return self._pointed("live") or 0
 
     def previous(self) -> int | None:
-        """The generation that was live before the last switch."""
+        """The generation that was live before the last switch, unless it was never written."""
         return self._pointed("previous")
 
     def switch_to(self, number: int) -> None:
-        pointer = [F.lit(number).alias("live"), F.lit(self.live()).alias("previous")]
+        previous = None if self.live_store().table.is_new() else self.live()
+        pointer = [F.lit(number).alias("live"), F.lit(previous).alias("previous")]
         self._pointer.replace(one_row(self._spark, *pointer))
 
     def roll_back(self) -> None:
@@ -46,3 +63,11 @@ class Generations:
 
     def _pointed(self, column: str) -> int | None:
         return None if self._pointer.is_new() else self._pointer.read().first()[column]
+
+    def _stamps(self, number: int) -> KeyedTable:
+        folder = f"{generation_folder(self._path, number)}/built_up_to"
+        return KeyedTable(self._spark, folder, "source_table string, stamp timestamp_ntz")
+
+
+def generation_folder(path: str, number: int) -> str:
+    return f"{path}/generation={number}" if number else path

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinefold.model import DOCUMENT_KEY
+from cinefold.folders import Scratch
+from cinefold.functions.rows import in_index_of, owner_of_page
+from cinefold.model import DOCUMENT_KEY, PAGED
+from cinefold.operators.combine import stack
 from cinefold.operators.validate import is_valid
 from cinefold.tables import KeyedTable
 
@@ -18,9 +22,6 @@ CYCLE_STAMP = "cycle int, as_of timestamp_ntz"
 _SCHEMA = "table string, _index string, _id string, _source string, errors array<string>"
 _DOCUMENTS, _REJECTS = "documents", "rejects"
 
-# Writers never read the index, and compacting it rewrites every document, so it is done rarely.
-_COMPACT_AFTER = 500
-
 
 class IndexStore:
     """Current documents and open rejects, both keyed by ``(_index, _id)``.
@@ -29,21 +30,22 @@ class IndexStore:
     with nothing cached, and a batch's documents and rejects become visible together.
 
     ``stamp`` declares columns that say where a row came from. If ``order`` names some of them,
-    they decide which version of a key is current; otherwise the one written last is.
+    they decide which version of a key is current; otherwise the one written last is. With a
+    ``page_size``, film lists are held as pages of that length; see ``plans.paging``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, stamp: str = CYCLE_STAMP, order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        stamp: str = CYCLE_STAMP,
+        order: Sequence[str] = (),
+        page_size: int | None = None,
     ):
+        self.page_size = page_size
         self._stamp = StructType.fromDDL(stamp).names
         self.table = KeyedTable(
-            spark,
-            path,
-            f"{_SCHEMA}, {stamp}",
-            key=["table", *DOCUMENT_KEY],
-            order=order,
-            partition_by=["table"],
-            compact_after=_COMPACT_AFTER,
+            spark, path, f"{_SCHEMA}, {stamp}", ["table", *DOCUMENT_KEY], order, ["table"]
         )
 
     def write(self, actions: DataFrame, remove_invalid: bool = False) -> DataFrame:
@@ -53,16 +55,60 @@ class IndexStore:
         - Some ``errors``: a reject is recorded; the older document stays unless ``remove_invalid``.
         - Null ``errors``: the source row is gone, and both its document and its reject are removed.
 
-        ``_source`` and stamp columns that ``actions`` lacks are null.
+        A document that is replaced or removed loses, in the same batch, those of its pages that
+        ``actions`` does not bring anew. ``_source`` and stamp columns that are lacking are null.
+        Where a column ``is_held`` tells that there is no document, no delete is left to deliver.
         """
+        if self.page_size is None or self.table.is_new():
+            return self._apply(actions, remove_invalid)
+        with Scratch(self.table.spark) as scratch:
+            actions = scratch.keep(actions)
+            stale_pages = self._stale_pages(actions, remove_invalid)
+            return self._apply(stack([actions, stale_pages]), remove_invalid)
+
+    def record_refusals(self, refused: DataFrame) -> None:
+        """Open a reject for each ``(_index, _id, errors)``, leaving its document as it is."""
+        self._apply(refused, remove_invalid=False)
+
+    def documents(self, *stamp: str) -> DataFrame:
+        """The index table: ``_index``, ``_id``, ``_source`` and the named stamp columns."""
+        return _documents(self.table.read(_in(_DOCUMENTS)), stamp)
+
+    def rejects(self, *stamp: str) -> DataFrame:
+        """The reject table: ``_index``, ``_id``, ``errors`` and the named stamp columns."""
+        return self.table.read(_in(_REJECTS)).select(*DOCUMENT_KEY, "errors", *stamp)
+
+    def changes_after(self, version: int) -> DataFrame:
+        """The documents written since that version of the table; a removed one has no source."""
+        return _documents(self.table.changes_after(version))
+
+    def counts_after(self, version: int) -> tuple[Counter[str], Counter[str]]:
+        """By index, how many documents and how many rejects were written since that version."""
+        counts = {_DOCUMENTS: Counter(), _REJECTS: Counter()}
+        added = self.table.changes_after(version).where(~F.col("deleted"))
+        for table, index, count in added.groupBy("table", "_index").count().collect():
+            counts[table][index] = count
+        return counts[_DOCUMENTS], counts[_REJECTS]
+
+    def versions(self, *stamp: str) -> DataFrame:
+        """Like ``documents``, but every version that is still on storage. Rows may repeat."""
+        return _documents(self.table.history(), stamp)
+
+    def compact(self, delivered: int = 0) -> None:
+        """Compact both tables, remembering the deletes made after the version ``delivered``."""
+        undelivered = _in(_DOCUMENTS) & (F.col("written_in") > delivered)
+        self.table.compact(None if self.table.order else undelivered)
+
+    def _apply(self, actions: DataFrame, remove_invalid: bool) -> DataFrame:
         gone = F.col("errors").isNull()
         valid = ~gone & is_valid()
         is_document = _in(_DOCUMENTS)
         lacking = {"_source", *self._stamp} - set(actions.columns)
+        is_held = F.coalesce(*({"is_held"} & set(actions.columns)), F.lit(True))
         rows = (
             actions.withColumns({name: F.lit(None) for name in lacking})
             .withColumn("table", F.explode(F.lit([_DOCUMENTS, _REJECTS])))
-            .where(~is_document | valid | gone | F.lit(remove_invalid))
+            .where(~is_document | valid | (is_held & _displaces_document(remove_invalid)))
             .withColumns(
                 {
                     "removes": F.when(is_document, ~valid).otherwise(valid | gone),
@@ -72,23 +118,18 @@ class IndexStore:
         )
         return _documents(self.table.upsert(rows, deletes=F.col("removes")))
 
-    def documents(self, *stamp: str) -> DataFrame:
-        """The index table: ``_index``, ``_id``, ``_source`` and the named stamp columns."""
-        return _documents(self.table.read(_in(_DOCUMENTS)), stamp)
-
-    def rejects(self, *stamp: str) -> DataFrame:
-        """The reject table: ``_index``, ``_id``, ``errors`` and the named stamp columns."""
-        return self.table.read(_in(_REJECTS)).select(*DOCUMENT_KEY, "errors", *stamp)
+    def _stale_pages(self, actions: DataFrame, remove_invalid: bool) -> DataFrame:
+        """The keys of the held pages that ``actions`` puts out of date without replacing them."""
+        displacing, stale = actions.where(_displaces_document(remove_invalid)), []
+        for entity in PAGED:
+            owners = displacing.where(in_index_of(entity)).select(F.col("_id").alias("owner"))
+            held = self.table.read(_in(_DOCUMENTS) & (F.col("_index") == entity.page_index))
+            stale.append(held.join(owners, owner_of_page() == F.col("owner"), "left_semi"))
+        return stack(stale).select(DOCUMENT_KEY).join(actions, DOCUMENT_KEY, "left_anti")
 
-    def changes_after(self, version: int) -> DataFrame:
-        """The documents written since that version of the table; a removed one has no source."""
-        keys = self.table.keys_written_after(version).where(_in(_DOCUMENTS)).select(DOCUMENT_KEY)
-        current = self.documents().join(keys, DOCUMENT_KEY, "left_semi")
-        return keys.join(current, DOCUMENT_KEY, "left")
 
-    def versions(self, *stamp: str) -> DataFrame:
-        """Like ``documents``, but every version that is still on storage. Rows may repeat."""
-        return _documents(self.table.history(), stamp)
+def _displaces_document(remove_invalid: bool) -> Column:
+    return F.col("errors").isNull() | is_valid() | F.lit(remove_invalid)
 
 
 def _in(table: str) -> Column:

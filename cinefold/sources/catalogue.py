@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.functions.rows import is_delete, table_name
-from cinefold.model import CHANGE_ORDER, Entity, Link, Table, relations
-from cinefold.operators.combine import lacking_key
+from cinefold.folders import Keep
+from cinefold.functions.rows import document_key, ids_in, is_delete, table_name
+from cinefold.model import CHANGE_ORDER, DOCUMENT_KEY, ENTITIES, Entity, Link, Table, relations
+from cinefold.operators.combine import lacking_key, stack
 from cinefold.operators.keyed import latest_per_key
-from cinefold.operators.sizing import few_ids, is_small
+from cinefold.operators.sizing import few_ids, few_ids_by, fits_broadcast, is_small
 from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, Key, find_hot_keys_of_each, lookup
 from cinefold.tables import KeyedTable
 
+# Distinct ids: listed if they are few, and otherwise the column ``id`` of a table.
+Ids = list[str] | DataFrame
+
+
+class SourceUnavailable(Exception):
+    """Raised by whatever opens a catalogue when the same call may succeed later."""
+
 
 class Catalogue:
     """One DataFrame per catalogue table, opened on first use: ``catalogue[FILM]``.
@@ -46,13 +54,19 @@ class Catalogue:
         """
         return self._hot_keys(link, key)
 
+    def skew_in(self, table: Table, column: str, other: DataFrame) -> HotKeys:
+        """The hot values of ``column`` in a join with ``other``; none if that is broadcast."""
+        may_skew = isinstance(table, Link) and not fits_broadcast(other)
+        return self.hot_keys(table, column) if may_skew else NO_HOT_KEYS
+
     def hot_films(self, *links: Link) -> HotKeys:
         """The film ids that are hot in any of ``links``."""
         return NO_HOT_KEYS.union(*(self.hot_keys(link, "film_work_id") for link in links))
 
     def join(self, link: Link, per_id: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """The rows of ``link`` joined on one of their ids, the hot ids spread over many tasks."""
-        return lookup(self[link], per_id, on, how, self.hot_keys(link, on))
+        both_ids = ["film_work_id", link.target_column]
+        return lookup(self[link], per_id, on, how, self.hot_keys(link, on), salt_by=both_ids)
 
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Catalogue:
         """This catalogue with other rows in some of its tables."""
@@ -64,25 +78,38 @@ class Catalogue:
         """This catalogue with every table filtered."""
         return Catalogue(lambda table: self[table].where(condition), self._hot_keys)
 
-    def links_of(self, link: Link, column: str, ids: DataFrame) -> DataFrame:
-        """The rows of ``link`` whose ``column`` holds an ``id`` of ``ids``.
+    def rows_with(self, table: Table, column: str, ids: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose ``column`` holds an ``id`` of ``ids``, which are distinct."""
+        listed = None if is_small(self[table]) else few_ids(ids, "id")
+        return self._rows_naming(table, {column: ids if listed is None else listed})
+
+    def narrowed_to(self, keys: DataFrame, entities: Sequence[Entity], keep: Keep) -> Catalogue:
+        """Copies of the rows needed for some documents of ``entities``, from one read per table.
 
-        A few ids become a filter, which a database answers from its index; more are joined.
+        ``keys`` is a written table of their distinct ``(_index, _id)``. The links are copied first,
+        and the rows at their ends are chosen by that copy. So a link that a live source commits
+        meanwhile is either seen with both its ends or not at all. Small files need no copies.
         """
-        listed = None if is_small(self[link]) else few_ids(ids, "id")
-        if listed is None:
-            return self.join(link, ids.select(F.col("id").alias(column)), column, "left_semi")
-        return self[link].where(F.col(column).isin(listed))
+        ends = [(entity, relation) for entity in entities for relation in relations(entity)]
+        if all(is_small(self[relation.link]) for _, relation in ends):
+            return self
+        roots, copies = _ids_by_entity(keys), {}
+        for link in dict.fromkeys(relation.link for _, relation in ends):
+            own = {end.own_column: roots[entity] for entity, end in ends if end.link is link}
+            copies[link] = keep(self._rows_naming(link, own))
+        named = [keys.select(DOCUMENT_KEY)]
+        for _, (link, _, other, other_column) in ends:
+            named.append(copies[link].select(document_key(other, other_column)))
+        needed = _ids_by_entity(keep(stack(named).dropna().distinct()))
+        for entity in dict.fromkeys([*entities, *(relation.other for _, relation in ends)]):
+            copies[entity] = keep(self._rows_naming(entity, {"id": needed[entity]}))
+        return self.replacing(copies)._resampled()
 
     def restricted_to(self, entity: Entity, ids: DataFrame) -> Catalogue:
         """What the documents of ``entity`` with an ``id`` in ``ids`` are built from.
 
         ``ids`` is read once per table, so it should be a scan or a written table.
         """
-        links = [relation.link for relation in relations(entity)]
-        listed = None if all(is_small(self[link]) for link in links) else few_ids(ids, "id")
-        if listed is not None:
-            return self._filtered_to(entity, listed)
         return self._joined_to(entity, ids, "left_semi")
 
     def excluding(self, entity: Entity, ids: DataFrame) -> Catalogue:
@@ -112,14 +139,21 @@ class Catalogue:
 
         return Catalogue(merge, lambda *of: self.hot_keys(*of) | last.hot_keys(*of))
 
-    def _filtered_to(self, entity: Entity, ids: list[str]) -> Catalogue:
-        """``restricted_to`` for a few ids, by filters that reach as far as the linked rows."""
-        narrowed = {entity: self[entity].where(F.col("id").isin(ids))}
-        for link, own_column, other, other_column in relations(entity):
-            narrowed[link] = self[link].where(F.col(own_column).isin(ids))
-            if (linked := few_ids(narrowed[link], other_column)) is not None:
-                narrowed[other] = self[other].where(F.col("id").isin(linked))
-        return self.replacing(narrowed)._resampled()
+    def _rows_naming(self, table: Table, ids_by_column: Mapping[str, Ids]) -> DataFrame:
+        """The rows of ``table`` in which any of the columns holds one of its ids.
+
+        Listed ids become a filter, which a database answers from its index; others are joined.
+        """
+        rows, wanted = self[table], F.lit(False)
+        for column, ids in ids_by_column.items():
+            if isinstance(ids, list):
+                wanted |= F.col(column).isin(ids)
+                continue
+            marks = ids.select(F.col("id").alias(column), F.lit(True).alias(f"has_{column}"))
+            hot = self.skew_in(table, column, marks)
+            rows = lookup(rows, marks, column, "left", hot, salt_by=table.key)
+            wanted |= F.isnotnull(f"has_{column}")
+        return rows.where(wanted).select(self[table].columns)
 
     def _joined_to(self, entity: Entity, ids: DataFrame, how: str) -> Catalogue:
         ids = ids.select("id")
@@ -137,6 +171,12 @@ class Catalogue:
         return dict(zip(keys, find_hot_keys_of_each(self[link], keys)))
 
 
+def _ids_by_entity(keys: DataFrame) -> dict[Entity, Ids]:
+    listed = few_ids_by(keys, *DOCUMENT_KEY)
+    ids = {entity: listed.get(entity.index, []) for entity in ENTITIES}
+    return {entity: ids_in(keys, entity) if few is None else few for entity, few in ids.items()}
+
+
 def in_common_columns(rows: DataFrame, table: Table) -> DataFrame:
     """A table's rows named so that they stack with its siblings': ``label`` or ``linked_id``."""
     rows = rows.select(table_name(table), "*")

@@ -6,6 +6,7 @@ import math
 import re
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise, product
 
 from py4j.protocol import Py4JJavaError
@@ -51,17 +52,17 @@ def read_database(spark: SparkSession, database: Database) -> Catalogue:
 def land_catalogue(spark: SparkSession, database: Database, landing: str) -> Catalogue:
     """Copy the five tables to ``landing``, which any job can then take as its source folder.
 
+    Each file holds a range of ids in order, so a filter on a few ids skips most of the files.
     A table whose read meets a database error is read again, with back-off. When the attempts run
     out the error is raised, and readers keep seeing that table's earlier copy.
     """
 
     def land(table: Table) -> DataFrame:
-        return database.retry.run(
-            lambda: publish(_read_table(spark, database, table), f"{landing}/{table.name}"),
-            transient=is_database_error,
-        )
+        rows = _read_table(spark, database, table).sortWithinPartitions(*table.key)
+        return publish(rows, f"{landing}/{table.name}")
 
-    landed = {table: land(table) for table in TABLES}
+    retrying = partial(database.retry.run, transient=is_database_error)
+    landed = {table: retrying(partial(land, table)) for table in TABLES}
     return Catalogue(landed.__getitem__)
 
 

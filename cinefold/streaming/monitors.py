@@ -87,12 +87,12 @@ def stream_edit_bursts(
             last["op"].alias("last_op"),
         )
     )
-    slots = KeyedTable(spark, f"{work}/slots", _BURSTS, ["id", "slot"])
+    slots = KeyedTable(spark, f"{work}/slots", _BURSTS, ["id", "slot"], bucket_by="id")
     bursts = KeyedTable(spark, f"{work}/bursts", _BURSTS, ["id", "slot"])
 
     def apply_batch(batch: DataFrame) -> None:
         touched = slots.upsert(batch)
-        films_slots = having_key(slots.read(), touched, ["id"])
+        films_slots = having_key(slots.read_buckets_of(touched), touched, ["id"])
         bursts.upsert(_join_slots(films_slots), deletes=~F.col("opens_burst"))
 
     consume(slot_totals, apply_batch, f"{work}/checkpoint", pace, output_mode="update")
@@ -113,12 +113,13 @@ def stream_new_film_links(
         .where(is_insert() & F.isnotnull("id") & (is_from(FILM) | F.isnotnull("genre_id")))
         .select("source_table", *CHANGE_ORDER, "id", "genre_id")
     )
-    seen = KeyedTable(spark, f"{work}/inserts", schema_of(inserts), ["source_table", "change_id"])
+    write_key = ["source_table", "change_id", "id"]
+    seen = KeyedTable(spark, f"{work}/inserts", schema_of(inserts), write_key, bucket_by="id")
     new_films = KeyedTable(spark, f"{work}/new_films", _NEW_FILMS, ["change_id"])
 
     def apply_batch(batch: DataFrame) -> None:
         touched = seen.upsert(batch.distinct())
-        so_far = seen.read()
+        so_far = seen.read_buckets_of(touched)
         rows = having_key(so_far, touched, ["id"], find_hot_keys(so_far, "id"))
         films, tags = rows.where(is_from(FILM)), rows.where(is_from(TAG))
         with Scratch(spark) as scratch:
@@ -138,22 +139,28 @@ def stream_genre_membership(
     """
     work = work or fresh_folder(spark)
     snapshot = read_catalogue(spark, source)
-    films = snapshot.ids(FILM, "film_work_id")
     counts = KeyedTable(spark, f"{work}/genre_counts", _GENRE_COUNTS, ["genre_id"])
-    moved = KeyedTable(spark, f"{work}/moved_tags", _MOVED_TAGS, TAG.key, CHANGE_ORDER)
+    moved = KeyedTable(
+        spark, f"{work}/moved_tags", _MOVED_TAGS, TAG.key, CHANGE_ORDER, bucket_by="genre_id"
+    )
     if counts.is_new():
-        members = snapshot.join(TAG, films, "film_work_id").distinct()
+        members = snapshot.join(TAG, snapshot.ids(FILM, "film_work_id"), "film_work_id").distinct()
         sizes = members.groupBy("genre_id").agg(F.count("*").alias("films"))
         genres = snapshot.ids(GENRE, "genre_id").join(sizes, "genre_id", "left").fillna(0)
         counts.replace(genres.withColumns({"added": F.lit(0), "removed": F.lit(0)}))
 
     def apply_batch(batch: DataFrame) -> None:
-        changes = latest_per_key(batch, TAG.key, CHANGE_ORDER).join(films, "film_work_id")
-        hot = snapshot.hot_keys(TAG, TAG.key)
-        present = having_key(snapshot[TAG], batch, TAG.key, hot).distinct()
-        known = changes.join(present.withColumn("was_present", F.lit(True)), list(TAG.key), "left")
-        moved.upsert(known.fillna({"was_present": False}))
-        counts.upsert(_recount(counts.read(), moved.read()))
+        with Scratch(spark) as scratch:
+            ids = scratch.keep(batch.select(F.col("film_work_id").alias("id")).distinct())
+            existing = snapshot.rows_with(FILM, "id", ids).select(F.col("id").alias("film_work_id"))
+            present = snapshot.rows_with(TAG, "film_work_id", ids).distinct()
+            touched = moved.upsert(
+                latest_per_key(batch, TAG.key, CHANGE_ORDER)
+                .join(existing, "film_work_id")
+                .join(present.withColumn("was_present", F.lit(True)), list(TAG.key), "left")
+                .fillna({"was_present": False})
+            )
+        counts.upsert(_recount(counts.read(), moved.read_buckets_of(touched)))
 
     tags = read_change_feeds(spark, source, [TAG], pace).dropna(subset=TAG.key)
     consume(tags, apply_batch, f"{work}/checkpoint", pace)

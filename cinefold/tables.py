@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinefold.folders import MARK_COMPLETE, is_complete, numbered_folders
+from cinefold.folders import MARK_COMPLETE, folder_bytes, is_complete, numbered_folders
 from cinefold.operators.combine import having_key, lacking_key
 from cinefold.operators.keyed import latest_per_key
 
-_FULL, _DELTA = "full", "delta"
+BUCKETS = 32
 
-Batch = tuple[int, str]
+# Batch folders are nested, with so many batches under each name, so that finding the newest takes
+# a few short listings however many there have been.
+_NESTING = (("era", 10_000), ("span", 100), ("batch", 1))
+
+_BOOKKEEPING = "deleted boolean, written_in long, era long, span long, batch long, since long"
+
+
+class Batch(NamedTuple):
+    """A write, which stands in for the batches from ``since`` on: from 0, for the whole table."""
+
+    number: int
+    since: int
 
 
 @dataclass(frozen=True)
@@ -24,13 +36,13 @@ class KeyedTable:
     """A table with one row per ``key``, kept as numbered Parquet batches under ``path``.
 
     A write adds a batch and touches no earlier file, so it costs what it holds and not what the
-    table holds. Readers take the last full batch, lay the later ones over it, and ignore any
-    batch whose write did not finish. Writing the same rows again therefore changes nothing, and a
-    failed write leaves the table as it was. A table has one writer at a time.
+    table holds. Readers lay the later batches over the first, and ignore any batch whose write did
+    not finish. Writing the same rows again therefore changes nothing, and a failed write leaves the
+    table as it was. A table has one writer at a time.
 
     Without ``order`` the row written last wins, and a write must not repeat a key. With it, the
     row that is greatest in those columns wins, whenever it was written. Without ``key`` the table
-    can only be replaced whole.
+    can only be replaced whole. ``bucket_by`` partitions batches by a hash of that key column.
     """
 
     spark: SparkSession
@@ -39,7 +51,8 @@ class KeyedTable:
     key: Sequence[str] = ()
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_after: int = 32
+    bucket_by: str | None = None
+    max_batches: int = 32
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
@@ -47,73 +60,110 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last finished batch; 0 if there is none."""
-        return next((number for number, _ in self._finished()), 0)
+        return next((batch.number for batch in self._finished()), 0)
 
     def upsert(self, rows: DataFrame, deletes: Column | None = None) -> DataFrame:
         """Add or replace ``rows``; those matching ``deletes`` remove their key instead.
 
-        Returns the added rows, read back from the new batch.
+        Returns the added rows, read back from the new batch. Beyond ``max_batches`` the newest
+        batches are first merged into one. The first batch is rewritten only by ``compact``.
         """
         if self.order:
             rows = latest_per_key(rows, self.key, self.order)
         live = self._live()
-        if len(live) > self.compact_after:
-            self.compact()
-        deleted = F.lit(False) if deletes is None else deletes
-        return self._write(rows.withColumn("deleted", deleted), _DELTA if live else _FULL)
+        if len(live) > self.max_batches:
+            recent = self._recent_and_alike(live[1:])
+            self._write(self._merged(recent), recent[0].since, "deleted", "written_in")
+        rows = rows.withColumn("deleted", F.lit(False) if deletes is None else deletes)
+        if not (live or self.order):
+            return self.replace(self._present(rows))
+        return self._write(rows, None if live else 0, "deleted")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which hold each key once, the whole table and return them read back."""
-        return self._write(rows.withColumn("deleted", F.lit(False)), _FULL)
+        return self._write(rows, 0)
 
     def read(self, keys_where: Column | None = None) -> DataFrame:
         """The current rows. A condition on key columns is applied before batches are merged."""
-        return self._present(self._merged(F.lit(True) if keys_where is None else keys_where))
+        return self._present(self._merged(self._live(), keys_where))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the buckets that the ``bucket_by`` values of ``rows`` lie in."""
+        touched = rows.select(self._bucket()).distinct().collect()
+        return self.read(F.col("bucket").isin([bucket for (bucket,) in touched]))
 
     def history(self) -> DataFrame:
         """Every row in every batch still on storage, replaced or not. Rows may repeat."""
         return self._present(self._load(list(self._finished())))
 
-    def keys_written_after(self, version: int) -> DataFrame:
-        """The keys that later batches wrote or removed. A compaction writes them all."""
-        later = takewhile(lambda batch: batch[0] > version, self._finished())
-        return self._load(list(later)).select(*self.key).distinct()
+    def changes_after(self, version: int) -> DataFrame:
+        """The current row of each key written since ``version``, and whether it is ``deleted``.
 
-    def compact(self) -> None:
-        """Write the merged table as one full batch, so that reading it is a plain scan again."""
-        self._write(self._merged(F.lit(True)), _FULL)
+        A row keeps the number of the batch that first held it, so merging changes nothing here.
+        """
+        batches = [batch for batch in self._live() if self.order or batch.number > version]
+        changed = self._merged(batches).where(F.col("written_in") > version)
+        return changed.select(*self._fields().names, "deleted")
+
+    def compact(self, deletes_needed: Column | None = None) -> None:
+        """Write the table as one batch, so that reading it is a plain scan again.
+
+        Deletes stay on record for ``changes_after``, and to outrank older rows that may yet arrive.
+        ``deletes_needed``, on the key and ``written_in``, lets the others be forgotten.
+        """
+        rows = self._merged(self._live())
+        if deletes_needed is not None:
+            rows = rows.where(~F.col("deleted") | deletes_needed)
+        self._write(rows, 0, "deleted", "written_in")
 
     def superseded_folders(self) -> list[str]:
         """Batch folders that new readers no longer open, for the owner's retention policy."""
-        live = self._live()
-        return [self._folder(batch) for batch in self._started() if live and batch < live[0]]
-
-    def _merged(self, keys_where: Column) -> DataFrame:
-        live = self._live()
-        base = self._load(live[:1]).where(keys_where)
-        if len(live) <= 1:
+        live = {batch.number for batch in self._live()}
+        older = self._started(self.path, below=max(live, default=0))
+        return [self._folder(number) for number in sorted(older) if number not in live]
+
+    def _merged(self, batches: list[Batch], keys_where: Column | None = None) -> DataFrame:
+        wanted = F.lit(True) if keys_where is None else keys_where
+        base = self._load(batches[:1]).where(wanted)
+        if len(batches) <= 1:
             return base
-        later = self._load(live[1:]).where(keys_where)
+        later = self._load(batches[1:]).where(wanted)
         rivals = later.unionByName(having_key(base, later, self.key)) if self.order else later
-        winners = latest_per_key(rivals, self.key, [*self.order, "batch"])
+        winners = latest_per_key(rivals, self.key, [*self.order, "written_in"])
         return lacking_key(base, later, self.key).unionByName(winners)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        batch = (max((number for number, _ in self._started()), default=0) + 1, kind)
+    def _recent_and_alike(self, batches: list[Batch]) -> list[Batch]:
+        """The last two batches, and earlier ones until one is over twice the size of all after it.
+
+        So a row is rewritten only when its batch grows by half, a logarithmic number of times.
+        """
+        sizes = [folder_bytes(self.spark, self._folder(batch.number)) for batch in batches]
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        return batches[-count:]
+
+    def _write(self, rows: DataFrame, since: int | None, *bookkeeping: str) -> DataFrame:
+        number = next(self._started(self.path), 0) + 1
+        batch = Batch(number, number if since is None else since)
         columns = [F.col(field.name).cast(field.dataType) for field in self._fields()]
-        rows = rows.select(*columns, "deleted")
-        # A full batch needs its deletions only to outrank older rows that may yet arrive.
-        if kind == _FULL and not self.order:
-            rows = self._present(rows)
-        writer = rows.write.options(**MARK_COMPLETE)
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
+        rows, partitions = rows.select(*columns, *bookkeeping), list(self.partition_by)
+        if self.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            partitions.append("bucket")
+        rows.write.options(**MARK_COMPLETE).partitionBy(*partitions).parquet(self._files(batch))
         return self._present(self._load([batch]))
 
     def _load(self, batches: list[Batch]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, kind string, batch long")
-        if not batches:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}, bucket long")
+        if batches:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(self._files, batches)).withColumns(
+            {
+                "deleted": F.col("deleted").eqNullSafe(True),
+                "written_in": F.coalesce("written_in", "batch"),
+            }
+        )
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("deleted").eqNullSafe(True)).select(self._fields().names)
@@ -121,30 +171,42 @@ class KeyedTable:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _folder(self, batch: Batch) -> str:
-        number, kind = batch
-        return f"{self.path}/kind={kind}/batch={number}"
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS))
 
-    def _started(self) -> list[Batch]:
-        """Every batch folder, finished or not, oldest first."""
-        return sorted(
-            (number, kind)
-            for kind in (_FULL, _DELTA)
-            for number in numbered_folders(self.spark, f"{self.path}/kind={kind}", "batch")
-        )
+    def _folder(self, number: int) -> str:
+        return "/".join([self.path, *(f"{name}={number // size}" for name, size in _NESTING)])
+
+    def _files(self, batch: Batch) -> str:
+        return f"{self._folder(batch.number)}/since={batch.since}"
+
+    def _started(self, parent: str, below: float = math.inf, depth: int = 0) -> Iterator[int]:
+        """The numbers of all batch folders, finished or not, newest first; listed as needed."""
+        name, size = _NESTING[depth]
+        for number in reversed(numbered_folders(self.spark, parent, name)):
+            if number * size >= below:
+                continue
+            if size == 1:
+                yield number
+            else:
+                yield from self._started(f"{parent}/{name}={number}", below, depth + 1)
 
-    def _finished(self) -> Iterator[Batch]:
+    def _finished(self, below: float = math.inf) -> Iterator[Batch]:
         """The finished batches, newest first."""
-        newest_first = reversed(self._started())
-        return (batch for batch in newest_first if is_complete(self.spark, self._folder(batch)))
+        for number in self._started(self.path, below):
+            for since in numbered_folders(self.spark, self._folder(number), "since"):
+                if is_complete(self.spark, self._files(Batch(number, since))):
+                    yield Batch(number, since)
 
     def _live(self) -> list[Batch]:
-        """The last full batch and those after it, oldest first."""
-        live = []
-        for number, kind in self._finished():
-            live.append((number, kind))
-            if kind == _FULL:
+        """The finished batches that no later one stands in for, oldest first."""
+        live, earlier = [], self._finished()
+        while (batch := next(earlier, None)) is not None:
+            live.append(batch)
+            if batch.since == 0:
                 break
+            if batch.since < batch.number:
+                earlier = self._finished(below=batch.since)
         return live[::-1]
 
 

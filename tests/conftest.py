@@ -56,6 +56,8 @@ def strained(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def supplied() -> str:
     """The supplied catalogue of 2,000 films."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,3 +1,5 @@
+import copy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from cinefold.model import FILM
 from cinefold.operators.validate import is_valid
 from cinefold.plans.acceptance import acceptance_report, index_acceptance_checks
 from cinefold.plans.documents import build_actions
+from cinefold.sinks.mappings import MAPPINGS
 from cinefold.sources.catalogue import read_catalogue
 
 
@@ -49,3 +52,11 @@ def test_damage_fails_the_checks_that_it_should(spark, small, edits, failing):
         documents = documents.withColumn("_source", F.replace("_source", F.lit(old), F.lit(new)))
     report = acceptance_report(materialize(documents), catalogue).collect()
     assert {check.check_name: check.example for check in report if not check.passed} == failing
+
+
+def test_nested_searches_fail_under_a_mapping_that_flattens_the_records(spark, small):
+    catalogue, mapping = read_catalogue(spark, small), copy.deepcopy(MAPPINGS["movies"])
+    mapping["properties"]["actors"]["type"] = "object"
+    documents = materialize(build_actions(catalogue, FILM).where(is_valid()))
+    report = acceptance_report(documents, catalogue, mapping).collect()
+    assert [check.check_name for check in report if not check.passed] == ["nested_actor"]

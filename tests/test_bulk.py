@@ -1,27 +1,40 @@
 import io
 import json
+import shutil
 import urllib.error
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark import TaskContext
 
 from cinefold.functions.arrays import no_names
+from cinefold.jobs import JOBS
+from cinefold.model import INDEXES
 from cinefold.plans.cycle import Sync
+from cinefold.plans.deltas import write_differences
 from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.rejects_sql import REJECTED_DOCUMENTS_SQL
-from cinefold.plans.repair import purge_index, reindex_listed_ids
+from cinefold.plans.repair import purge_index, rebuild_generation, reindex_listed_ids
 from cinefold.plans.sync_sql import BACKFILL_INDEXES_SQL
 from cinefold.retry import RetryPolicy
 from cinefold.settings import SyncSettings, index_folder
 from cinefold.sinks.bulk_files import current_export, read_export, write_export
-from cinefold.sinks.delivery import HttpSender, SinkRefused, SinkUnavailable, deliver
+from cinefold.sinks.delivery import (
+    HttpSender,
+    SinkRefused,
+    SinkUnavailable,
+    create_missing_indexes,
+    deliver,
+)
 from cinefold.sinks.index_store import IndexStore
+from cinefold.sinks.mappings import MAPPINGS, checked_mappings
 from cinefold.sources.catalogue import read_catalogue, read_table
-from tests.catalogues import add_file, day, frame_of
+from tests.catalogues import SMALL, add_file, day, frame_of, write_source
 from tests.comparing import assert_same_rows, query
 
+VERBS = {"index", "delete"}
 NO_WAIT = RetryPolicy(first_wait=0)
 REJECTS = "_index string, _id string, errors array<string>"
 
@@ -33,10 +46,10 @@ def parse_bulk(body: bytes) -> list[dict]:
     return [{**json.loads(action)["index"], "_source": text} for action, text in pairs]
 
 
-def assert_whole_batches(bodies, source):
+def assert_whole_batches(bodies, source, limited=INDEXES):
     batches = [parse_bulk(body) for body in bodies]
     assert all(len({action["_index"] for action in batch}) == 1 for batch in batches)
-    assert max(map(len, batches)) <= 100
+    assert max(len(batch) for batch in batches if batch[0]["_index"] in limited) <= 100
     assert_same_rows(sum(batches, []), query(source, BACKFILL_INDEXES_SQL))
 
 
@@ -45,6 +58,7 @@ class FolderSink:
 
     def __init__(self, folder: Path, outages: int = 0):
         self.folder, self.outages, self.attempts = folder, outages, 0
+        self.taken = set()
 
     def __call__(self, _index, body):
         self.attempts += 1
@@ -53,6 +67,13 @@ class FolderSink:
         if outcome == "refused":
             raise SinkUnavailable("busy")
 
+    def take(self):
+        """The ``(verb, _id)`` of the actions accepted since the last call."""
+        new = set(self.folder.glob("*.accepted")) - self.taken
+        self.taken |= new
+        lines = [json.loads(line) for path in new for line in path.read_bytes().splitlines()]
+        return sorted((verb, line[verb]["_id"]) for line in lines for verb in VERBS & line.keys())
+
     def bodies(self, outcome):
         return sorted(path.read_bytes() for path in self.folder.glob(f"*.{outcome}"))
 
@@ -67,7 +88,7 @@ def test_an_export_holds_every_valid_document_once(request, spark, work, name):
     source = request.getfixturevalue(name)
     exported = bulk_export(spark, source, work)
     paths = list(Path(current_export(spark, f"{work}/bulk")).glob("index=*/part-*"))
-    assert_whole_batches([path.read_bytes() for path in paths], source)
+    assert_whole_batches([path.read_bytes() for path in paths], source, limited=["movies"])
     in_files = [
         {**action, "file_name": f"{path.parent.name}/{path.name}"}
         for path in paths
@@ -85,6 +106,24 @@ def test_a_repeated_export_takes_the_place_of_the_earlier_one(spark, work):
     assert [row._source for row in read_export(spark, work).collect()] == ['{"v":2}']
 
 
+def test_a_loader_of_the_folder_finds_only_the_last_export(spark, small, tmp_path, work):
+    foreign = Path(work, "bulk/export=0/notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    bulk_export(spark, small, work)
+    later = write_source(tmp_path / "later", {**SMALL, "film_work": SMALL["film_work"][:1]})
+    bulk_export(spark, later, work)
+    assert_whole_batches([path.read_bytes() for path in Path(work, "bulk").rglob("part-*")], later)
+    assert foreign.exists() and Path(work, "bulk_superseded/export=1/_SUCCESS").exists()
+
+
+def test_only_files_of_movies_are_cut_by_number(spark, work):
+    rows = [(index, f"k{at}", "x" * 20) for index in ("movies", "persons") for at in range(500)]
+    written = frame_of(spark, rows, "_index string, _id string, _source string").coalesce(1)
+    paths = Path(write_export(written, work, file_bytes=25_000)).glob("index=*/part-*")
+    assert Counter(path.parent.name for path in paths) == {"index=movies": 5, "index=persons": 2}
+
+
 def test_a_large_file_is_read_by_several_tasks_without_parting_any_pair(spark, work):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "101")
@@ -105,15 +144,32 @@ def test_a_refused_request_is_sent_again_unchanged(spark, supplied, tmp_path, wo
 
 def test_delivery_fails_after_seven_attempts(spark, tmp_path):
     sink = FolderSink(tmp_path, outages=7)
-    with pytest.raises(PythonException, match="SinkUnavailable"):
+    with pytest.raises(SinkUnavailable):
         deliver(documents(spark, "{}"), sink, NO_WAIT)
     assert len(sink.bodies("refused")) == 7 and not sink.bodies("accepted")
 
 
 def test_only_so_many_tasks_send(spark, tmp_path):
     sink = FolderSink(tmp_path)
-    assert deliver(documents(spark, *40 * ["{}"]).repartition(8), sink, connections=2) == 40
-    assert len(sink.bodies("accepted")) == 2
+    waves = tmp_path / "waves"
+
+    def send(index, body):
+        with waves.open("a") as file:
+            print(TaskContext.get().stageId(), file=file)
+        sink(index, body)
+
+    assert deliver(documents(spark, *40 * ["{}"]), send, connections=2, per_task=7).sent == 40
+    assert sorted(len(parse_bulk(body)) for body in sink.bodies("accepted")) == [5, *5 * [7]]
+    assert list(Counter(waves.read_text().split()).values()) == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    ("statuses", "failure"),
+    [([201, 429], SinkUnavailable), ([429, 400], SinkUnavailable), ([201, 400], SinkRefused)],
+)
+def test_no_single_failure_goes_unnoticed(spark, statuses, failure):
+    with pytest.raises(failure):
+        deliver(documents(spark, "{}", "{}"), lambda _index, _body: statuses, NO_WAIT)
 
 
 def test_a_document_above_the_request_size_travels_alone_and_whole(spark, tmp_path):
@@ -142,6 +198,57 @@ def test_repairs_reach_the_search_engine_once(spark, small, tmp_path, work):
     assert sync.deliver_index(everything=True) == 4
 
 
+def test_only_what_is_pending_is_sent_after_cycles_and_compactions(spark, small, tmp_path, work):
+    sink = FolderSink(tmp_path)
+    sync = Sync(spark, SyncSettings.under(work, small, sender=sink))
+    sync.run_cycle()
+    assert len(sink.take()) == 10 and sync.deliver_index() == 0
+
+    genres = [*SMALL["genre"][:2], ("g5", "Noir", None, None)]
+    edited = write_source(tmp_path / "edited", {**SMALL, "genre": genres})
+    write_differences(sync.index, read_catalogue(spark, edited))
+    for expected in ([("delete", "g3"), ("index", "g5")], []):
+        sync.outbox.compact_index()
+        for folder in sync.index.table.superseded_folders():
+            shutil.rmtree(folder)
+        sync.deliver_index()
+        assert sink.take() == expected
+
+    rebuild_generation(sync.generations, read_catalogue(spark, small))
+    assert sync.deliver_index() == 11 and sink.take()[0] == ("delete", "g5")
+
+
+def test_a_list_cut_from_four_pages_to_one_delivers_three_deletes(spark, small, tmp_path, work):
+    sink = FolderSink(tmp_path)
+    options = {"indexes": ["genres"], "page_size": 1, "sender": sink}
+    Sync(spark, SyncSettings.under(work, small, **options)).run_cycle()
+    assert ("index", "g1/4") in sink.take()
+
+    edits = {
+        "genre": [("g1", "Drama", None, day(6)), ("g2", None, None, day(6))],
+        "genre_film_work": [("f2", "g1")],
+    }
+    edited = write_source(tmp_path / "edited", {**SMALL, **edits})
+    sync = Sync(spark, SyncSettings.under(work, edited, **options))
+    sync.run_cycle()
+    deletes = [("delete", f"g1/{page}") for page in (2, 3, 4)]
+    assert sink.take() == [*deletes, ("index", "g1"), ("index", "g1/1")]
+    pages = sync.index.documents().where("_index = 'genre_pages'").collect()
+    assert sorted(row._id for row in pages) == ["g1/1", "g2/1", "g2/2", "g3/1"]
+
+
+@pytest.mark.parametrize("job", ["stream_index_maintenance", "reindex_and_switch", "bulk_export"])
+def test_other_writers_page_lists_like_a_paged_backfill(spark, small, tmp_path, job):
+    add_file(small, "genre_film_work_changes", [(1, day(5), "delete", "f4", "g1")])
+    add_file(small, "genre_changes", [(1, day(5), "delete", "g3", None, None, None)])
+    tags = [tag for tag in SMALL["genre_film_work"] if tag != ("f4", "g1")]
+    edits = {"genre_film_work": tags, "genre": SMALL["genre"][:2]}
+    final = write_source(tmp_path / "final", {**SMALL, **edits})
+    written = JOBS[job](spark, final if job == "bulk_export" else small, page_size=3)
+    expected = JOBS["backfill_paged_indexes"](spark, final, page_size=3)
+    assert_same_rows(written.select(expected.columns), expected)
+
+
 @pytest.fixture
 def engine(monkeypatch):
     """Stands in for the network: records the requests and gives the next of its answers."""
@@ -178,11 +285,35 @@ def test_the_http_sender_posts_to_the_bulk_endpoint(engine):
         (ConnectionRefusedError(), SinkUnavailable),
         (urllib.error.HTTPError("", 503, "", None, None), SinkUnavailable),
         (urllib.error.HTTPError("", 401, "", None, None), SinkRefused),
-        ([201, 429], SinkUnavailable),
-        ([429, 400], SinkRefused),
     ],
 )
 def test_the_http_sender_tells_passing_from_lasting_failures(engine, answer, failure):
     engine.answers.append(answer)
     with pytest.raises(failure):
         HttpSender("http://search.invalid")("movies", b"body")
+
+
+def test_the_http_sender_gives_the_status_of_each_failed_action(engine):
+    engine.answers.append([201, 400, 429])
+    assert HttpSender("http://search.invalid")("movies", b"body") == [200, 400, 429]
+
+
+def test_only_missing_indexes_are_created_and_from_their_mappings(engine):
+    missing = urllib.error.HTTPError("", 404, "", None, None)
+    engine.answers.extend(reversed([missing, [], [], []]))
+    create_missing_indexes(HttpSender("http://search.invalid"), checked_mappings())
+    calls = [(request.method, request.selector) for request in engine.requests]
+    assert calls[:2] == [("HEAD", "/movies"), ("PUT", "/movies")]
+    assert calls[2:] == [("HEAD", "/persons"), ("HEAD", "/genres")]
+    fields = json.loads(engine.requests[1].data)["mappings"]["properties"]
+    assert (fields["id"]["type"], fields["actors"]["type"]) == ("keyword", "nested")
+
+
+def test_a_mapping_that_lacks_a_field_fails_before_anything_is_sent(
+    spark, small, tmp_path, work, monkeypatch
+):
+    monkeypatch.delitem(MAPPINGS["persons"]["properties"]["films"]["properties"], "title")
+    sink = FolderSink(tmp_path)
+    with pytest.raises(ValueError, match="persons does not cover films.title"):
+        deliver_catalogue(read_catalogue(spark, small), sink, work)
+    assert not sink.take()

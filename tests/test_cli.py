@@ -76,7 +76,7 @@ def test_sync_then_compact(spark, small, tmp_path, capsys):
     path.write_text(json.dumps(settings))
     main(["sync", str(path)])
     main(["compact", str(path)])
-    assert capsys.readouterr().out.split() == [f"{index}/kind=full/batch=1"]
+    assert capsys.readouterr().out.split() == [f"{index}/era=0/span=0/batch=1"]
     assert IndexStore(spark, index).documents().count() == 3
 
 

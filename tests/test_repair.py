@@ -74,7 +74,7 @@ def test_only_a_whole_generation_goes_live_and_it_can_be_undone(spark, small, wo
     first = rebuild_generation(generations, catalogue)
     with monkeypatch.context() as patch, pytest.raises(IncompleteGeneration, match="'persons': 1"):
         lossy = build_all_actions(catalogue).where(F.col("_id") != "p1")
-        patch.setattr("cinefold.plans.repair.build_all_actions", lambda _catalogue: lossy)
+        patch.setattr("cinefold.plans.repair.all_actions", lambda *_arguments: lossy)
         rebuild_generation(generations, catalogue)
     assert (generations.live(), generations.previous()) == (first, None)
 

@@ -1,4 +1,5 @@
 import os
+import shutil
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -59,24 +60,63 @@ def test_files_of_an_unfinished_batch_are_ignored(spark, work, frame):
     table = KeyedTable(spark, work, SCHEMA, ["id"])
     table.upsert(frame(("a", 1, "one")))
     table.upsert(frame(("a", 2, "two")))
-    os.remove(f"{work}/kind=delta/batch=2/_SUCCESS")
+    os.remove(f"{work}/era=0/span=0/batch=2/since=2/_SUCCESS")
     assert held(table) == {"a": "one"}
 
 
-def test_compaction_keeps_the_rows_and_the_files_of_earlier_readers(spark, work, frame):
-    table = KeyedTable(spark, work, SCHEMA, ["id"], compact_after=2)
-    table.upsert(frame(("a", 0, "first")))
+def test_merging_keeps_the_rows_the_first_batch_and_earlier_readers_files(spark, work, frame):
+    table = KeyedTable(spark, work, SCHEMA, ["id"], max_batches=2)
+    table.upsert(frame(("a", 0, "first"), ("b", 0, "first")))
     earlier_reader = table.read()
+    table.upsert(frame(("b", 1, "delete")), deletes())
     for version in range(1, 4):
         table.upsert(frame(("a", version, "last"), (f"new{version}", version, "added")))
 
-    assert held(table) == {"a": "last", "new1": "added", "new2": "added", "new3": "added"}
     assert earlier_reader.first().text == "first"
-    superseded = table.superseded_folders()
-    assert len(superseded) == 3
-    assert not any(
-        f"{folder}/" in file for folder in superseded for file in table.read().inputFiles()
-    )
+    assert set(earlier_reader.inputFiles()) < set(table.read().inputFiles())
+    assert len(table.superseded_folders()) == 4
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert held(table) == {"a": "last", "new1": "added", "new2": "added", "new3": "added"}
+
+
+def test_compaction_neither_adds_nor_loses_changes(spark, work, frame):
+    table = KeyedTable(spark, work, SCHEMA, ["id"])
+    table.upsert(frame(("a", 1, "one"), ("b", 1, "one"), ("c", 1, "one")))
+    table.upsert(frame(("a", 2, "two"), ("b", 2, "delete")), deletes())
+    for _ in range(2):
+        assert {row.id: row.deleted for row in table.changes_after(1).collect()} == {"a": 0, "b": 1}
+        assert table.changes_after(2).isEmpty()
+        table.compact()
+    table.compact(deletes_needed=F.col("written_in") > 2)
+    assert sorted(row.id for row in table.changes_after(0).collect()) == ["a", "c"]
+
+
+def test_only_the_touched_buckets_are_read(spark, work, frame):
+    table = KeyedTable(spark, work, SCHEMA, ["id"], bucket_by="id")
+    table.upsert(frame(*((f"k{number}", 1, "one") for number in range(200))))
+    touched = table.upsert(frame(("k7", 2, "two")))
+    (own_bucket,) = {file.split("/")[-2] for file in touched.inputFiles()}
+    rows = table.read_buckets_of(touched)
+    for file in table.read().inputFiles():
+        if file.split("/")[-2] != own_bucket:
+            os.remove(urlsplit(file).path)
+    assert ("k7", 2, "two") in rows.collect() and 1 < rows.count() < 20
+
+
+def test_finding_the_last_batch_does_not_list_all_earlier_ones(spark, work, frame, monkeypatch):
+    for number in range(1, 10_200):
+        os.makedirs(f"{work}/era={number // 10_000}/span={number // 100}/batch={number}")
+    table, listed = KeyedTable(spark, work, SCHEMA), []
+
+    def listing(*arguments):
+        listed.extend(found := numbered_folders(*arguments))
+        return found
+
+    table.replace(frame(("a", 1, "one")))
+    monkeypatch.setattr("cinefold.tables.numbered_folders", listing)
+    assert held(table) == {"a": "one"} and table.version() == 10_200
+    assert len(listed) < 20
 
 
 def test_a_published_table_is_plain_parquet_with_its_own_columns(spark, work, frame):
