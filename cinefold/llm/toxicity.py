@@ -24,6 +24,9 @@ _LEARNING_RATE = 0.3
 # One example in so many is kept from the trees, to calibrate them on.
 _CALIBRATION_SHARE = 4
 
+# The calibration is flat in places; this trace of the trees' own vote keeps their ranking there.
+_VOTE_SHARE = 0.001
+
 # Boosting runs a short job for every level of every tree, so its tasks should not be tiny.
 _EXAMPLES_PER_TASK = 25_000
 
@@ -87,7 +90,8 @@ class ToxicityModel:
             F.struct("*").alias("row"), toxicity_features("text", self.lexicon).alias("features")
         )
         scored = self.calibration.transform(_with_vote(described, self.trees))
-        return scored.select("row.*", "toxicity")
+        ranked = (1 - _VOTE_SHARE) * F.col("toxicity") + _VOTE_SHARE * F.col("vote")
+        return scored.select("row.*", ranked.alias("toxicity"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

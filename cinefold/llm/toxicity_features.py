@@ -32,8 +32,8 @@ SECOND_PERSON = "you your yours yourself u ur dich dir dein euch tu toi vous tú
 # learned lexicons.
 TIERS = (0.3, 0.4, 0.55, 0.8)
 
+# Length is no feature: trees would seize on any accident in the lengths of the labelled texts.
 FEATURES = (
-    "log_words",
     *(f"{name}_density" for name in SEED_LEXICONS),
     *(f"learned_{tier}_density" for tier in TIERS),
     "abuse_density",
@@ -156,7 +156,6 @@ def _features(texts: pa.Array, views: pa.Array, lexicon: Lexicon) -> pa.Array:
     shouted = pc.and_(pc.utf8_is_upper(distinct), pc.greater(pc.utf8_length(distinct), 2))
 
     columns = [
-        np.log1p(words.counts),
         *map(density, seeded),
         *(density(learned[tier > lower]) for lower in range(len(TIERS))),
         density(abuse),
