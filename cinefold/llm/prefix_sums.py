@@ -13,7 +13,7 @@ from cinefold.folders import Keep
 def with_prefix_sums(
     rows: DataFrame, order: Sequence[Column | str], keep: Keep, **values: Column
 ) -> DataFrame:
-    """Add, for each keyword, the sum of its value over all earlier rows; and ``block``.
+    """Add, for each keyword, the sum of its value over all earlier rows.
 
     The rows are range-partitioned into blocks. A block's own running sum is a window, and what
     lies before it comes from one total per block, which is all that meets in one place. Range
@@ -27,6 +27,5 @@ def with_prefix_sums(
     totals = blocks.groupBy("block").agg(*(F.sum(v).alias(name) for name, v in values.items()))
     across, within = Window.orderBy("block"), Window.partitionBy("block").orderBy(*order)
     offsets = totals.withColumns({name: before(F.col(name), across) for name in values})
-    return blocks.join(F.broadcast(offsets), "block").withColumns(
-        {name: F.col(name) + before(value, within) for name, value in values.items()}
-    )
+    sums = {name: F.col(name) + before(value, within) for name, value in values.items()}
+    return blocks.join(F.broadcast(offsets), "block").withColumns(sums).drop("block")

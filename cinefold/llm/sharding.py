@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -9,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from cinefold.folders import Keep
 from cinefold.llm.documents import identity, unused_name
 from cinefold.llm.prefix_sums import with_prefix_sums
-from cinefold.llm.tasks import workspace
+from cinefold.llm.tasks import shuffle_partitions, workspace
 
 # What a record takes beside its text: an id and a length of eight bytes each.
 RECORD_OVERHEAD = 16
@@ -21,7 +23,7 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = RECORD_OVERHEAD)
     The documents are laid end to end by ``doc_id`` and the line is cut into ``shards`` equal parts.
     A document goes to the part that holds its middle byte, so a shard misses the mean size by no
     more than the largest document. The cuts are planned on ids and sizes; texts are shuffled once,
-    in segments far smaller than a shard.
+    into equal segments of the shards, one for each task.
 
     A null or empty text has the size ``overhead``. Null ids come first. Rows that share an id are
     ordered by a hash of their text; equal rows take neighbouring slots of one shard. With fewer
@@ -32,17 +34,24 @@ def assign_shards(docs: DataFrame, shards: int, overhead: int = RECORD_OVERHEAD)
         raise ValueError("shards and overhead must be at least 1")
     key = F.struct(*identity())
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + overhead
+    per_shard = math.ceil(shuffle_partitions(docs) / shards)
     with workspace(docs.sparkSession) as scratch:
         sizes = docs.groupBy(key.alias("key")).agg(
             F.sum(size).alias("bytes"), F.count("*").alias("rows")
         )
-        own_segment = _segment_of(key, _segments(scratch.keep(sizes), shards, scratch.keep))
+        segments = _segments(scratch.keep(sizes), shards, per_shard, scratch.keep)
+        own_segment = _segment_of(key, segments)
 
-    name = unused_name(docs, "segment")
+    name, task = unused_name(docs, "segment"), unused_name(docs, "task")
     segment = F.col(name)
-    place = F.row_number().over(Window.partitionBy(segment).orderBy(*identity())) - 1
-    added = {"size": size, "shard": segment["shard"], "slot": segment["first_slot"] + place}
-    return docs.withColumn(name, own_segment).withColumns(added).drop(name)
+    place = F.row_number().over(Window.partitionBy(task).orderBy(*identity())) - 1
+    return (
+        docs.withColumn(name, own_segment)
+        .withColumn(task, segment["number"])
+        .repartitionById(shards * per_shard, task)
+        .withColumns({"size": size, "shard": segment["shard"], "slot": segment["slot"] + place})
+        .drop(name, task)
+    )
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
@@ -51,24 +60,25 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     placed.write.partitionBy("shard").parquet(path)
 
 
-def _segments(sizes: DataFrame, shards: int, keep: Keep) -> DataFrame:
-    """``(first_key, shard, first_slot)`` of each stretch that lies in one block and one shard."""
+def _segments(sizes: DataFrame, shards: int, per_shard: int, keep: Keep) -> DataFrame:
+    """``(first_key, number, shard, slot)``: where each of the shards' equal segments begins."""
     total = sizes.agg(F.sum("bytes")).first()[0] or 1
     summed = with_prefix_sums(
         sizes, ["key"], keep, bytes_before=F.col("bytes"), rows_before=F.col("rows")
     )
     doubled_middle = (2 * F.col("bytes_before") + F.col("bytes")).cast("decimal(38, 0)")
-    shard = F.call_function("div", doubled_middle * shards, F.lit(2 * total)).cast("int")
-    first_slot = F.col("first_row") - F.min("first_row").over(Window.partitionBy("shard"))
+    number = F.call_function("div", doubled_middle * (shards * per_shard), F.lit(2 * total))
+    slot = F.col("first_row") - F.min("first_row").over(Window.partitionBy("shard"))
     return (
-        summed.groupBy("block", shard.alias("shard"))
+        summed.groupBy(number.cast("int").alias("number"))
         .agg(F.min("key").alias("first_key"), F.min("rows_before").alias("first_row"))
-        .select("first_key", "shard", first_slot.alias("first_slot"))
+        .withColumn("shard", F.floor(F.col("number") / per_shard).cast("int"))
+        .select("first_key", "number", "shard", slot.alias("slot"))
     )
 
 
 def _segment_of(key: Column, segments: DataFrame) -> Column:
-    """The ``shard`` and ``first_slot`` of the segment that holds ``key``, by binary search.
+    """The segment that holds ``key``, by binary search.
 
     There are fewer segments than partitions and shards together, so they travel as a constant.
     """
