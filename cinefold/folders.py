@@ -17,8 +17,13 @@ MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def _java_class(spark: SparkSession, name: str):
+    """Looked up by its whole name, which takes one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,9 +37,10 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     file_system, location = _locate(spark, parent)
     if not file_system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    # As one string: a long-running service leaves too many folders to fetch each from the JVM.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # As one string, which saves fetching each path from the JVM.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(map(int, re.findall(rf"/{name}=(\d+)[,}}]", listing)))
 
 

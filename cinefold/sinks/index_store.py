@@ -103,8 +103,8 @@ class IndexStore:
         gone = F.col("errors").isNull()
         valid = ~gone & is_valid()
         is_document = _in(_DOCUMENTS)
-        lacking = {"_source", *self._stamp} - set(actions.columns)
-        is_held = F.coalesce(*({"is_held"} & set(actions.columns)), F.lit(True))
+        lacking = {"_source", "is_held", *self._stamp} - set(actions.columns)
+        is_held = F.coalesce("is_held", F.lit(True))
         rows = (
             actions.withColumns({name: F.lit(None) for name in lacking})
             .withColumn("table", F.explode(F.lit([_DOCUMENTS, _REJECTS])))

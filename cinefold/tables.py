@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +104,7 @@ class KeyedTable:
         """
         batches = [batch for batch in self._live() if self.order or batch.number > version]
         changed = self._merged(batches).where(F.col("written_in") > version)
-        return changed.select(*self._fields().names, "deleted")
+        return changed.select(*self._fields.names, "deleted")
 
     def compact(self, deletes_needed: Column | None = None) -> None:
         """Write the table as one batch, so that reading it is a plain scan again.
@@ -146,7 +147,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, since: int | None, *bookkeeping: str) -> DataFrame:
         number = next(self._started(self.path), 0) + 1
         batch = Batch(number, number if since is None else since)
-        columns = [F.col(field.name).cast(field.dataType) for field in self._fields()]
+        columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
         rows, partitions = rows.select(*columns, *bookkeeping), list(self.partition_by)
         if self.bucket_by:
             rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
@@ -166,8 +167,9 @@ class KeyedTable:
         )
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted").eqNullSafe(True)).select(self._fields().names)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).select(self._fields.names)
 
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
