@@ -57,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             placed.append(outcome.where("offset IS NOT NULL"))
             state = outcome.where("offset IS NULL")
         places = materialize(stack(placed).drop("size").withColumnRenamed("item", item))
-    return numbered.join(places, item).drop(item)
+    return numbered.join(places.hint("merge"), item).drop(item)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

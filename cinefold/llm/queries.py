@@ -75,17 +75,18 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
-    return plan_sequences(read_table(spark, folder, "documents"))
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def plan_sequences(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its token ids.
+def training_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The ``token_pieces`` of ``docs``, each with the checksum ``ids_crc32`` of its ids.
 
     The tokenizer is by default ``TOKENIZER_NAME`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def is_held_out() -> Column:

@@ -92,7 +92,9 @@ def repeated_spans(
     A word is in a span if it is one of ``window`` consecutive words that also stand in a document
     with a smaller id. So repeats within one document, equal rows and rows that share an id do not
     count against one another, and rows without an id take no part. Null, empty and short texts have
-    no window; long ones are read whole. The table may be empty.
+    no window; long ones are read whole. The table may be empty. Ids are integers.
+
+    Copies of a passage are merged into one leaf by a 128-bit hash; the trees compare real words.
     """
     if window < 1 or group_size < 1:
         raise ValueError("window and group_size must be at least 1")
