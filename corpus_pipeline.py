@@ -15,7 +15,14 @@ from cinefold.folders import materialize
 from cinefold.llm.decontamination import drop_leaks
 from cinefold.llm.documents import unused_name
 from cinefold.llm.line_dedup import dedup_lines
-from cinefold.llm.queries import benchmark_items, fit_toxicity, plan_sequences, read_table
+from cinefold.llm.packing import pack_pieces
+from cinefold.llm.queries import (
+    SEQUENCE_LENGTH,
+    benchmark_items,
+    fit_toxicity,
+    read_table,
+    training_pieces,
+)
 from cinefold.llm.simhash import drop_near_duplicates
 from cinefold.llm.toxicity import drop_toxic
 
@@ -57,8 +64,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row their places. A null or empty text is one end-of-document id."""
-    return plan_sequences(docs)
+    """The token ids of every row, in pieces that each have a sequence and an offset in it.
+
+    A null or empty text is one end-of-document id. Rows without an id and repeated rows are packed
+    like any other.
+    """
+    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
 
 
 STAGES = [
