@@ -89,7 +89,8 @@ def drop_near_duplicates(
     key = unused_name(docs, "document")
     groups = near_duplicate_groups(docs, shingle, max_distance)
     kept = groups.where("kept").select(F.struct(*IDENTITY).alias(key))
-    keyed = docs.withColumn(key, F.struct(*identity()))
+    # Of one type down to its nullability, or the join would shuffle the texts a second time.
+    keyed = docs.withColumn(key, F.struct(*identity()).cast(kept.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
 
 
