@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.model import DELETE, INSERT, RATING_SCALE, Entity, Table
+from cinefold.model import DELETE, FILM, INSERT, RATING_SCALE, Entity, Link, Table
 
 
 def table_name(table: Table) -> Column:
@@ -23,6 +23,12 @@ def document_key(entity: Entity, id_column: str = "id") -> list[Column]:
     return [F.lit(entity.index).alias("_index"), F.col(id_column).alias("_id")]
 
 
+def both_ends(link: Link) -> Column:
+    """A generator of ``(_index, _id)`` for the two documents that a link row joins."""
+    ends = document_key(FILM, "film_work_id"), document_key(link.target, link.target_column)
+    return F.inline(F.array(*map(F.struct, ends)))
+
+
 def in_index_of(entity: Entity) -> Column:
     """Whether a row's ``_index`` is the one that holds the documents of ``entity``."""
     return F.col("_index") == entity.index

@@ -41,7 +41,17 @@ def rebuild(
     entities: Sequence[Entity] = ENTITIES,
 ) -> DataFrame:
     """The actions for the rows that a written table of distinct ``(_index, _id)`` keys names."""
-    needed = catalogue.narrowed_to(keys, entities, keep)
+    return actions_for(catalogue.narrowed_to(keys, entities, keep), keys, keep, page_size, entities)
+
+
+def actions_for(
+    needed: Catalogue,
+    keys: DataFrame,
+    keep: Keep,
+    page_size: int | None,
+    entities: Sequence[Entity],
+) -> DataFrame:
+    """``rebuild`` from a catalogue that is already narrowed to these keys, or to more."""
     return stack(
         actions_of(needed.restricted_to(entity, ids_in(keys, entity)), entity, keep, page_size)
         for entity in entities

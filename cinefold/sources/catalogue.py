@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import Keep
-from cinefold.functions.rows import document_key, ids_in, is_delete, table_name
+from cinefold.functions.rows import both_ends, ids_in, is_delete, table_name
 from cinefold.model import CHANGE_ORDER, DOCUMENT_KEY, ENTITIES, Entity, Link, Table, relations
 from cinefold.operators.combine import lacking_key, stack
 from cinefold.operators.keyed import latest_per_key
@@ -97,10 +97,9 @@ class Catalogue:
         for link in dict.fromkeys(relation.link for _, relation in ends):
             own = {end.own_column: roots[entity] for entity, end in ends if end.link is link}
             copies[link] = keep(self._rows_naming(link, own))
-        named = [keys.select(DOCUMENT_KEY)]
-        for _, (link, _, other, other_column) in ends:
-            named.append(copies[link].select(document_key(other, other_column)))
-        needed = _ids_by_entity(keep(stack(named).dropna().distinct()))
+        linked = (rows.select(both_ends(link)) for link, rows in copies.items())
+        named = stack([keys.select(DOCUMENT_KEY), *linked]).dropna().distinct()
+        needed = _ids_by_entity(keep(named))
         for entity in dict.fromkeys([*entities, *(relation.other for _, relation in ends)]):
             copies[entity] = keep(self._rows_naming(entity, {"id": needed[entity]}))
         return self.replacing(copies)._resampled()

@@ -59,14 +59,14 @@ def test_a_cycle_reads_each_link_table_twice(spark, small, tmp_path, work, max_l
     assert Counter(log.read_text().split()) == {link.name: 2 for link in LINKS}
 
 
-def test_catching_up_finds_the_keys_of_all_years_in_one_pass(spark, small, tmp_path, work):
+def test_catching_up_reads_the_links_twice_for_all_years(spark, small, tmp_path, work):
     for year in (2022, 2023):
         add_file(small, "person", [(f"p{year}", "New", day(1).replace(year=year))])
     session, log = large_table_session(spark), tmp_path / "reads"
     sync = sync_of(session, small, work, live_links(session, small, log))
     sync.catch_up_by_year()
     assert sync.last_cycle() == 3
-    assert log.read_text().split().count(CREDIT.name) == 1 + 3
+    assert log.read_text().split().count(CREDIT.name) == 2
 
 
 @pytest.mark.parametrize("max_listed_ids", [0, 1_000])
