@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.folders import Keep
+from cinefold.llm.tasks import map_batches
 from cinefold.operators.graph import choose_leaders, contract, follow_leaders
 from cinefold.operators.skew import lookup
-from cinefold.session import ship_package
 
 # The most links that one task merges at a time: 16 MB of them.
 LINKS_PER_TASK = 1_000_000
@@ -61,12 +61,11 @@ def least_reachable(
     ``(a, b)``. The graph is contracted across the cluster, by a constant share per pass, until no
     more than ``links_per_task`` links are left for a last pass of union-find.
     """
-    ship_package(links.sparkSession)
     renamings = []
     while links.count() > links_per_task:
         renamings.append(keep(choose_leaders(links, seed=len(renamings))))
         links = keep(contract(links, renamings[-1]))
-    last = links.select("a", "b").coalesce(1).mapInArrow(_merge_all, "node bigint, leader bigint")
+    last = map_batches(links.coalesce(1), _merge_all, "node bigint, leader bigint")
     members = keep(follow_leaders([*renamings, last]).join(nodes.select("node", "label"), "node"))
     least = keep(members.groupBy("component").agg(F.min("label").alias("least")))
     return lookup(members, least, "component").select("node", "least")

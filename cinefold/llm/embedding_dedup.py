@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.llm.components import DisjointSets, least_reachable
 from cinefold.llm.embedding_tiles import Layout, Tile, links_between
-from cinefold.llm.tasks import Columns, map_groups, shuffle_partitions, workspace
+from cinefold.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions, workspace
 from cinefold.operators.skew import lookup
 
 THRESHOLD = 0.95
@@ -116,7 +116,7 @@ class _Search:
         """``(node, links, leader)`` for each pair of tiles in which a node has links."""
         inputs = nodes.select("node", "copies", "embedding", F.col("digest.lo").alias("salt"))
         schema = inputs.drop("salt").schema.add("pair", "long").add("second", "boolean")
-        paired = inputs.mapInArrow(self._deal, schema)
+        paired = map_batches(inputs, self._deal, schema)
         return map_groups(paired, "pair", self._compare, "node bigint, links bigint, leader bigint")
 
     def _deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

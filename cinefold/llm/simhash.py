@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.llm.components import Links, least_reachable, spanning_links
 from cinefold.llm.documents import IDENTITY, identity, unused_name
-from cinefold.llm.tasks import Columns, map_groups, shuffle_partitions, text_function, workspace
+from cinefold.llm.tasks import (
+    Columns,
+    map_batches,
+    map_groups,
+    shuffle_partitions,
+    text_function,
+    workspace,
+)
 from cinefold.llm.vantage_tree import Split, descend, grow, hamming
 from cinefold.llm.words import LOWER_CASED, Words, owners, ranges
 from cinefold.operators.skew import lookup
@@ -114,7 +121,8 @@ def _search(
     later one whose boundary lies within its reach, so every near pair meets exactly once.
     """
     top = _top_of_tree(distinct, shard_size)
-    routed = distinct.mapInArrow(
+    routed = map_batches(
+        distinct,
         partial(_route, top=top, reach=max_distance),
         "shard bigint, visitor boolean, fingerprint bigint",
     )

@@ -61,6 +61,16 @@ def lists_by_row(values: pa.Array, row_of_value: np.ndarray, rows: int) -> pa.Li
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    returns: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` with a function of this package, which the workers may not have installed."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(compute, returns)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
@@ -85,10 +95,9 @@ def map_groups(
             for columns in compute(group):
                 yield pa.RecordBatch.from_pydict(columns, schema)
 
-    ship_package(rows.sparkSession)
     # With a stated count Spark does not merge the partitions, whose work far exceeds their bytes.
     dealt = rows.repartition(shuffle_partitions(rows), key)
-    return dealt.sortWithinPartitions(key, *order).mapInArrow(by_group, returns)
+    return map_batches(dealt.sortWithinPartitions(key, *order), by_group, returns)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
