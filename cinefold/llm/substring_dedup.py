@@ -41,7 +41,8 @@ from cinefold.llm.tasks import (
 )
 from cinefold.llm.winnowing import winnow
 from cinefold.llm.words import AS_WRITTEN, StretchHashes, Words
-from cinefold.operators.skew import lookup
+from cinefold.operators.sizing import fits_broadcast
+from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup
 
 WINDOW = 50
 
@@ -175,14 +176,15 @@ def _with_group(leaves: DataFrame, anchor: int, group_size: int, keep: Keep) ->
     most = min(group_size, max(_SMALL_GROUP, total // shuffle_partitions(leaves)))
     depths = sorted({min(1 << step, anchor) for step in range(anchor.bit_length() + 1)})
     prefixes = [F.xxhash64(F.substring_index("suffix", " ", depth)) for depth in depths]
-    counts = leaves.select(F.explode(F.array(*prefixes)).alias("prefix")).groupBy("prefix").count()
-    frequent = keep(counts.where(F.col("count") > most))
+    every_prefix = leaves.select(F.explode(F.array(*prefixes)).alias("prefix"))
+    frequent = keep(every_prefix.groupBy("prefix").count().where(F.col("count") > most))
+    hot = NO_HOT_KEYS if fits_broadcast(frequent) else find_hot_keys(every_prefix, "prefix")
 
     groups = math.ceil(2 * total / most) or 1
     own_group = F.when(F.col("count").isNull(), F.pmod("prefix", F.lit(groups)))
     leaves = leaves.withColumn("group", F.lit(None).cast("bigint"))
     for prefix in prefixes:
-        counted = leaves.withColumn("prefix", prefix).join(frequent, "prefix", "left")
+        counted = lookup(leaves.withColumn("prefix", prefix), frequent, "prefix", "left", hot)
         leaves = counted.withColumn("group", F.coalesce("group", own_group)).drop("prefix", "count")
     return leaves
 
