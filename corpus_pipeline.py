@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import materialize
+from cinefold.folders import Scratch, materialize
 from cinefold.llm.decontamination import drop_leaks
 from cinefold.llm.documents import unused_name
 from cinefold.llm.line_dedup import dedup_lines
@@ -83,7 +83,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to ``documents``, writing each result to shared storage as Parquet."""
+    *cleaning, (_, packing) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in cleaning:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        return materialize(packing(spark, docs, sf_dir))
