@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm.tasks import workspace
@@ -79,6 +79,21 @@ class ToxicityModel:
             trees = _fit_trees(described.where(~held_back), tasks)
             return cls(lexicon, trees, _calibrate(_with_vote(described.where(held_back), trees)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` wrote to ``path``."""
+        return cls(
+            Lexicon.load(spark, f"{path}/lexicon"),
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, so that later crawls are scored alike."""
+        self.lexicon.save(spark, f"{path}/lexicon")
+        self.trees.save(f"{path}/trees")
+        self.calibration.save(f"{path}/calibration")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``toxicity``, the probability of being toxic, in one pass with no shuffle.
 

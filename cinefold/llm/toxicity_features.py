@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm.tasks import lists_by_row, text_function
@@ -96,6 +96,16 @@ class Lexicon:
         shares = [share(toxic, (clean - 1).clip(0)), share(toxic - 1, clean), share(toxic, clean)]
         return cls(best["word"].combine_chunks(), np.searchsorted(TIERS, shares, "right"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lexicon:
+        words, tiers = spark.read.parquet(path).first()
+        return cls(pa.array(words, pa.string()), np.array(tiers, np.int64))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        row = (self.words.to_pylist(), self.tiers.tolist())
+        saved = spark.createDataFrame([row], "words array<string>, tiers array<array<int>>")
+        saved.coalesce(1).write.parquet(path)
+
 
 def toxicity_features(text: Column | str, lexicon: Lexicon, label: Column | None = None) -> Column:
     """The ``FEATURES`` of a text. ``label`` is only for texts that ``lexicon`` learned from."""

@@ -10,9 +10,11 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.tables import one_row
+
 ALLOW, BLOCK = "allow", "block"
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -68,9 +70,19 @@ class UrlModel:
         ).fit(hashing.transform(rows.union(empty).distinct().withColumn("grams", grams)))
         return cls(regression.coefficients.toArray().tolist(), regression.intercept)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlModel:
+        """The model that ``save`` wrote to ``path``."""
+        return cls(*spark.read.parquet(path).first())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, so that later crawls are judged alike."""
+        row = one_row(spark, _constant(self.weights), F.lit(self.intercept))
+        row.toDF("weights", "intercept").write.parquet(path)
+
     def block_probability(self, host: Column, path: Column) -> Column:
         """The model as a column expression, with its fixed number of weights as a constant."""
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
+        weights = _constant(self.weights)
         # ``hash`` of a bigint is the Murmur3 by which ``HashingTF`` chose its bucket in training.
         buckets = F.transform(
             _hashed_grams(host, path), lambda gram: F.pmod(F.hash(gram), F.lit(len(self.weights)))
@@ -115,6 +127,11 @@ def judge_urls(
     )
 
 
+def _constant(numbers: Sequence[float]) -> Column:
+    """An array that reaches the JVM as one string, instead of one call for each number."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")
+
+
 def _hashed_grams(host: Column, path: Column) -> Column:
     """A hash for every n-gram of either part. In the host, dots, hyphens and ends look alike."""
 

@@ -5,6 +5,7 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cinefold.llm.queries import toxicity_scores
@@ -80,6 +81,15 @@ def test_scores_are_probabilities_that_depend_on_the_text_alone(spark, model):
     assert model.score(frame(spark, [])).collect() == []
 
 
+def test_a_saved_model_scores_the_same_and_is_never_overwritten(spark, model, work):
+    texts = [*ODD_TEXTS, *(text_of(seed, seed % 2) for seed in range(3000, 3040))]
+    docs = frame(spark, enumerate(texts))
+    model.save(spark, work)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(spark, work)
+    assert bag(ToxicityModel.load(spark, work).score(docs)) == bag(model.score(docs))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [(1, "you idiot"), (2, None)])
     untaught = ToxicityModel.fit(docs, frame(spark, [], LABELS))
