@@ -29,14 +29,18 @@ class Catalogue:
     """One DataFrame per catalogue table, opened on first use: ``catalogue[FILM]``.
 
     Captured changes have the same shape, with the change columns in front of each table's own.
+    ``open_where`` gives a table's rows that meet a condition on its key. It serves tables that are
+    merged from parts, where Spark would not carry the condition to every part.
     """
 
     def __init__(
         self,
         open_table: Callable[[Table], DataFrame],
         hot_keys: Callable[[Link, Key], HotKeys] | None = None,
+        open_where: Callable[[Table, Column], DataFrame] | None = None,
     ):
         self._open_table = cache(open_table)
+        self._open_where = open_where
         sampled = cache(self._sample_hot_keys)
         self._hot_keys = hot_keys or (lambda link, key: sampled(link)[key])
 
@@ -152,6 +156,8 @@ class Catalogue:
             hot = self.skew_in(table, column, marks)
             rows = lookup(rows, marks, column, "left", hot, salt_by=table.key)
             wanted |= F.isnotnull(f"has_{column}")
+        if self._open_where and all(isinstance(ids, list) for ids in ids_by_column.values()):
+            return self._open_where(table, wanted)
         return rows.where(wanted).select(self[table].columns)
 
     def _joined_to(self, entity: Entity, ids: DataFrame, how: str) -> Catalogue:
