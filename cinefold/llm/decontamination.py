@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,14 +13,15 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import Keep, materialize
 from cinefold.llm.documents import IDENTITY, identity, unused_name, with_finding
+from cinefold.llm.prefix_sums import with_prefix_sums
 from cinefold.llm.tasks import lists_by_row, records, text_function, workspace
 from cinefold.llm.wand import InvertedIndex
 from cinefold.llm.words import ALPHANUMERIC, StretchHashes, Words, owners, ranges
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
 
-# The words of the items in one broadcast index, which takes about 100 bytes for each. A larger
-# benchmark is split over several indexes, and the corpus is read once for each.
+# The most words in one broadcast index, beside those of its last item; each takes about 100 bytes.
+# A larger benchmark is split over several indexes, and the corpus is read once for each.
 WORDS_PER_INDEX = 1_000_000
 
 # The usual BM25 constants.
@@ -93,9 +93,9 @@ def find_leaks(
     """
     with workspace(docs.sparkSession) as scratch:
         weighted, total_words = _weighted_items(items, rules, scratch.keep)
-        count = math.ceil(total_words / words_per_index) or 1
-        part = F.pmod(F.xxhash64("words"), F.lit(count))
-        search, *others = (_searcher(weighted.where(part == at), rules) for at in range(count))
+        fits = total_words <= words_per_index
+        parts = [weighted] if fits else _parts(weighted, words_per_index, scratch.keep)
+        search, *others = (_searcher(part, rules) for part in parts)
     if not others:
         return docs.withColumn(column, F.sort_array(search("text")))
     found = stack(
@@ -153,6 +153,14 @@ def _weighted_items(items: DataFrame, rules: LeakRules, keep: Keep) -> tuple[Dat
     return keep(described.drop("terms").join(lists, "item")), total_words
 
 
+def _parts(weighted: DataFrame, words_per_index: int, keep: Keep) -> list[DataFrame]:
+    """The items cut by their running total of words, which bounds a part however alike they are."""
+    summed = with_prefix_sums(weighted, ["item"], keep, words_before=F.size("words"))
+    parted = keep(summed.withColumn("part", F.floor(F.col("words_before") / words_per_index)))
+    numbers = sorted(number for (number,) in parted.select("part").distinct().collect())
+    return [parted.where(F.col("part") == number) for number in numbers]
+
+
 def _searcher(weighted: DataFrame, rules: LeakRules) -> Callable[[str], Column]:
     index = weighted.sparkSession.sparkContext.broadcast(_ItemIndex(weighted.toArrow(), rules))
     id_type = weighted.schema["item_id"].dataType.simpleString()

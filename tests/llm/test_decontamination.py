@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from cinefold.llm import decontamination
 from cinefold.llm.decontamination import drop_leaks, find_leaks, split_items
 from cinefold.llm.queries import contamination_report
 from tests.llm.corpora import ODD_TEXTS, bag, frame, plan_of, prose, supplied_rows, with_clashes
@@ -68,6 +69,20 @@ def test_items_and_fragments_are_found_wherever_they_lie(strained, words_per_ind
     assert [[leak.item_id for leak in each] for each in found] == [*expected, [3, 4]]
 
 
+def test_copies_of_one_item_are_spread_over_bounded_indexes(strained, monkeypatch):
+    searcher, sizes = decontamination._searcher, []
+
+    def measured(part, rules):
+        sizes.append(sum(len(row.words) for row in part.collect()))
+        return searcher(part, rules)
+
+    monkeypatch.setattr(decontamination, "_searcher", measured)
+    copies = [(at, QUESTION, ANSWER) for at in range(30)]
+    found, clean = leaks(strained, [QUESTION, "clean"], copies, words_per_index=140)
+    assert sizes == [140, 140, 140]
+    assert [leak.item_id for leak in found] == list(range(30)) and clean == []
+
+
 def test_the_supplied_documents_match_a_search_for_shared_runs(spark, supplied):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.lower())
