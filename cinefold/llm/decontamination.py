@@ -31,6 +31,10 @@ _B = 0.75
 # Impacts are scaled so that every item's own threshold is this number.
 _THRESHOLD = 1 << 24
 
+# Spaces and punctuation beyond ASCII: the no-break space, inverted marks, guillemets, Unicode's
+# General Punctuation block, and the ideographic space, comma and full stop.
+_TYPOGRAPHY = r"[\x{A0}¡¿«»\x{2000}-\x{206F}\x{3000}-\x{3002}]"
+
 _MEASURES = "bm25 double, question_overlap double, answer_overlap double, longest_run bigint"
 
 
@@ -84,7 +88,8 @@ def find_leaks(
 
     An entry has the ``item_id``, the best ``bm25`` score, ``question_overlap``, ``answer_overlap``
     and ``longest_run``. Every passage of every text is a query and retrieves all items above the
-    threshold. Case and ASCII punctuation are ignored. With one index the corpus is not shuffled.
+    threshold. Case and punctuation are ignored, curly quotes, dashes and no-break spaces included.
+    With one index the corpus is not shuffled.
 
     A null or empty text has no leak. Each row is judged by its text alone, so null ids and repeated
     rows need no care. A null question or answer is empty, and its overlap 0. Equal items count
@@ -115,7 +120,8 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+    plain = pc.replace_substring_regex(texts, _TYPOGRAPHY, " ")
+    return Words.of(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
 def _weighted_items(items: DataFrame, rules: LeakRules, keep: Keep) -> tuple[DataFrame, int]:

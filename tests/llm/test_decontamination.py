@@ -52,6 +52,13 @@ def test_hand_worked_overlaps_and_scores(spark):
     assert shuffled == answer_only == []
 
 
+def test_a_typeset_copy_of_an_item_counts_like_a_plain_one(spark):
+    item = (1, "Who's the well-known \"Iron Duke\" of 12 May?", "It isn't Jean-Luc... it's Arthur.")
+    typeset = "Who’s the well–known “Iron Duke” of 12\u00a0May? It isn’t Jean‑Luc… it’s «Arthur»."
+    plain, found = leaks(spark, [" ".join(item[1:]), typeset], [item])
+    assert found == plain and (found[0].question_overlap, found[0].answer_overlap) == (1, 1)
+
+
 @pytest.mark.parametrize("words_per_index", [1_000_000, 700])
 def test_items_and_fragments_are_found_wherever_they_lie(strained, words_per_index):
     source = random.Random(0)
