@@ -98,6 +98,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, which is built and written unless an earlier call finished that.
+
+    Every attempt has a folder of its own, so what a failed one left is neither read nor removed.
+    """
+    attempt = max(numbered_folders(spark, folder, "attempt"), default=0)
+    if not is_complete(spark, f"{folder}/attempt={attempt}"):
+        attempt += 1
+        build().write.options(**MARK_COMPLETE).parquet(f"{folder}/attempt={attempt}")
+    return spark.read.parquet(f"{folder}/attempt={attempt}")
+
+
 def write_shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Write a new file in the shared folder, removed when the application ends; return its path."""
     file_system, location = _locate(spark, fresh_folder(spark) + suffix)

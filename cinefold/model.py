@@ -73,6 +73,11 @@ class Table:
     schema: str
     key: tuple[str, ...]
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The key columns that name a film, person or genre, by which rows are looked up."""
+        return [name for name in self.key if name == "id" or name.endswith("_id")]
+
     @property
     def changes_name(self) -> str:
         return f"{self.name}_changes"

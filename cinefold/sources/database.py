@@ -52,14 +52,16 @@ def read_database(spark: SparkSession, database: Database) -> Catalogue:
 def land_catalogue(spark: SparkSession, database: Database, landing: str) -> Catalogue:
     """Copy the five tables to ``landing``, which any job can then take as its source folder.
 
-    Each file holds a range of ids in order, so a filter on a few ids skips most of the files.
+    Each file holds a range of ids in order, with a Bloom filter on each id column, so a search for
+    a few ids skips most of a table whichever end of a link they name.
+
     A table whose read meets a database error is read again, with back-off. When the attempts run
     out the error is raised, and readers keep seeing that table's earlier copy.
     """
 
     def land(table: Table) -> DataFrame:
         rows = _read_table(spark, database, table).sortWithinPartitions(*table.key)
-        return publish(rows, f"{landing}/{table.name}")
+        return publish(rows, f"{landing}/{table.name}", table.id_columns)
 
     retrying = partial(database.retry.run, transient=is_database_error)
     landed = {table: retrying(partial(land, table)) for table in TABLES}

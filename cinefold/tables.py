@@ -22,6 +22,9 @@ BUCKETS = 32
 # a few short listings however many there have been.
 _NESTING = (("era", 10_000), ("span", 100), ("batch", 1))
 
+# Parquet tries so many sizes of Bloom filter, halving from 1 MB, and keeps the least that will do.
+_BLOOM_FILTER_SIZES = 10
+
 _BOOKKEEPING = "deleted boolean, written_in long, era long, span long, batch long, since long"
 
 
@@ -44,6 +47,8 @@ class KeyedTable:
     Without ``order`` the row written last wins, and a write must not repeat a key. With it, the
     row that is greatest in those columns wins, whenever it was written. Without ``key`` the table
     can only be replaced whole. ``bucket_by`` partitions batches by a hash of that key column.
+    Each column in ``looked_up_by`` gets Parquet's Bloom filter, so that a search for a few of its
+    values skips the row groups without them. Unlike buckets, that serves several columns at once.
     """
 
     spark: SparkSession
@@ -53,6 +58,7 @@ class KeyedTable:
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     bucket_by: str | None = None
+    looked_up_by: Sequence[str] = ()
     max_batches: int = 32
 
     def is_new(self) -> bool:
@@ -152,7 +158,8 @@ class KeyedTable:
         if self.bucket_by:
             rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
             partitions.append("bucket")
-        rows.write.options(**MARK_COMPLETE).partitionBy(*partitions).parquet(self._files(batch))
+        writer = rows.write.options(**MARK_COMPLETE, **_bloom_filters(self.looked_up_by))
+        writer.partitionBy(*partitions).parquet(self._files(batch))
         return self._present(self._load([batch]))
 
     def _load(self, batches: list[Batch]) -> DataFrame:
@@ -212,9 +219,18 @@ class KeyedTable:
         return live[::-1]
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def _bloom_filters(columns: Sequence[str]) -> dict[str, bool | int]:
+    options = {"parquet.bloom.filter.adaptive.enabled": True}
+    for name in columns:
+        options[f"parquet.bloom.filter.enabled#{name}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{name}"] = _BLOOM_FILTER_SIZES
+    return options
+
+
+def publish(rows: DataFrame, path: str, looked_up_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return them read back."""
-    return KeyedTable(rows.sparkSession, path, schema_of(rows)).replace(rows)
+    table = KeyedTable(rows.sparkSession, path, schema_of(rows), looked_up_by=looked_up_by)
+    return table.replace(rows)
 
 
 def schema_of(rows: DataFrame) -> str:

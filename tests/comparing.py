@@ -54,3 +54,10 @@ def _frozen(value):
     if isinstance(value, list):
         return tuple(map(_frozen, value))
     return f"{value:.10g}" if isinstance(value, float) else value
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that came out of the files for a frame collected without adaptive execution."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "Scan" in s.nodeName())

@@ -6,10 +6,18 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, exists, materialize, numbered_folders, shared_folder
+from cinefold.folders import (
+    Scratch,
+    exists,
+    materialize,
+    numbered_folders,
+    shared_folder,
+    write_once,
+)
 from cinefold.sinks.index_store import IndexStore
 from cinefold.tables import KeyedTable, publish
 from tests.catalogues import frame_of
+from tests.comparing import rows_scanned
 
 SCHEMA = "id string, version int, text string"
 
@@ -104,6 +112,17 @@ def test_only_the_touched_buckets_are_read(spark, work, frame):
     assert ("k7", 2, "two") in rows.collect() and 1 < rows.count() < 20
 
 
+@pytest.mark.parametrize(("looked_up_by", "scanned"), [([], 4_000), (["id", "text"], 500)])
+def test_a_lookup_by_either_column_reads_one_file_of_eight(strained, work, looked_up_by, scanned):
+    rows = strained.range(4_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS id", "sha1(string(id)) AS text"
+    )
+    table, wanted = publish(rows, work, looked_up_by), rows.first()
+    for column in ("id", "text"):
+        found = table.where(F.col(column) == wanted[column])
+        assert found.collect() == [wanted] and rows_scanned(found) == scanned
+
+
 def test_finding_the_last_batch_does_not_list_all_earlier_ones(spark, work, frame, monkeypatch):
     for number in range(1, 10_200):
         os.makedirs(f"{work}/era={number // 10_000}/span={number // 100}/batch={number}")
@@ -156,6 +175,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_scratch_removes_only_i
     assert lasting.count() == 3
 
 
+def test_a_table_is_written_once_and_an_unfinished_attempt_left_alone(spark, work, frame):
+    frame(("a", 1, "cut short")).write.parquet(f"{work}/attempt=1")
+    os.remove(f"{work}/attempt=1/_SUCCESS")
+    for build in (lambda: frame(("a", 2, "whole")), pytest.fail):
+        assert write_once(spark, work, build).collect() == [("a", 2, "whole")]
+    assert numbered_folders(spark, work, "attempt") == [1, 2]
+
+
 def test_folders_are_ordered_by_number_and_others_ignored(spark, tmp_path):
     parent = tmp_path / "batch=7"
     for name in ("batch=10", "batch=9", "batch=x", "other=3", "old_batch=4"):
