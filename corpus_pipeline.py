@@ -8,10 +8,13 @@ and texts of any length are read whole.
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import Scratch, materialize
+from cinefold.folders import Scratch, materialize, write_once
 from cinefold.llm.decontamination import drop_leaks
 from cinefold.llm.documents import unused_name
 from cinefold.llm.line_dedup import dedup_lines
@@ -26,6 +29,8 @@ from cinefold.llm.queries import (
 from cinefold.llm.simhash import drop_near_duplicates
 from cinefold.llm.toxicity import drop_toxic
 
+logger = logging.getLogger(__name__)
+
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents rejects.
@@ -89,3 +94,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(packing(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but each result stays in ``<work>/<stage>`` and its rows are logged.
+
+    Called again with the same ``work`` folder, it goes on at the first stage that did not finish,
+    so a lost application costs one stage and not all. Other input needs another folder.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = write_once(spark, f"{work}/{name}", partial(stage, spark, docs, sf_dir))
+        logger.info("Stage %s left %d rows.", name, docs.count())
+    return docs

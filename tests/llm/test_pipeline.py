@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cinefold.folders import materialize
@@ -60,3 +61,24 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(strained, tmp_path):
 def test_a_run_on_next_to_nothing(strained, tmp_path, docs, pieces):
     packed = corpus_pipeline.run(strained, write_tables(strained, tmp_path, docs, [], []))
     assert [row[:4] for row in packed.collect()] == pieces
+
+
+def test_a_resumed_run_goes_on_at_the_stage_that_failed(spark, tmp_path, work, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(_spark, docs, _folder):
+            calls.append(doc_id)
+            kept = docs.where(F.col("doc_id") != doc_id)
+            fails = calls == [0, 1]
+            return kept.withColumn("text", F.raise_error("lost").cast("string")) if fails else kept
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    folder = write_tables(spark, tmp_path, list(enumerate("abcd")), [], [])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_resumably(spark, folder, work)
+    for _ in range(2):
+        (left,) = corpus_pipeline.run_resumably(spark, folder, work).collect()
+        assert left[:2] == (3, "d") and calls == [0, 1, 1, 2]
