@@ -1,4 +1,4 @@
-"""The built-in license templates: names, standard notices and the grants of short licenses.
+"""The built-in license templates: names, standard notices, the grants of short licenses, and tags.
 
 The wording is that of the public licenses. Labels are SPDX identifiers in lower case, or the name
 of a family where the text does not tell the version.
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``kind`` tells how firm a match is: a ``mention``, a ``notice`` or the license's ``text``."""
+    """``kind`` tells what matched: a ``mention``, ``notice``, SPDX ``tag`` or license ``text``."""
 
     label: str
     kind: str
@@ -92,10 +92,8 @@ def _creative_commons(conditions: str, version: str) -> Template:
     return Template(f"cc-{conditions}-{version}", "notice", markup)
 
 
-TEMPLATES = (
-    Template("mit", MENTION, "MIT License"),
-    Template("apache", MENTION, "Apache License"),
-    Template("gpl", MENTION, "General Public License"),
+# The templates whose label is an SPDX identifier.
+_GRANTS = (
     Template("mit", "notice", f"{_GRANTED_UNDER} MIT {_LICENSE}"),
     Template("apache-2.0", "notice", f"{_GRANTED_UNDER} Apache {_maybe(_LICENSE)} {_version(2)}"),
     Template("mpl-2.0", "notice", f"the terms of the Mozilla Public {_LICENSE}, {_version(2)}"),
@@ -114,7 +112,6 @@ TEMPLATES = (
         for version in ("2.0", "3.0", "4.0")
     ),
     Template("cc0-1.0", "notice", f"{_one_of('CC0', 'Creative Commons Zero')} 1.0"),
-    Template("all-rights-reserved", "notice", "All rights reserved"),
     Template("mit", "text", _MIT),
     Template("bsd-2-clause", "text", f"{_BSD_CONDITIONS} {_BSD_AS_IS}"),
     Template("bsd-3-clause", "text", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_AS_IS}"),
@@ -126,3 +123,16 @@ TEMPLATES = (
         "This is free and unencumbered software released into the public domain.",
     ),
 )
+
+TEMPLATES = (
+    Template("mit", MENTION, "MIT License"),
+    Template("apache", MENTION, "Apache License"),
+    Template("gpl", MENTION, "General Public License"),
+    Template("all-rights-reserved", "notice", "All rights reserved"),
+    *_GRANTS,
+    # A tag counts as the identifier that it begins with, so GPL-3.0-or-later as gpl-3.0.
+    *(
+        Template(label, "tag", f"SPDX-License-Identifier: {label}")
+        for label in dict.fromkeys(grant.label for grant in _GRANTS)
+    ),
+)

@@ -90,6 +90,10 @@ def test_the_built_in_templates_need_their_mandatory_wording(spark):
         "licensed under the GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
         """under the terms of the GNU Lesser General Public License as published by the Free
         Software Foundation; either version 2.1 of the License""": {"gpl", "lgpl-2.1"},
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": {"cc-by-nc-sa-4.0"},
+        "SPDX-License-Identifier: LicenseRef-MIT": set(),
         "permit license, mit licensed, émit license, mit\u00a0license": set(),
         "filler " * 300_000 + "All rights reserved": {"all-rights-reserved"},
     }
