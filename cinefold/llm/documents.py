@@ -37,7 +37,8 @@ def with_finding(docs: DataFrame, findings: DataFrame, column: str) -> tuple[Dat
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Gather rows of ``IDENTITY``, ``start`` and ``end`` into a sorted array ``spans``.
 
-    Spans that touch or overlap are merged. None may lie strictly inside another of its document.
+    Spans that touch or overlap are merged. One may lie strictly inside another of its document only
+    if a third runs from the inner one's start to the outer one's end.
     """
 
     def merged(ordered: Column) -> Column:

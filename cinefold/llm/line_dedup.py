@@ -21,17 +21,24 @@ from cinefold.llm.documents import (
 )
 from cinefold.llm.tasks import lists_by_row, records, text_function, workspace
 from cinefold.llm.winnowing import winnow
-from cinefold.llm.words import StretchHashes, hash_each, owners, ranges
+from cinefold.llm.words import AS_WRITTEN, StretchHashes, Words, hash_each, owners, ranges
 from cinefold.operators.skew import lookup
 
 MIN_RUN = 3
 GRAM = 2
 
+# A line may be a whole paragraph, so this many words make a run however few its lines.
+MIN_WORDS = 50
+
 _FINGERPRINTS = "array<struct<fingerprint bigint, around array<struct<hash bigint, number int>>>>"
 
 
 def dedup_lines(
-    docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM, count_column: str = "n_removed_lines"
+    docs: DataFrame,
+    min_run: int = MIN_RUN,
+    gram: int = GRAM,
+    count_column: str = "n_removed_lines",
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """``docs`` with the ``repeated_runs`` cut from ``text``, and the lines cut in ``count_column``.
 
@@ -39,32 +46,38 @@ def dedup_lines(
     null or empty one, is unchanged. Other columns pass through, except one named like
     ``count_column``, which is replaced.
     """
-    joined, name = with_finding(docs, repeated_runs(docs, min_run, gram), "spans")
+    joined, name = with_finding(docs, repeated_runs(docs, min_run, gram, min_words), "spans")
     runs = F.col(name)
     remainder = F.array_join(without_spans(F.split("text", "\n"), runs), "\n")
     text = F.when(runs.isNull(), F.col("text")).otherwise(remainder)
     return joined.withColumns({"text": text, count_column: span_total(runs)}).drop(name)
 
 
-def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM, min_words: int = MIN_WORDS
+) -> DataFrame:
     """``(doc_id, digest, spans)``: the line numbers, from 0, of each document's repeated runs.
 
-    A line is in a run if it is one of ``min_run`` consecutive lines that also start at an earlier
-    place: in a document with a smaller id, or further up in the same one. Lines are compared by
-    64-bit hash, without white space at their ends. Blank lines do not count, and go with a run that
+    A line is in a run if it is one of ``min_run`` consecutive lines, or of fewer that hold at least
+    ``min_words`` words, that also start at an earlier place: in a document with a smaller id, or
+    further up in the same one. Lines are compared by 64-bit hash, without white space at their
+    ends, and ASCII white space parts their words. Blank lines do not count, and go with a run that
     surrounds them. The first occurrence of any line always stays.
 
     Every ``min_run`` lines hold a fingerprint of ``gram`` lines, the same in all their copies, so
     the result does not depend on ``gram``. Positions that share a fingerprint are extended up and
-    down over their neighbouring lines. Each extension is held against its earliest occurrence only,
-    so a run in a million documents costs a million comparisons, not all their pairs.
+    down over their neighbouring lines. A shorter run with enough words is its own fingerprint. Each
+    extension is held against its earliest occurrence only, so a run in a million documents costs a
+    million comparisons, not all their pairs.
 
     Rows without an id take no part. Equal rows count as one document; rows that share an id but
     not their text are ordered by its hash. Texts may have any length, and the table may be empty.
     """
     if not 1 <= gram <= min_run:
         raise ValueError("gram must be between 1 and min_run")
-    fingerprints = text_function(partial(_fingerprints, gram=gram, min_run=min_run), _FINGERPRINTS)
+    fingerprints = text_function(
+        partial(_fingerprints, gram=gram, min_run=min_run, min_words=min_words), _FINGERPRINTS
+    )
     identified = docs.where(F.col("doc_id").isNotNull())
     place = F.struct(*IDENTITY, "start")
     with workspace(docs.sparkSession) as scratch:
@@ -82,20 +95,21 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM) ->
 
 
 def _extensions(min_run: int) -> Column:
-    """Each way to extend a fingerprint to ``min_run`` lines, from furthest up to furthest down."""
+    """Each way to extend a fingerprint to a whole run, from furthest up to furthest down."""
     around = F.col("around")
+    length = F.least(F.size(around), F.lit(min_run))
 
     def extension(top: Column) -> Column:
         return F.struct(
-            F.slice(around, top + 1, min_run)["hash"].alias("lines"),
+            F.slice(around, top + 1, length)["hash"].alias("lines"),
             around[top]["number"].alias("start"),
-            (around[top + min_run - 1]["number"] + 1).alias("end"),
+            (around[top + length - 1]["number"] + 1).alias("end"),
         )
 
-    return F.transform(F.sequence(F.lit(0), F.size(around) - min_run), extension)
+    return F.transform(F.sequence(F.lit(0), F.size(around) - length), extension)
 
 
-def _fingerprints(texts: pa.Array, gram: int, min_run: int) -> pa.Array:
+def _fingerprints(texts: pa.Array, gram: int, min_run: int, min_words: int) -> pa.Array:
     """The fingerprints of each text, each with the lines of the windows that chose it."""
     split = pc.split_pattern(texts, "\n")
     lines, first_line = pc.utf8_trim_whitespace(split.flatten()), split.offsets.to_numpy()
@@ -103,10 +117,30 @@ def _fingerprints(texts: pa.Array, gram: int, min_run: int) -> pa.Array:
     hashes = hash_each(lines)[filled]
     numbers = ranges(0, np.diff(first_line))[filled].astype(np.int32)
 
-    chosen = winnow(StretchHashes(hashes), np.searchsorted(filled, first_line), gram, min_run)
-    lengths = chosen.end - chosen.start
-    nearby = ranges(chosen.start, lengths)
+    stretches, bounds = StretchHashes(hashes), np.searchsorted(filled, first_line)
+    chosen = winnow(stretches, bounds, gram, min_run)
+    text_of_line, word_counts = owners(np.diff(bounds)), Words.of(lines, AS_WRITTEN).counts[filled]
+    tops, bottoms = _wordy_runs(word_counts, text_of_line, min_run, min_words)
+    # Inverted, so that a run does not pass for a copy of the gram made of the same lines.
+    values = np.append(chosen.value, ~stretches.between(tops, bottoms))
+    starts, ends = np.append(chosen.start, tops), np.append(chosen.end, bottoms)
+
+    order = np.argsort(starts, kind="stable")
+    starts, lengths = starts[order], (ends - starts)[order]
+    nearby = ranges(starts, lengths)
     neighbours = records(hash=hashes[nearby].view(np.int64), number=numbers[nearby])
     around = lists_by_row(neighbours, owners(lengths), len(lengths))
-    found = records(fingerprint=chosen.value, around=around)
-    return lists_by_row(found, chosen.sequence, len(texts))
+    found = records(fingerprint=values[order], around=around)
+    return lists_by_row(found, text_of_line[starts], len(texts))
+
+
+def _wordy_runs(
+    word_counts: np.ndarray, text_of_line: np.ndarray, min_run: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all runs of under ``min_run`` lines with ``min_words`` or more."""
+    words_before, lengths = np.append(0, np.cumsum(word_counts)), np.arange(1, min_run)
+    lines_left = np.searchsorted(text_of_line, text_of_line, "right") - np.arange(len(text_of_line))
+    starts, fitting = np.nonzero(lengths <= lines_left[:, None])
+    ends = starts + lengths[fitting]
+    wordy = words_before[ends] - words_before[starts] >= min_words
+    return starts[wordy], ends[wordy]

@@ -13,12 +13,17 @@ WITH split AS (
         line, '^[\pZ\x09-\x0D\x1C-\x1F\x85]+|[\pZ\x09-\x0D\x1C-\x1F\x85]+$', '', 'g'
     ) AS trimmed
     FROM lines WHERE trimmed <> ''
-), runs AS (
-    SELECT doc_id, place, max(place) OVER ahead AS last_place, list(trimmed) OVER ahead AS run
+), windows AS (
+    SELECT doc_id, place, list(place) OVER ahead AS places, list(trimmed) OVER ahead AS next_lines
     FROM filled
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, place, places[n] AS last_place, next_lines[1:n] AS run
+    FROM windows, range(1, 4) AS lengths(n) WHERE n <= len(places)
 ), repeats AS (
-    FROM runs WHERE len(run) = 3
+    FROM runs
+    WHERE len(run) = 3
+       OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 50
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(place, last_place)) AS place FROM repeats
