@@ -95,7 +95,8 @@ def test_no_or_one_training_film(spark, tmp_path, label, genre, rating):
     assert {row.predicted_rating for row in predict_ratings(spark, source).collect()} == {rating}
 
 
-def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
+@pytest.mark.parametrize("options", [{}, {"links_per_shard": 300}])
+def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward, options):
     movies = {movie["id"]: movie for movie in query(awkward, MOVIE_DOCUMENTS_SQL)}
     texts = read_catalogue(strained, awkward)[FILM].select("id", words("title", "description"))
     links = {table: linked(awkward, table) for table in ("person", "genre")}
@@ -115,14 +116,13 @@ def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
                 trait: rarity[trait] * ties[film][trait] * ties[other][trait]
                 for trait in ties[film].keys() & ties[other].keys()
             }
-            close = sum(worth[trait] for trait in worth if holders[trait] <= 8)
-            if score := max([close, *worth.values()]):
+            if score := sum(worth.values()):
                 candidates.append((-round(score, 9), -ratings.get(other, -1), other))
         return [
             (other, movies[other]["title"], -score) for score, _, other in sorted(candidates)[:3]
         ]
 
-    documents = records(related_movies(strained, awkward, k=3, close_movies=8))
+    documents = records(related_movies(strained, awkward, k=3, **options))
     related = {
         document["id"]: [tuple(entry.values()) for entry in document.pop("related")]
         for document in documents
@@ -131,6 +131,21 @@ def test_related_movies_equal_a_comparison_of_all_pairs(strained, awkward):
     assert_same_rows(documents, list(movies.values()))
 
 
+def test_traits_of_many_movies_add_up(spark, tmp_path):
+    films = [f"f{at:03}" for at in range(300)]
+    tagged = {"g": films[:148] + films[-2:], "h": films[148:]}
+    tables = {
+        "film_work": [(film, "Film", None, 5.0, None) for film in films],
+        "genre": [(genre, genre, None, None) for genre in tagged],
+        "genre_film_work": [(film, genre) for genre in tagged for film in tagged[genre]],
+    }
+    catalogue = read_catalogue(spark, write_source(tmp_path, tables))
+    related = dict(related_lists(catalogue, k=2).collect())
+    assert [each.id for each in related["f299"]] == ["f298", "f000"]
+    g, h = math.log(300 / 150), math.log(300 / 152)
+    assert [each.score for each in related["f299"]] == pytest.approx([g + h, g])
+
+
 def test_related_movies_lead_to_a_held_out_person_more_often_than_the_best_rated(spark, supplied):
     casts, ratings = linked(supplied, "person"), ratings_of(supplied)
     careers = Counter(person for cast in casts.values() for person in cast)
