@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,12 @@ _THRESHOLD = 1 << 24
 # General Punctuation block, and the ideographic space, comma and full stop.
 _TYPOGRAPHY = r"[\x{A0}¡¿«»\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 
+# A character of a script that puts no spaces between its words, or a full-width punctuation mark.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\x{3003}-\x{303F}\x{30FC}\x{FF01}-\x{FF65}]"
+)
+
 _MEASURES = "bm25 double, question_overlap double, answer_overlap double, longest_run bigint"
 
 
@@ -50,6 +56,9 @@ class LeakRules:
     A word of the item overlaps if it lies in ``shingle`` consecutive words that also stand in or
     around the passage. The item has leaked if ``min_overlap`` of its question or of its answer
     overlaps, with ``min_words`` of its words or all of them; or if ``min_run`` words do in a row.
+
+    An item too short for a shingle has leaked if all its words stand in a row. It needs
+    ``min_chars`` characters in them, an ideograph counting as two, or it is a trivial phrase.
     """
 
     term_words: int = 2
@@ -61,6 +70,7 @@ class LeakRules:
     min_overlap: float = 0.6
     min_words: int = 8
     min_run: int = 13
+    min_chars: int = 12
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -93,8 +103,8 @@ def find_leaks(
 
     A null or empty text has no leak. Each row is judged by its text alone, so null ids and repeated
     rows need no care. A null question or answer is empty, and its overlap 0. Equal items count
-    once, and those shorter than a shingle not at all. Either table may be empty. Other columns pass
-    through, except one named like ``column``, which is replaced.
+    once. Those shorter than a shingle are matched whole, with a ``bm25`` of 0. Either table may be
+    empty. Other columns pass through, except one named like ``column``, which is replaced.
     """
     with workspace(docs.sparkSession) as scratch:
         weighted, total_words = _weighted_items(items, rules, scratch.keep)
@@ -124,27 +134,49 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
+def _units(texts: pa.Array) -> Words:
+    """Words, but each character on its own in a script without spaces."""
+    return _words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _weighted_items(items: DataFrame, rules: LeakRules, keep: Keep) -> tuple[DataFrame, int]:
-    """Each item with its word hashes and the BM25 weights of its terms; and the words of all."""
+    """Each item with its word hashes and the BM25 weights of its terms; and the words of all.
+
+    An item too short for a shingle has no ``postings``, and its ``_units`` for words.
+    """
 
     def describe(texts: pa.Array, questions: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes, counts = words.hashes(), np.maximum(words.counts - rules.term_words + 1, 0)
         terms = StretchHashes(hashes).of_length(rules.term_words)[ranges(words.bounds[:-1], counts)]
+        units = _units(texts)
+        letters = pc.utf8_length(units.spaced()).to_numpy() - 1
+        ideographs = pc.count_substring_regex(units.spaced(), r"\p{Han}").to_numpy()
+        item = owners(units.counts)
         return records(
             words=lists_by_row(pa.array(hashes.view(np.int64)), owners(words.counts), len(texts)),
             terms=lists_by_row(pa.array(terms), owners(counts), len(texts)),
             question_words=_words(questions).counts,
+            units=lists_by_row(pa.array(units.hashes().view(np.int64)), item, len(texts)),
+            chars=np.bincount(item, letters + ideographs, len(texts)).astype(np.int64),
         )
 
     description = text_function(
-        describe, "words array<bigint>, terms array<bigint>, question_words bigint"
+        describe,
+        "words array<bigint>, terms array<bigint>, question_words bigint, "
+        "units array<bigint>, chars bigint",
     )(F.concat_ws(" ", "question", "answer"), F.make_valid_utf8(F.concat_ws("", "question")))
     distinct = items.select("item_id", "question", "answer").distinct()
     numbered = distinct.select("item_id", description.alias("own")).select(
         F.monotonically_increasing_id().alias("item"), "item_id", "own.*"
     )
-    described = keep(numbered).where(F.size("words") >= max(rules.shingle, rules.term_words))
+    every = keep(numbered).withColumn("has_answer", F.size("words") > F.col("question_words"))
+    is_long = F.size("words") >= max(rules.shingle, rules.term_words)
+    described = every.where(is_long)
+    short = every.where(~is_long & (F.col("chars") >= max(1, rules.min_chars))).select(
+        "item", "item_id", F.col("units").alias("words"), "question_words", "has_answer"
+    )
+    (short_words,) = short.agg(F.zeroifnull(F.sum(F.size("words")))).first()
     count, total_words = described.agg(F.count("*"), F.zeroifnull(F.sum(F.size("words")))).first()
 
     size, term = F.size("words").alias("size"), F.explode("terms").alias("term")
@@ -156,7 +188,8 @@ def _weighted_items(items: DataFrame, rules: LeakRules, keep: Keep) -> tuple[Dat
     lists = lookup(postings, holders, "term").groupBy("item").agg(
         F.sort_array(F.collect_list(F.struct("term", weight))).alias("postings")
     )
-    return keep(described.drop("terms").join(lists, "item")), total_words
+    weighted = described.select(*short.columns).join(lists, "item")
+    return keep(weighted.unionByName(short, allowMissingColumns=True)), total_words + short_words
 
 
 def _parts(weighted: DataFrame, words_per_index: int, keep: Keep) -> list[DataFrame]:
@@ -174,12 +207,43 @@ def _searcher(weighted: DataFrame, rules: LeakRules) -> Callable[[str], Column]:
     return text_function(lambda texts: index.value.leaks(texts), leaks)
 
 
+class _ShortItems:
+    """Items too short for a shingle, each found by the hash of all its ``_units``."""
+
+    def __init__(self, items: pa.Table):
+        units = items["words"].combine_chunks()
+        lengths, hashes = units.value_lengths().to_numpy(), units.flatten().to_numpy()
+        ends, hashes = np.cumsum(lengths), hashes.view(np.uint64)
+        self._openings = {size: hashes[ends[lengths == size] - size] for size in np.unique(lengths)}
+        wholes = StretchHashes(hashes).between(ends - lengths, ends)
+        self._items = np.argsort(wholes)
+        self._wholes = wholes[self._items]
+        parts = items["question_words"].to_numpy() > 0, items["has_answer"].to_numpy()
+        self.measures = np.column_stack([np.zeros(len(items)), *parts, lengths])
+
+    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """``(row, item)`` for every place at which a text holds a whole item."""
+        units = _units(texts)
+        hashes, row = units.hashes(), owners(units.counts)
+        stretches = StretchHashes(hashes)
+        for length, openings in self._openings.items():
+            starts = np.flatnonzero(np.isin(hashes, openings))
+            starts = starts[starts + length <= units.bounds[row[starts] + 1]]
+            seen = stretches.between(starts, starts + length)
+            firsts = np.searchsorted(self._wholes, seen)
+            counts = np.searchsorted(self._wholes, seen, "right") - firsts
+            yield from zip(np.repeat(row[starts], counts), self._items[ranges(firsts, counts)])
+
+
 class _ItemIndex:
     """Some items of the benchmark: their BM25 index, and their shingles to verify against."""
 
     def __init__(self, weighted: pa.Table, rules: LeakRules):
         self._rules = rules
-        self._ids = weighted["item_id"].combine_chunks()
+        is_short = weighted["postings"].is_null()
+        short, weighted = weighted.filter(is_short), weighted.filter(pc.invert(is_short))
+        self._short, self._first_short = _ShortItems(short) if len(short) else None, len(weighted)
+        self._ids = pa.concat_tables([weighted, short])["item_id"].combine_chunks()
         self._question_words = weighted["question_words"].to_numpy()
         words, postings = (weighted[name].combine_chunks() for name in ("words", "postings"))
         self._bounds = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
@@ -216,6 +280,9 @@ class _ItemIndex:
             if overlap := self._verify(item, hashes.between(nearby, nearby + rules.shingle)):
                 measures = (score / _THRESHOLD * self._thresholds[item], *overlap)
                 best[row, item] = np.maximum(measures, best.get((row, item), 0))
+        if self._short:
+            for row, item in self._short.found_in(texts):
+                best[row, self._first_short + item] = self._short.measures[item]
 
         rows, items = np.array(sorted(best), np.int64).reshape(-1, 2).T
         bm25, question, answer, run = np.reshape([best[key] for key in sorted(best)], (-1, 4)).T

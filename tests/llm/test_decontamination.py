@@ -76,6 +76,22 @@ def test_items_and_fragments_are_found_wherever_they_lie(strained, words_per_ind
     assert [[leak.item_id for leak in each] for each in found] == [*expected, [3, 4]]
 
 
+@pytest.mark.parametrize("words_per_index", [1_000_000, 4])
+def test_short_items_are_matched_whole(spark, words_per_index):
+    items = [(1, "Capital of Velmland?", "Übermark."), (2, "哪条河流经老城", None), (3, "Yes?", "No.")]
+    expected = {
+        "Quiz: CAPITAL of Velmland — Übermark! Next.": [1],
+        "请问哪条河流经老城呢": [2],
+        f"{QUESTION} 哪条河流经老城": [2, 4],
+        "The capital of Velmland": [],
+        "Übermark. Yes? No. 哪条河流经": [],
+        "capital of Velmland Übermarkt": [],
+    }
+    found = leaks(spark, expected, [*items, (4, QUESTION, ANSWER)], words_per_index=words_per_index)
+    assert [[leak.item_id for leak in each] for each in found] == list(expected.values())
+    assert found[:2] == [[(1, 0, 1, 1, 4)], [(2, 0, 1, 0, 7)]]
+
+
 def test_copies_of_one_item_are_spread_over_bounded_indexes(strained, monkeypatch):
     searcher, sizes = decontamination._searcher, []
 
