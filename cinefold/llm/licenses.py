@@ -47,18 +47,19 @@ def _scan(texts: pa.Array, automaton: TemplateAutomaton, templates: Sequence[Tem
     known = pa.array([f"{word} " for word in automaton.vocabulary], pa.string())
     tokens = pc.index_in(words.spaced(), known).fill_null(len(known)).to_numpy()
 
-    matches, rows, free_from = [], [], [0] * len(templates)
+    matches, rows = [], []
     covered, covered_to = np.zeros(len(texts)), 0
     starts = automaton.possible_starts(tokens)
-    for start, row in zip(starts.tolist(), np.searchsorted(words.bounds, starts, "right") - 1):
+    first_start = np.searchsorted(starts, words.bounds)
+    for row in np.flatnonzero(np.diff(first_start)):
         first, stop = words.bounds[row : row + 2]
-        for number, end in automaton.accepted_from(tokens, start, stop).items():
-            if start >= free_from[number]:
-                label, kind, _ = templates[number]
-                matches.append((label, kind, start - first, end - first))
-                rows.append(row)
-                covered[row] += max(0, end - max(start, covered_to))
-                free_from[number], covered_to = end, max(covered_to, end)
+        own_starts = starts[first_start[row] : first_start[row + 1]].tolist()
+        for number, start, end in automaton.matches(tokens, own_starts, stop):
+            label, kind, _ = templates[number]
+            matches.append((label, kind, start - first, end - first))
+            rows.append(row)
+            covered[row] += max(0, end - max(start, covered_to))
+            covered_to = max(covered_to, end)
     return records(
         n_words=words.counts,
         licenses=lists_by_row(pa.array(matches, _MATCH), np.array(rows), len(texts)),

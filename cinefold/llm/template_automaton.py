@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from cinefold.llm.words import ALPHANUMERIC
 
-# The most words in a replaceable region, unless its original wording is over half as long.
-REPLACEABLE_WORDS = 20
-
 _MAX_REMEMBERED_STATES = 20_000
 
 _TAG = re.compile(r'(<<(?:"[^"]*"|[^">])*>>)')
@@ -35,14 +32,18 @@ class TemplateAutomaton:
     """One position automaton (Glushkov, 1961) for several templates; a set of states is a bit set.
 
     ``<<beginOptional>>...<<endOptional>>`` may be left out, and may nest. ``<<var;match="a b|c">>``
-    stands for one of the listed wordings, and any other ``<<var;...>>`` for some words or none. The
+    stands for one of the listed wordings, and any other ``<<var;...>>`` for any number of words. The
     rest is mandatory and must match word for word, whatever its case, punctuation and spacing.
     """
 
     def __init__(self, markups: Sequence[str]):
         self._follow: list[int] = []
         self._states_of: dict[str | None, int] = {None: 0}
-        templates = [self._template(markup) for markup in markups]
+        templates, self._states_in = [], []
+        for markup in markups:
+            first_state = 1 << len(self._follow)
+            templates.append(self._template(markup))
+            self._states_in.append((1 << len(self._follow)) - first_state)
         wildcards = self._states_of.pop(None)
 
         self.vocabulary = list(self._states_of)
@@ -65,17 +66,30 @@ class TemplateAutomaton:
         places = np.flatnonzero(self._openings.any(axis=1)[tokens])
         return places[self._openings[tokens[places], tokens.take(places + 1, mode="clip")]]
 
-    def accepted_from(self, tokens: np.ndarray, start: int, stop: int) -> dict[int, int]:
-        """The templates that match from ``start`` on, by number, each with where it first ends."""
-        ends, expected = {}, self._start
-        for at in range(start, stop):
-            states = expected & self._fitting[tokens[at]]
-            if not states:
-                break
-            for state in _members(states & self._final):
-                ends.setdefault(self._template_ending_in[state], at + 1)
-            expected = self._after(states)
-        return ends
+    def matches(
+        self, tokens: np.ndarray, starts: Iterable[int], stop: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """``(template number, start, end)`` for the ascending ``starts`` of a text up to ``stop``.
+
+        A match ends as early as it can, and of overlapping ones of a template the first counts. No
+        state is followed twice from one place, so regions that never end cost one pass in all.
+        """
+        tried: dict[int, int] = {}
+        ends: dict[int, int] = {}
+        for start in starts:
+            busy = sum(self._states_in[number] for number, end in ends.items() if end > start)
+            expected = self._start & ~busy
+            for at in range(start, stop):
+                states = expected & self._fitting[tokens[at]] & ~tried.get(at, 0)
+                if not states:
+                    break
+                tried[at] = tried.get(at, 0) | states
+                finished = map(self._template_ending_in.get, _members(states & self._final))
+                for number in dict.fromkeys(finished):
+                    ends[number] = at + 1
+                    states &= ~self._states_in[number]
+                    yield number, start, at + 1
+                expected = self._after(states)
 
     def _after(self, states: int) -> int:
         if states not in self._successors:
@@ -114,9 +128,9 @@ class TemplateAutomaton:
             choices = [self._wording(_words(choice)) for choice in pattern.split("|")]
             optional, first, last = zip(*choices)
             return _Fragment(any(optional), sum(first), sum(last))
-        length = max(REPLACEABLE_WORDS, 2 * len(_words(attributes.get("original", ""))))
-        chain = self._wording([None] * length)
-        return _Fragment(True, chain.first, 2 * chain.last - chain.first)
+        # A wildcard that may follow itself loops until the next wording fits.
+        wildcard = self._wording([None])
+        return self._then(wildcard, wildcard)._replace(optional=True)
 
     def _wording(self, words: Sequence[str | None]) -> _Fragment:
         """A chain of new states, one for each word; ``None`` stands for any word."""

@@ -63,7 +63,7 @@ def test_optional_and_replaceable_regions(spark):
         "grant a right to me for": [],
         "ever": [],
         f"grant a right to {20 * 'x '} for ever": [(0, 26)],
-        f"grant a right to {21 * 'x '} for ever": [],
+        f"grant a right to {21 * 'x '} for ever": [(0, 27)],
     }
     found = scan(spark, spans, [Template("grant", "text", markup)])
     assert {row.text: [match[2:] for match in row.licenses] for row in found} == spans
@@ -102,6 +102,22 @@ def test_the_built_in_templates_need_their_mandatory_wording(spark):
     )
 
 
+def test_a_list_of_holders_may_have_any_length(spark):
+    # The holders are made up for the test.
+    holders = ", ".join(f"Widget Maker {at}" for at in range(500))
+    two = BSD.format("").replace("ACME WIDGETS", holders)
+    three = BSD.format(THIRD_CLAUSE.replace("Acme Widgets", holders))
+    found = scan(spark, [two, three, f"{two} {two}", two.replace('"AS IS"', "")])
+    labels = [["bsd-2-clause"], ["bsd-3-clause"], 2 * ["bsd-2-clause"], []]
+    assert [[match.label for match in row.licenses] for row in found] == labels
+
+
+def test_many_open_regions_give_one_match_or_none(spark):
+    template = Template("grant", "text", 'grant to <<var;match=".*">> for ever')
+    found = scan(spark, [20_000 * "grant to ", 20_000 * "grant to " + "for ever"], [template])
+    assert [[match[2:] for match in row.licenses] for row in found] == [[], [(0, 40_002)]]
+
+
 def test_mentions_match_brute_force(spark, supplied, tmp_path):
     three_names = "MIT_license mit-LICENSE general public license apache"
     made_up = ["mit", "license", three_names, *ODD_TEXTS]
