@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold.plans.cycle import Sync
+from cinefold.plans.deltas import write_differences
+from cinefold.plans.repair import load
 from cinefold.settings import SyncSettings
+from cinefold.sinks.index_store import IndexStore
+from cinefold.sources.catalogue import read_catalogue
 from cinefold.tables import KeyedTable
 from tests.catalogues import day, write_source
 from tests.comparing import assert_same_rows
@@ -78,3 +82,17 @@ def test_large_batches_are_merged_without_shuffling_their_values(spark, work, or
         found = table.read().collect()
     assert sorted(row[:2] for row in found) == sorted(row for row in expected.items() if row[1])
     assert cost["bytes_shuffled"] < sum(len(row.text) for row in found) / 10
+
+
+def test_the_first_differences_cost_no_more_than_a_compressed_load(spark, crowded, work):
+    session = outgrown(spark)
+    loaded, compared = IndexStore(session, f"{work}/one"), IndexStore(session, f"{work}/other")
+    catalogue = read_catalogue(session, crowded)
+    with measured(spark) as loading:
+        load(loaded, catalogue)
+    with measured(spark) as cost:
+        write_differences(compared, catalogue)
+    documents = compared.documents().collect()
+    assert sorted(documents) == sorted(loaded.documents().collect())
+    assert cost["bytes_shuffled"] < 1.1 * loading["bytes_shuffled"]
+    assert cost["bytes_written"] < sum(len(row._source) for row in documents) / 2
