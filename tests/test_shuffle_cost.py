@@ -6,12 +6,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from cinefold.model import CREDIT
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
 from cinefold.plans.repair import load
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
-from cinefold.sources.catalogue import read_catalogue
+from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
 from cinefold.tables import KeyedTable
 from tests.catalogues import day, write_source
 from tests.comparing import assert_same_rows
@@ -96,3 +97,11 @@ def test_the_first_differences_cost_no_more_than_a_compressed_load(spark, crowde
     assert sorted(documents) == sorted(loaded.documents().collect())
     assert cost["bytes_shuffled"] < 1.1 * loading["bytes_shuffled"]
     assert cost["bytes_written"] < sum(len(row._source) for row in documents) / 2
+
+
+def test_changes_shuffle_only_the_rows_that_they_hit(spark, crowded):
+    with measured(spark) as cost:
+        credits = read_final_catalogue(outgrown(spark), crowded)[CREDIT].collect()
+    assert len(credits) == CREDITS
+    assert sorted(credits) == sorted(read_final_catalogue(spark, crowded)[CREDIT].collect())
+    assert cost["rows_shuffled"] < CREDITS / 10
