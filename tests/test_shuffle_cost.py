@@ -6,9 +6,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold.model import CREDIT
+from cinefold.folders import materialize
+from cinefold.functions.rows import document_key
+from cinefold.model import CREDIT, FILM
+from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
+from cinefold.plans.documents import build_actions
 from cinefold.plans.repair import load
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
@@ -105,3 +109,13 @@ def test_changes_shuffle_only_the_rows_that_they_hit(spark, crowded):
     assert len(credits) == CREDITS
     assert sorted(credits) == sorted(read_final_catalogue(spark, crowded)[CREDIT].collect())
     assert cost["rows_shuffled"] < CREDITS / 10
+
+
+def test_a_rebuild_shuffles_only_the_links_of_its_documents(spark, crowded):
+    catalogue, chosen = read_catalogue(outgrown(spark), crowded), F.col("_id").startswith("a")
+    keys = materialize(catalogue[FILM].select(document_key(FILM)).where(chosen))
+    with measured(spark) as cost:
+        rebuilt = rebuild(catalogue, keys, materialize, entities=[FILM]).collect()
+    expected = build_actions(read_catalogue(spark, crowded), FILM).where(chosen).collect()
+    assert expected and sorted(rebuilt) == sorted(expected)
+    assert cost["rows_shuffled"] < CREDITS / 3
