@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.functions.rows import document_key
 from cinefold.model import CREDIT, FILM
+from cinefold.operators.nest import nest
+from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
 from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
@@ -119,3 +121,15 @@ def test_a_rebuild_shuffles_only_the_links_of_its_documents(spark, crowded):
     expected = build_actions(read_catalogue(spark, crowded), FILM).where(chosen).collect()
     assert expected and sorted(rebuilt) == sorted(expected)
     assert cost["rows_shuffled"] < CREDITS / 3
+
+
+def test_a_hot_key_does_not_shuffle_the_other_lists_twice(spark):
+    key = F.when(F.col("id") >= 500, F.col("id") % 2_000).alias("key")
+    rows = outgrown(spark, hot_key_rows=100).range(0, 10_000, 1, 2).select("id", key)
+    hot = find_hot_keys(rows, "key")
+    with measured(spark) as plain:
+        expected = dict(nest(rows, "key", NO_HOT_KEYS, "id", ids=F.col("id")).collect())
+    with measured(spark) as cost:
+        found = dict(nest(rows, "key", hot, "id", ids=F.col("id")).collect())
+    assert hot and found == expected
+    assert cost["rows_shuffled"] < 1.1 * plain["rows_shuffled"]
