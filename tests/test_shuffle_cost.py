@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefold.folders import materialize
+from cinefold.functions.ids import pack_id, unpack_id
 from cinefold.functions.rows import document_key
 from cinefold.model import CREDIT, FILM
 from cinefold.operators.nest import nest
+from cinefold.operators.sizing import SMALL_TABLE_BYTES
 from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
 from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
@@ -20,7 +22,7 @@ from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
 from cinefold.tables import KeyedTable
-from tests.catalogues import day, write_source
+from tests.catalogues import day, frame_of, write_source
 from tests.comparing import assert_same_rows
 from tests.costs import measured, outgrown
 
@@ -133,3 +135,25 @@ def test_a_hot_key_does_not_shuffle_the_other_lists_twice(spark):
         found = dict(nest(rows, "key", hot, "id", ids=F.col("id")).collect())
     assert hot and found == expected
     assert cost["rows_shuffled"] < 1.1 * plain["rows_shuffled"]
+
+
+def test_packed_ids_stay_apart_and_come_back_unchanged(spark):
+    usual = "61616161-6161-6161-6161-61616161616a"
+    ids = [usual, usual.upper(), f"{usual}\n", usual.replace("-", ""), None, "", "é" * 8]
+    ids += ["a" * 15, "a" * 15 + "j", "a" * 15 + "\0", "a" * 15 + "j\0"]
+    rows = frame_of(spark, [(each,) for each in ids], "id string")
+    packed = pack_id(F.col("id"))
+    found = rows.select("id", F.hex(packed), unpack_id(packed)).collect()
+    assert len({row[1] for row in found}) == len(ids)
+    assert all(row[2] == row.id for row in found)
+
+
+def test_large_link_tables_are_folded_with_packed_ids(spark, crowded):
+    as_text = outgrown(spark)
+    as_text.conf.set(SMALL_TABLE_BYTES, str(2**40))
+    with measured(spark) as plain:
+        expected = build_actions(read_catalogue(as_text, crowded), FILM).collect()
+    with measured(spark) as cost:
+        found = build_actions(read_catalogue(outgrown(spark), crowded), FILM).collect()
+    assert sorted(found) == sorted(expected)
+    assert cost["bytes_shuffled"] < plain["bytes_shuffled"]
