@@ -17,7 +17,7 @@ from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
 from cinefold.plans.documents import build_actions
-from cinefold.plans.repair import load
+from cinefold.plans.repair import load, reindex_and_switch
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
@@ -157,3 +157,11 @@ def test_large_link_tables_are_folded_with_packed_ids(spark, crowded):
         found = build_actions(read_catalogue(outgrown(spark), crowded), FILM).collect()
     assert sorted(found) == sorted(expected)
     assert cost["bytes_shuffled"] < plain["bytes_shuffled"]
+
+
+def test_generations_are_compared_without_shuffling_their_documents(spark, crowded, work):
+    switched = reindex_and_switch(outgrown(spark), crowded, work)
+    with measured(spark) as cost:
+        documents = switched.collect()
+    assert [row.in_previous for row in documents] == [True] * (2 * FILMS + 1)
+    assert cost["bytes_shuffled"] < sum(len(row._source) for row in documents) / 10
