@@ -17,7 +17,7 @@ from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
 from cinefold.plans.documents import build_actions
-from cinefold.plans.repair import load, reindex_and_switch
+from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
@@ -165,3 +165,12 @@ def test_generations_are_compared_without_shuffling_their_documents(spark, crowd
         documents = switched.collect()
     assert [row.in_previous for row in documents] == [True] * (2 * FILMS + 1)
     assert cost["bytes_shuffled"] < sum(len(row._source) for row in documents) / 10
+
+
+def test_moved_links_are_found_without_shuffling_the_others(spark, crowded):
+    with measured(spark) as cost:
+        rebuilt = sync_link_changes(outgrown(spark), crowded).collect()
+    assert sorted((row._index, row.links_added, row.links_removed) for row in rebuilt) == [
+        (index, *counts) for index in ("movies", "persons") for counts in ((0, 1), (1, 0))
+    ]
+    assert cost["rows_shuffled"] < CREDITS / 2
