@@ -12,7 +12,17 @@ from cinefold.folders import fresh_folder
 from cinefold.functions.json_text import as_string, member, member_names, parse_document
 from cinefold.functions.rows import in_index_of
 from cinefold.functions.text import words
-from cinefold.model import ACTOR, CREDIT, ENTITIES, FILM, MOVIE_DOCUMENT, TAG, WRITER, Entity
+from cinefold.model import (
+    ACTOR,
+    CREDIT,
+    DIRECTOR,
+    ENTITIES,
+    FILM,
+    MOVIE_DOCUMENT,
+    TAG,
+    WRITER,
+    Entity,
+)
 from cinefold.operators.combine import stack
 from cinefold.operators.skew import lookup
 from cinefold.operators.validate import json_errors
@@ -138,15 +148,18 @@ def _hits_in_source(catalogue: Catalogue) -> DataFrame:
         has_role = F.col("role") == role
         by_role[f"{role}_name"] = F.when(has_role, F.array(name))
         by_role[f"nested_{role}"] = F.when(has_role, F.array(_nested(F.col("person_id"), name)))
-    linked = stack(
+    names = stack(
         [
-            _hits(tags, {"genre_filter": F.array(name)}),
-            _hits(directors, {"director_name": F.array(name)}),
-            _hits(credits, by_role),
+            credits.select("id", "name", "role", "person_id"),
+            directors.withColumn("role", F.lit(DIRECTOR)),
+            tags.select("id", "name"),
         ]
     )
-    hot = catalogue.hot_films(CREDIT, TAG)
-    of_valid_films = lookup(linked.distinct(), films.select("id"), "id", "left_semi", hot)
+    by_role["director_name"] = F.when(F.col("role") == DIRECTOR, F.array(name))
+    by_role["genre_filter"] = F.when(F.isnull("role"), F.array(name))
+    # Joined first, a film's links lie in one task, where their repeated hits need no more shuffle.
+    linked = lookup(names, films.select("id"), "id", "left_semi", catalogue.hot_films(CREDIT, TAG))
+    of_valid_films = _hits(linked, by_role).distinct()
     return stack([_hits(films, _own_field_searches("rating")), of_valid_films])
 
 

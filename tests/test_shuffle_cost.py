@@ -13,6 +13,7 @@ from cinefold.model import CREDIT, FILM
 from cinefold.operators.nest import nest
 from cinefold.operators.sizing import SMALL_TABLE_BYTES
 from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
+from cinefold.plans.acceptance import acceptance_report
 from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import write_differences
@@ -174,3 +175,12 @@ def test_moved_links_are_found_without_shuffling_the_others(spark, crowded):
         (index, *counts) for index in ("movies", "persons") for counts in ((0, 1), (1, 0))
     ]
     assert cost["rows_shuffled"] < CREDITS / 2
+
+
+def test_the_hits_of_a_credit_are_not_shuffled_one_by_one(spark, crowded):
+    catalogue = read_catalogue(outgrown(spark), crowded)
+    documents = materialize(build_actions(catalogue, FILM).drop("errors"))
+    with measured(spark) as cost:
+        report = acceptance_report(documents, catalogue).collect()
+    assert report and all(row.passed for row in report)
+    assert cost["rows_shuffled"] < 5 * CREDITS
