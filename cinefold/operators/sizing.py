@@ -33,6 +33,16 @@ def is_on_files(rows: DataFrame) -> bool:
     return table_bytes(rows) < 2**63 - 1 and len(rows._jdf.inputFiles()) > 0
 
 
+def reads_the_same(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether both frames are the same query on the same listed files."""
+    return (
+        is_on_files(rows)
+        and rows.sameSemantics(other)
+        and table_bytes(rows) == table_bytes(other)
+        and set(rows.inputFiles()) == set(other.inputFiles())
+    )
+
+
 def may_broadcast(rows: DataFrame) -> bool:
     """Whether the session of ``rows`` allows broadcast joins at all."""
     return _broadcast_limit(rows) >= 0

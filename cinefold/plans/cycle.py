@@ -43,6 +43,14 @@ class Tally(NamedTuple):
     refused: int = 0
 
 
+class _Indexed(NamedTuple):
+    """A cycle's batch in the index table: its place, and its documents and rejects by index."""
+
+    generation: int
+    version: int
+    counts: tuple[Counter[str], Counter[str]]
+
+
 def is_outage(error: Exception) -> bool:
     """Whether ``error`` means that the source or the search engine is out of reach for now."""
     return isinstance(error, SinkUnavailable) or _is_source_outage(error)
@@ -75,6 +83,7 @@ class Sync:
         self.outbox = Outbox(spark, settings)
         read = read_database if isinstance(settings.source, Database) else read_catalogue
         self.open_catalogue = open_catalogue or partial(read, spark, settings.source)
+        self._uncommitted: tuple[_Indexed, Catalogue, Cursors] | None = None
         self._polled = {
             Subscription(target.index, source.name): (target, source)
             for target in ENTITIES
@@ -103,7 +112,8 @@ class Sync:
         already committed is not run again.
 
         Any failure is raised with the cursors unmoved, so the next call covers the same changes;
-        outages are first retried with back-off.
+        outages are first retried with back-off. If the documents were written and nothing has
+        changed since, that call delivers them as they are, with the stamp they have.
         """
         if cycle is not None and cycle <= self.last_cycle():
             return {}
@@ -144,9 +154,30 @@ class Sync:
         pending = self._pending(cursors)
         if not pending or (skip_unchanged and _nothing_new(saved, cursors)):
             return {}
-        with Scratch(self.spark, **COMPRESSED) as scratch:
-            actions = self._actions(catalogue, pending, scratch.keep)
-            return self._commit(generation, actions, saved, cursors)
+        indexed = self._already_indexed(generation, catalogue, cursors)
+        if indexed is None:
+            with Scratch(self.spark, **COMPRESSED) as scratch:
+                actions = self._actions(catalogue, pending, scratch.keep)
+                indexed = self._write(generation, actions, cursors)
+        self._uncommitted = indexed, catalogue, cursors
+        tallies = self._commit(indexed, saved, cursors)
+        self._uncommitted = None
+        return tallies
+
+    def _already_indexed(
+        self, generation: int, catalogue: Catalogue, cursors: Cursors
+    ) -> _Indexed | None:
+        """The batch of a failed cycle, if it is the newest and building it again would equal it."""
+        if self._uncommitted is None:
+            return None
+        indexed, source, reached = self._uncommitted
+        cycle, version = self._last_cycle(cursors), self.index.table.version()
+        is_current = (
+            (indexed.generation, indexed.version) == (generation, version)
+            and cursors == {name: replace(each, cycle=cycle) for name, each in reached.items()}
+            and catalogue.is_unchanged_since(source, [*self._pending(cursors)])
+        )
+        return indexed if is_current else None
 
     def _attempt_catch_up(self) -> None:
         generation, page_size = self.generations.live(), self.settings.page_size
@@ -164,7 +195,7 @@ class Sync:
                 end = datetime.max.replace(year=year)
                 cursors = self._advanced(stamps, saved, self._last_cycle(saved) + 1, end)
                 actions = built.where(F.array_contains("years", year)).drop("years")
-                self._commit(generation, actions, saved, cursors)
+                self._commit(self._write(generation, actions, cursors), saved, cursors)
                 saved |= cursors
 
     def _actions(self, catalogue: Catalogue, pending: Pending, keep: Keep) -> DataFrame:
@@ -180,14 +211,15 @@ class Sync:
             parts.append(rebuild(catalogue, keys, keep, page_size, [*partly]))
         return stack(parts)
 
-    def _commit(
-        self, generation: int, actions: DataFrame, saved: Cursors, cursors: Cursors
-    ) -> dict[str, Tally]:
+    def _write(self, generation: int, actions: DataFrame, cursors: Cursors) -> _Indexed:
         index, cycle = self.generations.store(generation), self._last_cycle(cursors)
         as_of = moment(_newest(cursor.high_water for cursor in cursors.values()))
         version = index.table.version()
         index.write(actions.withColumns({"cycle": F.lit(cycle), "as_of": as_of}))
-        counts = index.counts_after(version)
+        return _Indexed(generation, index.table.version(), index.counts_after(version))
+
+    def _commit(self, indexed: _Indexed, saved: Cursors, cursors: Cursors) -> dict[str, Tally]:
+        generation, counts, cycle = indexed.generation, indexed.counts, self._last_cycle(cursors)
         answers = self.outbox.deliver() if self.settings.sender else (Counter(), Counter())
         self._cursor_table(generation).save(saved | cursors)
 

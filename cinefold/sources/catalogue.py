@@ -8,14 +8,21 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.folders import Keep
+from cinefold.folders import Keep, materialize
 from cinefold.functions.ids import pack_id
 from cinefold.functions.rows import both_ends, ids_in, is_delete, table_name
 from cinefold.model import CHANGE_ORDER, DOCUMENT_KEY, ENTITIES, Entity, Link, Table, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.keyed import latest_per_key
 from cinefold.operators.sieve import sifted, without_keys, worth_sifting
-from cinefold.operators.sizing import few_ids, few_ids_by, fits_broadcast, is_on_files, is_small
+from cinefold.operators.sizing import (
+    few_ids,
+    few_ids_by,
+    fits_broadcast,
+    is_on_files,
+    is_small,
+    reads_the_same,
+)
 from cinefold.operators.skew import NO_HOT_KEYS, HotKeys, Key, find_hot_keys_of_each, lookup
 from cinefold.tables import KeyedTable
 
@@ -74,6 +81,10 @@ class Catalogue:
         both_ids = ["film_work_id", link.target_column]
         return lookup(self[link], per_id, on, how, self.hot_keys(link, on), salt_by=both_ids)
 
+    def is_unchanged_since(self, earlier: Catalogue, entities: Sequence[Entity]) -> bool:
+        """Whether both are known to give the same documents of ``entities``; a database is not."""
+        return all(reads_the_same(self[table], earlier[table]) for table in _tables_of(entities))
+
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Catalogue:
         """This catalogue with other rows in some of its tables."""
         return Catalogue(
@@ -108,7 +119,7 @@ class Catalogue:
         ends = [(entity, relation) for entity in entities for relation in relations(entity)]
         if all(is_small(self[relation.link]) for _, relation in ends):
             return self
-        tables = {*entities, *(table for _, end in ends for table in (end.link, end.other))}
+        tables = _tables_of(entities)
         many = any(worth_sifting(self[end.link], ids_in(keys, entity)) for entity, end in ends)
         if many and all(is_on_files(self[table]) for table in tables):
             return self
@@ -148,7 +159,7 @@ class Catalogue:
 
     def after(self, changes: Catalogue) -> Catalogue:
         """This catalogue once the captured ``changes`` have taken effect, in commit order."""
-        return self.overlaid(changes.last_changes())
+        return self.overlaid(changes.last_changes()._written())
 
     def last_changes(self) -> Catalogue:
         """Of captured changes, the last one to each row."""
@@ -189,6 +200,14 @@ class Catalogue:
             return self._open_where(table, wanted)
         return rows.where(wanted).select(self[table].columns)
 
+    def _written(self) -> Catalogue:
+        """The same rows, each large table computed once instead of by every plan that reads it."""
+
+        def written(table: Table) -> DataFrame:
+            return self[table] if is_small(self[table]) else materialize(self[table])
+
+        return Catalogue(written, self._hot_keys)
+
     def _resampled(self) -> Catalogue:
         """The same tables, with hot keys sought among just the links that are left."""
         return Catalogue(self.__getitem__)
@@ -199,6 +218,12 @@ class Catalogue:
         return dict(zip(keys, find_hot_keys_of_each(self[link].withColumns(packed), keys)))
 
 
+def _tables_of(entities: Sequence[Entity]) -> set[Table]:
+    """The tables that the documents of ``entities`` are built from."""
+    ends = (end for entity in entities for end in relations(entity))
+    return {*entities, *(table for end in ends for table in (end.link, end.other))}
+
+
 def _ids_by_entity(keys: DataFrame) -> dict[Entity, Ids]:
     listed = few_ids_by(keys, *DOCUMENT_KEY)
     ids = {entity: listed.get(entity.index, []) for entity in ENTITIES}

@@ -11,7 +11,9 @@ from cinefold.model import CREDIT, LINKS
 from cinefold.operators.sizing import MAX_LISTED_IDS, SMALL_TABLE_BYTES
 from cinefold.plans.cycle import Sync
 from cinefold.plans.sync import backfill_indexes, sync_single_edit
+from cinefold.retry import RetryPolicy
 from cinefold.settings import SyncSettings
+from cinefold.sinks.delivery import SinkUnavailable
 from cinefold.sources.catalogue import read_catalogue
 from cinefold.sources.handover import read_sync_state
 from tests.catalogues import SMALL, add_file, day
@@ -98,3 +100,35 @@ def test_a_single_edit_reads_fewer_rows_than_a_backfill(spark, supplied):
         return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
     assert 0 < rows_read(sync_single_edit) < rows_read(backfill_indexes)
+
+
+@pytest.mark.parametrize(
+    ("edit", "batches", "names"),
+    [
+        (None, 1, ["Ann Lee"]),
+        (("person_film_work", [("f1", "p5", "actor")]), 2, ["Ann Lee", "No Credits"]),
+    ],
+)
+def test_a_failed_delivery_is_built_again_only_from_a_changed_source(
+    spark, small, tmp_path, work, edit, batches, names
+):
+    received = tmp_path / "received"
+
+    def send(_index, body):
+        if not received.exists():
+            raise SinkUnavailable("the sink is restarting")
+        with received.open("ab") as file:
+            file.write(body)
+
+    options = {"start_at": read_sync_state(spark, small), "retry": RetryPolicy(first_wait=0)}
+    sync = Sync(spark, SyncSettings.under(work, small, indexes=["movies"], sender=send, **options))
+    with pytest.raises(SinkUnavailable):
+        sync.run_cycle()
+    assert sync.last_cycle() == 0
+    received.touch()
+    if edit:
+        add_file(small, *edit)
+    assert sync.run_cycle(2) == {"movies": (2, 1, 2, 0)}
+    assert (sync.last_cycle(), sync.index.table.version()) == (2, batches)
+    movies = map(json.loads, received.read_bytes().splitlines()[1::2])
+    assert [movie["actors_names"] for movie in movies if movie["id"] == "f1"] == [names]
