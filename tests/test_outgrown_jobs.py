@@ -9,7 +9,14 @@ from tests.test_jobs_match_sql import sql_of
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_index_maintenance", "sync_run_report", "paged_film_lists", "sliced_catch_up"]
+    "name",
+    [
+        "stream_index_maintenance",
+        "sync_run_report",
+        "paged_film_lists",
+        "sliced_catch_up",
+        "minimal_index_delta",
+    ],
 )
 def test_a_sifted_job_matches_its_sql(spark, awkward, name):
     actual = JOBS[name](outgrown(spark, hot_key_rows=10), awkward)

@@ -1,6 +1,7 @@
 """What is shuffled and written once the tables, and their changes, are too large to broadcast."""
 
 import random
+import shutil
 import uuid
 
 import pytest
@@ -16,15 +17,16 @@ from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
 from cinefold.plans.acceptance import acceptance_report
 from cinefold.plans.actions import rebuild
 from cinefold.plans.cycle import Sync
-from cinefold.plans.deltas import write_differences
+from cinefold.plans.deltas import minimal_index_delta, write_differences
+from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL
 from cinefold.plans.documents import build_actions
 from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
 from cinefold.tables import KeyedTable
-from tests.catalogues import day, frame_of, write_source
-from tests.comparing import assert_same_rows
+from tests.catalogues import add_file, day, frame_of, write_source
+from tests.comparing import assert_same_rows, query, records
 from tests.costs import measured, outgrown
 
 FILMS, CREDITS = 300, 9_000
@@ -54,6 +56,16 @@ def crowded(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("crowded"), tables)
 
 
+@pytest.fixture
+def renamed(crowded, tmp_path) -> str:
+    """The crowded catalogue with a made-up captured rename of every person."""
+    source = str(shutil.copytree(crowded, tmp_path / "renamed"))
+    persons = enumerate(query(crowded, "SELECT id FROM person"))
+    renames = [(at, day(2), "update", row["id"], "Bea", day(2)) for at, row in persons]
+    add_file(source, "person_changes", renames)
+    return source
+
+
 def test_catching_up_folds_the_links_once_for_all_years(spark, crowded, work):
     sync = Sync(outgrown(spark), SyncSettings.under(work, crowded, indexes=["movies"]))
     with measured(spark) as cost:
@@ -184,3 +196,14 @@ def test_the_hits_of_a_credit_are_not_shuffled_one_by_one(spark, crowded):
         report = acceptance_report(documents, catalogue).collect()
     assert report and all(row.passed for row in report)
     assert cost["rows_shuffled"] < 5 * CREDITS
+
+
+def test_a_delta_folds_both_states_at_once_and_shuffles_no_document(spark, renamed, work):
+    session = outgrown(spark)
+    with measured(spark) as loading:
+        load(IndexStore(session, work), read_catalogue(session, renamed))
+    with measured(spark) as cost:
+        delta = records(minimal_index_delta(session, renamed))
+    assert len(delta) == 2 * FILMS
+    assert_same_rows(delta, query(renamed, MINIMAL_INDEX_DELTA_SQL))
+    assert cost["bytes_shuffled"] < 2.5 * loading["bytes_shuffled"]
