@@ -207,3 +207,15 @@ def test_a_delta_folds_both_states_at_once_and_shuffles_no_document(spark, renam
     assert len(delta) == 2 * FILMS
     assert_same_rows(delta, query(renamed, MINIMAL_INDEX_DELTA_SQL))
     assert cost["bytes_shuffled"] < 2.5 * loading["bytes_shuffled"]
+
+
+def test_the_ends_of_many_links_are_not_copied(spark, crowded):
+    session, chosen = outgrown(spark), F.col("_id") < "8"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    catalogue = read_catalogue(session, crowded)
+    keys = materialize(catalogue[FILM].select(document_key(FILM)).where(chosen))
+    with measured(spark) as cost:
+        rebuilt = rebuild(catalogue, keys, materialize, entities=[FILM]).collect()
+    expected = build_actions(read_catalogue(spark, crowded), FILM).where(chosen).collect()
+    assert expected and sorted(rebuilt) == sorted(expected)
+    assert cost["rows_written"] == len(expected) * (CREDITS // FILMS + 1)
