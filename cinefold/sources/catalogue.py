@@ -146,7 +146,14 @@ class Catalogue:
         many to broadcast, some links of other rows remain, which saves shuffling the links.
         """
         ids = ids.select("id")
-        narrowed = {entity: sifted(self[entity], ids, ["id"]).join(ids, "id", "left_semi")}
+        own, wanted = F.col("id"), F.col("wanted")
+        if worth_sifting(self[entity], ids):
+            # Matched by packed id, the rows already lie where a fold attaches their lists.
+            own, chosen = pack_id(own), ids.select(pack_id(own).alias("wanted"))
+        else:
+            chosen = ids.toDF("wanted")
+        roots = sifted(self[entity], ids, ["id"]).join(chosen, own == wanted, "left_semi")
+        narrowed = {entity: roots}
         for link, column, _, _ in relations(entity):
             if worth_sifting(self[link], ids):
                 narrowed[link] = sifted(self[link], ids.toDF(column), [column])

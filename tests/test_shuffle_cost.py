@@ -16,6 +16,8 @@ from cinefold.operators.sizing import SMALL_TABLE_BYTES
 from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
 from cinefold.plans.acceptance import acceptance_report
 from cinefold.plans.actions import rebuild
+from cinefold.plans.capacity import sync_run_report
+from cinefold.plans.capacity_sql import SYNC_RUN_REPORT_SQL
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import minimal_index_delta, write_differences
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL
@@ -30,6 +32,7 @@ from tests.comparing import assert_same_rows, query, records
 from tests.costs import measured, outgrown
 
 FILMS, CREDITS = 300, 9_000
+DESCRIPTION_BYTES = FILMS * 4_000
 
 
 @pytest.fixture(scope="module")
@@ -219,3 +222,19 @@ def test_the_ends_of_many_links_are_not_copied(spark, crowded):
     expected = build_actions(read_catalogue(spark, crowded), FILM).where(chosen).collect()
     assert expected and sorted(rebuilt) == sorted(expected)
     assert cost["rows_written"] == len(expected) * (CREDITS // FILMS + 1)
+
+
+def test_a_run_report_shuffles_the_selected_films_once(spark, tmp_path):
+    # Made-up descriptions that do not compress, and so outweigh all else that is shuffled.
+    chance = random.Random(5)
+    films = [(f"f{at}", "Film", chance.randbytes(2_000).hex(), 5.0, day(1)) for at in range(FILMS)]
+    tables = {
+        "film_work": films,
+        "genre": [("g", "Drama", None, day(1))],
+        "genre_film_work": [(film[0], "g") for film in films],
+    }
+    source = write_source(tmp_path / "source", tables)
+    with measured(spark) as cost:
+        report = records(sync_run_report(outgrown(spark), source))
+    assert_same_rows(report, query(source, SYNC_RUN_REPORT_SQL))
+    assert cost["bytes_shuffled"] < 1.5 * DESCRIPTION_BYTES
