@@ -16,6 +16,7 @@ from tests.test_jobs_match_sql import sql_of
         "paged_film_lists",
         "sliced_catch_up",
         "minimal_index_delta",
+        "movie_partial_updates",
     ],
 )
 def test_a_sifted_job_matches_its_sql(spark, awkward, name):

@@ -19,8 +19,8 @@ from cinefold.plans.actions import rebuild
 from cinefold.plans.capacity import sync_run_report
 from cinefold.plans.capacity_sql import SYNC_RUN_REPORT_SQL
 from cinefold.plans.cycle import Sync
-from cinefold.plans.deltas import minimal_index_delta, write_differences
-from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL
+from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, write_differences
+from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
 from cinefold.plans.documents import build_actions
 from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
@@ -238,3 +238,11 @@ def test_a_run_report_shuffles_the_selected_films_once(spark, tmp_path):
         report = records(sync_run_report(outgrown(spark), source))
     assert_same_rows(report, query(source, SYNC_RUN_REPORT_SQL))
     assert cost["bytes_shuffled"] < 1.5 * DESCRIPTION_BYTES
+
+
+def test_partial_updates_shuffle_an_unchanged_description_once(spark, renamed):
+    with measured(spark) as cost:
+        patches = records(movie_partial_updates(outgrown(spark), renamed))
+    assert len(patches) == FILMS
+    assert_same_rows(patches, query(renamed, MOVIE_PARTIAL_UPDATES_SQL))
+    assert cost["bytes_shuffled"] < 2.5 * DESCRIPTION_BYTES
