@@ -163,6 +163,17 @@ def test_only_so_many_tasks_send(spark, tmp_path):
     assert list(Counter(waves.read_text().split()).values()) == [2, 2, 2]
 
 
+@pytest.mark.parametrize(("per_task", "sizes"), [(7, [4, 6, 6]), (3, [1, *5 * [3]])])
+def test_files_are_sent_as_they_lie_unless_they_are_too_large(spark, tmp_path, per_task, sizes):
+    sink, folder = FolderSink(tmp_path), str(tmp_path / "table")
+    documents(spark, *16 * ["{}"]).write.option("maxRecordsPerFile", 6).parquet(folder)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "3")
+    located = session.read.parquet(folder).select("*", "_metadata.file_name")
+    assert deliver(located, sink, connections=2, per_task=per_task).sent == 16
+    assert sorted(len(parse_bulk(body)) for body in sink.bodies("accepted")) == sizes
+
+
 @pytest.mark.parametrize(
     ("statuses", "failure"),
     [([201, 429], SinkUnavailable), ([429, 400], SinkUnavailable), ([201, 400], SinkRefused)],

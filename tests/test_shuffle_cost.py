@@ -22,6 +22,7 @@ from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, write_differences
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
 from cinefold.plans.documents import build_actions
+from cinefold.plans.exports import deliver_catalogue
 from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
@@ -246,3 +247,13 @@ def test_partial_updates_shuffle_an_unchanged_description_once(spark, renamed):
     assert len(patches) == FILMS
     assert_same_rows(patches, query(renamed, MOVIE_PARTIAL_UPDATES_SQL))
     assert cost["bytes_shuffled"] < 2.5 * DESCRIPTION_BYTES
+
+
+def test_documents_are_delivered_from_the_index_table_without_a_copy(spark, crowded, work):
+    catalogue = read_catalogue(spark, crowded)
+    with measured(spark) as loading:
+        load(IndexStore(spark, f"{work}/loaded"), catalogue)
+    with measured(spark) as cost:
+        sent = deliver_catalogue(catalogue, lambda _index, _body: None, f"{work}/sent at 100%")
+    assert sent == 2 * FILMS + 1
+    assert cost["bytes_written"] < 1.2 * loading["bytes_written"]
