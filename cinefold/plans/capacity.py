@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.folders import materialize
+from cinefold.functions.json_text import json_object
 from cinefold.functions.rows import is_delete, table_name
 from cinefold.functions.times import micros_between
 from cinefold.model import DOCUMENT_KEY, ENTITIES, FILM, LINKS, Entity, relations
@@ -162,6 +163,29 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def estimated_mean_bytes(catalogue: Catalogue) -> dict[str, float]:
+    """Roughly the mean size of a document in each index that has source rows, without any join.
+
+    A document is taken for its own row, and an entry of average size for each of its links.
+    """
+
+    def mean(*fields: str) -> Column:
+        return F.zeroifnull(F.avg(F.octet_length(json_object(*fields))))
+
+    counted = F.count("*").alias("rows")
+    totals = [catalogue[link].agg(table_name(link), counted) for link in LINKS]
+    for entity in ENTITIES:
+        sizes = mean("*").alias("own"), mean("id", entity.label).alias("entry")
+        totals.append(catalogue[entity].agg(table_name(entity), counted, *sizes))
+    of = {row.source_table: row for row in stack(totals).collect()}
+
+    def estimate(entity: Entity) -> float:
+        lists = sum(of[end.link.name].rows * of[end.other.name].entry for end in relations(entity))
+        return of[entity.name].own + lists / of[entity.name].rows
+
+    return {entity.index: estimate(entity) for entity in ENTITIES if of[entity.name].rows}
+
+
 def document_sizes(catalogue: Catalogue, entity: Entity) -> DataFrame:
     """``(_index, _id, size_bytes)`` per row of ``entity``; the size is null if it is invalid.
 

@@ -22,7 +22,7 @@ from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, write_differences
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
 from cinefold.plans.documents import build_actions
-from cinefold.plans.exports import deliver_catalogue
+from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
@@ -257,3 +257,20 @@ def test_documents_are_delivered_from_the_index_table_without_a_copy(spark, crow
         sent = deliver_catalogue(catalogue, lambda _index, _body: None, f"{work}/sent at 100%")
     assert sent == 2 * FILMS + 1
     assert cost["bytes_written"] < 1.2 * loading["bytes_written"]
+
+
+def test_an_export_writes_each_document_once(spark, crowded, work):
+    with measured(spark) as cost:
+        exported = bulk_export(outgrown(spark), crowded, work).count()
+    assert cost["rows_written"] == exported == 2 * FILMS + 1
+
+
+def test_scattered_rows_are_nested_at_the_cost_of_shuffling_them(spark):
+    scattered = (F.col("id") % 5_000).alias("key"), F.xxhash64("id").alias("value")
+    rows = outgrown(spark).range(0, 20_000, 1, 4).select(*scattered)
+    with measured(spark) as plain:
+        rows.repartition("key").collect()
+    with measured(spark) as cost:
+        lists = nest(rows, "key", NO_HOT_KEYS, "value", entries=F.struct("value")).collect()
+    assert [len(row.entries) for row in lists] == 5_000 * [4]
+    assert cost["bytes_shuffled"] <= plain["bytes_shuffled"]
