@@ -156,8 +156,11 @@ def film_entry(*more: Column | str) -> Column:
 def film_list_entries(catalogue: Catalogue, link: Link) -> DataFrame:
     """``(film_work_id, _index, _id, title)``: the film lists that ``link`` gives, as flat rows."""
     pairs = catalogue[link].select(*document_key(link.target, link.target_column), "film_work_id")
-    titles = embedded_titles(catalogue)
-    return lookup(pairs.dropna().distinct(), titles, "film_work_id", hot=catalogue.hot_films(link))
+    pairs, hot = pairs.dropna(), catalogue.hot_films(link)
+    if not hot and not is_small(pairs):
+        # One shuffle then serves both to drop repeats and to look up the titles.
+        pairs = pairs.repartition("film_work_id")
+    return lookup(pairs.distinct(), embedded_titles(catalogue), "film_work_id", hot=hot)
 
 
 def films_with_people(catalogue: Catalogue) -> DataFrame:

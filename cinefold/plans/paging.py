@@ -8,6 +8,7 @@ served in pages. Nothing here assembles a long list.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cinefold.functions.rows import document_key, page_key
 from cinefold.model import DOCUMENT_KEY, LINKS, Entity, Link, relations
 from cinefold.operators.combine import stack
 from cinefold.operators.ordered import OrderedGroups, sum_before
-from cinefold.operators.sizing import HOT_KEY_ROWS, threshold
+from cinefold.operators.sizing import HOT_KEY_ROWS, is_small, may_broadcast, threshold
 from cinefold.operators.skew import find_hot_keys, lookup
 from cinefold.operators.validate import is_valid
 from cinefold.plans.documents import (
@@ -34,6 +35,9 @@ from cinefold.sources.catalogue import Catalogue, read_catalogue
 
 PAGE_SIZE = 100
 
+# Links are first counted in so many buckets of owners. Only a full bucket can hold a long list.
+_BUCKETS = 2**15
+
 
 def paged_film_lists(spark: SparkSession, source: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The film lists of valid persons and genres in pages, so no document outgrows the index."""
@@ -48,8 +52,7 @@ def film_list_pages(
 
     An empty list has one empty page. An exact count of the links decides which lists are long.
     """
-    owners = catalogue[link].groupBy(F.col(link.target_column).alias("id")).count()
-    long = keep(owners.where(F.col("count") >= threshold(owners, HOT_KEY_ROWS)).select("id"))
+    long = _owners_of_long_lists(catalogue, link, keep)
     if long.isEmpty():
         return _cut_from_lists(catalogue, link, page_size)
     return stack(
@@ -70,36 +73,81 @@ def build_paged_actions(
     ``page_size`` removes the pages that a shorter list no longer has.
     """
     (relation,) = relations(entity)
-    pages = film_list_pages(catalogue, relation.link, page_size, keep)
+    long = _owners_of_long_lists(catalogue, relation.link, keep)
+    if long.isEmpty():
+        return _short_list_actions(catalogue, entity, page_size, carry)
+    others, own = catalogue.excluding(entity, long), catalogue.restricted_to(entity, long)
+    pages = _grouped_by_page(own, relation.link, page_size, keep)
     pages = keep(pages.withColumnRenamed("_id", "id"))
-    page_text = json_object("id", "page", "films").alias("_source")
-
-    fields = [name if name != "films" else "total_films" for name in entity.document.names]
-    text = F.when(is_valid(), json_object(*fields)).alias("_source")
     totals = pages.where(F.col("page") == 1).select("id", "total_films")
-    owners = build_documents(without_films(catalogue), entity).join(totals, "id", "left")
+    owners = build_documents(without_films(own), entity).join(totals, "id", "left")
     return stack(
         [
-            owners.select(*document_key(entity), text, "errors", *carry),
-            pages.select(*page_key(entity), page_text, no_names().alias("errors")),
+            _short_list_actions(others, entity, page_size, carry),
+            owners.select(*_owner_action(entity), *carry),
+            pages.select(_page_action(entity)),
         ]
     )
 
 
-def _cut_from_lists(catalogue: Catalogue, link: Link, page_size: int) -> DataFrame:
-    """The pages of short lists, which one shuffle builds whole."""
-    total = F.array_size("films")
-    last_page = F.greatest(F.ceil(total / page_size).cast("int"), F.lit(1))
+def _owners_of_long_lists(catalogue: Catalogue, link: Link, keep: Keep) -> DataFrame:
+    """The ``id`` of each person or genre with as many links as make a key hot."""
+    owners = catalogue[link].select(F.col(link.target_column).alias("id"))
+    is_long = F.col("count") >= threshold(owners, HOT_KEY_ROWS)
+    if may_broadcast(owners) and not is_small(owners):
+        owners = owners.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(_BUCKETS)))
+        full = owners.groupBy("bucket").count().where(is_long)
+        owners = owners.join(F.broadcast(full), "bucket", "left_semi")
+    return keep(owners.groupBy("id").count().where(is_long).select("id"))
+
+
+def _owner_action(entity: Entity) -> list[Column]:
+    fields = [name if name != "films" else "total_films" for name in entity.document.names]
+    text = F.when(is_valid(), json_object(*fields)).alias("_source")
+    return [*document_key(entity), text, F.col("errors")]
+
+
+def _page_action(entity: Entity) -> list[Column]:
+    text = json_object("id", "page", "films").alias("_source")
+    return [*page_key(entity), text, no_names().alias("errors")]
+
+
+def _short_list_actions(
+    catalogue: Catalogue, entity: Entity, page_size: int, carry: Sequence[str]
+) -> DataFrame:
+    """The owners of short lists and their pages, both cut from the whole document in one pass."""
+    documents = build_documents(catalogue, entity).withColumn("total_films", F.array_size("films"))
+    # A null page, ahead of the real ones, stands for their owner.
+    pages = F.concat(F.array(F.lit(None)), or_empty(F.when(is_valid(), _pages(page_size))))
+    cut = documents.select("id", *_owner_action(entity), *carry, pages.alias("pages"))
+    parts = cut.select(*cut.columns[:-1], F.inline_outer("pages"))
+    names = [*DOCUMENT_KEY, "_source", "errors", *carry]
+    return parts.select(
+        *(
+            F.when(F.isnull("page"), F.col(name)).otherwise(of_page).alias(name)
+            for name, of_page in zip_longest(names, _page_action(entity))
+        )
+    )
+
+
+def _pages(page_size: int) -> Column:
+    """A row's ``films`` as a list of ``(page, films)``, with one empty page if there are none."""
+    last_page = F.greatest(F.ceil(F.array_size("films") / page_size).cast("int"), F.lit(1))
 
     def cut(page: Column) -> Column:
         films = F.slice("films", (page - 1) * page_size + 1, page_size)
         return F.struct(page.alias("page"), films.alias("films"))
 
+    return F.transform(F.sequence(F.lit(1), last_page), cut)
+
+
+def _cut_from_lists(catalogue: Catalogue, link: Link, page_size: int) -> DataFrame:
+    """The pages of short lists, which one shuffle builds whole."""
     # Cut before the row is multiplied, or each page's row would carry a copy of the whole list.
     lists = valid_documents(catalogue, link.target).select(
         *document_key(link.target),
-        F.transform(F.sequence(F.lit(1), last_page), cut).alias("pages"),
-        total.cast("bigint").alias("total_films"),
+        _pages(page_size).alias("pages"),
+        F.array_size("films").cast("bigint").alias("total_films"),
     )
     return lists.select(*DOCUMENT_KEY, F.inline_outer("pages"), "total_films")
 

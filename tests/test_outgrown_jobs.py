@@ -17,6 +17,7 @@ from tests.test_jobs_match_sql import sql_of
         "sliced_catch_up",
         "minimal_index_delta",
         "movie_partial_updates",
+        "backfill_paged_indexes",
     ],
 )
 def test_a_sifted_job_matches_its_sql(spark, awkward, name):

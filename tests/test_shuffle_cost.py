@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.functions.ids import pack_id, unpack_id
 from cinefold.functions.rows import document_key
-from cinefold.model import CREDIT, FILM
+from cinefold.model import CREDIT, FILM, PERSON
 from cinefold.operators.nest import nest
 from cinefold.operators.sizing import SMALL_TABLE_BYTES
 from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
@@ -23,6 +23,7 @@ from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, wr
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
 from cinefold.plans.documents import build_actions
 from cinefold.plans.exports import bulk_export, deliver_catalogue
+from cinefold.plans.paging import build_paged_actions
 from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
@@ -274,3 +275,13 @@ def test_scattered_rows_are_nested_at_the_cost_of_shuffling_them(spark):
         lists = nest(rows, "key", NO_HOT_KEYS, "value", entries=F.struct("value")).collect()
     assert [len(row.entries) for row in lists] == 5_000 * [4]
     assert cost["bytes_shuffled"] <= plain["bytes_shuffled"]
+
+
+def test_short_lists_are_paged_in_one_pass_without_a_copy(spark, crowded):
+    catalogue = read_catalogue(outgrown(spark), crowded)
+    with measured(spark) as cost:
+        actions = records(build_paged_actions(catalogue, PERSON, 10, materialize))
+    all_long = read_catalogue(outgrown(spark, hot_key_rows=1), crowded)
+    all_long[PERSON].sparkSession.conf.set(SMALL_TABLE_BYTES, str(2**40))
+    assert_same_rows(actions, build_paged_actions(all_long, PERSON, 10, materialize))
+    assert len(actions) > CREDITS / 10 and cost["rows_written"] == 0
