@@ -24,7 +24,7 @@ from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPD
 from cinefold.plans.documents import build_actions
 from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.paging import build_paged_actions
-from cinefold.plans.repair import load, reindex_and_switch, sync_link_changes
+from cinefold.plans.repair import load, reindex_and_switch, reindex_listed_ids, sync_link_changes
 from cinefold.settings import SyncSettings
 from cinefold.sinks.index_store import IndexStore
 from cinefold.sources.catalogue import read_catalogue, read_final_catalogue
@@ -285,3 +285,20 @@ def test_short_lists_are_paged_in_one_pass_without_a_copy(spark, crowded):
     all_long[PERSON].sparkSession.conf.set(SMALL_TABLE_BYTES, str(2**40))
     assert_same_rows(actions, build_paged_actions(all_long, PERSON, 10, materialize))
     assert len(actions) > CREDITS / 10 and cost["rows_written"] == 0
+
+
+def test_listed_films_are_shuffled_once(spark, tmp_path):
+    # Made-up descriptions that do not compress, and so outweigh all else that is shuffled.
+    chance = random.Random(7)
+    films = [(f"f{at}", "Film", chance.randbytes(2_000).hex(), 5.0, day(1)) for at in range(FILMS)]
+    tables = {
+        "film_work": films,
+        "genre": [("g", "Drama", None, day(1))],
+        "genre_film_work": [(film[0], "g") for film in films],
+        "index_log": [(at, day(1), "movies", film[0], "{}") for at, film in enumerate(films)],
+    }
+    source = write_source(tmp_path / "source", tables)
+    with measured(spark) as cost:
+        rebuilt = reindex_listed_ids(outgrown(spark), source).collect()
+    assert sorted(row._id for row in rebuilt) == sorted(film[0] for film in films)
+    assert cost["bytes_shuffled"] < 1.5 * DESCRIPTION_BYTES
