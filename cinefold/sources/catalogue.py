@@ -217,9 +217,13 @@ class Catalogue:
             if isinstance(ids, list):
                 wanted |= F.col(column).isin(ids)
                 continue
-            marks = ids.select(F.col("id").alias(column), F.lit(True).alias(f"has_{column}"))
-            hot = self.skew_in(table, column, marks)
-            if len(ids_by_column) == 1:
+            ids = ids.select(F.col("id").alias(column))
+            marks = ids.withColumn(f"has_{column}", F.lit(True))
+            hot = self.skew_in(table, column, ids)
+            if fits_broadcast(ids):
+                # Too few to sift by. Were the mark to tip them over, every row would be shuffled.
+                marks = F.broadcast(marks)
+            elif len(ids_by_column) == 1:
                 rows = sifted(rows, marks, [column])
             rows = lookup(rows, marks, column, "left", hot, salt_by=table.key)
             wanted |= F.isnotnull(f"has_{column}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinefold.folders import materialize
 from cinefold.functions.ids import pack_id, unpack_id
-from cinefold.functions.rows import document_key
+from cinefold.functions.rows import document_key, ids_in
 from cinefold.model import CREDIT, FILM, PERSON
 from cinefold.operators.nest import nest
 from cinefold.operators.sizing import SMALL_TABLE_BYTES
@@ -21,7 +21,7 @@ from cinefold.plans.capacity_sql import SYNC_RUN_REPORT_SQL
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, write_differences
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
-from cinefold.plans.documents import build_actions
+from cinefold.plans.documents import build_actions, build_all_actions
 from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.paging import build_paged_actions
 from cinefold.plans.repair import load, reindex_and_switch, reindex_listed_ids, sync_link_changes
@@ -302,3 +302,17 @@ def test_listed_films_are_shuffled_once(spark, tmp_path):
         rebuilt = reindex_listed_ids(outgrown(spark), source).collect()
     assert sorted(row._id for row in rebuilt) == sorted(film[0] for film in films)
     assert cost["bytes_shuffled"] < 1.5 * DESCRIPTION_BYTES
+
+
+def test_keys_that_only_just_fit_a_broadcast_do_not_shuffle_all_links(spark, crowded):
+    session, chosen = outgrown(spark), F.col("_id").startswith("a")
+    catalogue = read_catalogue(session, crowded)
+    films, persons = (catalogue[of].select(document_key(of)) for of in (FILM, PERSON))
+    keys = materialize(films.union(persons).where(chosen))
+    size = ids_in(keys, FILM)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size))
+    with measured(spark) as cost:
+        rebuilt = rebuild(catalogue, keys, materialize).collect()
+    expected = build_all_actions(read_catalogue(spark, crowded)).where(chosen).collect()
+    assert expected and sorted(rebuilt) == sorted(expected)
+    assert cost["rows_shuffled"] < CREDITS
