@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.operators.combine import stack
+from cinefold.operators.keyed import top_per_key
 from cinefold.operators.sizing import is_small
 from cinefold.operators.skew import HotKeys, is_hot
 
@@ -13,7 +14,9 @@ from cinefold.operators.skew import HotKeys, is_hot
 _PIECES = 64
 
 
-def nest(rows: DataFrame, key: str, hot: HotKeys, salt_by: str, **lists: Column) -> DataFrame:
+def nest(
+    rows: DataFrame, key: str, hot: HotKeys, salt_by: str, few_keys: bool = False, **lists: Column
+) -> DataFrame:
     """One row per ``key`` with, for each keyword, the ascending array of its non-null values.
 
     The rows of a hot key are salted by the column ``salt_by``, so many tasks share the work of
@@ -22,7 +25,13 @@ def nest(rows: DataFrame, key: str, hot: HotKeys, salt_by: str, **lists: Column)
     ``salt_by``, and otherwise at most once per piece. The rows of other keys are shuffled once,
     and as they are: a task sees few rows of each key in a large table, so the partial lists that
     Spark would sort them into first take more room than the rows.
+
+    Where there are ``few_keys``, all turn hot as the table grows, and salting would shuffle every
+    row twice. The pieces of a single list are then made from the partitions of ``salt_by``, which
+    takes no shuffle if the rows come from a join on that column.
     """
+    if hot and few_keys and len(lists) == 1:
+        return _nest_by_partition(rows, key, salt_by, *lists.popitem())
     sorted_sets = [F.sort_array(F.collect_set(value)).alias(name) for name, value in lists.items()]
     if not hot:
         return (rows if is_small(rows) else rows.repartition(key)).groupBy(key).agg(*sorted_sets)
@@ -36,3 +45,13 @@ def nest(rows: DataFrame, key: str, hot: HotKeys, salt_by: str, **lists: Column)
         return F.sort_array(whole).alias(name)
 
     return stack(parts).repartition(key).groupBy(key).agg(*map(merged, lists))
+
+
+def _nest_by_partition(
+    rows: DataFrame, key: str, spread_by: str, name: str, value: Column
+) -> DataFrame:
+    """Each task drops the repeats among its rows, and sends one piece of the list for each key."""
+    entries = rows.select(spread_by, key, value.alias(name))
+    # Unlike ``distinct`` this needs no table of the rows seen, and leaves the pieces in order.
+    once = top_per_key(entries, entries.columns, [F.col(spread_by)], 1)
+    return once.groupBy(key).agg(F.sort_array(F.collect_list(name)).alias(name))

@@ -237,6 +237,7 @@ def _fold_genres(catalogue: Catalogue) -> DataFrame:
         key="genre_id",
         hot=catalogue.hot_keys(TAG, "genre_id"),
         salt_by="film_work_id",
+        few_keys=True,
         films=film_entry(*states_of(catalogue[TAG])),
     )
     return _attach(catalogue[GENRE], films).withColumn("films", or_empty("films"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinefold.folders import materialize
 from cinefold.functions.ids import pack_id, unpack_id
 from cinefold.functions.rows import document_key, ids_in
-from cinefold.model import CREDIT, FILM, PERSON
+from cinefold.model import CREDIT, FILM, GENRE, PERSON, TAG
 from cinefold.operators.nest import nest
 from cinefold.operators.sizing import SMALL_TABLE_BYTES
 from cinefold.operators.skew import NO_HOT_KEYS, find_hot_keys
@@ -21,7 +21,7 @@ from cinefold.plans.capacity_sql import SYNC_RUN_REPORT_SQL
 from cinefold.plans.cycle import Sync
 from cinefold.plans.deltas import minimal_index_delta, movie_partial_updates, write_differences
 from cinefold.plans.deltas_sql import MINIMAL_INDEX_DELTA_SQL, MOVIE_PARTIAL_UPDATES_SQL
-from cinefold.plans.documents import build_actions, build_all_actions
+from cinefold.plans.documents import build_actions, build_all_actions, valid_documents
 from cinefold.plans.exports import bulk_export, deliver_catalogue
 from cinefold.plans.paging import build_paged_actions
 from cinefold.plans.repair import load, reindex_and_switch, reindex_listed_ids, sync_link_changes
@@ -316,3 +316,29 @@ def test_keys_that_only_just_fit_a_broadcast_do_not_shuffle_all_links(spark, cro
     expected = build_all_actions(read_catalogue(spark, crowded)).where(chosen).collect()
     assert expected and sorted(rebuilt) == sorted(expected)
     assert cost["rows_shuffled"] < CREDITS
+
+
+def test_the_films_of_a_genre_are_not_shuffled_again_once_it_is_hot(spark, tmp_path):
+    # Made-up titles that do not compress, and so outweigh all else that is shuffled.
+    chance = random.Random(11)
+    titles = {f"f{at}": chance.randbytes(200).hex() for at in range(FILMS)}
+    films = [(film, title, None, 5.0, day(1)) for film, title in titles.items()]
+    tags = [(film, f"g{at % 2}") for at, film in enumerate(titles)] + [("f0", "rare")]
+    genres = ["g0", "g1", "rare", "unused"]
+    tables = {
+        "film_work": [*films, films[0]],
+        "genre": [(genre, "Drama", None, day(1)) for genre in genres],
+        "genre_film_work": [*tags, *tags[:9], (None, "g0"), ("gone", "g1"), ("f1", None)],
+    }
+    source = write_source(tmp_path / "source", tables, files=2)
+    with measured(spark) as plain:
+        expected = valid_documents(read_catalogue(outgrown(spark), source), GENRE).collect()
+    catalogue = read_catalogue(outgrown(spark, hot_key_rows=100), source)
+    assert len(catalogue.hot_keys(TAG, "genre_id")) == 2
+    with measured(spark) as cost:
+        found = valid_documents(catalogue, GENRE).collect()
+    assert sorted(found) == sorted(expected)
+    assert {row.id: row.films for row in found} == {
+        genre: sorted((film, titles[film]) for film, of in tags if of == genre) for genre in genres
+    }
+    assert cost["bytes_shuffled"] < 1.1 * plain["bytes_shuffled"]
